@@ -17,8 +17,8 @@ class MissingColumnError(StarloomError):
     """A table lacks a column that a job cannot do without."""
 
 
-class UnfinishedTableError(StarloomError):
-    """A table's folder holds a write that never completed."""
+class UnfinishedBuildError(StarloomError):
+    """A folder holds a half-written table, or tables of different builds."""
 
 
 class VersionOrderError(StarloomError):

@@ -1,4 +1,4 @@
-"""Exact ids, money and ratios."""
+"""Money and sums."""
 
 from __future__ import annotations
 
@@ -6,20 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_number(text: Column) -> Column:
-    """Read text as an exact 64-bit integer, or null if it is not a whole number.
-
-    Tools that hold nullable ids as floats write '17.0' or '1.7e1'. Both are read without passing
-    through a double, which would damage ids above 2^53.
-    """
-    decimal = text.try_cast("decimal(38,18)")
-    return (
-        F.when(text.contains("e") | text.contains("E"), F.when(decimal % 1 == 0, decimal.try_cast("bigint")))
-        .when(text.contains("."), F.regexp_replace(text, r"\.0*\s*\z", "").try_cast("bigint"))
-        .otherwise(text.try_cast("bigint"))
-    )
-
-
 def cents(amount: str) -> Column:
     """The named amount in whole cents; half a cent goes away from zero."""
     scaled = F.col(amount) * 100

@@ -68,9 +68,14 @@ def keys_first(table: DataFrame, keys: Iterable[str]) -> DataFrame:
     return project(table, leading + [name for name in table.columns if name not in leading])
 
 
+def is_position(name: str) -> bool:
+    """Whether a column holds a position: the row's own or, under a prefix, a joined parent's."""
+    return name == POSITION or name.endswith("_" + POSITION)
+
+
 def position_columns(table: DataFrame) -> list[str]:
     """The columns that give source order: the row's own position, then those of joined parents."""
-    return present(table, [POSITION]) + [name for name in table.columns if name.endswith("_" + POSITION)]
+    return sorted(filter(is_position, table.columns), key=lambda name: name != POSITION)
 
 
 def without_positions(table: DataFrame) -> DataFrame:

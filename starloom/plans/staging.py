@@ -6,7 +6,7 @@ id that was exported twice doubles the rows that point at it; `starloom.quality`
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +105,13 @@ class Staging(LazyTables):
         return self._share(rows) if self._share and table in _SHARED_PARENTS else rows
 
 
+def check_links(raw: Mapping[str, DataFrame], tables: Iterable[str]) -> None:
+    """Raise if one of the tables lacks a parent table or a join column. No data is read."""
+    plans = Staging(raw)
+    for table in tables:
+        plans.get(table)
+
+
 def staged_types(table: str) -> dict[str, str]:
     """The declared type of every column that a staging table can have."""
     types = declared_types(table)

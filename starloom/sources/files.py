@@ -7,7 +7,7 @@ import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,8 +58,8 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same path."""
-    resolved = [system.makeQualified(location) for system, location in (_resolve(spark, first), _resolve(spark, second))]
-    return resolved[0].equals(resolved[1])
+    (first_system, first_path), (second_system, second_path) = _resolve(spark, first), _resolve(spark, second)
+    return first_system.makeQualified(first_path).equals(second_system.makeQualified(second_path))
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -107,11 +107,21 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and modification times of the data files below the paths."""
     if not paths:
         return "0-0"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    digests = F.xxhash64("path", "length", "modificationTime")
+    count, digest = _listing(spark, paths).agg(F.count("*"), F.bit_xor(digests)).first()
     return f"{count}-{(digest or 0) % 2**64:x}"
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The bytes in the largest data file below the path."""
+    return _listing(spark, [path]).agg(F.max("length")).first()[0] or 0
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # The files are not opened as long as their `content` column is not asked for.
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

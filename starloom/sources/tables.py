@@ -1,11 +1,14 @@
-"""A set of named tables that are only planned or read when somebody asks for them."""
+"""Tables that do not come from files: lazily planned ones and short literal ones."""
 
 from __future__ import annotations
 
+import json
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 class LazyTables(Mapping[str, DataFrame]):
@@ -30,3 +33,11 @@ class LazyTables(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self._locks)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A few rows, such as a job's report. Unlike `createDataFrame`, this needs no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    parsed = F.from_json(F.lit(json.dumps(records)), ArrayType(struct), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed)).where(F.lit(bool(records)))
