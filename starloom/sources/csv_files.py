@@ -6,14 +6,18 @@ that empty text becomes null; `NA` stays text, and codes keep their leading zero
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.operators.columns import quoted
+from starloom.operators.keys import number_rows
 from starloom.sources import files
+from starloom.sources.csv_records import HAS_ODD_QUOTES, join_broken_lines
 from starloom.sources.file_order import number_in_file_order
 
 log = logging.getLogger(__name__)
@@ -23,12 +27,12 @@ WHOLE_FILE_BYTES = 256 * 2**20
 ROWS_PER_FILE = 250_000
 
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_NOT_BLANK = r"value NOT IN ('', '\r')"
 
 # Tools that hold nullable ids as floats write '17.0' or '1.7e1'. Both are read without passing
 # through a double, which would damage ids above 2^53. A fraction gives null.
@@ -49,11 +53,26 @@ def read_csv(
     1..N in file order. A ragged record, a part file with another header, or a value that does not
     fit its type fails the job that reads it.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=not files.is_folder(spark, path))
-    text = reader.csv(path, multiLine=not _should_split(spark, path))
-    if position and text.columns and position not in text.columns:
-        text = number_in_file_order(text, position)
-    return with_types(text, types or {})
+    lines = spark.read.text(path, lineSep="\n")
+    header = lines.where(_NOT_BLANK).first()
+    if header is None:
+        return lines.drop("value")
+    names = _column_names(header.value)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    position = None if position in names else position
+    # Unless told the line ending, Spark turns CR LF inside a quoted field into LF.
+    options = {**_DIALECT, "mode": "FAILFAST", **({"lineSep": "\r\n"} if header.value.endswith("\r") else {})}
+
+    is_folder = files.is_folder(spark, path)
+    is_large = files.size_of(spark, path) > WHOLE_FILE_BYTES and files.largest_file(spark, path) > WHOLE_FILE_BYTES
+    by_line = is_large and lines.where(HAS_ODD_QUOTES).isEmpty()
+    if is_large and not by_line:
+        records = None if is_folder else join_broken_lines(lines)
+        if records is not None:
+            return with_types(_parsed(records, schema, position), types or {})
+        log.warning("%s cannot be split, so each of its files is read by one task", path)
+    text = spark.read.options(**options).csv(path, schema, header=True, multiLine=not by_line, enforceSchema=not is_folder)
+    return with_types(number_in_file_order(text, position) if position else text, types or {})
 
 
 def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -76,7 +95,7 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     empty = '""' if len(fields) == 1 else ""
     writer = rows.selectExpr(*fields).write.mode("overwrite")
     writer.options(**_DIALECT, nullValue=empty, emptyValue=empty, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, compression=compression)
+    writer.csv(path, header=True, compression=compression)
 
 
 def _converted(name: str, kind: str) -> str:
@@ -86,12 +105,20 @@ def _converted(name: str, kind: str) -> str:
     return f"IF({text} IS NULL, NULL, coalesce({value}, {complaint})) AS {text}"
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the table has a file too large for one task, and a record on every line."""
-    if files.size_of(spark, path) <= WHOLE_FILE_BYTES or files.largest_file(spark, path) <= WHOLE_FILE_BYTES:
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    if spark.read.text(path).where(quotes % 2 == 1).isEmpty():
-        return True
-    log.warning("%s has line breaks inside fields, so each of its files is read by one task", path)
-    return False
+def _column_names(header: str) -> list[str]:
+    """The names in a header line. A blank or repeated one is made unique by its place."""
+    fields = next(csv.reader([header]))
+    lowered = [field.lower() for field in fields]
+    return [
+        field if field and lowered.index(field.lower()) == place else f"{field}_{place}"
+        for place, field in enumerate(fields)
+    ]
+
+
+def _parsed(records: DataFrame, schema: StructType, position: str | None) -> DataFrame:
+    """The fields of the records after the header."""
+    filled = records.where(_NOT_BLANK)
+    body = filled.where(F.col("line_no") > filled.agg(F.min("line_no")).first()[0])
+    fields = F.from_csv(F.regexp_replace("value", r"\r\z", ""), schema.toDDL(), {**_DIALECT, "mode": "FAILFAST"})
+    rows = body.select("line_no", fields.alias("fields"))
+    return number_rows(rows, position, "line_no").select(position, "fields.*") if position else rows.select("fields.*")

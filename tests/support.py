@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starloom.sources import files
 
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -22,11 +31,50 @@ _DUCKDB_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_before_commit(number: int) -> Iterator[None]:
+    """Expect the block to fail at its `number`th commit, after the rows are written but before they count."""
+    write_json, commits = files.write_json, itertools.count(1)
+
+    def write_or_stop(*args: object) -> None:
+        if next(commits) == number:
+            raise InterruptedError("stopped on purpose")
+        write_json(*args)
+
+    with mock.patch.object(files, "write_json", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def at(text: str) -> dt.datetime:
     """An ISO stamp as a datetime."""
     return dt.datetime.fromisoformat(text)
 
 
+def table(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    """A small table of the given rows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def export(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
+    """A small table whose rows get the positions 10, 20, ... in the order given."""
+    return table(spark, f"src_pos bigint, {schema}", *((10 * place, *row) for place, row in enumerate(rows, 1)))
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order: by their exact values first, nulls last."""
 
@@ -37,9 +85,9 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=sort_key)
 
 
-def rows_of(table: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows of a small table, in a fixed order."""
-    return in_order(zip(*(values.to_pylist() for values in table.toArrow().columns)))
+    return in_order(zip(*(values.to_pylist() for values in result.toArrow().columns)))
 
 
 def run_sql(sql: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -59,11 +107,11 @@ def assert_same_rows(actual: list[tuple], expected: Iterable[Sequence]) -> None:
         assert ours == theirs or all(map(_agree, ours, theirs)), f"{ours} != {theirs}"
 
 
-def assert_matches_sql(table: DataFrame, sql: str, folder: str | Path) -> None:
-    """The table must have the names, types and rows that the SQL gives."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+    """The result must have the names, types and rows that the SQL gives."""
     columns, rows = run_sql(sql, folder)
-    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in table.dtypes] == columns
-    assert_same_rows(rows_of(table), rows)
+    assert [(name, _DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == columns
+    assert_same_rows(rows_of(result), rows)
 
 
 def _agree(ours: object, theirs: object) -> bool:
