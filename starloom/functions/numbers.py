@@ -17,8 +17,3 @@ def cents(amount: str) -> Column:
 def total(values: Column | str) -> Column:
     """Aggregate: the sum of the values, or 0 if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))
-
-
-def or_zero(name: str) -> Column:
-    """The named column with null replaced by 0, under the same name."""
-    return F.coalesce(name, F.lit(0)).alias(name)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import midnight
+from starloom.operators.asof import as_of
 from starloom.operators.columns import POSITION, filled
 from starloom.operators.dedupe import keep_last
 from starloom.operators.keys import key_map
 from starloom.operators.running import Running, along_time
 from starloom.sources.exports import Exports
+from starloom.sources.scratch import materialize
 
 TRACKED_CUSTOMER_ATTRIBUTES = ("full_name", "email", "phone", "status")
 
@@ -64,6 +66,19 @@ def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return version_history(customers, "customer_id", "updated_at", TRACKED_CUSTOMER_ATTRIBUTES)
 
 
+def orders_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the version and status that its customer had when it was placed.
+
+    The plain dimension would credit every order to the customer's first status. Both columns are
+    null for an order without a known customer or a date, or placed before the first version.
+    """
+    orders = Exports(spark, folder).current("sales_order").select("order_id", "customer_id", "order_date", "total_amount")
+    versions = materialize(dim_customer_history(spark, folder).select("customer_id", "valid_from", "version_no", "status"))
+    return as_of(orders, versions, "customer_id", "order_date", "valid_from", "version").selectExpr(
+        *orders.columns, "version.version_no", "version.status AS customer_status"
+    )
+
+
 def key_remap_between_builds(spark: SparkSession, folder: str, built_on: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
     """Order keys of the build that saw the orders placed before `built_on`, beside today's."""
     orders = Exports(spark, folder)["sales_order"]

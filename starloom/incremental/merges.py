@@ -76,6 +76,6 @@ def adjust_totals(totals: StoredTable, version: int, amounts: DataFrame, group:
 
     The first group column must not be null.
     """
-    stored = totals.read(project(amounts, group[:1]).distinct(), before=version)
+    stored = totals.read(project(amounts, group[:1]), before=version)
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in group]
     totals.commit(version, stored.unionByName(amounts).groupBy(*group).agg(*sums), removed=f"{count} = 0")

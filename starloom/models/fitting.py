@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.sources.scratch import materialize_measured
 
-RIDGE_PENALTY = 0.002
+RIDGE_PENALTY = 0.001
 TRAINING_ROWS_PER_TASK = 50_000
 
 
@@ -30,7 +30,8 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: str)
     )
     if counts["positives"] in (0, counts["rows"]):
         return F.lit((counts["positives"] + 1) / (counts["rows"] + 2))
-    regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=50, tol=1e-4)
+    # With few features, reweighted least squares needs a tenth of the passes of `LogisticRegression`.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=10, tol=1e-3)
     model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     weights = model.coefficients.toArray().tolist()
     log_odds = sum((feature.cast("double") * weight for feature, weight in zip(features, weights)), F.lit(model.intercept))

@@ -17,13 +17,14 @@ from starloom.functions.times import midnight
 from starloom.models.fitting import training_set
 from starloom.operators.columns import filled
 from starloom.operators.joins import lookup
+from starloom.operators.rows import spread
 from starloom.sources.exports import Exports
 from starloom.sources.scratch import materialize, materialize_measured
 
 MAX_TASTES = 48
 BUYERS_PER_TASTE = 40
-# Products are hashed to this many dimensions, which bounds the size of any buyer's profile.
-PROFILE_DIMENSIONS = 4096
+# Products are hashed to this many terms, which bounds any buyer's profile, and those to the model's dimensions.
+PROFILE_TERMS, PROFILE_DIMENSIONS = 32_768, 4096
 # A cluster's purchases are mixed with those of this many average buyers.
 PRIOR_BUYERS = 30
 
@@ -37,7 +38,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
     buyers, buyer_count, taste_count = _tastes(owned)
     ranking = _rankings(owned, buyers, buyer_count, taste_count)
-    places = buyers.selectExpr("customer_id", "taste", f"explode(sequence(1, products + {count})) AS place")
+    places = spread(buyers, "customer_id").selectExpr("*", f"explode(sequence(1, products + {count})) AS place")
     offers = places.join(ranking, ["taste", "place"]).join(owned, ["customer_id", "product_id"], "left_anti")
     rank = F.expr("row_number() OVER (PARTITION BY customer_id ORDER BY place)").alias("rec_rank")
     return offers.select("customer_id", rank, "product_id", "score").where(f"rec_rank <= {count}")
@@ -45,16 +46,17 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
 def _tastes(owned: DataFrame) -> tuple[DataFrame, int, int]:
     """Each buyer with their number of `products` and their `taste`; the number of buyers; and of tastes."""
-    dimension = F.pmod(F.xxhash64("product_id"), PROFILE_DIMENSIONS**2)
+    term = F.pmod(F.xxhash64("product_id"), PROFILE_TERMS)
     profiles, measured = materialize_measured(
-        owned.groupBy("customer_id").agg(F.collect_set(dimension).alias("terms"), F.count("*").alias("products")),
+        owned.groupBy("customer_id").agg(F.collect_set(term).alias("terms"), F.count("*").alias("products")),
         buyers=F.count("*"),
     )
     buyer_count = measured["buyers"]
     taste_count = min(MAX_TASTES, buyer_count // BUYERS_PER_TASTE)
     if taste_count < 2:
         return profiles.selectExpr("customer_id", "products", "0 AS taste"), buyer_count, 1
-    flags = HashingTF(inputCol="terms", outputCol="flags", numFeatures=PROFILE_DIMENSIONS, binary=True).transform(profiles)
+    hashing = HashingTF(inputCol="terms", outputCol="flags", numFeatures=PROFILE_DIMENSIONS, binary=True)
+    flags = hashing.transform(profiles)
     weighted = IDF(inputCol="flags", outputCol="weights").fit(flags).transform(flags)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     with training_set(vectors.select("customer_id", "products", "features"), buyer_count, "customer_id") as points:
@@ -74,12 +76,15 @@ def _rankings(owned: DataFrame, buyers: DataFrame, buyer_count: int, taste_count
             f"count * {PRIOR_BUYERS} / {max(buyer_count, 1)} AS expected",
         )
     )
-    sizes = buyers.groupBy("taste").agg(F.count("*").alias("size"))
-    scored = prior.join(within, ["taste", "product_id"], "left").join(F.broadcast(sizes), "taste")
-    return materialize(
-        scored.selectExpr("taste", "product_id", f"(coalesce(count, 0) + expected) / (size + {PRIOR_BUYERS}) AS score")
-        .selectExpr("*", "row_number() OVER (PARTITION BY taste ORDER BY score DESC, product_id) AS place")
+    # At most MAX_TASTES rows.
+    sizes = F.broadcast(buyers.groupBy("taste").agg(F.count("*").alias("size")))
+    scored = (
+        prior.join(within, ["taste", "product_id"], "left")
+        .join(sizes, "taste")
+        .selectExpr("taste", "product_id", f"(coalesce(count, 0) + expected) / (size + {PRIOR_BUYERS}) AS score")
     )
+    place = F.expr("row_number() OVER (PARTITION BY taste ORDER BY score DESC, product_id)")
+    return materialize(scored.withColumn("place", place))
 
 
 def product_recommendations(

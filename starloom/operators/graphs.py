@@ -20,8 +20,8 @@ def ancestors(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame
     """
     links = nodes.select(F.col(id_column).alias("node"), F.col(parent_column).alias("ancestor"))
     selves = links.selectExpr("node", "node AS ancestor", "0 AS distance")
-    steps = links.join(selves.select("ancestor"), "ancestor", "left_semi").selectExpr("node", "ancestor", "1 AS distance")
-    paths, span = selves.union(steps), 1
+    steps = lookup(links, links, "ancestor", "node", known="node").where("known IS NOT NULL")
+    paths, span = selves.union(steps.selectExpr("node", "ancestor", "1 AS distance")), 1
     while True:
         # Joining the paths of full length to all paths doubles the distance that is covered.
         longest = paths.where(f"distance = {span}").selectExpr("node AS start", "ancestor AS node")

@@ -1,4 +1,4 @@
-"""Operators that add rows: stacking, repeating and filling the calendar."""
+"""Stacking, spreading and repeating rows, and filling the calendar."""
 
 from __future__ import annotations
 
@@ -18,6 +18,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal the rows out to all cores, ahead of a step that makes much of little.
+
+    Spark sizes tasks by what they read, so it would give such a step too few of them.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, which must be at least 1 and is dropped."""
     count = quoted(times)

@@ -6,7 +6,7 @@ id that was exported twice doubles the rows that point at it; `starloom.quality`
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,22 +94,27 @@ class Staging(LazyTables):
         self._share = share
 
     def _stage(self, table: str) -> DataFrame:
+        check_links(self._raw, table)
         rows = self._raw[table]
         for link in LINKS[table]:
-            if link.parent == table:
-                rows = _follow(link, table, rows, self._raw[table])
-            elif link.parent in self:
-                rows = _follow(link, table, rows, self[link.parent])
-            elif not link.optional:
-                raise MissingTableError(f"{table} cannot be staged without {link.parent}")
+            if link.parent in self:
+                parent = self._raw[table] if link.parent == table else self[link.parent]
+                rows = _follow(link, rows, parent, keep_positions=table in _ORDERED_BY_PARENTS)
         return self._share(rows) if self._share and table in _SHARED_PARENTS else rows
 
 
-def check_links(raw: Mapping[str, DataFrame], tables: Iterable[str]) -> None:
-    """Raise if one of the tables lacks a parent table or a join column. No data is read."""
-    plans = Staging(raw)
-    for table in tables:
-        plans.get(table)
+def check_links(raw: Mapping[str, DataFrame], table: str) -> None:
+    """Raise if a table, or one that it is joined to, lacks a parent table or a join column."""
+    for link in LINKS[table]:
+        if link.parent not in raw:
+            if link.optional:
+                continue
+            raise MissingTableError(f"{table} cannot be staged without {link.parent}")
+        for side, name in ((table, link.column), (link.parent, link.parent_id)):
+            if name not in raw[side].columns:
+                raise MissingColumnError(f"{table} cannot be joined to {link.parent}: {side} has no column {name}")
+        if link.parent != table:
+            check_links(raw, link.parent)
 
 
 def staged_types(table: str) -> dict[str, str]:
@@ -122,15 +127,12 @@ def staged_types(table: str) -> dict[str, str]:
     return types
 
 
-def _follow(link: Link, table: str, rows: DataFrame, parent: DataFrame) -> DataFrame:
+def _follow(link: Link, rows: DataFrame, parent: DataFrame, keep_positions: bool) -> DataFrame:
     positions = position_columns(parent)
     names = link.names([name for name in parent.columns if name not in positions])
-    if table in _ORDERED_BY_PARENTS:
+    if keep_positions:
         names |= {name: link.prefix + name for name in positions}
-    try:
-        return attach(rows, parent, link.column, link.parent_id, names)
-    except MissingColumnError as error:
-        raise MissingColumnError(f"{table} cannot be joined to {link.parent}: {error}") from None
+    return attach(rows, parent, link.column, link.parent_id, names)
 
 
 def _from_exports(spark: SparkSession, folder: str, table: str) -> DataFrame:

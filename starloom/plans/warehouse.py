@@ -155,78 +155,86 @@ class Warehouse:
         return source in self._staged and NATURAL_IDS[source] in self._staged[source].columns
 
 
-def fact_without_staging(raw: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """A fact straight from the source tables, equal to the one made of their staging tables.
+def warehouse_without_staging(
+    raw: Mapping[str, DataFrame], share: Callable[[DataFrame], DataFrame] | None = None
+) -> Mapping[str, DataFrame]:
+    """The warehouse straight from a complete set of source tables, equal to the one built through staging.
 
-    Staging keeps every source row and its position, so the keys can be numbered before it. All it
-    does to a fact is to repeat rows, and those repeats are counted and made after the last shuffle.
+    Staging keeps every source row and its position, so keys can be numbered before it. All it does
+    to a fact is to repeat rows, and here those repeats are counted and made after the last shuffle.
     """
-    counted = Fanout(raw).counted(FACTS[name].source)
-    return repeat_rows(Warehouse(raw).fact(name, counted, STAGED_ROWS), STAGED_ROWS)
+    described, keyed, fanout = Warehouse(Staging(raw)), Warehouse(raw, share), Fanout(raw)
 
+    def plan(name: str) -> DataFrame:
+        if name in FACTS:
+            return repeat_rows(keyed.fact(name, fanout.counted(SOURCES[name]), STAGED_ROWS), STAGED_ROWS)
+        return described.dimension(name) if name in DIMENSIONS else keyed.table(name)
 
-def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return Warehouse(Staging(Exports(spark, folder))).dimension(name)
+    return LazyTables(SOURCES, plan)
+
+
+def _from_exports(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return warehouse_without_staging(Exports(spark, folder))[name]
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer, as first exported."""
-    return _dimension(spark, folder, "dim_customer")
+    return _from_exports(spark, folder, "dim_customer")
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """One row per product, with the names of its category and parent category."""
-    return _dimension(spark, folder, "dim_product")
+    return _from_exports(spark, folder, "dim_product")
 
 
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
     """One row per sales channel."""
-    return _dimension(spark, folder, "dim_channel")
+    return _from_exports(spark, folder, "dim_channel")
 
 
 def dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """One row per store, with its full address and province."""
-    return _dimension(spark, folder, "dim_store")
+    return _from_exports(spark, folder, "dim_store")
 
 
 def dim_address(spark: SparkSession, folder: str) -> DataFrame:
     """One row per address, with the name of its province."""
-    return _dimension(spark, folder, "dim_address")
+    return _from_exports(spark, folder, "dim_address")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """One row per day on which an order was recorded. Days in between are not filled in."""
-    return Warehouse(Exports(spark, folder)).table(DATE_DIMENSION)
+    return _from_exports(spark, folder, DATE_DIMENSION)
 
 
 def fact_sales_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each staged order's amount and dates, under its own customer, channel and store keys."""
-    return fact_without_staging(Exports(spark, folder), "fact_sales_order")
+    return _from_exports(spark, folder, "fact_sales_order")
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Staged payments, under the customer, channel and store keys of their order."""
-    return fact_without_staging(Exports(spark, folder), "fact_payments")
+    return _from_exports(spark, folder, "fact_payments")
 
 
 def fact_sales_order_item(spark: SparkSession, folder: str) -> DataFrame:
     """Staged order lines, under a product key and the customer, channel and store keys of their order."""
-    return fact_without_staging(Exports(spark, folder), "fact_sales_order_item")
+    return _from_exports(spark, folder, "fact_sales_order_item")
 
 
 def fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Staged shipments, under the customer, channel and store keys of their order."""
-    return fact_without_staging(Exports(spark, folder), "fact_shipments")
+    return _from_exports(spark, folder, "fact_shipments")
 
 
 def fact_web_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Staged web sessions, under session and customer keys."""
-    return fact_without_staging(Exports(spark, folder), "fact_web_sessions")
+    return _from_exports(spark, folder, "fact_web_sessions")
 
 
 def fact_nps(spark: SparkSession, folder: str) -> DataFrame:
     """Staged NPS responses, under response, customer and channel keys."""
-    return fact_without_staging(Exports(spark, folder), "fact_nps")
+    return _from_exports(spark, folder, "fact_nps")
 
 
 def order_key_bridge(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from starloom.sources.exports import Exports
 from starloom.sources.scratch import materialize, materialize_measured
 
 RFM_SCORES = 5
+LAPSE_MONTHS = 3
 VALID_SCORE = "score BETWEEN 0 AND 10"
 DETRACTOR = "score <= 6"
 
@@ -110,6 +111,23 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     ).selectExpr("*", "active_customers / cohort_size AS retention")
 
 
+def monthly_customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's buyers and revenue by where the buyers stand: 'new', 'retained' or 'won back'.
+
+    A buyer is won back if their previous order lies more than `LAPSE_MONTHS` calendar months back.
+    """
+    orders = filled(dated_orders(Exports(spark, folder)), "customer_id")
+    months = orders.groupBy("customer_id", "order_month").agg(F.sum("total_amount").alias("revenue"))
+    previous = F.expr("lag(order_month) OVER (PARTITION BY customer_id ORDER BY order_month)")
+    pause = months_apart("previous_month", "order_month")
+    standing = F.when(pause.isNull(), "new").when(pause <= LAPSE_MONTHS, "retained").otherwise("won back")
+    return (
+        months.withColumn("previous_month", previous)
+        .groupBy("order_month", standing.alias("standing"))
+        .agg(F.count("*").alias("customer_count"), total("revenue").alias("revenue"))
+    )
+
+
 def monthly_nps_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """The net promoter score per month and channel. Scores outside 0 to 10 are left out."""
     exports = Exports(spark, folder)

@@ -39,6 +39,22 @@ SELECT cohort_month, date_diff('month', cohort_month, order_date::DATE)::INTEGER
     count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_size AS retention
 FROM orders JOIN cohorts USING (cohort_month) GROUP BY 1, 2, 3"""
 
+MONTHLY_CUSTOMER_LIFECYCLE = f"""{WITH_EXPORTS},
+orders AS (
+    SELECT customer_id, total_amount, date_trunc('month', order_date)::DATE AS order_month
+    FROM last_order WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), placed AS (
+    SELECT *, (
+        SELECT max(e.order_month) FROM orders e WHERE e.customer_id = o.customer_id AND e.order_month < o.order_month
+    ) AS previous
+    FROM orders o
+)
+SELECT order_month,
+    CASE WHEN previous IS NULL THEN 'new' WHEN previous + INTERVAL 3 MONTHS >= order_month THEN 'retained'
+        ELSE 'won back' END AS standing,
+    count(DISTINCT customer_id) AS customer_count, coalesce(sum(total_amount), 0) AS revenue
+FROM placed GROUP BY 1, 2"""
+
 MONTHLY_NPS_BY_CHANNEL = f"""{WITH_EXPORTS}
 SELECT date_trunc('month', responded_at)::DATE AS response_month, channel_id, code AS channel_code,
     count(*) AS responses, count(*) FILTER (score >= 9) AS promoters,

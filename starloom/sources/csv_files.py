@@ -85,17 +85,22 @@ def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def rendered(rows: DataFrame) -> DataFrame:
+    """The table with its timestamps and amounts as the text that `write_csv` makes of them."""
+    return rows.selectExpr(
+        *(
+            f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" if kind in ("timestamp_ntz", "double") else quoted(name)
+            for name, kind in rows.dtypes
+        )
+    )
+
+
 def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write a table as a folder of part files, in place of any older copy."""
-    fields = [
-        f"CAST({quoted(name)} AS STRING) AS {quoted(name)}" if kind == "timestamp_ntz" else quoted(name)
-        for name, kind in rows.dtypes
-    ]
     # With a single column, an empty field would be a blank line, which readers skip.
-    empty = '""' if len(fields) == 1 else ""
-    writer = rows.selectExpr(*fields).write.mode("overwrite")
-    writer.options(**_DIALECT, nullValue=empty, emptyValue=empty, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, header=True, compression=compression)
+    empty = '""' if len(rows.columns) == 1 else ""
+    options = {**_DIALECT, "nullValue": empty, "emptyValue": empty, "maxRecordsPerFile": ROWS_PER_FILE}
+    rendered(rows).write.options(**options).csv(path, mode="overwrite", header=True, compression=compression)
 
 
 def _converted(name: str, kind: str) -> str:

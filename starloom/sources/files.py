@@ -34,13 +34,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new, uniquely named folder that is removed again when the application ends."""
-    path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TransientFolder:
+    """A new, uniquely named folder. It is removed on `discard`, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._system.delete(self._location, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

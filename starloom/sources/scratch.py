@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starloom.errors import StarloomError
-from starloom.sources import files
+from starloom.sources.files import TransientFolder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
     """A new folder that every executor can reach. It is removed when the application ends."""
-    return files.make_transient_folder(spark, _shared_root(spark), f"starloom-{label}")
+    return TransientFolder(spark, _shared_root(spark), f"starloom-{label}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -23,10 +26,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are kept as Parquet rather than as an RDD checkpoint, so that later plans can still prune
     columns and know the table's real size.
     """
-    spark = rows.sparkSession
-    path = files.join_path(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -36,6 +36,22 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
+@contextmanager
+def materializing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables are removed at the end of the block, for jobs that write their result."""
+    folder = TransientFolder(spark, _shared_root(spark), "starloom-job")
+    try:
+        yield lambda rows: _store(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

@@ -77,7 +77,7 @@ class StoredTable:
             if sum(parts.values()) >= RANGE_FILTER_FROM_ROWS:
                 ids = column(matching.columns[0])
                 rows = rows.where(ids.between(*matching.agg(F.min(ids), F.max(ids)).first()))
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         return self._visible(self._newest(rows) if len(parts) > 1 else rows)
 
     def rows_added(self, before: int | None = None) -> int:

@@ -25,7 +25,7 @@ class CustomerVisits(ContinuousLoad):
         seen = self.table("sessions", "session_id bigint, customer_id bigint, started_at timestamp_ntz")
         events = add_distinct(seen, batch_no, sessions.select("session_id", "customer_id", "started_at"))
         visits = self._visits()
-        stored = visits.read(events.select("customer_id").distinct(), before=batch_no)
+        stored = visits.read(events.select("customer_id"), before=batch_no)
         spans = _bursts(events).selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
         visits.commit(batch_no, _changed_visits(spans), removed="NOT opens")
 
