@@ -26,8 +26,10 @@ def version_history(rows: DataFrame, id_column: str, effective: str, attributes:
     Of rows that took effect together, the last exported counts. `valid_to` is exclusive and null
     for the current version, so an id's periods neither overlap nor leave gaps.
     """
-    states = keep_last(filled(rows, effective).select(POSITION, id_column, effective, *attributes), id_column, effective)
-    states = states.select(id_column, F.col(effective).alias("valid_from"), F.struct(*attributes).alias("state"))
+    changes = filled(rows, effective).select(
+        POSITION, id_column, F.col(effective).alias("valid_from"), F.struct(*attributes).alias("state")
+    )
+    states = keep_last(changes, id_column, "valid_from")
     compared = along_time(states, [id_column], ["valid_from"], earlier=Running("max", "struct(valid_from, state)"))
     openings = compared.where("NOT (state <=> earlier.state)").drop("earlier")
     versions = along_time(
@@ -52,8 +54,8 @@ def remap_keys(earlier_rows: DataFrame, current_rows: DataFrame, id_column: str)
 
     `key_change` is 'added', 'dropped', 'same' or 'moved'.
     """
-    both = key_map(earlier_rows, id_column, "old_key").join(key_map(current_rows, id_column, "new_key"), id_column, "full")
-    return both.selectExpr(
+    old_keys, new_keys = key_map(earlier_rows, id_column, "old_key"), key_map(current_rows, id_column, "new_key")
+    return old_keys.join(new_keys, id_column, "full").selectExpr(
         "*",
         """CASE WHEN old_key IS NULL THEN 'added' WHEN new_key IS NULL THEN 'dropped'
             WHEN old_key = new_key THEN 'same' ELSE 'moved' END AS key_change""",
@@ -72,10 +74,11 @@ def orders_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
     The plain dimension would credit every order to the customer's first status. Both columns are
     null for an order without a known customer or a date, or placed before the first version.
     """
-    orders = Exports(spark, folder).current("sales_order").select("order_id", "customer_id", "order_date", "total_amount")
-    versions = materialize(dim_customer_history(spark, folder).select("customer_id", "valid_from", "version_no", "status"))
-    return as_of(orders, versions, "customer_id", "order_date", "valid_from", "version").selectExpr(
-        *orders.columns, "version.version_no", "version.status AS customer_status"
+    orders = Exports(spark, folder).current("sales_order")
+    versions = dim_customer_history(spark, folder).select("customer_id", "valid_from", "version_no", "status")
+    matched = as_of(orders, materialize(versions), "customer_id", "order_date", "valid_from", "held")
+    return matched.selectExpr(
+        "order_id", "customer_id", "order_date", "total_amount", "held.version_no", "held.status AS customer_status"
     )
 
 

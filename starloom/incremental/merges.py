@@ -47,7 +47,8 @@ class RecordTable:
     def __init__(self, like: DataFrame, folder: str, id_column: str, first_wins: bool = False):
         attributes = [name for name in like.columns if name not in (id_column, POSITION)]
         fields = project(like, [id_column, *attributes, POSITION]).schema.toNullable()
-        self._table = StoredTable(like.sparkSession, folder, StructType(list(fields)).add(REPLACED, fields), [id_column])
+        schema = StructType(list(fields)).add(REPLACED, fields)
+        self._table = StoredTable(like.sparkSession, folder, schema, key=[id_column])
         self._id = id_column
         self._first_wins = first_wins
 
@@ -60,7 +61,8 @@ class RecordTable:
         version = self._table.next_version if version is None else version
         pick, beats = (originals, "<") if self._first_wins else (latest, ">")
         stored = self.read(project(batch, [self._id]), before=version)
-        rivals = lookup(pick(batch, self._id), stored.selectExpr(quoted(self._id), f"struct(*) AS {REPLACED}"), self._id)
+        holders = stored.selectExpr(quoted(self._id), f"struct(*) AS {REPLACED}")
+        rivals = lookup(pick(batch, self._id), holders, self._id)
         winners = rivals.where(f"{REPLACED} IS NULL OR {POSITION} {beats} {REPLACED}.{POSITION}")
         return self._table.commit(version, winners)
 

@@ -39,7 +39,6 @@ _SCHEMA = (
 
 def attribute_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per source, and one for orders that ended no journey; the rows add up to all revenue."""
-    spark = sessions.sparkSession
     touches = filled(sessions, "customer_id", "started_at").select(
         "customer_id", F.col("started_at").alias("at"), POSITION, lower_label("source").alias("source")
     )
@@ -50,14 +49,20 @@ def attribute_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         orders=F.count_if("is_order"),
         revenue=total("total_amount"),
     )
-    frequent = filled(events, "source").groupBy("source").count().where(F.col("count") >= overall["sessions"] * MIN_SOURCE_SHARE)
-    is_rare = ~F.col("is_order") & ~F.col("source").isin([row.source for row in frequent.collect()])
-    pooled = events.withColumn("source", F.when(is_rare, OTHER_SOURCES).otherwise(F.col("source")))
-    credits = _credits(_steps(filled(pooled, "customer_id", "at")).collect())
-
-    direct_orders = overall["orders"] - sum(credit.last_touch_orders for credit in credits)
-    direct_revenue = overall["revenue"] - sum(credit.last_touch_revenue for credit in credits)
-    return literal_table(spark, [*credits, (NO_SESSION, 0, 0, direct_orders, direct_revenue, None, direct_revenue)], _SCHEMA)
+    steps = _steps(filled(_pool_rare_sources(events, overall["sessions"]), "customer_id", "at"))
+    earners = _credits(steps.collect())
+
+    other_orders = overall["orders"] - sum(earner.last_touch_orders for earner in earners)
+    other_revenue = overall["revenue"] - sum(earner.last_touch_revenue for earner in earners)
+    unattributed = (NO_SESSION, 0, 0, other_orders, other_revenue, None, other_revenue)
+    return literal_table(sessions.sparkSession, [*earners, unattributed], _SCHEMA)
+
+
+def _pool_rare_sources(events: DataFrame, session_count: int) -> DataFrame:
+    counts = filled(events, "source").groupBy("source").count()
+    frequent = [row.source for row in counts.where(F.col("count") >= session_count * MIN_SOURCE_SHARE).collect()]
+    is_kept = F.col("is_order") | F.col("source").isin(frequent)
+    return events.withColumn("source", F.when(is_kept, F.col("source")).otherwise(OTHER_SOURCES))
 
 
 def _steps(events: DataFrame) -> DataFrame:

@@ -53,8 +53,9 @@ def predict_detractors(responses: DataFrame, orders: DataFrame, shipments: DataF
     )
     excess = f"(count_if(is_detractor) - count(*) * {overall['share']}D) / (count(*) + {CHANNEL_PRIOR})"
     channels = filled(with_history, "known_score").groupBy("channel_id").agg(F.expr(excess).alias("channel_excess"))
-    described = as_of(with_history, _deliveries(orders, shipments), "customer_id", "responded_at", "known_at", "delivery")
-    described = materialize(lookup(described, channels, "channel_id"))
+    deliveries = materialize(_deliveries(orders, shipments))
+    with_delivery = as_of(with_history, deliveries, "customer_id", "responded_at", "known_at", "delivery")
+    described = materialize(lookup(with_delivery, channels, "channel_id"))
 
     fresh = f"delivery.known_at >= responded_at - INTERVAL {FRESH_DAYS} DAYS"
     features = (
@@ -74,7 +75,7 @@ def _deliveries(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         days = F.greatest(hours_between(start, "delivered_at") / 24, F.lit(0))
         return F.least(days, F.lit(LONGEST_WAIT_DAYS))
 
-    delivered = lookup(filled(shipments, "delivered_at"), orders.select("order_id", "customer_id", "order_date"), "order_id")
+    delivered = lookup(filled(shipments, "delivered_at"), orders, "order_id")
     return delivered.select(
         "customer_id",
         F.greatest("order_date", "shipped_at", "delivered_at").alias("known_at"),

@@ -34,7 +34,7 @@ def fit_probability(training: DataFrame, features: Sequence[Column], label: str)
     regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=10, tol=1e-3)
     model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     weights = model.coefficients.toArray().tolist()
-    log_odds = sum((feature.cast("double") * weight for feature, weight in zip(features, weights)), F.lit(model.intercept))
+    log_odds = sum(feature.cast("double") * weight for feature, weight in zip(features, weights)) + model.intercept
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -48,10 +48,12 @@ def predict_repeat_purchases(orders: DataFrame, sessions: DataFrame, cutoff: dt.
     )
     buyers = materialize(histories.where("past_orders > 0"))
     probability = fit_probability(buyers.where("days_back > 0"), [F.expr(each) for each in _FEATURES], "bought")
-    return buyers.where("days_back = 0").select("customer_id", "past_orders", probability.alias("probability"), "bought")
+    today = buyers.where("days_back = 0")
+    return today.select("customer_id", "past_orders", probability.alias("probability"), "bought")
 
 
 def repeat_purchase_model(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
     """The chance that each past buyer orders in the quarter from `cutoff`, beside what they did."""
     exports = Exports(spark, folder)
-    return predict_repeat_purchases(exports.current("sales_order"), exports.current("web_session"), cutoff, QUARTER_DAYS)
+    orders, sessions = exports.current("sales_order"), exports.current("web_session")
+    return predict_repeat_purchases(orders, sessions, cutoff, QUARTER_DAYS)

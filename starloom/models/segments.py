@@ -45,10 +45,10 @@ def _centres(rows: DataFrame, axes: Sequence[Column], count: int) -> list[list[f
     cells, measured = materialize_measured(grid, cells=F.count("*"))
     if measured["cells"] <= count:
         return [row.point for row in cells.collect()] or [[0.0] * len(axes)]
-    with training_set(cells.withColumn("features", array_to_vector(F.col("point"))), measured["cells"], "cell") as points:
-        models = in_parallel(
-            rows.sparkSession, lambda seed: KMeans(k=count, seed=seed, weightCol="weight", maxIter=40, tol=0.01).fit(points), SEEDS
-        )
+    vectors = cells.withColumn("features", array_to_vector(F.col("point")))
+    attempts = [KMeans(k=count, seed=seed, weightCol="weight", maxIter=40, tol=0.01) for seed in SEEDS]
+    with training_set(vectors, measured["cells"], "cell") as points:
+        models = in_parallel(rows.sparkSession, lambda attempt: attempt.fit(points), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

@@ -10,7 +10,13 @@ from starloom.operators.running import Running, along_time
 
 
 def as_of(
-    events: DataFrame, candidates: DataFrame, key: str, event_time: str, candidate_time: str, name: str, ahead: bool = False
+    events: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    event_time: str,
+    candidate_time: str,
+    name: str,
+    ahead: bool = False,
 ) -> DataFrame:
     """Give each event, as the struct `name`, its key's latest candidate at or before the event's time.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.columns import filled, quoted
+from starloom.operators.columns import column, filled
 from starloom.operators.running import Running, along_integers
 
 
@@ -21,11 +21,10 @@ def exact_quantiles(counts: DataFrame, group: Sequence[str], value: str, **share
     ranked = along_integers(
         filled(counts, value), group, value, below=Running("sum", "count"), above=Running("sum", "count", ahead=True)
     )
-    reached = "(coalesce(below, 0) + count)"
-    size = f"({reached} + coalesce(above, 0))"
-    return ranked.groupBy(*group).agg(
-        *(
-            F.expr(f"min({quoted(value)}) FILTER (WHERE {reached} * {share.denominator} >= {size} * {share.numerator})").alias(name)
-            for name, share in shares.items()
-        )
-    )
+    reached = F.expr("coalesce(below, 0) + count")
+    size = reached + F.expr("coalesce(above, 0)")
+
+    def quantile(share: Fraction) -> Column:
+        return F.min(F.when(reached * share.denominator >= size * share.numerator, column(value)))
+
+    return ranked.groupBy(*group).agg(*(quantile(share).alias(name) for name, share in shares.items()))

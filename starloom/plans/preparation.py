@@ -34,7 +34,7 @@ def parse_order_stamps(spark: SparkSession, folder: str) -> DataFrame:
     orders = Exports(spark, folder)["sales_order"].withColumn("created_ts", parse_stamp("created_at"))
     return orders.selectExpr(
         POSITION,
-        "CASE WHEN created_at IS NULL THEN 'missing' WHEN created_ts IS NULL THEN 'unreadable' ELSE 'ok' END AS outcome",
+        "IF(created_at IS NULL, 'missing', IF(created_ts IS NULL, 'unreadable', 'ok')) AS outcome",
         "created_ts",
         "CAST(CAST(created_ts AS DATE) AS STRING) AS created_day",
     )

@@ -46,7 +46,7 @@ class Fact:
 
 ORDERS = "sales_order"
 DATE_DIMENSION = "dim_date"
-# The order columns that can feed the date dimension, by preference.
+# The order columns that can feed the date dimension, first choice first.
 DATE_COLUMNS = ("created_at", "order_date", "ord_created_at", "created")
 
 DIMENSIONS = {
@@ -68,9 +68,13 @@ FACTS = {
     "fact_payments": Fact(
         "payment", "payment_key", (ORDERS,), ("amount", "created_at", "method", "status", "paid_at", "transaction_ref")
     ),
-    "fact_sales_order_item": Fact("sales_order_item", "order_item_key", (ORDERS, "product"), ("quantity", "unit_price")),
+    "fact_sales_order_item": Fact(
+        "sales_order_item", "order_item_key", (ORDERS, "product"), ("quantity", "unit_price")
+    ),
     "fact_shipments": Fact("shipment", "shipment_key", (ORDERS,), ("shipped_at", "delivered_at")),
-    "fact_web_sessions": Fact("web_session", "session_key", ("customer",), ("started_at", "ended_at", "source", "device")),
+    "fact_web_sessions": Fact(
+        "web_session", "session_key", ("customer",), ("started_at", "ended_at", "source", "device")
+    ),
     "fact_nps": Fact("nps_response", "nps_key", ("customer", "channel"), ("score", "responded_at")),
 }
 

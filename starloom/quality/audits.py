@@ -35,7 +35,9 @@ def natural_key_figures(spark: SparkSession, raw: Mapping[str, DataFrame]) -> Da
 def _rows_per_id(table: str, rows: DataFrame) -> DataFrame:
     id_column = NATURAL_IDS[table]
     content = f"struct({', '.join(map(quoted, without_positions(rows).drop(id_column).columns))})"
-    grouped = rows.groupBy(id_column).agg(F.expr("count(*) AS rows"), F.expr(f"min({content}) != max({content}) AS differs"))
+    grouped = rows.groupBy(id_column).agg(
+        F.expr("count(*) AS rows"), F.expr(f"min({content}) != max({content}) AS differs")
+    )
     return grouped.selectExpr(f"'{table}' AS table_name", f"{id_column} IS NOT NULL AS has_id", "rows", "differs")
 
 

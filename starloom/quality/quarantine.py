@@ -31,7 +31,8 @@ def faulty_items(raw: Mapping[str, DataFrame]) -> DataFrame:
     checked = lookup(checked, raw["sales_order"].select("order_id").distinct(), "order_id", known_order="order_id")
     checked = lookup(checked, raw["product"].select("product_id").distinct(), "product_id", known_product="product_id")
     faults = ", ".join(f"IF({condition}, '{fault}', NULL)" for fault, condition in FAULTS.items())
-    return checked.selectExpr(*map(quoted, items.columns), f"concat_ws(',', {faults}) AS reasons").where("reasons != ''")
+    flagged = checked.selectExpr(*map(quoted, items.columns), f"concat_ws(',', {faults}) AS reasons")
+    return flagged.where("reasons != ''")
 
 
 def split_order_items(raw: Mapping[str, DataFrame], target: Layer) -> None:

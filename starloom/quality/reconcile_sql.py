@@ -24,7 +24,9 @@ fact_rows AS (
 SELECT fact_name, count(*) AS raw_rows, sum(copies)::BIGINT AS fact_rows,
     count(*) FILTER (copies > 1) AS multiplied_rows,
     coalesce(sum(once), 0) AS raw_amount, coalesce(sum(in_all), 0) AS fact_amount
-FROM (SELECT fact_name, src_pos, count(*) AS copies, min(money) AS once, sum(money) AS in_all FROM fact_rows GROUP BY ALL)
+FROM (
+    SELECT fact_name, src_pos, count(*) AS copies, min(money) AS once, sum(money) AS in_all FROM fact_rows GROUP BY ALL
+)
 GROUP BY fact_name"""
 
 RECONCILE_ORDER_AMOUNTS = f"""{WITH_EXPORTS},

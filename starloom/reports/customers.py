@@ -53,8 +53,9 @@ def customer_drill_across(spark: SparkSession, folder: str) -> DataFrame:
             F.avg("score").alias("mean_score"),
         )
     )
-    customers = keys_first(Warehouse(exports).keys_of("customer").join(activity, "customer_id", "left"), ["customer_key"])
-    return customers.fillna(0, ["order_count", "revenue", "units", "paid_amount", "shipment_count", "session_count"])
+    customers = Warehouse(exports).keys_of("customer").join(activity, "customer_id", "left")
+    counts_and_sums = ["order_count", "revenue", "units", "paid_amount", "shipment_count", "session_count"]
+    return keys_first(customers, ["customer_key"]).fillna(0, counts_and_sums)
 
 
 def buyer_measures(exports: Exports) -> DataFrame:

@@ -14,7 +14,8 @@ SELECT customer_key, customer_id,
     (SELECT count(*) FROM last_shipment JOIN last_order o USING (order_id)
         WHERE o.customer_id = c.customer_id) AS shipment_count,
     (SELECT count(*) FROM last_session s WHERE s.customer_id = c.customer_id) AS session_count,
-    (SELECT avg(score) FROM last_response r WHERE r.customer_id = c.customer_id AND score BETWEEN 0 AND 10) AS mean_score
+    (SELECT avg(score) FROM last_response r
+        WHERE r.customer_id = c.customer_id AND score BETWEEN 0 AND 10) AS mean_score
 FROM customer_keys c"""
 
 CUSTOMER_RFM_SCORES = f"""{WITH_EXPORTS},

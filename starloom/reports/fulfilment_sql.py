@@ -21,7 +21,8 @@ trips AS (
     SELECT shipped_at::DATE AS sent, delivered_at::DATE AS arrived FROM last_shipment
     WHERE shipped_at IS NOT NULL AND coalesce(delivered_at >= shipped_at, true)
 ), calendar AS (
-    SELECT unnest(generate_series(min(sent), max(coalesce(arrived, sent)), INTERVAL 1 DAY))::DATE AS report_day FROM trips
+    SELECT unnest(generate_series(min(sent), max(coalesce(arrived, sent)), INTERVAL 1 DAY))::DATE AS report_day
+    FROM trips
 )
 SELECT report_day, count(*) FILTER (sent = report_day) AS shipped_count,
     count(*) FILTER (arrived = report_day) AS delivered_count,

@@ -27,7 +27,8 @@ MONTHLY_SALES_BY_PROVINCE = f"""{WITH_EXPORTS},
 roles AS (
     SELECT order_date, total_amount, 'billing' AS address_role, billing_address_id AS address_id FROM last_order
     UNION ALL SELECT order_date, total_amount, 'shipping', shipping_address_id FROM last_order
-    UNION ALL SELECT order_date, total_amount, 'store', address_id FROM last_order LEFT JOIN first_store USING (store_id)
+    UNION ALL SELECT order_date, total_amount, 'store', address_id
+    FROM last_order LEFT JOIN first_store USING (store_id)
 )
 SELECT date_trunc('month', order_date)::DATE AS order_month, address_role, province_id, p.name AS province_name,
     count(*) AS order_count, coalesce(sum(total_amount), 0) AS revenue

@@ -57,22 +57,7 @@ def read_csv(
     header = lines.where(_NOT_BLANK).first()
     if header is None:
         return lines.drop("value")
-    names = _column_names(header.value)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    position = None if position in names else position
-    # Unless told the line ending, Spark turns CR LF inside a quoted field into LF.
-    options = {**_DIALECT, "mode": "FAILFAST", **({"lineSep": "\r\n"} if header.value.endswith("\r") else {})}
-
-    is_folder = files.is_folder(spark, path)
-    is_large = files.size_of(spark, path) > WHOLE_FILE_BYTES and files.largest_file(spark, path) > WHOLE_FILE_BYTES
-    by_line = is_large and lines.where(HAS_ODD_QUOTES).isEmpty()
-    if is_large and not by_line:
-        records = None if is_folder else join_broken_lines(lines)
-        if records is not None:
-            return with_types(_parsed(records, schema, position), types or {})
-        log.warning("%s cannot be split, so each of its files is read by one task", path)
-    text = spark.read.options(**options).csv(path, schema, header=True, multiLine=not by_line, enforceSchema=not is_folder)
-    return with_types(number_in_file_order(text, position) if position else text, types or {})
+    return with_types(_read_fields(path, lines, header.value, position), types or {})
 
 
 def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -103,6 +88,26 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     rendered(rows).write.options(**options).csv(path, mode="overwrite", header=True, compression=compression)
 
 
+def _read_fields(path: str, lines: DataFrame, header: str, position: str | None) -> DataFrame:
+    """All fields as text. Large files are split by line or, if need be, by record."""
+    spark, names = lines.sparkSession, _column_names(header)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    position = None if position in names else position
+    is_folder = files.is_folder(spark, path)
+    is_large = files.size_of(spark, path) > WHOLE_FILE_BYTES and files.largest_file(spark, path) > WHOLE_FILE_BYTES
+    by_line = is_large and lines.where(HAS_ODD_QUOTES).isEmpty()
+    if is_large and not by_line:
+        records = None if is_folder else join_broken_lines(lines)
+        if records is not None:
+            return _parsed(records, schema, position)
+        log.warning("%s cannot be split, so each of its files is read by one task", path)
+
+    reader = spark.read.options(**_DIALECT, header=True, mode="FAILFAST", enforceSchema=not is_folder)
+    # Unless told the line ending, Spark turns CR LF inside a quoted field into LF.
+    text = reader.csv(path, schema, multiLine=not by_line, lineSep="\r\n" if header.endswith("\r") else None)
+    return number_in_file_order(text, position) if position else text
+
+
 def _converted(name: str, kind: str) -> str:
     text = quoted(name)
     value = _WHOLE_NUMBER.format(text=text) if kind == "bigint" else f"try_cast({text} AS {kind})"

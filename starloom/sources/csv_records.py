@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import lookup
 from starloom.operators.keys import number_rows
 from starloom.sources.file_order import number_in_file_order
-from starloom.sources.scratch import materialize_measured
+from starloom.sources.scratch import materialize, materialize_measured
 
 HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
 _OPENS_A_FIELD = """regexp_replace(value, '"[^"]*"', '') RLIKE '(^|,)"'"""
@@ -26,7 +26,8 @@ def join_broken_lines(scan: DataFrame) -> DataFrame | None:
     Returns None if the quotes do not pair up, as when an unquoted field holds an inch mark.
     """
     lines = number_in_file_order(scan, "line_no")
-    marks = number_rows(lines.where(HAS_ODD_QUOTES).selectExpr("line_no", f"{_OPENS_A_FIELD} AS opens"), "mark", "line_no")
+    odd_lines = lines.where(HAS_ODD_QUOTES).selectExpr("line_no", f"{_OPENS_A_FIELD} AS opens")
+    marks = number_rows(materialize(odd_lines), "mark", "line_no")
     pairs = marks.groupBy(F.expr("(mark + 1) DIV 2")).agg(
         F.expr("min(line_no) AS first_line"),
         F.expr("max(line_no) AS last_line"),

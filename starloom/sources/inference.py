@@ -1,4 +1,4 @@
-"""Column types for CSV exports that come without a schema, judged from every row."""
+"""Column types for CSV exports that come without a schema, inferred from every row."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def infer_types(text: DataFrame) -> DataFrame:
     """One row per text column: its empty fields, and the narrowest type that fits all the others.
 
     The types are `bigint`, `double` and `string`; a column without any value counts as `double`.
-    All columns are judged in a single pass, and one odd value anywhere decides.
+    All columns are examined in a single pass, and one odd value anywhere decides.
     """
     verdicts = [
         F.struct(

@@ -97,10 +97,11 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that neither of the last two versions needs, for a retention job to remove."""
-        used = {*self._parts(None), *self._parts(self.next_version - 1), self._latest.changes} if self._latest else set()
+        if not self._latest:
+            return []
+        used = {self._latest.changes, *self._latest.rows_by_part, *self._parts(before=self._latest.number)}
         stored = files.join_path(self._folder, "parts")
-        names = files.list_names(self._spark, stored) if files.exists(self._spark, stored) else []
-        return [files.join_path(stored, name) for name in names if name not in used]
+        return [files.join_path(stored, name) for name in files.list_names(self._spark, stored) if name not in used]
 
     def _add_version(self, number: int, rows: DataFrame, removed: str) -> _Version:
         stamped = rows.selectExpr(

@@ -37,7 +37,9 @@ class OrderPaymentMatch(ContinuousLoad):
             _paid_in_time(new_orders, all_payments.read(new_orders.select("order_id")))
         )
         news = stack([new_orders.selectExpr("*", "true AS is_new"), matches.selectExpr(*_ORDER, "true AS is_paid")])
-        outcomes = news.groupBy(_ORDER).agg(F.expr("count(is_new) > 0 AS is_new"), F.expr("count(is_paid) > 0 AS is_paid"))
+        outcomes = news.groupBy(_ORDER).agg(
+            F.expr("count(is_new) > 0 AS is_new"), F.expr("count(is_paid) > 0 AS is_paid")
+        )
         # A new order without a match gets its unpaid row; an earlier one with a match loses it.
         unpaid_rows = outcomes.where("is_new != is_paid")
         self._matches().commit(batch_no, stack([matches, unpaid_rows]), removed="is_paid IS TRUE")

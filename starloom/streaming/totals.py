@@ -27,7 +27,8 @@ class DailyChannelSales(ContinuousLoad):
     _group = ("order_day", "channel_id")
 
     def load(self, batch_no: int, orders: DataFrame) -> None:
-        rows = orders.select(POSITION, "order_id", day_of("order_date").alias("order_day"), "channel_id", "total_amount")
+        dated = orders.withColumn("order_day", day_of("order_date"))
+        rows = dated.select(POSITION, "order_id", *self._group, "total_amount")
         changes = signed_changes(RecordTable(rows, self.path("orders"), "order_id").merge(rows, batch_no))
         amounts = filled(changes, "order_day").selectExpr(
             *self._group,

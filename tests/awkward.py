@@ -18,7 +18,9 @@ import pyarrow.parquet as pq
 
 from starloom.sources.exports import COLUMN_TYPES
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(), "string": pa.string(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")
+}
 _CODE_LIST_TYPES = {"list_name": "string", "code_id": "bigint", "code": "string", "name": "string"}
 _ROW_COUNTS = {
     "code_list": 10,
@@ -126,8 +128,12 @@ def awkward_rows(table: str, seed: int = 7) -> list[dict]:
     def value(name: str, kind: str) -> object:
         if (table, name) not in _NEVER_NULL and draw.random() < _NULL_SHARE:
             return None
-        return draw.choice(_ORDER_STAMPS if (table, name) == ("sales_order", "created_at") else _VALUES.get(name) or _VALUES[kind])
+        if (table, name) == ("sales_order", "created_at"):
+            return draw.choice(_ORDER_STAMPS)
+        return draw.choice(_VALUES.get(name) or _VALUES[kind])
 
     positions = [draw.choice((-(2**62), 0, 2**20, 2**45, 2**62)) + 3001 * index for index in range(_ROW_COUNTS[table])]
     types = COLUMN_TYPES.get(table, _CODE_LIST_TYPES)
-    return [{"src_pos": position, **{name: value(name, kind) for name, kind in types.items()}} for position in positions]
+    return [
+        {"src_pos": position, **{name: value(name, kind) for name, kind in types.items()}} for position in positions
+    ]

@@ -184,7 +184,9 @@ def test_schemas_adapt_to_the_tables_and_columns_that_exist(spark):
             "customer": export(spark, "customer_id bigint", (7,)),
             "channel": export(spark, "code string", ("WEB",), ("WEB",)),
             "product": export(spark, "sku string, name string", ("a", "Mug"), ("a", "Mug")),
-            "sales_order": export(spark, "order_id bigint, customer_id bigint, store_id bigint, created string", (1, 7, 3, "2024-05-06")),
+            "sales_order": export(
+                spark, "order_id bigint, customer_id bigint, store_id bigint, created string", (1, 7, 3, "2024-05-06")
+            ),
             "sales_order_item": export(spark, "order_id bigint, product_id bigint, quantity bigint", (1, 1, 2)),
         }
     )

@@ -104,7 +104,8 @@ def test_a_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, monkeypat
 
 
 def test_blank_and_repeated_header_names_are_made_unique(spark, tmp_path):
-    assert read_csv(spark, csv_file(tmp_path, ",id,ID\n0,1,2\n")).first().asDict() == {"_0": "0", "id": "1", "ID_2": "2"}
+    path = csv_file(tmp_path, ",id,ID\n0,1,2\n")
+    assert read_csv(spark, path).first().asDict() == {"_0": "0", "id": "1", "ID_2": "2"}
 
 
 def test_one_odd_value_decides_an_inferred_type(spark, tmp_path):

@@ -21,7 +21,8 @@ def folder(request):
 def assert_active_customers_are_close(spark, folder):
     _, exact = run_sql(
         """WITH visits AS (
-            SELECT customer_id, started_at::DATE AS day FROM raw_web_session WHERE customer_id IS NOT NULL AND day IS NOT NULL
+            SELECT customer_id, started_at::DATE AS day FROM raw_web_session
+            WHERE customer_id IS NOT NULL AND day IS NOT NULL
         )
         SELECT 'day', day, count(DISTINCT customer_id) FROM visits GROUP BY ALL
         UNION ALL SELECT 'month', date_trunc('month', day)::DATE, count(DISTINCT customer_id) FROM visits GROUP BY ALL
@@ -37,14 +38,16 @@ def test_active_customers(spark, folder):
 
 
 def test_active_customers_beyond_the_size_of_a_sketch(spark, tmp_path):
-    sessions = "SELECT n % 200003 AS customer_id, TIMESTAMP '2024-01-30' + to_days(n % 4) AS started_at FROM range(500000) t(n)"
+    sessions = """SELECT n % 200003 AS customer_id, TIMESTAMP '2024-01-30' + to_days(n % 4) AS started_at
+        FROM range(500000) t(n)"""
     duckdb.sql(sessions).write_parquet(str(tmp_path / "raw_web_session.parquet"))
     assert_active_customers_are_close(spark, str(tmp_path))
 
 
 def test_order_amount_quantiles(spark, folder):
     _, groups = run_sql(
-        f"""{WITH_EXPORTS} SELECT date_trunc('month', order_date)::DATE, channel_id, list(total_amount ORDER BY total_amount)
+        f"""{WITH_EXPORTS}
+        SELECT date_trunc('month', order_date)::DATE, channel_id, list(total_amount ORDER BY total_amount)
         FROM last_order WHERE order_date IS NOT NULL AND total_amount IS NOT NULL GROUP BY ALL""",
         folder,
     )

@@ -55,4 +55,5 @@ def test_labels_fall_back_to_unknown(spark):
 def test_names_lose_case_accents_and_punctuation(spark):
     # Names made up for the test; the second spells its accent as a combining mark.
     names = ["  D'Ulmo,  ÑANÉ ", "René Oxa", "Ζορβέλ", "🌿", None]
-    assert applied(spark, "string", text.clean_name("value"), names) == ["d ulmo nane", "rene oxa", "ζορβελ", None, None]
+    cleaned = applied(spark, "string", text.clean_name("value"), names)
+    assert cleaned == ["d ulmo nane", "rene oxa", "ζορβελ", None, None]

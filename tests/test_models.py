@@ -1,4 +1,4 @@
-"""Models are judged on what happened after their cutoff, against the obvious simple rule."""
+"""Models are scored on what happened after their cutoff, against the obvious simple rule."""
 
 import datetime as dt
 import shutil
@@ -37,7 +37,7 @@ def test_segments_are_as_tight_as_the_best_of_many_local_runs(spark, large_expor
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances_to_means(labels):
-        return squared_distances(points, np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)]))
+        return squared_distances(points, [points[labels == label].mean(axis=0) for label in np.unique(labels)])
 
     def local_run(seed):
         distances = squared_distances(points, np.random.default_rng(seed).choice(points, 5, replace=False))
@@ -51,7 +51,7 @@ def test_segments_are_as_tight_as_the_best_of_many_local_runs(spark, large_expor
 
 
 def test_repeat_purchases_are_ranked_at_least_as_well_as_by_recency(spark, large_exports):
-    buyers = frame(repeat_purchase.repeat_purchase_model(spark, large_exports)).sort_values("customer_id", ignore_index=True)
+    buyers = frame(repeat_purchase.repeat_purchase_model(spark, large_exports).orderBy("customer_id"))
     facts = select(
         """SELECT customer_id, count(*) FILTER (order_date < '2024-04-01') AS past,
             bool_or(order_date >= '2024-04-01' AND order_date < '2024-07-01'),
@@ -75,7 +75,8 @@ def test_detractors_are_predicted_better_than_by_their_share(spark, large_export
 def test_demand_is_forecast_better_than_by_the_last_week(spark, large_exports):
     forecast = frame(demand.product_demand_forecast(spark, large_exports))
     weekly = select(
-        """SELECT product_id, date_trunc('week', order_date)::DATE, sum(quantity) FROM last_item JOIN last_order USING (order_id)
+        """SELECT product_id, date_trunc('week', order_date)::DATE, sum(quantity)
+        FROM last_item JOIN last_order USING (order_id)
         WHERE quantity > 0 AND product_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL""",
         large_exports,
     )
@@ -83,7 +84,8 @@ def test_demand_is_forecast_better_than_by_the_last_week(spark, large_exports):
     assert len(forecast) == 4 * len({product for product, week in units if week < dt.date(2024, 6, 3)})
     assert list(forecast.actual_units) == [units.get(key, 0) for key in zip(forecast.product_id, forecast.week_start)]
     last_week = [units.get((product, dt.date(2024, 5, 27)), 0) for product in forecast.product_id]
-    assert (forecast.forecast_units - forecast.actual_units).abs().sum() < (forecast.actual_units - last_week).abs().sum()
+    error = (forecast.forecast_units - forecast.actual_units).abs().sum()
+    assert error < (forecast.actual_units - last_week).abs().sum()
 
 
 def test_the_total_forecast_repeats_last_years_season():
@@ -118,13 +120,17 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, large_expor
 
 
 def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
-    purchases = table(spark, "customer_id bigint, product_id bigint", *((1, n) for n in range(2, 40)), (2, 1), (2, 1), (2, 2))
+    purchases = table(
+        spark, "customer_id bigint, product_id bigint", *((1, n) for n in range(2, 40)), (2, 1), (2, 1), (2, 2)
+    )
     offers = rows_of(recommendations.recommend(purchases, 3).drop("score"))
     assert offers == [(1, 1, 1), (2, 1, 3), (2, 2, 4), (2, 3, 5)]
 
 
 def test_attribution_credits_the_source_that_begins_journeys(spark, tmp_path):
-    visits = [(1, "01", "Social"), (1, "02", "search"), (2, "01", "display"), (3, "01", " display"), (None, "01", "direct")]
+    visits = [
+        (1, "01", "Social"), (1, "02", "search"), (2, "01", "display"), (3, "01", " display"), (None, "01", "direct")
+    ]
     sales = [(1, "02", 100.0), (1, "03", 7.0), (3, "20", 20.0), (None, "01", 3.0)]
     folder = write_exports(
         tmp_path,
@@ -164,9 +170,21 @@ def test_attribution_shares_out_all_revenue_and_pools_rare_sources(spark, large_
                 "web_session": "IF(started_at >= '2024-04-01', NULL, customer_id) AS customer_id",
             },
         ),
-        (detractors.nps_detractor_model, "is_detractor", {"nps_response": "IF(responded_at >= '2024-01-01', 10 - score, score) AS score"}),
-        (demand.product_demand_forecast, "actual_units", {"sales_order": "IF(order_date >= '2024-06-03', NULL, order_date) AS order_date"}),
-        (recommendations.product_recommendations, "", {"sales_order": "IF(order_date >= '2024-04-01', NULL, order_date) AS order_date"}),
+        (
+            detractors.nps_detractor_model,
+            "is_detractor",
+            {"nps_response": "IF(responded_at >= '2024-01-01', 10 - score, score) AS score"},
+        ),
+        (
+            demand.product_demand_forecast,
+            "actual_units",
+            {"sales_order": "IF(order_date >= '2024-06-03', NULL, order_date) AS order_date"},
+        ),
+        (
+            recommendations.product_recommendations,
+            "",
+            {"sales_order": "IF(order_date >= '2024-04-01', NULL, order_date) AS order_date"},
+        ),
     ],
 )
 def test_what_happens_after_the_cutoff_changes_no_prediction(spark, small_exports, tmp_path, model, outcome, changes):
@@ -174,7 +192,8 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(spark, small_export
     for name, change in changes.items():
         changed = duckdb.sql(f"SELECT * REPLACE ({change}) FROM '{small_exports}/raw_{name}.parquet'")
         changed.write_parquet(str(tmp_path / "changed" / f"raw_{name}.parquet"), use_tmp_file=False)
-    before, after = (rows_of(model(spark, folder).drop(outcome)) for folder in (small_exports, str(tmp_path / "changed")))
+    before = rows_of(model(spark, small_exports).drop(outcome))
+    after = rows_of(model(spark, str(tmp_path / "changed")).drop(outcome))
     assert before
     assert_same_rows(after, before)
 

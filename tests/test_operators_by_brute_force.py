@@ -63,8 +63,12 @@ def test_as_of_finds_the_nearest_candidate(spark, ahead):
 
 def test_exact_quantiles(at_scale):
     draw = random.Random(4)
-    groups = {size: [draw.randint(-9, 9) * draw.choice((1, 2**20, 2**50)) for _ in range(size)] for size in (1, 2, 10, 333)}
-    values = table(at_scale, "size int, value bigint", (1, None), *((size, each) for size in groups for each in groups[size]))
+    groups = {
+        size: [draw.randint(-9, 9) * draw.choice((1, 2**20, 2**50)) for _ in range(size)] for size in (1, 2, 10, 333)
+    }
+    values = table(
+        at_scale, "size int, value bigint", (1, None), *((size, each) for size in groups for each in groups[size])
+    )
     shares = {"median": Fraction(1, 2), "p70": Fraction(7, 10), "top": Fraction(1)}
     result = exact_quantiles(values.groupBy("size", "value").count(), ["size"], "value", **shares)
     assert rows_of(result) == [
@@ -89,14 +93,18 @@ def test_connected_groups_of_long_chains_stars_and_rings(spark):
     chain, hub, ring = nodes[:150], nodes[150:240], nodes[240:]
     edges = [*zip(chain, chain[1:]), *((max(hub), spoke) for spoke in hub), *zip(ring, ring[1:] + ring[:1])]
     result = connected_groups(table(spark, "a bigint, b bigint", *edges, *edges[:5], (5000, 5000), (6000, None)))
-    assert_same_rows(rows_of(result), [(node, min(group)) for group in (chain, hub, ring) for node in sorted(group)[1:]])
+    assert_same_rows(
+        rows_of(result), [(node, min(group)) for group in (chain, hub, ring) for node in sorted(group)[1:]]
+    )
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_frequent_pairs_with_baskets_of_many_blocks(spark, monkeypatch, min_baskets):
     monkeypatch.setattr(baskets, "BLOCK_ITEMS", 4)
     draw = random.Random(6)
-    lines = [(basket, draw.randrange(40)) for basket, size in enumerate([90, 60, 30, 12, *[3] * 30, 1]) for _ in range(size)]
+    lines = [
+        (basket, draw.randrange(40)) for basket, size in enumerate([90, 60, 30, 12, *[3] * 30, 1]) for _ in range(size)
+    ]
     contents = defaultdict(set)
     for basket, item in lines:
         contents[basket].add(item)

@@ -58,7 +58,8 @@ def test_numbering_is_spread_over_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    "query", [staging.stg_sales_order_item, warehouse.fact_sales_order_item, sales.star_sales_cube, web.last_touch_attribution]
+    "query",
+    [staging.stg_sales_order_item, warehouse.fact_sales_order_item, sales.star_sales_cube, web.last_touch_attribution],
 )
 def test_plans_have_no_python_no_pairing_and_no_forced_broadcast(at_scale, small_exports, capsys, query):
     plan = plan_of(query(at_scale, small_exports), capsys)

@@ -78,7 +78,9 @@ def test_an_upsert_overwrites_attributes_and_never_moves_a_key(spark, tmp_path):
 
 def test_an_appended_load_continues_the_keys_and_can_be_repeated(spark, tmp_path):
     def append(load_no, *rows):
-        return rows_of(append_fact(export(spark, "nps_id bigint, score bigint", *rows), str(tmp_path), "fact_nps", load_no, {}))
+        return rows_of(
+            append_fact(export(spark, "nps_id bigint, score bigint", *rows), str(tmp_path), "fact_nps", load_no, {})
+        )
 
     append(1, (30, 9), (10, 8))
     first_files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}

@@ -81,14 +81,25 @@ def test_payments_are_corrected_when_their_order_arrives_or_changes(spark, place
 
 def test_a_revised_order_is_taken_back_from_its_day(spark, places, deliver):
     load, columns = DailyChannelSales(spark, *places), "src_pos order_id order_date channel_id total_amount"
-    deliver("sales_order", columns, (5, 1, START, 1, 1e15), (6, 2, START, 1, 0.1), (7, 3, START, 2, 4.0), (8, 4, START, 3, 1.0))
+    deliver(
+        "sales_order",
+        columns,
+        (5, 1, START, 1, 1e15),
+        (6, 2, START, 1, 0.1),
+        (7, 3, START, 2, 4.0),
+        (8, 4, START, 3, 1.0),
+    )
     load.catch_up()
-    revisions = [(9, 1, after(days=1), None, None), (1, 2, START, 1, 99.0), (10, 3, None, 2, 4.0), (11, None, START, 1, 5.0)]
+    revisions = [
+        (9, 1, after(days=1), None, None), (1, 2, START, 1, 99.0), (10, 3, None, 2, 4.0), (11, None, START, 1, 5.0)
+    ]
     deliver("sales_order", columns, *revisions, (8, 4, START, 3, 1.0))
     with stop_before_commit(2):
         load.catch_up()
     load.catch_up()
-    assert rows_of(load.result()) == [(START.date(), 1, 1, 0.1), (START.date(), 3, 1, 1.0), (after(days=1).date(), None, 1, 0.0)]
+    assert rows_of(load.result()) == [
+        (START.date(), 1, 1, 0.1), (START.date(), 3, 1, 1.0), (after(days=1).date(), None, 1, 0.0)
+    ]
 
 
 def test_traffic_counts_first_rows_even_from_files_that_are_years_old(spark, places, deliver):
@@ -128,7 +139,11 @@ def test_an_unpaid_order_is_withdrawn_when_its_payment_comes(spark, places, deli
 def test_visits_match_brute_force_whatever_order_sessions_come_in(spark, places, deliver):
     draw = random.Random(9)
     sessions = [
-        (draw.choice((1, 2, None)), draw.choice((7, 7, 8, None)), after(minutes=10 * draw.randrange(150), microseconds=draw.randrange(2)))
+        (
+            draw.choice((1, 2, None)),
+            draw.choice((7, 7, 8, None)),
+            after(minutes=10 * draw.randrange(150), microseconds=draw.randrange(2)),
+        )
         for _ in range(240)
     ]
     load = CustomerVisits(spark, *places)
