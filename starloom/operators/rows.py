@@ -18,6 +18,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls. It adds nothing to a sum, but gives a cube of no rows its grand total."""
+    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal the rows out to all cores, ahead of a step that makes much of little.
 

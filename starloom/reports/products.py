@@ -11,6 +11,7 @@ from starloom.operators.columns import filled, keys_first, position_columns
 from starloom.operators.dedupe import keep_first
 from starloom.operators.graphs import ancestors
 from starloom.operators.joins import lookup
+from starloom.operators.rows import with_blank_row
 from starloom.plans.staging import Staging
 from starloom.reports.sales import dated_orders
 from starloom.sources.exports import Exports
@@ -39,14 +40,14 @@ def category_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     staged = Staging(exports)["product"]
     products = keep_first(staged, "product_id", order=position_columns(staged))
     levels = (
-        lookup(_sales_per_product(exports), products, "product_id")
+        with_blank_row(lookup(_sales_per_product(exports), products, "product_id"))
         .rollup("parent_category_name", "category_name")
         .agg(
             F.bit_count(F.grouping_id()).alias("total_level"),
             *(total(name).alias(name) for name in ("item_count", "units", "revenue")),
         )
     )
-    return keys_first(levels, ["total_level"])
+    return keys_first(levels.where("item_count > 0 OR total_level = 2"), ["total_level"])
 
 
 def category_ancestors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.functions.text import upper_label
 from starloom.functions.times import day_of, month_of
 from starloom.operators.columns import filled, keys_first
 from starloom.operators.joins import lookup
-from starloom.operators.rows import fill_calendar
+from starloom.operators.rows import fill_calendar, with_blank_row
 from starloom.plans.fanout import STAGED_ROWS, Fanout
 from starloom.sources.exports import Exports
 
@@ -41,13 +41,17 @@ def star_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("sum(amount) AS amount"),
         )
     )
-    cube = cells.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        F.expr("sum(fact_rows) AS fact_rows"),
-        F.expr("sum(plain_orders) + count(DISTINCT straddler) AS order_count"),
-        total("amount").alias("amount"),
+    cube = (
+        with_blank_row(cells)
+        .cube(*axes)
+        .agg(
+            F.grouping_id().cast("int").alias("total_level"),
+            total("fact_rows").alias("fact_rows"),
+            (total("plain_orders") + F.count_distinct("straddler")).alias("order_count"),
+            total("amount").alias("amount"),
+        )
     )
-    return keys_first(cube, ["total_level"])
+    return keys_first(cube.where("fact_rows > 0 OR total_level = 7"), ["total_level"])
 
 
 def monthly_sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
