@@ -31,7 +31,7 @@ def upsert_dimension(export: DataFrame, folder: str, name: str, id_column: str)
     key, natural_key = f"{name}_key", f"{name}_natural_key"
     table = StoredTable(export.sparkSession, folder, first_load.schema, [natural_key])
     version = table.next_version
-    last_key = (table.read().agg(F.max(key)).first()[0] or 0) if version else 0
+    last_key = table.highest(key) or 0
     if version:
         checked = star.require_ids(export, id_column).withColumnRenamed(id_column, natural_key)
         changes = _dimension_changes(table, checked, key, natural_key, last_key)

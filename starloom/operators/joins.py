@@ -54,6 +54,13 @@ def lookup(child: DataFrame, table: DataFrame, on: str, table_id: str | None = N
     return _left_join(child, table, on, table_id, taken, null_matches=False)
 
 
+def restrict(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose value is among `ids`, a table of one column that `rows` has too."""
+    [name] = map(quoted, ids.columns)
+    routed = ids.distinct().selectExpr(f"explode(array({name})) AS _route")
+    return rows.join(routed, F.expr(f"{name} = _route"), "left_semi")
+
+
 def _left_join(
     child: DataFrame, parent: DataFrame, on: str, parent_id: str, names: Mapping[str, str], null_matches: bool
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from starloom.errors import MissingTableError, VersionOrderError
 from starloom.operators.columns import column, project, quoted
 from starloom.operators.dedupe import keep_last
+from starloom.operators.joins import restrict
 from starloom.sources import files
 from starloom.sources.tables import literal_table
 
@@ -66,8 +67,8 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        With `matching`, only rows that agree with one of its rows in all of its columns. Those
-        must be columns that never change for a key, so that the filter can come first.
+        With `matching`, a table of one column, only rows with one of its values. That column must
+        never change for a key, so that the filter can come before versions are merged.
         """
         parts = self._parts(before)
         if not parts:
@@ -77,13 +78,18 @@ class StoredTable:
             if sum(parts.values()) >= RANGE_FILTER_FROM_ROWS:
                 ids = column(matching.columns[0])
                 rows = rows.where(ids.between(*matching.agg(F.min(ids), F.max(ids)).first()))
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = restrict(rows, matching)
         return self._visible(self._newest(rows) if len(parts) > 1 else rows)
 
     def rows_added(self, before: int | None = None) -> int:
         """The size of a table without a key, known without reading it."""
         return sum(self._parts(before).values())
 
+    def highest(self, name: str) -> object:
+        """The largest value that a column has ever held, or None."""
+        parts = self._parts(None)
+        return self._scan(parts).agg(F.max(column(name))).first()[0] if parts else None
+
     def commit(self, version: int, rows: DataFrame, removed: str = "false") -> DataFrame:
         """Load `rows` as a new version and return them as stored. They must not repeat a key.
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.asof import as_of
-from starloom.operators.joins import lookup, merge
+from starloom.operators.joins import lookup, merge, restrict
 from starloom.operators.keys import key_map
 from starloom.plans import staging, warehouse
 from starloom.reports import sales, web
@@ -46,6 +46,12 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(at_scale, join, hot
         assert largest_task_share(join(skewed(at_scale, hot), parents, "key")) < 0.15
 
 
+def test_a_key_that_is_hot_on_both_sides_is_split_when_restricting(at_scale):
+    rows = skewed(at_scale, "7")
+    with settings(at_scale, EAGER_SPLITTING):
+        assert largest_task_share(restrict(rows, rows.select("key"))) < 0.15
+
+
 def test_a_hot_key_is_spread_in_an_as_of_join(at_scale):
     rows = skewed(at_scale, "7")
     with settings(at_scale, EAGER_SPLITTING):
