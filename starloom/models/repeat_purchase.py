@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.times import midnight
 from starloom.models.fitting import fit_probability
 from starloom.operators.columns import filled
+from starloom.operators.dedupe import latest
 from starloom.sources.exports import Exports
 from starloom.sources.scratch import materialize
 
@@ -55,5 +57,5 @@ def predict_repeat_purchases(orders: DataFrame, sessions: DataFrame, cutoff: dt.
 def repeat_purchase_model(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
     """The chance that each past buyer orders in the quarter from `cutoff`, beside what they did."""
     exports = Exports(spark, folder)
-    orders, sessions = exports.current("sales_order"), exports.current("web_session")
-    return predict_repeat_purchases(orders, sessions, cutoff, QUARTER_DAYS)
+    sessions = latest(exports["web_session"].where(F.col("started_at") < midnight(cutoff)), "session_id")
+    return predict_repeat_purchases(exports.current("sales_order"), sessions, cutoff, QUARTER_DAYS)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import MissingColumnError, MissingTableError
-from starloom.operators.columns import position_columns, without_positions
+from starloom.operators.columns import position_columns, project, without_positions
 from starloom.operators.joins import attach
 from starloom.sources.exports import NATURAL_IDS, TABLES, Exports, declared_types
 from starloom.sources.tables import LazyTables
@@ -77,14 +78,14 @@ LINKS: dict[str, tuple[Link, ...]] = {
 
 # A dimension shows the first match of each join, so these tables also keep their parents' positions.
 _ORDERED_BY_PARENTS = ("address", "store", "product_category", "product")
-# The parents that grow with the business and are joined more than once.
-_SHARED_PARENTS = ("customer", "address", "sales_order")
+# The parents that grow with the business, by the width that they add to a child. Each has several children.
+_GROWING_PARENTS = ("address", "customer", "sales_order")
 
 
 class Staging(LazyTables):
     """The staging table, with position columns, of every source table in `raw`.
 
-    `share` is applied to each table that others are joined to. A job that writes several tables
+    `share` is applied to each large table that others are joined to. A job that writes several tables
     passes `materialize`, so that a parent is computed once rather than once per child.
     """
 
@@ -96,11 +97,15 @@ class Staging(LazyTables):
     def _stage(self, table: str) -> DataFrame:
         check_links(self._raw, table)
         rows = self._raw[table]
-        for link in LINKS[table]:
-            if link.parent in self:
-                parent = self._raw[table] if link.parent == table else self[link.parent]
-                rows = _follow(link, rows, parent, keep_positions=table in _ORDERED_BY_PARENTS)
-        return self._share(rows) if self._share and table in _SHARED_PARENTS else rows
+        links = [link for link in LINKS[table] if link.parent in self]
+        own_places, places = range(len(rows.columns)), {}
+        for link in sorted(links, key=_join_rank):
+            parent = self._raw[table] if link.parent == table else self[link.parent]
+            joined = _follow(link, rows, parent, keep_positions=table in _ORDERED_BY_PARENTS)
+            places[link.column], rows = range(len(rows.columns), len(joined.columns)), joined
+        declared_order = chain(own_places, *(places[link.column] for link in links))
+        rows = project(rows, [rows.columns[place] for place in declared_order])
+        return self._share(rows) if self._share and table in _GROWING_PARENTS else rows
 
 
 def check_links(raw: Mapping[str, DataFrame], table: str) -> None:
@@ -127,6 +132,11 @@ def staged_types(table: str) -> dict[str, str]:
     return types
 
 
+def _join_rank(link: Link) -> int:
+    """Joins that need a shuffle go first, while rows are still narrow. Spark never reorders outer joins."""
+    return _GROWING_PARENTS.index(link.parent) if link.parent in _GROWING_PARENTS else len(_GROWING_PARENTS)
+
+
 def _follow(link: Link, rows: DataFrame, parent: DataFrame, keep_positions: bool) -> DataFrame:
     positions = position_columns(parent)
     names = link.names([name for name in parent.columns if name not in positions])

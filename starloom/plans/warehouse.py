@@ -78,7 +78,7 @@ FACTS = {
     "fact_nps": Fact("nps_response", "nps_key", ("customer", "channel"), ("score", "responded_at")),
 }
 
-# Every warehouse table with the staging table that it is made of.
+# Every warehouse table, facts last, with the staging table that it is made of.
 SOURCES = {
     **{name: spec.source for name, spec in DIMENSIONS.items()},
     DATE_DIMENSION: ORDERS,

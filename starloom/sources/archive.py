@@ -45,7 +45,8 @@ def _copy_tables(source: Layer, target: Layer, compression: str) -> list[str]:
 
     def copy(name: str) -> str | None:
         rows = source.read(name)
-        if rows is None:
+        if not rows.columns:
+            log.warning("%s has no header and is left out", source.path(name))
             return None
         if POSITION not in rows.columns:
             # Only the order of the lines says which row came first, so the copy must keep it.

@@ -51,7 +51,7 @@ def read_csv(
 
     If `position` names a column that the files lack, it is added in front and counts the records
     1..N in file order. A ragged record, a part file with another header, or a value that does not
-    fit its type fails the job that reads it.
+    fit its type fails the job that reads it. A blank file gives a table without columns.
     """
     lines = spark.read.text(path, lineSep="\n")
     header = lines.where(_NOT_BLANK).first()

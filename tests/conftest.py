@@ -9,37 +9,35 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom.operators import running
 from tests.awkward import write_awkward_exports
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import large_scale_plans
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session with default planning, in a time zone with daylight saving to expose any dependence on it."""
-    settings = {
+    overrides = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return SparkSession.builder.config(map=overrides).getOrCreate()
 
 
 @pytest.fixture
-def at_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[SparkSession]:
-    """The session, made to plan as for tables of any size: no broadcasts and no shortcuts."""
-    monkeypatch.setattr(running, "LEVEL_FROM_BYTES", (0, 0))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield spark
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def at_scale(spark: SparkSession) -> Iterator[SparkSession]:
+    with large_scale_plans(spark):
+        yield spark
 
 
 @pytest.fixture(scope="session")

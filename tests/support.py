@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.operators import running
 from starloom.sources import files
 
 _DUCKDB_TYPES = {
@@ -44,6 +45,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_scale_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan as for tables of any size: without broadcasts and without the shortcuts for small tables."""
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, mock.patch.object(running, "LEVEL_FROM_BYTES", (0, 0)):
+        yield
+
+
 @contextmanager
 def stop_before_commit(number: int) -> Iterator[None]:
     """Expect the block to fail at its `number`th commit, after the rows are written but before they count."""
