@@ -18,7 +18,11 @@ class MissingColumnError(StarloomError):
 
 
 class UnfinishedBuildError(StarloomError):
-    """A folder holds a half-written table, or tables of different builds."""
+    """The job that last wrote a folder did not finish, so its tables may not belong together."""
+
+
+class EncodingError(StarloomError):
+    """A CSV file is not UTF-8."""
 
 
 class VersionOrderError(StarloomError):

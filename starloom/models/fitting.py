@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from starloom.sources.scratch import materialize_measured
 
 RIDGE_PENALTY = 0.001
-TRAINING_ROWS_PER_TASK = 50_000
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: str) -> Column:
@@ -44,7 +44,9 @@ def training_set(rows: DataFrame, count: int, *key: str) -> Iterator[DataFrame]:
 
     K-means draws its starting points by row order, so this is what makes it repeatable.
     """
-    arranged = rows.repartition(count // TRAINING_ROWS_PER_TASK + 1, *key).sortWithinPartitions(*key).persist()
+    # Every task returns a whole model in every iteration, so tasks grow in size as well as in number.
+    tasks = math.isqrt(count // 1000) + 1
+    arranged = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
     try:
         yield arranged
     finally:

@@ -12,7 +12,7 @@ from starloom.operators.columns import POSITION, quoted
 from starloom.operators.rows import stack
 from starloom.session import in_parallel
 from starloom.sources import files
-from starloom.sources.csv_files import write_csv
+from starloom.sources.csv_files import require_utf8, write_csv
 from starloom.sources.layers import Layer
 from starloom.sources.tables import literal_table
 
@@ -39,28 +39,29 @@ def restore_layer(spark: SparkSession, snapshot_dir: str, target_dir: str) -> li
 
 
 def _copy_tables(source: Layer, target: Layer, compression: str) -> list[str]:
-    source.require_folder()
-    if files.same_place(source.spark, source.folder, target.folder):
+    spark = source.spark
+    source.require_complete()
+    if files.same_place(spark, source.folder, target.folder):
         raise StarloomError(f"{source.folder} cannot be copied onto itself")
+    found = source.names()
+    tables = {name: rows for name, rows in zip(found, in_parallel(spark, source.read, found)) if rows.columns}
+    if not tables:
+        log.warning("there are no CSV tables in %s", source.folder)
+        return []
+    require_utf8(spark, [source.path(name) for name in tables])
 
-    def copy(name: str) -> str | None:
-        rows = source.read(name)
-        if not rows.columns:
-            log.warning("%s has no header and is left out", source.path(name))
-            return None
+    def copy(name: str) -> None:
+        rows = tables[name]
         if POSITION not in rows.columns:
             # Only the order of the lines says which row came first, so the copy must keep it.
             rows = source.read(name, position=POSITION).orderBy(POSITION).drop(POSITION)
         write_csv(rows, target.path(name), compression)
-        return name
 
-    copied = [name for name in in_parallel(source.spark, copy, source.names()) if name]
-    if not copied:
-        log.warning("there are no CSV tables in %s", source.folder)
-        return []
-    for leftover in set(target.names()) - set(copied):
-        target.retire(leftover)
-    return copied
+    with target.building():
+        in_parallel(spark, copy, tables)
+        for leftover in set(target.names()) - set(tables):
+            target.retire(leftover)
+    return list(tables)
 
 
 def _summary(snapshot: Layer, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starloom.errors import EncodingError
 from starloom.operators.columns import quoted
 from starloom.operators.keys import number_rows
 from starloom.sources import files
@@ -60,6 +61,15 @@ def read_csv(
     return with_types(_read_fields(path, lines, header.value, position), types or {})
 
 
+def require_utf8(spark: SparkSession, paths: list[str]) -> None:
+    """Raise `EncodingError` for a file in another encoding, whose accents Spark would silently destroy."""
+    if paths:
+        invalid = spark.read.text(paths).where("NOT is_valid_utf8(value)")
+        culprit = invalid.agg(F.min("_metadata.file_path")).first()[0]
+        if culprit:
+            raise EncodingError(f"{culprit} is not UTF-8")
+
+
 def with_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert those text columns that `types` names; a value that does not fit fails the job."""
     kinds = {name: types.get(name, kind) if kind == "string" else kind for name, kind in text.dtypes}

@@ -40,4 +40,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     parsed = F.from_json(F.lit(json.dumps(records)), ArrayType(struct), {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed)).where(F.lit(bool(records)))
+    table = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    # A table that is visibly empty lets the optimizer drop the joins with it.
+    return table if records else table.where("false")

@@ -7,13 +7,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from starloom import cli
-from starloom.errors import MissingColumnError, MissingLayerError, MissingTableError, UnfinishedBuildError
+from starloom.errors import (
+    EncodingError,
+    MissingColumnError,
+    MissingLayerError,
+    MissingTableError,
+    UnfinishedBuildError,
+)
 from starloom.plans import staging_sql, warehouse_sql
 from starloom.plans.builds import BuildOptions, build_staging, build_warehouse, read_warehouse, rebuild
 from starloom.plans.staging import Staging, staged_types
 from starloom.plans.warehouse import SOURCES, Warehouse
-from starloom.quality.controls import key_control_totals
+from starloom.quality.controls import key_control_totals, key_coverage
 from starloom.session import in_parallel
+from starloom.sources.csv_files import write_csv
 from starloom.sources.exports import TABLES, Exports
 from starloom.sources.layers import Layer
 from tests.support import assert_same_rows, export, rows_of, run_sql
@@ -78,7 +85,7 @@ def test_missing_and_empty_tables_are_skipped_and_keys_follow_file_order(spark,
     assert len(reports) == 25
     assert written(reports) == {"stg_customer": 3, "stg_web_session": 4, "dim_customer": 2, "fact_web_sessions": 4}
     assert "payment.csv is missing" in caplog.text
-    assert sorted(path.stem for path in (tmp_path / "staging").iterdir()) == ["stg_customer", "stg_web_session"]
+    assert sorted(path.stem for path in tmp_path.glob("staging/[!_]*")) == ["stg_customer", "stg_web_session"]
     tables = read_warehouse(spark, layers[2], file_format)
     assert rows_of(tables["dim_customer"]) == [(1, 7, "first"), (2, 5, "other")]
     assert rows_of(tables["fact_web_sessions"]) == [*[(1, 1, "search")] * 2, (2, None, "direct"), (3, None, "social")]
@@ -108,15 +115,27 @@ def test_a_stopped_rebuild_resumes_and_never_mixes_two_inputs(spark, tmp_path):
     assert rows_of(sessions) == [(1, 2, "search"), (2, None, "direct"), (3, None, "social")]
 
 
-def test_a_half_written_table_is_refused_and_then_rewritten(spark, tmp_path):
+def test_a_half_written_layer_is_refused_and_then_rewritten(spark, tmp_path, monkeypatch):
+    def stop_after_one_row(rows, path):
+        write_csv(rows.limit(1), path)
+        raise InterruptedError
+
     layers = folders(tmp_path, customer=SESSION_FILES["customer"])
-    (tmp_path / "staging/stg_customer.csv/_temporary").mkdir(parents=True)
-    (tmp_path / "staging/stg_customer.csv/part-0.csv").write_text("src_pos,customer_id,nickname\n1,7,first\n")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("starloom.sources.layers.write_csv", stop_after_one_row)
+        rebuild(spark, *layers)
     with pytest.raises(UnfinishedBuildError):
         build_warehouse(spark, *layers[1:])
     assert written(rebuild(spark, *layers)) == {"stg_customer": 3, "dim_customer": 2}
 
 
+def test_a_file_in_another_encoding_stops_staging(spark, tmp_path):
+    layers = folders(tmp_path)
+    (tmp_path / "raw/province.csv").write_text("src_pos,province_id,name\n1,1,Ñandú\n", encoding="latin-1")
+    with pytest.raises(EncodingError, match="province.csv"):
+        build_staging(spark, *layers[:2])
+
+
 def test_tables_of_an_earlier_build_are_left_alone_but_not_used(spark, tmp_path):
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
     layers = folders(tmp_path, web_session="session_id,customer_id\n")
@@ -208,3 +227,22 @@ def test_only_the_preferred_date_column_feeds_the_date_dimension(spark):
     orders = export(spark, "order_date string, created_at string", ("2024-01-01", None))
     assert Warehouse({"sales_order": orders}).table("dim_date").isEmpty()
     assert Warehouse({"sales_order": orders.drop("order_date", "created_at")}).table("dim_date") is None
+
+
+def test_staging_files_of_another_tool_can_be_loaded(spark, tmp_path):
+    staging, warehouse = tmp_path / "staging", str(tmp_path / "warehouse")
+    staging.mkdir()
+    (staging / "stg_store.csv").write_text("store_id,name,addr_province_id\n9,North,2.0\n4,South,\n")
+    (staging / "stg_sales_order.csv").write_text("order_id,store_id,order_date\n5,4.0,2024-01-02 10:00:00\n6,,\n")
+    build_warehouse(spark, str(staging), warehouse)
+    tables = read_warehouse(spark, warehouse)
+    assert rows_of(tables["dim_store"]) == [(1, 9, "North", 2), (2, 4, "South", None)]
+    assert rows_of(tables["fact_sales_order"].select("order_key", "store_key")) == [(1, 2), (2, None)]
+
+
+def test_key_coverage_finds_keys_that_their_dimension_lacks(spark):
+    tables = {
+        "dim_customer": export(spark, "customer_key bigint", (1,), (2,)),
+        "fact_nps": export(spark, "customer_key bigint", (1,), (None,), (3,), (3,)),
+    }
+    assert rows_of(key_coverage(spark, tables)) == [("fact_nps", "customer_key", 4, 1, 2, 2)]
