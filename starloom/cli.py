@@ -1,11 +1,12 @@
-"""The batch jobs from the command line: `python -m starloom --help`."""
+"""The batch jobs and queries from the command line: `python -m starloom --help`."""
 
 from __future__ import annotations
 
 import argparse
+import importlib
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from starloom.plans import builds
 from starloom.quality.controls import key_control_totals
 from starloom.session import build_session
 from starloom.sources.archive import archive_layer, restore_layer
+from starloom.sources.layers import Layer
 from starloom.sources.tables import literal_table
 
 EXIT_FAILED, EXIT_NO_INPUT = 1, 2
@@ -26,6 +28,7 @@ _COMMANDS = {
     "totals": ("show control totals of the surrogate keys", ("warehouse_dir",)),
     "archive": ("take a compressed snapshot of the raw tables", ("raw_dir", "snapshot_dir")),
     "restore": ("unpack a snapshot", ("snapshot_dir", "raw_dir")),
+    "query": ("write the results of queries, one table each", ("raw_dir", "output_dir")),
 }
 _BUILDS = {"stage": builds.build_staging, "warehouse": builds.build_warehouse, "rebuild": builds.rebuild}
 
@@ -50,13 +53,23 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         for folder in folders:
             command.add_argument(folder)
-        if name in _BUILDS or name == "totals":
-            command.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of staging and warehouse")
+        if name == "query":
+            command.add_argument("queries", nargs="+", type=_find_query, help="such as reports.sales.star_sales_cube")
+        if name not in ("archive", "restore"):
+            command.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of all but raw tables")
         if name in _BUILDS:
             command.add_argument("--fresh", action="store_true", help="also rewrite tables that are up to date")
     return parser
 
 
+def _find_query(dotted_name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = dotted_name.rpartition(".")
+    try:
+        return getattr(importlib.import_module(f"starloom.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {dotted_name}") from error
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _, folder_names = _COMMANDS[args.command]
     folders = [getattr(args, name) for name in folder_names]
@@ -65,6 +78,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return builds.report_table(spark, _BUILDS[args.command](spark, *folders, options))
     if args.command == "totals":
         return key_control_totals(spark, builds.read_warehouse(spark, *folders, args.format))
+    if args.command == "query":
+        output = Layer(spark, args.output_dir, args.format)
+        receipts = {query.__name__: output.write(query.__name__, query(spark, args.raw_dir)) for query in args.queries}
+        counts = [(name, receipt.row_count) for name, receipt in receipts.items()]
+        return literal_table(spark, counts, "table_name string, row_count bigint")
     if args.command == "archive":
         return archive_layer(spark, *folders)
     return literal_table(spark, zip(restore_layer(spark, *folders)), "table_name string")

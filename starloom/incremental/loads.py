@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.incremental.merges import RecordTable, extend_key_map
+from starloom.incremental.merges import RecordTable, extend_key_map, lookups_for
 from starloom.operators import star
 from starloom.operators.columns import POSITION, position_columns, quoted, without_positions
 from starloom.operators.dedupe import keep_last
@@ -65,7 +65,8 @@ def append_fact(
     spec = FACTS[name]
     own_id = NATURAL_IDS[spec.source]
     own_keys = extend_key_map(join_path(folder, "keys"), load_no, rows, own_id, spec.key)
-    keyed = star.fact(rows, {own_id: own_keys, **lookups}, spec.measures).withColumn("load_no", F.lit(load_no))
+    keyed = star.fact(rows, {own_id: own_keys, **lookups_for(rows, lookups)}, spec.measures)
+    keyed = keyed.withColumn("load_no", F.lit(load_no))
     table = StoredTable(rows.sparkSession, join_path(folder, name), keyed.schema)
     table.commit(load_no, keyed)
     return table.read()

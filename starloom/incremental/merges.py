@@ -6,19 +6,30 @@ table as it was before the batch's version, so running a batch again gives the s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.columns import POSITION, filled, project, quoted
+from starloom.operators.columns import POSITION, filled, present, project, quoted
 from starloom.operators.dedupe import latest, originals
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, restrict
 from starloom.operators.keys import first_positions, number_rows
+from starloom.operators.rows import estimated_bytes
 from starloom.sources.stored import StoredTable
 
 REPLACED = "replaced"
+SMALL_LOOKUP_BYTES = 8 * 2**20
+
+
+def lookups_for(batch: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Cut large lookups down to the batch's ids, so that a small batch never shuffles a whole dimension."""
+
+    def needed(id_column: str, table: DataFrame) -> DataFrame:
+        return table if estimated_bytes(table) <= SMALL_LOOKUP_BYTES else restrict(table, project(batch, [id_column]))
+
+    return {id_column: needed(id_column, lookups[id_column]) for id_column in present(batch, lookups)}
 
 
 def extend_key_map(folder: str, version: int, batch: DataFrame, id_column: str, key: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """One whole row per id, chosen by source order.
 
 These are aggregations, not windows: every input partition sends on at most one row per id, so an
-id with millions of copies costs no more than any other. Columns that the caller never uses are
-pruned down to the scan.
+id with millions of copies costs no more than any other. With a single order column, the columns
+that the caller never uses are pruned down to the scan.
 """
 
 from __future__ import annotations
@@ -40,8 +40,12 @@ def latest(rows: DataFrame, id_column: str) -> DataFrame:
 
 def _pick(rows: DataFrame, ids: Sequence[str], order: Sequence[str], extreme: str) -> DataFrame:
     require_columns(rows, [*ids, *order])
-    rank = quoted(order[0]) if len(order) == 1 else f"struct({', '.join(map(quoted, order))})"
+    groups = rows.groupBy(*map(quoted, ids))
     others = [quoted(name) for name in rows.columns if name not in ids]
-    values = [f"{extreme}({name})" if name == rank else f"{extreme}_by({name}, {rank})" for name in others]
-    picked = rows.groupBy(*map(quoted, ids)).agg(*(F.expr(f"{value} AS {name}") for value, name in zip(values, others)))
-    return project(picked, rows.columns)
+    rank = ", ".join(map(quoted, order))
+    if len(order) > 1:
+        # Comparing structs is slow, so it is done once per row rather than once per column.
+        whole = groups.agg(F.expr(f"{extreme}_by(struct({', '.join(others)}), struct({rank})) AS _row"))
+        return project(whole.select(*map(quoted, ids), "_row.*"), rows.columns)
+    values = {name: f"{extreme}({name})" if name == rank else f"{extreme}_by({name}, {rank})" for name in others}
+    return project(groups.agg(*(F.expr(f"{value} AS {name}") for name, value in values.items())), rows.columns)

@@ -1,4 +1,4 @@
-"""Stacking, spreading and repeating rows, and filling the calendar."""
+"""Sizing, stacking, spreading and repeating rows, and filling the calendar."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ from starloom.operators.columns import quoted
 _REPEAT_CHUNK = 65_536
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself checks before a broadcast. It is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import epoch_seconds
 from starloom.operators.columns import quoted
+from starloom.operators.rows import estimated_bytes
 
 # Slots of 2^18 integers, grouped by 2^23 slots. Of a 64-bit integer that leaves 23 bits for the
 # last level, so no window holds more than 2^23 rows, however the integers are spread.
@@ -47,7 +48,7 @@ class Running:
 
 def along_integers(rows: DataFrame, group: Sequence[str], order: str, **aggregates: Running) -> DataFrame:
     """Add running aggregates in the order of an integer column, non-null and unique in its group."""
-    size = _estimated_bytes(rows)
+    size = estimated_bytes(rows)
     slot_bits = [bits for bits, threshold in zip(INTEGER_SLOT_BITS, LEVEL_FROM_BYTES) if size >= threshold]
     return _along(rows, group, F.expr(f"CAST({quoted(order)} AS BIGINT)"), [order], aggregates, slot_bits)
 
@@ -57,11 +58,6 @@ def along_time(rows: DataFrame, group: Sequence[str], order: Sequence[str], **ag
     return _along(rows, group, epoch_seconds(order[0]), order, aggregates, TIME_SLOT_BITS)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    # The figure that Spark itself checks before a broadcast; it is huge where the size is unknown.
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _along(
     rows: DataFrame,
     group: Sequence[str],

@@ -1,4 +1,4 @@
-"""The retailer's thirteen source tables: their ids, their column types, and their Parquet exports."""
+"""The retailer's thirteen source tables: their ids, their column types, and how to read their exports."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.columns import POSITION, project
 from starloom.operators.dedupe import latest, originals
-from starloom.sources.files import join_path
-from starloom.sources.tables import LazyTables
+from starloom.operators.rows import stack
+from starloom.sources.csv_files import read_csv
+from starloom.sources.files import exists, join_path
+from starloom.sources.tables import LazyTables, literal_table
 
 INTEGER, TEXT, MONEY, TIME = "bigint", "string", "double", "timestamp_ntz"
 
@@ -111,8 +113,9 @@ def declared_schema(table: str) -> str:
 
 
 class Exports(LazyTables):
-    """A folder of `raw_<table>.parquet` exports, as a mapping from table name to rows.
+    """A folder of exports, as a mapping from table name to rows with the declared columns.
 
+    A table is either `<table>.csv` or `raw_<table>.parquet`; a declared column that it lacks is null.
     An export is a log: a record may come again, unchanged or revised, at a later position.
     """
 
@@ -130,6 +133,10 @@ class Exports(LazyTables):
         return originals(self[table], NATURAL_IDS[table])
 
     def _table(self, table: str) -> DataFrame:
+        csv_path = join_path(self._folder, f"{table}.csv")
+        if exists(self._spark, csv_path):
+            rows = read_csv(self._spark, csv_path, declared_types(table), POSITION)
+            return project(stack([rows, literal_table(self._spark, [], declared_schema(table))]), declared_types(table))
         if table not in _CODE_LISTS:
             return self._read(table, declared_schema(table))
         entries = self._read("code_list", _CODE_LIST_SCHEMA).where(f"list_name = '{table}'")

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.incremental.merges import RecordTable, extend_key_map
+from starloom.incremental.merges import RecordTable, extend_key_map, lookups_for
 from starloom.operators import star
 from starloom.operators.columns import POSITION
 from starloom.operators.joins import lookup
@@ -35,7 +35,8 @@ class WebSessionFact(ContinuousLoad):
     def load(self, batch_no: int, sessions: DataFrame) -> None:
         spec = FACTS["fact_web_sessions"]
         own_keys = extend_key_map(self.path("session_keys"), batch_no, sessions, "session_id", spec.key)
-        keyed = star.fact(sessions, {"session_id": own_keys, "customer_id": self._customers}, spec.measures)
+        customers = lookups_for(sessions, {"customer_id": self._customers})
+        keyed = star.fact(sessions, {"session_id": own_keys, **customers}, spec.measures)
         # Staging repeats a session once for each row of its customer.
         self._fact().commit(batch_no, repeat_rows(keyed.fillna({"count": 1}), "count"))
 
@@ -64,7 +65,7 @@ class PaymentFact(ContinuousLoad):
         self._lookups = {NATURAL_IDS[table]: warehouse.keys_of(table) for table in FACTS["fact_sales_order"].parents}
 
     def load(self, batch_no: int, payments: DataFrame, orders: DataFrame) -> None:
-        keyed_orders = star.fact(orders, self._lookups, ["order_id", POSITION])
+        keyed_orders = star.fact(orders, lookups_for(orders, self._lookups), ["order_id", POSITION])
         order_keys = RecordTable(keyed_orders, self.path("order_keys"), "order_id")
         changed_ids = order_keys.merge(keyed_orders, batch_no).select("order_id")
 

@@ -179,6 +179,14 @@ def test_the_command_line_builds_and_reports(spark, tmp_path, capsys):
     assert cli.main(["stage", *folders(tmp_path, store="store_id,address_id\n1,1\n")[:2]]) == cli.EXIT_FAILED
 
 
+def test_the_command_line_runs_a_query_on_raw_csv_files(spark, tmp_path):
+    raw, _, output = folders(tmp_path, web_session="session_id,customer_id\n1,7\n2,5.0\n3,7\n")
+    assert cli.main(["query", raw, output, "plans.preparation.surrogate_key_map"]) == 0
+    assert rows_of(Layer(spark, output).read("surrogate_key_map")) == [("5", "2", "2"), ("7", "1", "1")]
+    with pytest.raises(SystemExit):
+        cli.main(["query", raw, output, "reports.no_such_query"])
+
+
 def test_addresses_are_staged_plain_without_provinces_and_with_nulls_if_there_are_none(spark):
     raw = {"address": export(spark, "address_id bigint, province_id bigint", (1, 2))}
     assert rows_of(Staging(raw)["address"]) == [(10, 1, 2)]

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from starloom.errors import MissingTableError, StarloomError, VersionOrderError
 from starloom.incremental.history import remap_keys, version_history
 from starloom.incremental.loads import append_fact, merge_updates, upsert_dimension
+from starloom.incremental.merges import lookups_for
 from starloom.sources import scratch, stored
 from starloom.sources.stored import StoredTable
 from tests.support import at, export, rows_of, stop_before_commit, table
@@ -56,6 +57,12 @@ def test_folding_keeps_the_rows_and_bounds_the_parts(spark, tmp_path, monkeypatc
     assert rows_of(StoredTable(spark, tmp_path / "lean").read(wanted)) == [(0, "old"), (17, "new")]
 
 
+def test_a_large_lookup_is_cut_down_to_the_ids_of_a_batch(spark):
+    dimension = spark.range(2_000_000).selectExpr("id", "id + 1 AS key")
+    lookups = lookups_for(table(spark, "id bigint", (5,), (5,), (None,), (-1,)), {"id": dimension, "absent": dimension})
+    assert {name: rows_of(rows) for name, rows in lookups.items()} == {"id": [(5, 6)]}
+
+
 def test_an_upsert_overwrites_attributes_and_never_moves_a_key(spark, tmp_path):
     def upsert(*rows):
         return rows_of(upsert_dimension(export(spark, PAIR, *rows), str(tmp_path), "thing", "id"))
