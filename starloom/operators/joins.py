@@ -11,37 +11,53 @@ a hot key must not end up in one task, so rows are shuffled by a *route* rather
 * Any other id is its own route. But as the route is a new column, both sides reach the join through
   a shuffle of their own, even if the parent was just aggregated by its id. Adaptive execution only
   splits a skewed partition in a join of that shape, and so it can split every hot id here.
+
+That covers hot ids in the child. Spark cannot split the parent's side of a left join at all, so ids
+that crowd the parent are joined apart, by an inner join, in which either side can be split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.columns import POSITION, quoted, require_columns
+from starloom.operators.columns import POSITION, column, quoted, require_columns
+from starloom.operators.skew import crowded_ids
 
 NULL_ROUTES = 16
 CHILD_SUFFIX, PARENT_SUFFIX = "_x", "_y"
 
 
-def attach(child: DataFrame, parent: DataFrame, on: str, parent_id: str, names: Mapping[str, str]) -> DataFrame:
+def attach(
+    child: DataFrame, parent: DataFrame, on: str, parent_id: str, names: Mapping[str, str], crowded: Sequence = ()
+) -> DataFrame:
     """Append the parent columns listed in `names`, each under the name that it maps to.
 
     A name that both sides would have gets `_x` on the child's side and `_y` on the parent's.
+    `crowded` takes the parent's `crowded_ids`; it changes the plan but not the result.
     """
-    return _left_join(child, parent, on, parent_id, names, null_matches=True)
+    join = partial(_join, on=on, parent_id=parent_id, names=names)
+    if not crowded:
+        return join(child, parent, null_routes=NULL_ROUTES)
+    ours, theirs = (reduce(or_, map(column(name).eqNullSafe, crowded)) for name in (on, parent_id))
+    apart = join(child.where(ours), parent.where(theirs), null_routes=1, how="inner")
+    return join(child.where(~ours), parent.where(~theirs), null_routes=NULL_ROUTES).union(apart)
 
 
 def enrich(child: DataFrame, parent: DataFrame, on: str, parent_id: str, prefix: str) -> DataFrame:
     """Append all the parent's columns, its id included, under `prefix`. Prefixes stack."""
-    return attach(child, parent, on, parent_id, {name: prefix + name for name in parent.columns})
+    names = {name: prefix + name for name in parent.columns}
+    return attach(child, parent, on, parent_id, names, crowded_ids(parent, parent_id))
 
 
 def merge(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     """Append the parent's columns under their own names; `on` appears once, in the child's place."""
-    return attach(child, parent, on, on, {name: name for name in parent.columns if name != on})
+    names = {name: name for name in parent.columns if name != on}
+    return attach(child, parent, on, on, names, crowded_ids(parent, on))
 
 
 def lookup(child: DataFrame, table: DataFrame, on: str, table_id: str | None = None, **names: str) -> DataFrame:
@@ -51,7 +67,7 @@ def lookup(child: DataFrame, table: DataFrame, on: str, table_id: str | None = N
     """
     table_id = table_id or on
     taken = {old: new for new, old in names.items()} or {name: name for name in table.columns if name != table_id}
-    return _left_join(child, table, on, table_id, taken, null_matches=False)
+    return _join(child, table, on, table_id, taken, null_routes=0)
 
 
 def restrict(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -61,9 +77,16 @@ def restrict(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(routed, F.expr(f"{name} = _route"), "left_semi")
 
 
-def _left_join(
-    child: DataFrame, parent: DataFrame, on: str, parent_id: str, names: Mapping[str, str], null_matches: bool
+def _join(
+    child: DataFrame,
+    parent: DataFrame,
+    on: str,
+    parent_id: str,
+    names: Mapping[str, str],
+    null_routes: int,
+    how: str = "left",
 ) -> DataFrame:
+    """A parent row without an id is sent down `null_routes` routes; down none, it matches nothing."""
     require_columns(child, [on])
     require_columns(parent, [parent_id, *names])
     id_type = parent.schema[parent_id].dataType.simpleString()
@@ -72,16 +95,17 @@ def _left_join(
         child = child.toDF(*child_names.values())
 
     theirs, ours = quoted(parent_id), quoted(child_names[on])
-    null_routes = f"sequence(0, {NULL_ROUTES - 1})" if null_matches else "array()"
+    stand_ins = f"CAST(array({', '.join(map(str, range(null_routes)))}) AS ARRAY<{id_type}>)"
     routed = parent.selectExpr(
-        f"explode(IF({theirs} IS NULL, CAST({null_routes} AS ARRAY<{id_type}>), array({theirs}))) AS _route",
+        f"explode(IF({theirs} IS NULL, {stand_ins}, array({theirs}))) AS _route",
         f"{theirs} IS NULL AS _stands_in",
         *(f"{quoted(old)} AS {quoted(new)}" for old, new in parent_names.items()),
     )
-    salt = f"pmod(hash({quoted(child_names[POSITION])}), {NULL_ROUTES})" if POSITION in child_names else "0"
+    position = quoted(child_names[POSITION]) if POSITION in child_names else "0"
+    salt = f"pmod(hash({position}), {null_routes or NULL_ROUTES})"
     same_route = f"coalesce({ours}, CAST({salt} AS {id_type})) = _route"
     same_kind = f"IF({ours} IS NULL, _stands_in, NOT _stands_in)"
-    return child.join(routed, F.expr(f"{same_route} AND {same_kind}"), "left").drop("_route", "_stands_in")
+    return child.join(routed, F.expr(f"{same_route} AND {same_kind}"), how).drop("_route", "_stands_in")
 
 
 def _told_apart(child: list[str], parent: Mapping[str, str]) -> tuple[dict[str, str], dict[str, str]]:

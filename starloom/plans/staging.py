@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import MissingColumnError, MissingTableError
 from starloom.operators.columns import position_columns, project, without_positions
 from starloom.operators.joins import attach
+from starloom.operators.skew import crowded_ids
 from starloom.sources.exports import NATURAL_IDS, TABLES, Exports, declared_types
 from starloom.sources.tables import LazyTables
 
@@ -93,6 +95,7 @@ class Staging(LazyTables):
         super().__init__([table for table in TABLES if table in raw], self._stage)
         self._raw = raw
         self._share = share
+        self._crowded_ids = cache(self._find_crowded_ids)
 
     def _stage(self, table: str) -> DataFrame:
         check_links(self._raw, table)
@@ -100,13 +103,26 @@ class Staging(LazyTables):
         links = [link for link in LINKS[table] if link.parent in self]
         own_places, places = range(len(rows.columns)), {}
         for link in sorted(links, key=_join_rank):
-            parent = self._raw[table] if link.parent == table else self[link.parent]
-            joined = _follow(link, rows, parent, keep_positions=table in _ORDERED_BY_PARENTS)
+            joined = self._follow(table, link, rows)
             places[link.column], rows = range(len(rows.columns), len(joined.columns)), joined
         declared_order = chain(own_places, *(places[link.column] for link in links))
         rows = project(rows, [rows.columns[place] for place in declared_order])
         return self._share(rows) if self._share and table in _GROWING_PARENTS else rows
 
+    def _follow(self, table: str, link: Link, rows: DataFrame) -> DataFrame:
+        parent = self._raw[table] if link.parent == table else self[link.parent]
+        positions = position_columns(parent)
+        names = link.names([name for name in parent.columns if name not in positions])
+        if table in _ORDERED_BY_PARENTS:
+            names |= {name: link.prefix + name for name in positions}
+        return attach(rows, parent, link.column, link.parent_id, names, self._crowded_ids(link.parent))
+
+    def _find_crowded_ids(self, parent: str) -> list:
+        if parent not in _GROWING_PARENTS:
+            return []
+        # The raw and the staged table have the same ids; ask whichever is cheaper to scan.
+        return crowded_ids(self[parent] if self._share else self._raw[parent], NATURAL_IDS[parent])
+
 
 def check_links(raw: Mapping[str, DataFrame], table: str) -> None:
     """Raise if a table, or one that it is joined to, lacks a parent table or a join column."""
@@ -137,14 +153,6 @@ def _join_rank(link: Link) -> int:
     return _GROWING_PARENTS.index(link.parent) if link.parent in _GROWING_PARENTS else len(_GROWING_PARENTS)
 
 
-def _follow(link: Link, rows: DataFrame, parent: DataFrame, keep_positions: bool) -> DataFrame:
-    positions = position_columns(parent)
-    names = link.names([name for name in parent.columns if name not in positions])
-    if keep_positions:
-        names |= {name: link.prefix + name for name in positions}
-    return attach(rows, parent, link.column, link.parent_id, names)
-
-
 def _from_exports(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return without_positions(Staging(Exports(spark, folder))[table])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.times import day_of
 from starloom.operators.columns import filled
 from starloom.operators.rows import stack
+from starloom.operators.skew import hot_values
 from starloom.reports.sales import dated_orders
 from starloom.sources.exports import Exports
 
@@ -15,8 +16,6 @@ from starloom.sources.exports import Exports
 SKETCH_BITS = 14
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
 QUANTILE_ACCURACY = 5000
-HOT_PERCENT = 1
-HASH_BUCKETS = 4096
 
 JOIN_KEYS = (
     ("sales_order_item", "product_id"),
@@ -61,24 +60,16 @@ def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def hot_values(rows: DataFrame, name: str) -> DataFrame:
-    """The values of a column, null included, that fill at least `HOT_PERCENT` of the rows.
-
-    The first pass counts rows per hash bucket. A hot value must lie in a hot bucket, and there are
-    at most 100 of those, so the second pass counts only the few values that fall into them.
-    """
-    values = rows.select(F.col(name).alias("id_value"), F.pmod(F.xxhash64(name), HASH_BUCKETS).alias("bucket"))
-    is_hot = f"count * 100 >= table_rows * {HOT_PERCENT}"
-    buckets = values.groupBy("bucket").count().selectExpr("*", "sum(count) OVER () AS table_rows")
-    suspects = values.join(F.broadcast(buckets.where(is_hot).drop("count")), "bucket")
-    counted = suspects.groupBy("id_value", "table_rows").count().where(is_hot)
-    return counted.selectExpr("id_value", "count AS approx_rows", "table_rows")
-
-
 def approx_hot_join_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that dominate the join columns of the large exports: a best seller, a walk-in account, null."""
+    """The ids in at least 1% of the rows of a large export: a best seller, a walk-in account, null."""
     exports = Exports(spark, folder)
     return stack(
-        hot_values(exports[table], name).selectExpr(f"'raw_{table}' AS table_name", f"'{name}' AS column_name", "*")
+        hot_values(exports[table], name).selectExpr(
+            f"'raw_{table}' AS table_name",
+            f"'{name}' AS column_name",
+            "value AS id_value",
+            "count AS approx_rows",
+            "table_rows",
+        )
         for table, name in JOIN_KEYS
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.operators import running
+from starloom.operators import running, skew
 from starloom.sources import files
 
 _DUCKDB_TYPES = {
@@ -48,8 +48,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def large_scale_plans(spark: SparkSession) -> Iterator[None]:
     """Plan as for tables of any size: without broadcasts and without the shortcuts for small tables."""
-    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    with no_broadcasts, mock.patch.object(running, "LEVEL_FROM_BYTES", (0, 0)):
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        mock.patch.object(running, "LEVEL_FROM_BYTES", (0, 0)),
+        mock.patch.object(skew, "CHECK_FROM_BYTES", 0),
+    ):
         yield
 
 

@@ -46,6 +46,15 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(at_scale, join, hot
         assert largest_task_share(join(skewed(at_scale, hot), parents, "key")) < 0.15
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_an_id_that_crowds_the_parent_is_split(at_scale, hot):
+    child = at_scale.range(20).selectExpr("id AS src_pos", "nullif(id, 0) AS key")
+    with settings(at_scale, EAGER_SPLITTING):
+        joined = merge(child, skewed(at_scale, hot), "key")
+        assert largest_task_share(joined) < 0.15
+        assert joined.count() == ROWS // 3 + (20 if hot == "7" else 19)
+
+
 def test_a_key_that_is_hot_on_both_sides_is_split_when_restricting(at_scale):
     rows = skewed(at_scale, "7")
     with settings(at_scale, EAGER_SPLITTING):
