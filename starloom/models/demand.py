@@ -2,7 +2,9 @@
 
 Most products sell too rarely to show a season of their own, so the forecast is top-down: the units
 of the whole range are forecast first, and then divided by each product's recent share of them.
-It is a forecast of the typical week, so a product that sells in few weeks is forecast at 0.
+
+`forecast_units` is the median week, which is closest to the truth for a single product but is 0 for
+one that sells in few weeks. Its sum is therefore too low; add up `mean_units` to plan totals.
 """
 
 from __future__ import annotations
@@ -24,14 +26,15 @@ YEAR_WEEKS = 52
 LEVEL_WEEKS = 5
 # A week counts half as much towards a product's share after this many weeks.
 SHARE_HALF_LIFE = 13
-# Weekly units are skewed: the median, which minimizes the absolute error, lies about this far below the mean.
-MEDIAN_OFFSET = 1 / 3
+# How much weekly units scatter is measured over this many weeks.
+SCATTER_WEEKS = 26
 
 
 def forecast_demand(sales: DataFrame, start: dt.date, weeks: int) -> DataFrame:
     """Forecast and actual units per earlier sold product, for `weeks` weeks from `start`.
 
-    `sales` has `product_id`, `order_date` and `quantity`. Sales from `start` on only give the actual units.
+    `sales` has `product_id`, `order_date` and a positive `quantity`. Sales from `start` on only give
+    the actual units.
     """
     week = F.expr(f"floor(datediff(CAST(order_date AS DATE), DATE '{start}') / 7) AS week")
     weekly = materialize(sales.groupBy("product_id", week).agg(F.sum("quantity").alias("units")))
@@ -41,11 +44,12 @@ def forecast_demand(sales: DataFrame, start: dt.date, weeks: int) -> DataFrame:
     weighted_total = sum(units * 2 ** ((week - newest) / SHARE_HALF_LIFE) for week, units in totals.items()) or 1
 
     weighted_units = F.expr(f"sum(units * pow(2, (week - {newest}) / {SHARE_HALF_LIFE})) FILTER (WHERE week < 0)")
-    share = weighted_units / weighted_total
+    share, offset = weighted_units / weighted_total, _median_offset(weekly)
     outlook = [
         F.struct(
             F.lit(start + dt.timedelta(weeks=ahead)).alias("week_start"),
-            F.greatest(share * total_forecast(totals, ahead) - MEDIAN_OFFSET, F.lit(0.0)).alias("forecast_units"),
+            F.greatest(share * total_forecast(totals, ahead) - offset, F.lit(0.0)).alias("forecast_units"),
+            (share * total_forecast(totals, ahead)).alias("mean_units"),
             F.expr(f"sum(IF(week = {ahead}, units, 0))").alias("actual_units"),
         )
         for ahead in range(weeks)
@@ -54,6 +58,16 @@ def forecast_demand(sales: DataFrame, start: dt.date, weeks: int) -> DataFrame:
     return products.where("first_week < 0").selectExpr("product_id", "inline(outlook)")
 
 
+def _median_offset(weekly: DataFrame) -> float:
+    """How far a product's median week, which minimizes the absolute error, lies below its mean week.
+
+    For counts that are roughly gamma distributed, that is a third of their variance over their mean.
+    """
+    recent = weekly.where(f"week BETWEEN {-SCATTER_WEEKS} AND -1").groupBy("product_id")
+    ratios = recent.agg(F.expr(f"sum(pow(units, 2)) / sum(units) - sum(units) / {SCATTER_WEEKS} AS ratio"))
+    return (ratios.agg(F.percentile_approx("ratio", 0.5)).first()[0] or 0) / 3
+
+
 def total_forecast(totals: Mapping[int, int], week: int) -> float:
     """The units of the whole range in a week, from the totals of the weeks before week 0.
 
@@ -73,8 +87,8 @@ def total_forecast(totals: Mapping[int, int], week: int) -> float:
 def product_demand_forecast(
     spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 6, 3), weeks: int = 4
 ) -> DataFrame:
-    """Each product's forecast units for the four weeks from the Monday `start`, beside what it sold."""
+    """Each product's median units for the four weeks from the Monday `start`, beside what it sold."""
     exports = Exports(spark, folder)
     items = filled(exports.current("sales_order_item"), "product_id").where("quantity > 0")
     sales = lookup(items, exports.current("sales_order"), "order_id", order_date="order_date")
-    return forecast_demand(filled(sales, "order_date"), start, weeks)
+    return forecast_demand(filled(sales, "order_date"), start, weeks).drop("mean_units")

@@ -88,6 +88,15 @@ def test_demand_is_forecast_better_than_by_the_last_week(spark, large_exports):
     assert error < (forecast.actual_units - last_week).abs().sum()
 
 
+def test_a_rare_seller_has_a_median_of_zero_but_adds_to_the_mean_total(spark):
+    start = dt.datetime(2024, 6, 3)
+    weekly = [(1 if back % 5 else 2 + back, start - dt.timedelta(weeks=back), 4) for back in range(1, 31)]
+    sales = table(spark, "product_id bigint, order_date timestamp_ntz, quantity bigint", *weekly)
+    forecast = frame(demand.forecast_demand(sales, start.date(), 1))
+    assert list(forecast[forecast.forecast_units > 0].product_id) == [1]
+    assert forecast.mean_units.sum() == pytest.approx(4)
+
+
 def test_the_total_forecast_repeats_last_years_season():
     flat = {week: 100 for week in range(-80, 0)}
     assert demand.total_forecast(flat | {week: 200 for week in range(-51, -46)}, 3) == 200
