@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 
 # Files up to this size are read by one task each; larger ones are split if their content allows.
 WHOLE_FILE_BYTES = 256 * 2**20
-ROWS_PER_FILE = 250_000
+# Written files end after this many fields, about 100 MB, so that they need no splitting.
+FIELDS_PER_FILE = 10_000_000
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -94,7 +95,8 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """Write a table as a folder of part files, in place of any older copy."""
     # With a single column, an empty field would be a blank line, which readers skip.
     empty = '""' if len(rows.columns) == 1 else ""
-    options = {**_DIALECT, "nullValue": empty, "emptyValue": empty, "maxRecordsPerFile": ROWS_PER_FILE}
+    rows_per_file = FIELDS_PER_FILE // len(rows.columns)
+    options = {**_DIALECT, "nullValue": empty, "emptyValue": empty, "maxRecordsPerFile": rows_per_file}
     rendered(rows).write.options(**options).csv(path, mode="overwrite", header=True, compression=compression)
 
 

@@ -15,12 +15,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.errors import VersionOrderError
 from starloom.operators.columns import filled
 from starloom.operators.rows import stack
 from starloom.sources import files
 from starloom.sources.exports import declared_schema
 from starloom.sources.stored import StoredTable
 
+_CHECKPOINT = "checkpoint"
+
 
 class ContinuousLoad(ABC):
     """Reads Parquet files as they arrive below `<inbox>/<table>/` and keeps its tables in `folder`.
@@ -46,8 +49,14 @@ class ContinuousLoad(ABC):
 
     def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Load at an interval such as '1 minute' or, without one, until nothing is waiting."""
+        files.make_folder(self.spark, self.folder)
+        stored = files.list_names(self.spark, self.folder)
+        if stored and _CHECKPOINT not in stored:
+            raise VersionOrderError(
+                f"{self.folder} has tables but no checkpoint, so new batches would look like old ones"
+            )
         arrivals = stack(self._arrivals(table, max_files) for table in self.reads)
-        writer = arrivals.writeStream.foreachBatch(self._unpack).option("checkpointLocation", self.path("checkpoint"))
+        writer = arrivals.writeStream.foreachBatch(self._unpack).option("checkpointLocation", self.path(_CHECKPOINT))
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, max_files: int | None = None) -> None:

@@ -23,7 +23,7 @@ from starloom.session import in_parallel
 from starloom.sources.csv_files import write_csv
 from starloom.sources.exports import TABLES, Exports
 from starloom.sources.layers import Layer
-from tests.support import assert_same_rows, export, rows_of, run_sql
+from tests.support import assert_same_rows, export, large_scale_plans, rows_of, run_sql
 
 # Single files without a position column. The customers are made up for the tests.
 SESSION_FILES = {
@@ -96,6 +96,15 @@ def test_missing_and_empty_tables_are_skipped_and_keys_follow_file_order(spark,
     ]
 
 
+def test_undeclared_columns_pass_through_whatever_their_names(spark, tmp_path):
+    customers = "home.city,customer_id,it's `odd`,select\nUlm,7,007,x\n"
+    with large_scale_plans(spark):
+        reports = rebuild(spark, *folders(tmp_path, **SESSION_FILES | {"customer": customers}))
+    [sessions] = [report for report in reports if report.table_name == "stg_web_session"]
+    assert sessions.column_names.endswith("cust_home.city,cust_customer_id,cust_it's `odd`,cust_select")
+    assert rows_of(read_warehouse(spark, str(tmp_path / "warehouse"))["dim_customer"]) == [(1, "Ulm", 7, "007", "x")]
+
+
 def test_a_stopped_rebuild_resumes_and_never_mixes_two_inputs(spark, tmp_path):
     def stop_after_a_dimension(report):
         if report.table_name == "dim_customer":

@@ -4,9 +4,12 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.quality.identity import fuzzy_matches, identity_groups
+from starloom.quality.identity_sql import CUSTOMER_IDENTITY_GROUPS
 from starloom.reports import estimates
+from starloom.sources.exports import Exports
 from starloom.sources.exports_sql import WITH_EXPORTS
 from tests.support import export, rows_of, run_sql
 
@@ -98,3 +101,14 @@ def test_fuzzy_matches_find_misspellings_and_leave_namesakes_apart(spark):
         (7, 6, "name and contact"),
         (32, 25, "name and contact"),
     ]
+
+
+def test_names_alone_recover_most_accounts_that_contacts_link(spark, large_exports):
+    customers = Exports(spark, large_exports)["customer"]
+    without_contacts = customers.withColumns({"email": F.lit(""), "phone": F.lit("")})
+    person = dict(rows_of(fuzzy_matches(without_contacts).select("customer_id", "matched_customer_id")))
+    groups = run_sql(CUSTOMER_IDENTITY_GROUPS, large_exports)[1]
+    linked = [(account, lowest) for account, lowest, _ in groups if account != lowest]
+    recovered = sum(person.get(account, account) == person.get(lowest, lowest) for account, lowest in linked)
+    assert recovered > 0.9 * len(linked)
+    assert recovered > 0.8 * len(person)

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from starloom.errors import VersionOrderError
 from starloom.streaming.facts import PaymentFact, WebSessionFact
 from starloom.streaming.matching import OrderPaymentMatch
 from starloom.streaming.totals import DailyChannelSales, HourlyTraffic
@@ -58,6 +59,12 @@ def test_session_keys_continue_across_batches_and_a_stop(spark, places, deliver)
     assert keys == [(1, None), (1, None), (2, 1), (3, 2), (3, 2), (None, 1)]
 
 
+def test_tables_that_lost_their_checkpoint_are_refused(spark, places):
+    (places[1] / "orders").mkdir(parents=True)
+    with pytest.raises(VersionOrderError, match="no checkpoint"):
+        DailyChannelSales(spark, *places).catch_up()
+
+
 def test_payments_are_corrected_when_their_order_arrives_or_changes(spark, places, deliver):
     parents = {name: export(spark, f"{name}_id bigint", (7,), (8,)) for name in ("customer", "channel", "store")}
     load, orders = PaymentFact(spark, *places, parents), "src_pos order_id customer_id store_id"
