@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import attach
 from starloom.plans.staging import LINKS, Link, Staging
 from starloom.sources.exports import NATURAL_IDS
+from starloom.sources.scratch import with_known_size
 
 STAGED_ROWS = "staged_rows"
 
@@ -32,11 +33,12 @@ class Fanout:
         rows = self._raw[table]
         factors = [factor_column(link) for link in LINKS[table]]
         for link, factor in zip(LINKS[table], factors):
-            rows = attach(rows, self._repeated_ids(link.parent), link.column, link.parent_id, {STAGED_ROWS: factor})
+            repeated = self._repeated_ids(link.parent, child=table)
+            rows = attach(rows, repeated, link.column, link.parent_id, {STAGED_ROWS: factor})
         rows = rows.withColumns({factor: F.expr(f"coalesce({factor}, 1)") for factor in factors})
         return rows.selectExpr("*", f"{' * '.join(['1L', *factors])} AS {STAGED_ROWS}")
 
-    def _repeated_ids(self, parent: str) -> DataFrame:
+    def _repeated_ids(self, parent: str, child: str) -> DataFrame:
         """The ids with several staged rows. They are few, so they can usually be broadcast."""
         if parent not in self._repeated:
             if len(LINKS[parent]) > 1:
@@ -44,5 +46,5 @@ class Fanout:
             else:
                 rows, count = self._staging[parent], "count(*)"
             per_id = rows.groupBy(NATURAL_IDS[parent]).agg(F.expr(f"{count} AS {STAGED_ROWS}"))
-            self._repeated[parent] = per_id.where(f"{STAGED_ROWS} > 1")
+            self._repeated[parent] = with_known_size(per_id.where(f"{STAGED_ROWS} > 1"), joined_to=self._raw[child])
         return self._repeated[parent]

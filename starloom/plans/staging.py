@@ -18,6 +18,7 @@ from starloom.operators.columns import position_columns, project, without_positi
 from starloom.operators.joins import attach
 from starloom.operators.skew import crowded_ids
 from starloom.sources.exports import NATURAL_IDS, TABLES, Exports, declared_types
+from starloom.sources.scratch import with_known_size
 from starloom.sources.tables import LazyTables
 
 
@@ -111,6 +112,8 @@ class Staging(LazyTables):
 
     def _follow(self, table: str, link: Link, rows: DataFrame) -> DataFrame:
         parent = self._raw[table] if link.parent == table else self[link.parent]
+        if link.parent not in _GROWING_PARENTS:
+            parent = with_known_size(parent, joined_to=self._raw[table])
         positions = position_columns(parent)
         names = link.names([name for name in parent.columns if name not in positions])
         if table in _ORDERED_BY_PARENTS:

@@ -10,9 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starloom.errors import StarloomError
+from starloom.operators.rows import estimated_bytes
 from starloom.sources.files import TransientFolder, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PLAINLY_SMALL_BYTES, LARGE_BYTES = 2**20, 32 * 2**20
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
@@ -36,6 +38,16 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
+def with_known_size(rows: DataFrame, joined_to: DataFrame) -> DataFrame:
+    """Materialize a table that is probably small but looks large, if it is to be joined to a large one.
+
+    Spark cannot estimate the result of a join or an aggregate. It may notice while running that
+    the table can be broadcast, but often only after it has shuffled the other side for nothing.
+    """
+    is_worth_it = estimated_bytes(joined_to) >= LARGE_BYTES and estimated_bytes(rows) > PLAINLY_SMALL_BYTES
+    return materialize(rows) if is_worth_it else rows
+
+
 @contextmanager
 def materializing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `materialize` whose tables are removed at the end of the block, for jobs that write their result."""

@@ -8,6 +8,7 @@ from starloom.operators.joins import lookup, merge, restrict
 from starloom.operators.keys import key_map
 from starloom.plans import staging, warehouse
 from starloom.reports import sales, web
+from starloom.sources.exports import Exports
 from tests.support import settings
 
 ROWS = 120_000
@@ -86,3 +87,11 @@ def test_a_fact_reads_only_the_columns_it_needs(spark, small_exports, capsys):
     scans = " ".join(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "unit_price" in scans
     assert not [name for name in ("full_name", "line2", "total_amount", "sku") if name in scans]
+
+
+def test_a_small_derived_parent_of_a_large_table_is_broadcast_from_the_start(spark, small_exports, capsys):
+    items = spark.range(10**9).selectExpr("id AS src_pos", "id AS order_id", "id AS product_id")
+    raw = {**Exports(spark, small_exports), "sales_order_item": items}
+    plan = plan_of(staging.Staging(raw)["sales_order_item"], capsys)
+    assert "hashpartitioning(product_id" not in plan
+    assert "hashpartitioning(order_id" in plan
