@@ -57,6 +57,7 @@ _CUSTOMER = Link("customer_id", "customer", "cust_")
 _ORDER = Link("order_id", "sales_order", "ord_")
 _CATEGORY_NAMES = {"name": "category_name", "parent_name": "parent_category_name"}
 
+# The foreign keys of each source table, in the order in which their columns appear in staging.
 LINKS: dict[str, tuple[Link, ...]] = {
     "channel": (),
     "province": (),

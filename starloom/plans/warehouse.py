@@ -49,6 +49,7 @@ DATE_DIMENSION = "dim_date"
 # The order columns that can feed the date dimension, first choice first.
 DATE_COLUMNS = ("created_at", "order_date", "ord_created_at", "created")
 
+# The dimensions, with their attributes in output order.
 DIMENSIONS = {
     "dim_customer": Dimension("customer"),
     "dim_product": Dimension("product", ("name", "category_name", "parent_category_name"), {"name": "product_name"}),
@@ -61,6 +62,7 @@ DIMENSIONS = {
 
 _ORDER_PARENTS = ("customer", "channel", "store")
 
+# The facts, with their parents and measures in output order.
 FACTS = {
     "fact_sales_order": Fact(
         ORDERS, "order_key", _ORDER_PARENTS, ("total_amount", "ord_created_at", "created_at", "order_date")
