@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,8 +76,7 @@ class StoredTable:
         rows = self._scan(parts)
         if matching is not None:
             if sum(parts.values()) >= RANGE_FILTER_FROM_ROWS:
-                ids = column(matching.columns[0])
-                rows = rows.where(ids.between(*matching.agg(F.min(ids), F.max(ids)).first()))
+                rows = rows.where(_within_range_of(matching))
             rows = restrict(rows, matching)
         return self._visible(self._newest(rows) if len(parts) > 1 else rows)
 
@@ -168,3 +167,10 @@ class StoredTable:
 
     def _version_path(self, number: int) -> str:
         return files.join_path(self._folder, "versions", f"{number:020d}.json")
+
+
+def _within_range_of(ids: DataFrame) -> Column:
+    [(name, kind)] = ids.dtypes
+    # The bounds travel as text, because a Python datetime would come back with a time zone.
+    bounds = ids.agg(F.min(column(name)).cast("string"), F.max(column(name)).cast("string")).first()
+    return column(name).between(*(F.lit(bound).cast(kind) for bound in bounds))

@@ -57,6 +57,15 @@ def test_folding_keeps_the_rows_and_bounds_the_parts(spark, tmp_path, monkeypatc
     assert rows_of(StoredTable(spark, tmp_path / "lean").read(wanted)) == [(0, "old"), (17, "new")]
 
 
+def test_the_range_filter_keeps_clock_times_as_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "RANGE_FILTER_FROM_ROWS", 0)
+    schema, hours = "hour timestamp_ntz", [(at(f"2024-03-10 0{hour}:00"),) for hour in range(9)]
+    log = StoredTable(spark, tmp_path, schema)
+    log.commit(0, table(spark, schema, *hours))
+    assert rows_of(log.read(table(spark, schema, *hours[2:4]))) == hours[2:4]
+    assert rows_of(log.read(table(spark, schema))) == []
+
+
 def test_a_large_lookup_is_cut_down_to_the_ids_of_a_batch(spark):
     dimension = spark.range(2_000_000).selectExpr("id", "id + 1 AS key")
     lookups = lookups_for(table(spark, "id bigint", (5,), (5,), (None,), (-1,)), {"id": dimension, "absent": dimension})
