@@ -33,6 +33,14 @@ def prefixed(table: DataFrame, prefix: str) -> DataFrame:
     return table.toDF(*(prefix + name for name in table.columns))
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """`name`, with as many underscores in front as it takes to differ from the table's columns."""
+    taken = {each.lower() for each in table.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def require_columns(table: DataFrame, names: Iterable[str]) -> None:
     """Raise `MissingColumnError` unless the table has all the named columns."""
     missing = [name for name in names if name not in table.columns]

@@ -7,7 +7,7 @@ No side is ever forced to broadcast; Spark does so when the measured size allows
 a hot key must not end up in one task, so rows are shuffled by a *route* rather than by the id:
 
 * A null foreign key (guests, orders without a store) is salted: it travels under one of
-  `NULL_ROUTES` stand-in ids, picked by the row's position so that a retried task picks the same.
+  `NULL_ROUTES` stand-in ids, picked by the row's own values so that a retried task picks the same.
 * Any other id is its own route. But as the route is a new column, both sides reach the join through
   a shuffle of their own, even if the parent was just aggregated by its id. Adaptive execution only
   splits a skewed partition in a join of that shape, and so it can split every hot id here.
@@ -24,8 +24,9 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from starloom.operators.columns import POSITION, column, quoted, require_columns
+from starloom.operators.columns import POSITION, column, present, quoted, require_columns, unused_name
 from starloom.operators.skew import crowded_ids
 
 NULL_ROUTES = 16
@@ -95,17 +96,24 @@ def _join(
         child = child.toDF(*child_names.values())
 
     theirs, ours = quoted(parent_id), quoted(child_names[on])
+    route, stands_in = unused_name(child, "_route"), unused_name(child, "_stands_in")
     stand_ins = f"CAST(array({', '.join(map(str, range(null_routes)))}) AS ARRAY<{id_type}>)"
     routed = parent.selectExpr(
-        f"explode(IF({theirs} IS NULL, {stand_ins}, array({theirs}))) AS _route",
-        f"{theirs} IS NULL AS _stands_in",
+        f"explode(IF({theirs} IS NULL, {stand_ins}, array({theirs}))) AS {route}",
+        f"{theirs} IS NULL AS {stands_in}",
         *(f"{quoted(old)} AS {quoted(new)}" for old, new in parent_names.items()),
     )
-    position = quoted(child_names[POSITION]) if POSITION in child_names else "0"
-    salt = f"pmod(hash({position}), {null_routes or NULL_ROUTES})"
-    same_route = f"coalesce({ours}, CAST({salt} AS {id_type})) = _route"
-    same_kind = f"IF({ours} IS NULL, _stands_in, NOT _stands_in)"
-    return child.join(routed, F.expr(f"{same_route} AND {same_kind}"), how).drop("_route", "_stands_in")
+    telling = ", ".join(map(quoted, _salt_columns(child, child_names[on])))
+    salt = f"pmod(hash({telling or 0}), {null_routes or NULL_ROUTES})"
+    same_route = f"coalesce({ours}, CAST({salt} AS {id_type})) = {route}"
+    same_kind = f"IF({ours} IS NULL, {stands_in}, NOT {stands_in})"
+    return child.join(routed, F.expr(f"{same_route} AND {same_kind}"), how).drop(route, stands_in)
+
+
+def _salt_columns(child: DataFrame, on: str) -> list[str]:
+    """What tells the rows apart: their position or else their first plain columns, so that others can be pruned."""
+    plain = [field.name for field in child.schema if isinstance(field.dataType, AtomicType) and field.name != on]
+    return present(child, [POSITION, POSITION + CHILD_SUFFIX]) or plain[:2]
 
 
 def _told_apart(child: list[str], parent: Mapping[str, str]) -> tuple[dict[str, str], dict[str, str]]:

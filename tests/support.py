@@ -105,7 +105,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def run_sql(sql: str, folder: str | Path) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns and rows of DuckDB SQL over the exports in a folder."""
     with duckdb.connect() as connection:
-        for path in Path(folder).glob("raw_*.parquet"):
+        for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         result = connection.sql(sql)
         return list(zip(result.columns, map(str, result.types))), in_order(result.fetchall())
