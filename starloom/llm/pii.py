@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starloom.llm.batches import per_text
 from starloom.llm.pii_recognizers import CONTRARY_WORDS, RECOGNIZERS, SUPPORTING_WORDS
 from starloom.llm.tables import read_table
+from starloom.operators.columns import column, unused_name
 
 MIN_SCORE = 0.5
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
@@ -54,17 +55,22 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     return docs.withColumn("spans", per_text(lambda texts: pa.array(_scan(texts, min_score), _SPANS), _SPANS, "text"))
 
 
-def redact(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def redact(docs: DataFrame, min_score: float = MIN_SCORE, length: str | None = None) -> DataFrame:
     """Replace each find in `text` by its kind, such as `[EMAIL]`. Overlapping finds give one mark.
 
-    Texts without a find, null ones included, and all other columns stay as they are.
+    If the table has the column `length`, it gets the number of characters of each changed text. Rows
+    without a find, those with a null text included, and all other columns stay as they are.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
         found = zip(texts, _scan(texts, min_score))
         return pa.array([_masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
-    return docs.withColumn("text", F.coalesce(per_text(kernel, pa.string(), "text"), "text"))
+    masked = unused_name(docs, "_masked")
+    changes = {"text": F.coalesce(masked, "text")}
+    if length in docs.columns:
+        changes[length] = F.coalesce(F.length(masked), column(length))
+    return docs.withColumn(masked, per_text(kernel, pa.string(), "text")).withColumns(changes).drop(masked)
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ only counts towards the size of its set. Most shingles are of that kind, and mos
 many of them to resemble any other. Those documents go no further than this module.
 
 The most frequent shingles, such as those of a footer or of a page with countless copies, would
-overload the task that counts them. A first pass finds up to `HOT_LIMIT` of them, and these are turned
+overload the task that counts them. A first pass finds these hot shingles, and they are turned
 into tokens where the text is read. Which shingles are treated so changes the order but no result.
 """
 
@@ -28,9 +28,10 @@ from starloom.llm.batches import map_slices
 from starloom.llm.parcels import by_slot, parcels, slot_count, slot_of, unpacked
 from starloom.llm.words import mixed, shingle_sets
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_measured
 
-HOT_LIMIT, HOT_FROM_DOCUMENTS = 2**19, 100
+# A hot shingle is in this many documents, and makes up one in so many of all shingles. That bounds their number.
+HOT_FROM_DOCUMENTS, RAREST_HOT_SHINGLE = 100, 2**21
 # Within its slot, which the leading bits of its hash pick, a shingle is told apart by this many further bytes.
 _TAIL_BYTES = 6
 
@@ -43,7 +44,7 @@ def ordered_sets(docs: DataFrame, width: int, min_shared_percent: int) -> tuple[
     shares at least `min_shared_percent` of its shingles with other documents.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    order = _Order.of(docs, width)
+    order = _order_of(docs, width)
     summary_schema = "doc_id bigint, slot int, size bigint, digest string, hot array<bigint>"
     summaries = materialize(map_slices(docs, lambda slices: map(order.summarize, slices), summary_schema, "doc_id"))
     with_shingles = summaries.where("digest IS NOT NULL")
@@ -71,26 +72,6 @@ class _Order:
     hot_shingles: pd.Index
     hot_tokens: np.ndarray
 
-    @classmethod
-    def of(cls, docs: DataFrame, width: int) -> _Order:
-        """Count all shingles, and find the hot ones among those that repeat within a slice."""
-
-        def repeated(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in slices:
-                shingles, _ = shingle_sets(rows["text"], width)
-                distinct, counts = np.unique(shingles.view(np.int64), return_counts=True)
-                yield pa.record_batch({"shingle": distinct[counts > 1], "documents": counts[counts > 1]})
-                yield pa.record_batch({"shingle": pa.nulls(1, pa.int64()), "documents": [len(shingles)]})
-
-        found = map_slices(docs, repeated, "shingle bigint, documents bigint")
-        counted = found.groupBy("shingle").agg(F.sum("documents").alias("documents"))
-        frequent = counted.where(F.col("documents") >= HOT_FROM_DOCUMENTS)
-        # The row without a shingle holds the total, so it comes first.
-        top = frequent.orderBy(F.desc("documents"), "shingle").limit(HOT_LIMIT + 1).toArrow()
-        slots, hot = slot_count(docs.sparkSession, sum(top["documents"][:1].to_pylist())), top[1:]
-        shingles = pd.Index(hot["shingle"].to_numpy().view(np.uint64))
-        return cls(width, slots, shingles, _tokens(hot["documents"].to_numpy(), slot=slots))
-
     def summarize(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """Per document, the size and digest of its set and its hot tokens."""
         shingles, offsets = shingle_sets(rows["text"], self.width)
@@ -134,6 +115,27 @@ class _Order:
         return slot_of(mixed(doc_ids), self.slots)
 
 
+def _order_of(docs: DataFrame, width: int) -> _Order:
+    """Count all shingles, and find the hot ones among those that repeat within a slice."""
+
+    def repeated(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices:
+            shingles, _ = shingle_sets(rows["text"], width)
+            distinct, counts = np.unique(shingles.view(np.int64), return_counts=True)
+            yield pa.record_batch({"shingle": distinct[counts > 1], "documents": counts[counts > 1]})
+            yield pa.record_batch({"shingle": pa.nulls(1, pa.int64()), "documents": [len(shingles)]})
+
+    found = map_slices(docs, repeated, "shingle bigint, documents bigint")
+    counted = found.groupBy("shingle").agg(F.sum("documents").alias("documents"))
+    # The row without a shingle holds the total.
+    frequent, measured = materialize_measured(
+        counted.where(F.col("documents") >= HOT_FROM_DOCUMENTS), total=F.expr("coalesce(max(documents), 0)")
+    )
+    hot = frequent.where(f"shingle IS NOT NULL AND documents > {measured['total'] // RAREST_HOT_SHINGLE}").toArrow()
+    slots, shingles = slot_count(docs.sparkSession, measured["total"]), pd.Index(hot["shingle"].to_numpy().view("u8"))
+    return _Order(width, slots, shingles, _tokens(hot["documents"].to_numpy(), slot=slots))
+
+
 def _tokens(frequencies: np.ndarray, slot: int) -> np.ndarray:
     """A token has 8 bits for the logarithm of its frequency, 24 for its slot and 31 for its place there."""
     return (4 * np.log2(frequencies)).astype(np.int64) << 55 | slot << 31 | np.arange(len(frequencies))
