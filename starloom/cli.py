@@ -15,6 +15,7 @@ from starloom.plans import builds
 from starloom.quality.controls import key_control_totals
 from starloom.session import build_session
 from starloom.sources.archive import archive_layer, restore_layer
+from starloom.sources.csv_files import COMMON_NULL_TEXTS
 from starloom.sources.layers import Layer
 from starloom.sources.tables import literal_table
 
@@ -58,10 +59,32 @@ def _parser() -> argparse.ArgumentParser:
         if name not in ("archive", "restore"):
             command.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of all but raw tables")
         if name in _BUILDS:
-            command.add_argument("--fresh", action="store_true", help="also rewrite tables that are up to date")
+            _add_build_options(command)
     return parser
 
 
+def _add_build_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--fresh", action="store_true", help="also rewrite tables that are up to date")
+    command.add_argument("--null-text", action="append", default=[], help="a field that means null; may be repeated")
+    command.add_argument("--common-null-texts", action="store_true", help="read NULL, NA, NaN and the like as null")
+    command.add_argument("--pad-short-records", action="store_true", help="read missing last fields as null")
+    command.add_argument("--text-ids", action="store_true", help="read ids as text, such as C007")
+    command.add_argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy; may be repeated")
+    command.add_argument("--keep-unreadable-dates", action="store_true", help="copy any order date as it is")
+
+
+def _build_options(args: argparse.Namespace) -> builds.BuildOptions:
+    return builds.BuildOptions(
+        args.format,
+        resume=not args.fresh,
+        null_texts=[*args.null_text, *(COMMON_NULL_TEXTS if args.common_null_texts else ())],
+        pad_short_records=args.pad_short_records,
+        text_ids=args.text_ids,
+        date_formats=args.date_format,
+        keep_unreadable_dates=args.keep_unreadable_dates,
+    )
+
+
 def _find_query(dotted_name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = dotted_name.rpartition(".")
     try:
@@ -74,8 +97,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _, folder_names = _COMMANDS[args.command]
     folders = [getattr(args, name) for name in folder_names]
     if args.command in _BUILDS:
-        options = builds.BuildOptions(args.format, resume=not args.fresh)
-        return builds.report_table(spark, _BUILDS[args.command](spark, *folders, options))
+        return builds.report_table(spark, _BUILDS[args.command](spark, *folders, _build_options(args)))
     if args.command == "totals":
         return key_control_totals(spark, builds.read_warehouse(spark, *folders, args.format))
     if args.command == "query":

@@ -25,5 +25,9 @@ class EncodingError(StarloomError):
     """A CSV file is not UTF-8."""
 
 
+class UnclosedQuoteError(StarloomError):
+    """A CSV file ends inside a quoted field."""
+
+
 class VersionOrderError(StarloomError):
     """A change would have to be inserted before versions that a stored table already has."""

@@ -7,6 +7,7 @@ zone, which moves clock times that fall into a daylight-saving gap. Nothing here
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,23 +20,30 @@ _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"Z|[+-]\d\d:\d\d"
 # Group 1 is the stamp without its zone. A zone may only follow a clock time.
 _ISO_STAMP = rf"\A *({_DATE}(?:{_CLOCK}|(?= *\z)))(?:{_ZONE})? *\z"
+_LAYOUT_FIELD = "(yyyy|MM|dd|HH|mm|ss)"
 
 
 def parse_stamp(text: Column | str, *other_formats: str) -> Column:
     """Read an ISO date or date-time as written, ignoring any zone; anything else gives null.
 
     Every row is read on its own, so the result never depends on which row comes first. Layouts
-    such as day-first dates are ambiguous and are only read if named in `other_formats`, as Spark
-    datetime patterns.
+    such as day-first dates are ambiguous and are only read if named in `other_formats`. These are made of
+    yyyy, MM, dd, HH, mm and ss, as in `dd/MM/yyyy HH:mm`, and a text must fit one digit for digit.
     """
-    iso = F.regexp_extract(text, _ISO_STAMP, 1).try_cast("timestamp_ntz")
-    return F.coalesce(iso, *(_parse_as(text, pattern) for pattern in other_formats))
-
-
-def _parse_as(text: Column | str, pattern: str) -> Column:
-    # `to_timestamp_ntz` has no lenient form, whereas the JSON reader gives null for a bad value.
-    record = F.to_json(F.struct(F.trim(text).alias("stamp")))
-    return F.from_json(record, "stamp timestamp_ntz", {"timestampNTZFormat": pattern})["stamp"]
+    spellings = [text, *(_respelled(text, layout) for layout in other_formats)]
+    return F.coalesce(*(F.regexp_extract(each, _ISO_STAMP, 1).try_cast("timestamp_ntz") for each in spellings))
+
+
+def _respelled(text: Column | str, layout: str) -> Column:
+    """The text in ISO order if it fits the layout, and as it is if not."""
+    pieces = re.split(_LAYOUT_FIELD, layout)
+    fields = pieces[1::2]
+    if not {"yyyy", "MM", "dd"} <= set(fields) or len(set(fields)) < len(fields):
+        raise ValueError(f"the date format {layout!r} must have yyyy, MM and dd, and no field twice")
+    shape = "".join(rf"(\d{{{len(piece)}}})" if piece in fields else re.escape(piece) for piece in pieces)
+    groups = {field: f"${number}" for number, field in enumerate(fields, 1)}
+    iso = re.sub(_LAYOUT_FIELD, lambda field: groups.get(field[0], "00"), "yyyy-MM-dd HH:mm:ss")
+    return F.regexp_replace(text, rf"\A *{shape} *\z", iso)
 
 
 def midnight(day: dt.date) -> Column:

@@ -41,16 +41,16 @@ def dimension(rows: DataFrame, name: str, id_column: str) -> DataFrame:
     return keys_first(without_positions(numbered), [key])
 
 
-def date_in(rows: DataFrame, stamp: str) -> Column:
-    """The date in a column of dates, timestamps or text; null where the text is unreadable."""
+def date_in(rows: DataFrame, stamp: str, formats: Sequence[str] = ()) -> Column:
+    """The date in a column of dates, timestamps or text; null where the text is neither ISO nor in one of `formats`."""
     if isinstance(rows.schema[stamp].dataType, (DateType, TimestampNTZType)):
         return column(stamp).cast("date")
-    return parse_stamp(column(stamp).cast("string")).cast("date")
+    return parse_stamp(column(stamp).cast("string"), *formats).cast("date")
 
 
-def date_dimension(rows: DataFrame, stamp: str) -> DataFrame:
+def date_dimension(rows: DataFrame, stamp: str, formats: Sequence[str] = ()) -> DataFrame:
     """The distinct readable dates of a column as `date`, with `date_key` 1..N in ascending order."""
-    dates = rows.select(date_in(rows, stamp).alias("date")).distinct()
+    dates = rows.select(date_in(rows, stamp, formats).alias("date")).distinct()
     # The window holds one row per date, which the calendar bounds. Nulls are dropped after it
     # because an earlier filter would be pushed down to the scan and parse every stamp twice.
     date_key = F.row_number().over(Window.orderBy(F.asc_nulls_last("date"))).cast("bigint")

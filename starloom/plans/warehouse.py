@@ -10,7 +10,7 @@ table lacks, is left out. Every build numbers afresh, so dimensions and facts be
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +102,19 @@ class Warehouse:
     """Plans the warehouse tables of the given staging tables, which are named without `stg_`.
 
     `share` is applied to the lookups that several facts use. A job that writes several tables
-    passes `materialize`, so that each lookup is computed once.
+    passes `materialize`, so that each lookup is computed once. `date_formats` names the layouts,
+    besides ISO, that the date dimension reads.
     """
 
-    def __init__(self, staged: Mapping[str, DataFrame], share: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        staged: Mapping[str, DataFrame],
+        share: Callable[[DataFrame], DataFrame] | None = None,
+        date_formats: Sequence[str] = (),
+    ):
         self._staged = staged
         self._share = share
+        self._date_formats = date_formats
         self._lookups = LazyTables(staged, self._lookup)
 
     def table(self, name: str) -> DataFrame | None:
@@ -116,7 +123,7 @@ class Warehouse:
             return None
         if name == DATE_DIMENSION:
             stamp = self.date_column()
-            return star.date_dimension(self._staged[ORDERS], stamp) if stamp else None
+            return star.date_dimension(self._staged[ORDERS], stamp, self._date_formats) if stamp else None
         rows = self.dimension(name) if name in DIMENSIONS else self.fact(name)
         return rows if rows.columns else None
 

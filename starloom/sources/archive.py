@@ -1,75 +1,122 @@
-"""Compressed snapshots of a CSV layer. Fields are copied as text and never interpreted."""
+"""Compressed snapshots of a CSV layer. Headers and records are copied as they are written, in their order.
+
+Each snapshot is a complete new folder below the snapshot path, and takes the place of the one before
+it at the moment when its last table is written. So a failed run never costs the only backup.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import StarloomError
-from starloom.operators.columns import POSITION, quoted
+from starloom.errors import MissingLayerError, StarloomError
+from starloom.functions.numbers import total
 from starloom.operators.rows import stack
 from starloom.session import in_parallel
 from starloom.sources import files
-from starloom.sources.csv_files import require_utf8, write_csv
+from starloom.sources.csv_files import require_utf8, write_records
+from starloom.sources.csv_records import FIELDS, CsvTable
 from starloom.sources.layers import Layer
+from starloom.sources.scratch import job_scratch
 from starloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 _REPORT_SCHEMA = "table_name string, row_count bigint, column_count int, empty_fields bigint, archive_bytes bigint"
+_NUMBER_DIGITS = 10
+_ANY_NUMBER, _CONTENTS = "[0-9]" * _NUMBER_DIGITS, "_contents.json"
 
 
 def archive_layer(spark: SparkSession, source_dir: str, snapshot_dir: str) -> DataFrame:
-    """Copy every CSV table of a folder into a gzip snapshot, in place of an older one.
+    """Copy every CSV table of a folder into a gzip snapshot, which supersedes any older one.
 
     Returns a row per table, counted from the snapshot as read back. A folder without CSV tables
     gives no rows and no snapshot.
     """
-    snapshot = Layer(spark, snapshot_dir)
-    names = _copy_tables(Layer(spark, source_dir), snapshot, "gzip")
-    summaries = in_parallel(spark, lambda name: _summary(snapshot, name), names)
-    return stack([literal_table(spark, [], _REPORT_SCHEMA), *summaries])
+    if files.same_place(spark, source_dir, snapshot_dir):
+        raise StarloomError(f"{source_dir} cannot be copied onto itself")
+    tables, report = _tables(spark, source_dir), literal_table(spark, [], _REPORT_SCHEMA)
+    if not tables:
+        log.warning("there are no CSV tables in %s", source_dir)
+        return report
+    require_utf8(spark, [table.path for table in tables.values()])
+    last = files.last_match(spark, files.join_path(snapshot_dir, _ANY_NUMBER)) or "0"
+    snapshot = Layer(spark, files.join_path(snapshot_dir, str(int(last[-_NUMBER_DIGITS:]) + 1).zfill(_NUMBER_DIGITS)))
+    _copy(tables, snapshot, "gzip")
+    files.write_json(spark, files.join_path(snapshot.folder, _CONTENTS), list(tables))
+    return stack([report, *in_parallel(spark, lambda name: _summary(snapshot, name), tables)])
 
 
 def restore_layer(spark: SparkSession, snapshot_dir: str, target_dir: str) -> list[str]:
-    """Unpack a snapshot into plain CSV tables and return their names."""
-    return _copy_tables(Layer(spark, snapshot_dir), Layer(spark, target_dir), "none")
+    """Unpack the current snapshot into a folder that has no CSV tables yet, and return the tables' names."""
+    tables, target = _tables(spark, _current(spark, snapshot_dir)), Layer(spark, target_dir)
+    if files.exists(spark, target_dir) and target.names():
+        raise StarloomError(f"{target_dir} already holds tables")
+    _copy(tables, target, "none")
+    return list(tables)
 
 
-def _copy_tables(source: Layer, target: Layer, compression: str) -> list[str]:
-    spark = source.spark
-    source.require_complete()
-    if files.same_place(spark, source.folder, target.folder):
-        raise StarloomError(f"{source.folder} cannot be copied onto itself")
-    found = source.names()
-    tables = {name: rows for name, rows in zip(found, in_parallel(spark, source.read, found)) if rows.columns}
-    if not tables:
-        log.warning("there are no CSV tables in %s", source.folder)
-        return []
-    require_utf8(spark, [source.path(name) for name in tables])
+def superseded_snapshots(spark: SparkSession, snapshot_dir: str) -> list[str]:
+    """The folders of the snapshots before the current one, for a retention job to remove."""
+    current = _current(spark, snapshot_dir)[-_NUMBER_DIGITS:]
+    numbers = [name for name in files.list_names(spark, snapshot_dir) if name.isdigit() and len(name) == len(current)]
+    return [files.join_path(snapshot_dir, name) for name in numbers if name < current]
+
+
+def describe_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV table and header field: the records that reach it, those that fill it, and its distinct texts.
+
+    No field is interpreted, so this tells whether a restored folder equals the one that was archived.
+    """
+    tables = _tables(spark, folder)
+    headers = [(name, *field) for name, table in tables.items() for field in enumerate(table.names, 1)]
+    listed = literal_table(spark, headers, "table_name string, column_no int, header string")
+    fields = [
+        table.records().select(F.lit(name).alias("table_name"), F.expr(f"posexplode({FIELDS}) AS (place, text)"))
+        for name, table in tables.items()
+    ]
+    counts = stack([literal_table(spark, [], "table_name string, place int, text string"), *fields])
+    per_text = counts.groupBy("table_name", F.expr("place + 1 AS column_no"), "text").count()
+    figures = per_text.groupBy("table_name", "column_no").agg(
+        F.expr("sum(count) AS present_fields"),
+        F.expr("sum(IF(text = '', 0, count)) AS filled_fields"),
+        F.expr("count_if(text != '') AS distinct_fields"),
+    )
+    return listed.join(figures, ["table_name", "column_no"], "left").fillna(0)
+
+
+def _current(spark: SparkSession, snapshot_dir: str) -> str:
+    contents = files.last_match(spark, files.join_path(snapshot_dir, _ANY_NUMBER, _CONTENTS))
+    if not contents:
+        raise MissingLayerError(f"there is no complete snapshot in {snapshot_dir}")
+    return contents.rpartition("/")[0]
+
 
+def _tables(spark: SparkSession, folder: str) -> dict[str, CsvTable]:
+    layer = Layer(spark, folder)
+    layer.require_complete()
+    names = layer.names()
+    tables = in_parallel(spark, lambda name: CsvTable.at(spark, layer.path(name)), names)
+    return {name: table for name, table in zip(names, tables) if table.header}
+
+
+def _copy(tables: Mapping[str, CsvTable], target: Layer, compression: str) -> None:
     def copy(name: str) -> None:
-        rows = tables[name]
-        if POSITION not in rows.columns:
-            # Only the order of the lines says which row came first, so the copy must keep it.
-            rows = source.read(name, position=POSITION).orderBy(POSITION).drop(POSITION)
-        write_csv(rows, target.path(name), compression)
-
-    with target.building():
-        in_parallel(spark, copy, tables)
-        for leftover in set(target.names()) - set(tables):
-            target.retire(leftover)
-    return list(tables)
+        write_records(tables[name].records(numbered=True), tables[name].header, target.path(name), compression)
+
+    with target.building(), job_scratch(target.spark):
+        in_parallel(target.spark, copy, tables)
 
 
 def _summary(snapshot: Layer, name: str) -> DataFrame:
-    rows = snapshot.read(name)
-    return rows.agg(
+    table = CsvTable.at(snapshot.spark, snapshot.path(name))
+    return table.records().agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
-        F.lit(len(rows.columns)).alias("column_count"),
-        F.expr(" + ".join(f"count_if({quoted(field)} IS NULL)" for field in rows.columns)).alias("empty_fields"),
-        F.lit(files.size_of(snapshot.spark, snapshot.path(name))).cast("bigint").alias("archive_bytes"),
+        F.lit(len(table.names)).alias("column_count"),
+        total(F.expr(f"size(filter({FIELDS}, text -> text = ''))")).alias("empty_fields"),
+        F.lit(files.size_of(snapshot.spark, table.path)).cast("bigint").alias("archive_bytes"),
     )

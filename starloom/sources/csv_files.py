@@ -6,27 +6,25 @@ that empty text becomes null; `NA` stays text, and codes keep their leading zero
 
 from __future__ import annotations
 
-import csv
-import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.errors import EncodingError
 from starloom.operators.columns import quoted
-from starloom.operators.keys import number_rows
+from starloom.operators.rows import with_blank_row
 from starloom.sources import files
-from starloom.sources.csv_records import HAS_ODD_QUOTES, join_broken_lines
-from starloom.sources.file_order import number_in_file_order
+from starloom.sources.csv_records import FIELDS, WHOLE_FILE_BYTES, CsvTable
 
-log = logging.getLogger(__name__)
-
-# Files up to this size are read by one task each; larger ones are split if their content allows.
-WHOLE_FILE_BYTES = 256 * 2**20
-# Written files end after this many fields, about 100 MB, so that they need no splitting.
-FIELDS_PER_FILE = 10_000_000
+# Written files end after this many fields, about 20 MB, so that they need no splitting.
+FIELDS_PER_FILE = 2_000_000
+# How databases, spreadsheets and data-frame libraries spell a missing value.
+COMMON_NULL_TEXTS = (
+    *("NULL", "null", "NA", "N/A", "n/a", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -34,7 +32,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_NOT_BLANK = r"value NOT IN ('', '\r')"
+# `monotonically_increasing_id` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 # Tools that hold nullable ids as floats write '17.0' or '1.7e1'. Both are read without passing
 # through a double, which would damage ids above 2^53. A fraction gives null.
@@ -46,20 +45,45 @@ _WHOLE_NUMBER = r"""CASE
 END"""
 
 
+@dataclass(frozen=True)
+class CsvOptions:
+    """What to accept beyond strict CSV.
+
+    A field that is exactly one of `null_texts`, quoted or not, is null like an empty one. With
+    `pad_short_records`, so are the fields that a record lacks at its end.
+    """
+
+    null_texts: Sequence[str] = ()
+    pad_short_records: bool = False
+    whole_file_bytes: int = WHOLE_FILE_BYTES
+
+
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, position: str | None = None
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    position: str | None = None,
+    options: CsvOptions = CsvOptions(),
 ) -> DataFrame:
     """Read a CSV table, binding `types` to its columns by header name. Other columns stay text.
 
     If `position` names a column that the files lack, it is added in front and counts the records
-    1..N in file order. A ragged record, a part file with another header, or a value that does not
-    fit its type fails the job that reads it. A blank file gives a table without columns.
+    1..N in file order. A ragged record, a quote that is never closed, a part file with another header,
+    or a value that does not fit its type fails the job. A blank file gives a table without columns.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    header = lines.where(_NOT_BLANK).first()
-    if header is None:
-        return lines.drop("value")
-    return with_types(_read_fields(path, lines, header.value, position), types or {})
+    table = CsvTable.at(spark, path)
+    names = _told_apart(table.names)
+    if not names:
+        return spark.range(0).select()
+    added = [position] if position and position not in names else []
+    number = ["number"] if added else []
+    # Spark pushes no filter through the explode, so a record is only ever split once.
+    split = table.records(bool(added), options.whole_file_bytes).selectExpr(*number, f"explode(array({FIELDS})) AS f")
+    fits = f"size(f) {'<=' if options.pad_short_records else '='} {len(names)}"
+    checked = split.where(f"IF({fits}, true, raise_error('not {len(names)} fields: ' || left(to_json(f), 200)))")
+    nulls = ", ".join(f"string(x'{text.encode().hex()}')" for text in ("", *options.null_texts))
+    texts = (f"IF(get(f, {n}) IN ({nulls}), NULL, get(f, {n})) AS {quoted(name)}" for n, name in enumerate(names))
+    return with_types(checked.selectExpr(*(f"number AS {quoted(name)}" for name in added), *texts), types or {})
 
 
 def require_utf8(spark: SparkSession, paths: list[str]) -> None:
@@ -100,24 +124,13 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     rendered(rows).write.options(**options).csv(path, mode="overwrite", header=True, compression=compression)
 
 
-def _read_fields(path: str, lines: DataFrame, header: str, position: str | None) -> DataFrame:
-    """All fields as text. Large files are split by line or, if need be, by record."""
-    spark, names = lines.sparkSession, _column_names(header)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    position = None if position in names else position
-    is_folder = files.is_folder(spark, path)
-    is_large = files.size_of(spark, path) > WHOLE_FILE_BYTES and files.largest_file(spark, path) > WHOLE_FILE_BYTES
-    by_line = is_large and lines.where(HAS_ODD_QUOTES).isEmpty()
-    if is_large and not by_line:
-        records = None if is_folder else join_broken_lines(lines)
-        if records is not None:
-            return _parsed(records, schema, position)
-        log.warning("%s cannot be split, so each of its files is read by one task", path)
-
-    reader = spark.read.options(**_DIALECT, header=True, mode="FAILFAST", enforceSchema=not is_folder)
-    # Unless told the line ending, Spark turns CR LF inside a quoted field into LF.
-    text = reader.csv(path, schema, multiLine=not by_line, lineSep="\r\n" if header.endswith("\r") else None)
-    return number_in_file_order(text, position) if position else text
+def write_records(records: DataFrame, header: str, path: str, compression: str = "none") -> None:
+    """Write records (`number`, `value`) unchanged and in order into a new folder of parts, each with the header."""
+    ordered = with_blank_row(records).orderBy("number")
+    opens_part = F.monotonically_increasing_id() % 2**_ROW_BITS == 0
+    lines = ordered.select(F.concat_ws("\n", F.when(opens_part, F.lit(header)), "value"))
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression=compression, lineSep="\n")
+    files.retype_parts(records.sparkSession, path, ".txt", ".csv")
 
 
 def _converted(name: str, kind: str) -> str:
@@ -127,20 +140,7 @@ def _converted(name: str, kind: str) -> str:
     return f"IF({text} IS NULL, NULL, coalesce({value}, {complaint})) AS {text}"
 
 
-def _column_names(header: str) -> list[str]:
-    """The names in a header line. A blank or repeated one is made unique by its place."""
-    fields = next(csv.reader([header]))
-    lowered = [field.lower() for field in fields]
-    return [
-        field if field and lowered.index(field.lower()) == place else f"{field}_{place}"
-        for place, field in enumerate(fields)
-    ]
-
-
-def _parsed(records: DataFrame, schema: StructType, position: str | None) -> DataFrame:
-    """The fields of the records after the header."""
-    filled = records.where(_NOT_BLANK)
-    body = filled.where(F.col("line_no") > filled.agg(F.min("line_no")).first()[0])
-    fields = F.from_csv(F.regexp_replace("value", r"\r\z", ""), schema.toDDL(), {**_DIALECT, "mode": "FAILFAST"})
-    rows = body.select("line_no", fields.alias("fields"))
-    return number_rows(rows, position, "line_no").select(position, "fields.*") if position else rows.select("fields.*")
+def _told_apart(names: list[str]) -> list[str]:
+    """Column names for a header. A blank or repeated name is made unique by its place."""
+    lowered = [name.lower() for name in names]
+    return [name if name and lowered.index(name.lower()) == n else f"{name}_{n}" for n, name in enumerate(names)]

@@ -1,47 +1,146 @@
-"""Finding the records of a large CSV file in parallel, when quoted fields hold line breaks.
+"""What a CSV record and its fields are, and finding the records of files of any size in parallel.
 
-Spark reads such a file in one task, because a split cannot know whether it begins inside quotes.
-But a line with an odd number of quotes either opens a field that runs on or closes one, and such
-lines alternate. Pairing them in file order tells which lines belong together; they are usually few,
-and only they are shuffled.
+A quote at the start of a field opens it, two quotes inside stand for one, and a single one closes it.
+Any other quote, such as an inch mark, is data. Outside quotes, LF or CR LF ends a record; a CR on its
+own is data everywhere. Empty lines are no records. Neither are lines of blanks, unless the table has
+one column. The first record of every file is the header.
+
+The patterns below are the only statement of these rules. A small file is cut into records in one go.
+A large one is read line by line, in splits, and a split cannot know whether it begins inside quotes.
+So each line with quotes is matched both ways, and a running aggregate over those outcomes tells which
+lines belong together. Only those lines are gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import UnclosedQuoteError
 from starloom.operators.joins import lookup
 from starloom.operators.keys import number_rows
-from starloom.sources.file_order import number_in_file_order
+from starloom.operators.running import Running, along_integers
+from starloom.sources import files
+from starloom.sources.file_order import FILE, continue_across, number_in_file_order
 from starloom.sources.scratch import materialize, materialize_measured
 
-HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-_OPENS_A_FIELD = """regexp_replace(value, '"[^"]*"', '') RLIKE '(^|,)"'"""
+# Files up to this size are each read as one text. This changes the plan but never the records.
+WHOLE_FILE_BYTES = 32 * 2**20
+# A compressed file is taken to hold up to this many times its size.
+COMPRESSION_RATIO = 16
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# From outside quotes, up to the end of the record or to a quote that is not closed.
+_SETTLED = rf'(?:[^"\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])")*+'
+_BEFORE_HEADER = r"﻿?(?:[ \t\r]*+\n)*+"
+_RECORD = rf'(?:\A{_BEFORE_HEADER})?+({_SETTLED}(?:"(?s:.*+))?+)(?:\n|\z)'
+_FIELD, _QUOTING = rf',((?:"{_QUOTED_TEXT}")?+[^,]*+)', '"("?)'
 
-def join_broken_lines(scan: DataFrame) -> DataFrame | None:
-    """The records (`value`) of a text scan, each with the `line_no` at which it begins.
+_UNCLOSED = "a quoted field is never closed"
+_CONTENT = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+# The fields of the record `value`, as an array of texts.
+FIELDS = rf"""CASE
+    WHEN NOT contains(value, '"') THEN split({_CONTENT}, ',')
+    WHEN value RLIKE r'\A{_SETTLED}\z' THEN transform(
+        regexp_extract_all(',' || {_CONTENT}, r'{_FIELD}'),
+        field -> IF(startswith(field, '"'), regexp_replace(substr(field, 2), r'{_QUOTING}', '$1'), field))
+    ELSE raise_error('{_UNCLOSED}: ' || left(value, 200))
+END"""
+_IS_EMPTY, _IS_BLANK = r"value IN ('', '\r')", r"(ascii(value) <= 32 AND value RLIKE r'\A[ \t\r]*+\z')"
+_MAX_HEADER_LINES = 4096
 
-    Returns None if the quotes do not pair up, as when an unquoted field holds an inch mark.
-    """
-    lines = number_in_file_order(scan, "line_no")
-    odd_lines = lines.where(HAS_ODD_QUOTES).selectExpr("line_no", f"{_OPENS_A_FIELD} AS opens")
-    marks = number_rows(materialize(odd_lines), "mark", "line_no")
-    pairs = marks.groupBy(F.expr("(mark + 1) DIV 2")).agg(
-        F.expr("min(line_no) AS first_line"),
-        F.expr("max(line_no) AS last_line"),
-        F.expr("count(*) = 2 AND min_by(opens, line_no) AS is_sound"),
-    )
-    spanned, measured = materialize_measured(
-        pairs.selectExpr(
-            "explode(sequence(first_line, IF(is_sound, last_line, first_line))) AS line_no", "first_line", "is_sound"
-        ),
-        unsound=F.expr("count_if(NOT is_sound)"),
+
+@dataclass(frozen=True)
+class CsvTable:
+    """A file or a folder of part files, with its header as written. A table of blank files has the header ''."""
+
+    spark: SparkSession
+    path: str
+    header: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> CsvTable:
+        """The table at a path. Only its first lines are read."""
+        for count in (1, _MAX_HEADER_LINES):
+            text = "".join(line.value + "\n" for line in spark.read.text(path, lineSep="\n").take(count))
+            if found := re.match(f"{_BEFORE_HEADER}({_SETTLED})\n", text):
+                return cls(spark, path, found[1])
+        if text.strip():
+            raise UnclosedQuoteError(f"{_UNCLOSED} in the header of {path}")
+        return cls(spark, path, "")
+
+    @property
+    def names(self) -> list[str]:
+        """The fields of the header, which may be empty or repeat."""
+        fields = re.findall(_FIELD, "," + self.header.removesuffix("\r")) if self.header else []
+        return [re.sub(_QUOTING, r"\1", field[1:]) if field.startswith('"') else field for field in fields]
+
+    def records(self, numbered: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The records after the headers, as written, in `value`; if `numbered`, with a `number` from 1 in file order.
+
+        A part file with another header fails the job that reads it.
+        """
+        skipped = _IS_BLANK if len(self.names) > 1 else _IS_EMPTY
+        if not self._has_file_over(whole_file_bytes):
+            texts = self.spark.read.text(self.path, wholetext=True)
+            each = f"posexplode(filter(regexp_extract_all(value, r'{_RECORD}'), value -> NOT {skipped}))"
+            body = self._body(texts.selectExpr(f"_metadata.file_path AS {FILE}", f"{each} AS (number, value)"), "0")
+            return continue_across(body, [FILE], "number").select("number", "value") if numbered else body[["value"]]
+
+        lines = number_in_file_order(self.spark.read.text(self.path, lineSep="\n"), "number")
+        headers = materialize(lines.where(f"NOT {_IS_BLANK}").groupBy(FILE).agg(F.min("number").alias("header")))
+        body = self._body(_joined(lines).where(f"NOT {skipped}").join(headers, FILE), "header")[["number", "value"]]
+        if not numbered:
+            return body[["value"]]
+        return number_rows(body, "gapless", "number").selectExpr("gapless AS number", "value")
+
+    def _has_file_over(self, limit: int) -> bool:
+        if files.size_of(self.spark, self.path) * COMPRESSION_RATIO <= limit:
+            return False
+        return files.largest_file(self.spark, self.path, COMPRESSION_RATIO) > limit
+
+    def _body(self, records: DataFrame, header_number: str) -> DataFrame:
+        complaint = F.raise_error(F.concat(FILE, F.lit(" has another header than the other parts")))
+        differs = F.array_join(F.expr(FIELDS), "\0") != "\0".join(self.names)
+        is_foreign = F.expr(f"number = {header_number}") & differs
+        return records.where(F.when(is_foreign, complaint).otherwise(F.expr(f"number > {header_number}")))
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """The lines, with those that make up one record joined under the number of the first."""
+    outcomes = lines.where("""contains(value, '"')""").selectExpr(
+        FILE,
+        "number",
+        rf"NOT value RLIKE r'\A{_SETTLED}\z' AS opens",
+        rf"""NOT value RLIKE r'\A{_QUOTED_TEXT}"{_SETTLED}\z' AS stays_open""",
     )
-    if measured["unsound"]:
-        return None
-    placed = lookup(lines, spanned, "line_no")
-    pieces = placed.where("is_sound").groupBy("first_line")
-    joined = pieces.agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, value))).value, '\n')"))
-    return placed.where("is_sound IS NULL").select("line_no", "value").union(joined)
+    marks, measured = materialize_measured(outcomes.where("opens OR NOT stays_open"), any_opens=F.some("opens"))
+    if not measured["any_opens"]:
+        return lines
+    edges, measured = materialize_measured(_edges(marks), unclosed=F.expr("sum(IF(is_inside, -1, 1))"))
+    if measured["unclosed"]:
+        raise UnclosedQuoteError(_UNCLOSED)
+    closing = along_integers(edges, [], "number", first=Running("max", "number")).where("is_inside")
+    spanned = materialize(closing.selectExpr("explode(sequence(first, number)) AS number", "first"))
+    placed = lookup(lines, spanned, "number")
+    pieces = placed.where("first IS NOT NULL").groupBy(FILE, "first")
+    whole = pieces.agg(F.expr(r"array_join(sort_array(collect_list(struct(number, value))).value, '\n')"))
+    return placed.where("first IS NULL").drop("first").union(whole)
+
+
+def _edges(marks: DataFrame) -> DataFrame:
+    """The lines at which a record of several lines begins and, with `is_inside`, those at which it ends.
+
+    A line `opens` if it ends inside quotes when it begins outside, and `stays_open` if it does so when
+    it begins inside. Where both agree, the line settles the state; otherwise it flips it. So the state
+    before a line is the last settled one, flipped as often as there were flips since.
+    """
+    counted = along_integers(marks, [FILE], "number", flips=Running("sum", "bigint(opens != stays_open)")).fillna(0)
+    # The line number picks the last settling line, and the lowest bit carries its state less the flips before it.
+    settled = Running("max", "IF(opens = stays_open, 2 * number + (int(opens) + flips) % 2, 0)")
+    states = along_integers(materialize(counted), [FILE], "number", settled=settled).fillna(0)
+    inside = states.withColumn("is_inside", F.expr("(settled + flips) % 2 = 1"))
+    return inside.where("IF(is_inside, NOT stays_open, opens)").select("number", "is_inside")

@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import quoted
 from starloom.sources.scratch import materialize
 
+FILE = "_file"
+
 
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Put the column `name` in front, counting 1..N by file name and then by place in the file.
+    """Add the row's `FILE`, and the column `name` that counts 1..N by file name and then by place in the file.
 
     `scan` must come straight from a file reader. A row's number is its place within its split plus
     the rows of all earlier splits, so nothing is sorted but one count per split.
     """
-    split = ["_file", "_offset"]
+    split = [FILE, "_offset"]
+    origin = f"_metadata.file_path AS {FILE}", "_metadata.file_block_start AS _offset"
     # Stored once, because two scans of the same files may be cut into different splits.
-    rows = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _offset",
-            "monotonically_increasing_id() AS _serial",
-            "*",
-        )
+    rows = materialize(scan.selectExpr(*origin, "monotonically_increasing_id() AS _serial", "*"))
+    return continue_across(rows, split, "_serial").selectExpr(
+        FILE, f"_serial AS {quoted(name)}", *map(quoted, scan.columns)
     )
-    splits = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
-    last_number = F.sum("_rows").over(Window.orderBy(_decoded("_file"), "_offset"))
-    # Stored too: with its real size known, Spark broadcasts it and leaves the rows where they are.
-    shifts = materialize(splits.select(*split, (last_number - F.col("_last_serial")).alias("_shift")))
-    return rows.join(shifts, split).selectExpr(f"_serial + _shift AS {quoted(name)}", *map(quoted, scan.columns))
 
 
-def _decoded(path: str) -> Column:
+def continue_across(rows: DataFrame, split: list[str], serial: str) -> DataFrame:
+    """Turn `serial`, which has no gaps within a split, into a count from 1 through all splits.
+
+    `split` is `FILE`, followed by any columns that order the splits of a file.
+    """
+    splits = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.max(serial).alias("_last_serial"))
     # Paths come percent-encoded, which would sort a space after an exclamation mark.
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    in_order = Window.orderBy(F.url_decode(F.replace(FILE, F.lit("+"), F.lit("%2B"))), *split[1:])
+    # With its real size known, Spark broadcasts this table and leaves the rows where they are.
+    shifts = materialize(splits.select(*split, (F.sum("_rows").over(in_order) - F.col("_last_serial")).alias("_shift")))
+    return rows.join(shifts, split).withColumn(serial, F.col(serial) + F.col("_shift")).drop("_shift")

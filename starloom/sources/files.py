@@ -83,6 +83,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def retype_parts(spark: SparkSession, folder: str, extension: str, replacement: str) -> None:
+    """Change the extension that Spark's writer gave to the part files of a folder that it has just written."""
+    for name in list_names(spark, folder):
+        if name.startswith("part-"):
+            rename(spark, join_path(folder, name), join_path(folder, name.replace(extension, replacement)))
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file, so that readers see all of it or nothing."""
     folder, _, _ = path.rpartition("/")
@@ -117,9 +124,10 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return f"{count}-{(digest or 0) % 2**64:x}"
 
 
-def largest_file(spark: SparkSession, path: str) -> int:
-    """The bytes in the largest data file below the path."""
-    return _listing(spark, [path]).agg(F.max("length")).first()[0] or 0
+def largest_file(spark: SparkSession, path: str, compression_ratio: int) -> int:
+    """The bytes in the largest data file below the path. A compressed file counts `compression_ratio` times."""
+    size = f"length * IF(path RLIKE '[.](gz|bz2|zst|lz4|snappy|deflate)$', {compression_ratio}, 1)"
+    return _listing(spark, [path]).agg(F.expr(f"max({size})")).first()[0] or 0
 
 
 def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:

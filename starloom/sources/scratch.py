@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +16,8 @@ from starloom.sources.files import TransientFolder, join_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PLAINLY_SMALL_BYTES, LARGE_BYTES = 2**20, 32 * 2**20
 
+_JOB_FOLDER = "starloom.scratch.folder"
+
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
     """A new folder that every executor can reach. It is removed when the application ends."""
@@ -26,9 +28,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
     They are kept as Parquet rather than as an RDD checkpoint, so that later plans can still prune
-    columns and know the table's real size.
+    columns and know the table's real size. They last until the enclosing `job_scratch` block ends or,
+    outside of one, until the application does.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    path = join_path(spark.sparkContext.getLocalProperty(_JOB_FOLDER) or scratch_folder(spark), uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -49,21 +55,21 @@ def with_known_size(rows: DataFrame, joined_to: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materializing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` whose tables are removed at the end of the block, for jobs that write their result."""
-    folder = TransientFolder(spark, _shared_root(spark), "starloom-job")
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove everything that is materialized in the block when it ends. This is for jobs that write their result.
+
+    The block covers the threads that `in_parallel` starts from it, and no others.
+    """
+    context, folder = spark.sparkContext, TransientFolder(spark, _shared_root(spark), "starloom-job")
+    enclosing = context.getLocalProperty(_JOB_FOLDER)
+    context.setLocalProperty(_JOB_FOLDER, folder.path)
     try:
-        yield lambda rows: _store(rows, folder.path)
+        yield
     finally:
+        context.setLocalProperty(_JOB_FOLDER, enclosing)
         folder.discard()
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    path = join_path(folder, uuid.uuid4().hex)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

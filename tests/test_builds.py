@@ -1,5 +1,6 @@
 """The batch jobs, from CSV folder to CSV folder."""
 
+import datetime as dt
 import logging
 
 import pytest
@@ -21,7 +22,7 @@ from starloom.plans.warehouse import SOURCES, Warehouse
 from starloom.quality.controls import key_control_totals, key_coverage
 from starloom.session import in_parallel
 from starloom.sources.csv_files import write_csv
-from starloom.sources.exports import TABLES, Exports
+from starloom.sources.exports import TABLES, Exports, declared_types
 from starloom.sources.layers import Layer
 from tests.support import assert_same_rows, export, large_scale_plans, rows_of, run_sql
 
@@ -105,6 +106,43 @@ def test_undeclared_columns_pass_through_whatever_their_names(spark, tmp_path):
     assert rows_of(read_warehouse(spark, str(tmp_path / "warehouse"))["dim_customer"]) == [(1, "Ulm", 7, "007", "x")]
 
 
+def test_null_texts_short_records_and_text_ids_are_options(spark, tmp_path):
+    customers = 'src_pos,customer_id,nickname\n1,C7,"NA"\n2,c7\n3,C07, NA\n4,0,none\n'
+    sessions = "src_pos,session_id,customer_id,source\n1,S1,C07,-\n2,S2,NULL,direct\n3,S3\n"
+    layers = folders(tmp_path, customer=customers, web_session=sessions)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        rebuild(spark, *layers)
+    flags = ["--text-ids", "--pad-short-records", "--common-null-texts", "--null-text=-"]
+    assert cli.main(["rebuild", *layers, *flags]) == 0
+    tables = read_warehouse(spark, layers[2])
+    assert rows_of(tables["dim_customer"]) == [(1, "C7", None), (2, "c7", None), (3, "C07", " NA"), (4, "0", "none")]
+    assert rows_of(tables["fact_web_sessions"]) == [(1, 3, None), (2, None, "direct"), (3, None, None)]
+
+
+def test_further_date_formats_and_unreadable_dates_are_options(spark, tmp_path, caplog):
+    dates = ["02/01/2024 10:00", " 01/01/2024 00:00", "2/1/2024 10:00", "31/02/2024 10:00", "soon"]
+    header = "src_pos,order_id,order_date,channel_id,customer_id,store_id,billing_address_id,shipping_address_id\n"
+    parents = {table: ",".join(declared_types(table)) for table in TABLES[: TABLES.index("product")]}
+    orders = header + "".join(f"{n},{n},{date},,,,,\n" for n, date in enumerate(dates))
+    layers = folders(tmp_path, **parents, sales_order=orders)
+
+    rebuild(spark, *layers, BuildOptions(resume=True, keep_unreadable_dates=True))
+    assert "no value of order_date is a readable date" in caplog.text
+    formats = ["--date-format", "dd/MM/yyyy HH:mm"]
+    with pytest.raises((PySparkException, Py4JJavaError), match="not a readable order date"):
+        cli.main(["rebuild", *layers, *formats])
+    assert cli.main(["rebuild", *layers, *formats, "--keep-unreadable-dates"]) == 0
+    tables = read_warehouse(spark, layers[2])
+    assert rows_of(tables["dim_date"]) == [(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2))]
+    assert rows_of(tables["fact_sales_order"]) == list(enumerate(dates, 1))
+
+
+def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path / "shared"))
+    rebuild(spark, *folders(tmp_path, **SESSION_FILES))
+    assert not list((tmp_path / "shared").iterdir())
+
+
 def test_a_stopped_rebuild_resumes_and_never_mixes_two_inputs(spark, tmp_path):
     def stop_after_a_dimension(report):
         if report.table_name == "dim_customer":

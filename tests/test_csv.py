@@ -5,21 +5,35 @@ The odd and corrupted values in these files are made up for the tests.
 
 import csv
 import gzip
+import io
+import itertools
 import random
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from starloom.errors import MissingLayerError, StarloomError
-from starloom.sources import csv_files
-from starloom.sources.archive import archive_layer, restore_layer
-from starloom.sources.csv_files import read_csv, write_csv
+from starloom.errors import MissingLayerError, StarloomError, UnclosedQuoteError
+from starloom.session import in_parallel
+from starloom.sources.archive import archive_layer, describe_fields, restore_layer, superseded_snapshots
+from starloom.sources.csv_files import CsvOptions, read_csv, write_csv
 from starloom.sources.inference import infer_types, read_csv_inferred
 from tests.awkward import TEXTS
 from tests.support import at, rows_of, settings, table
 
 READ_ERRORS = (PySparkException, Py4JJavaError)
+IN_SPLITS = CsvOptions(whole_file_bytes=0)
+# Each with its column names and rows.
+ODD_FILES = [
+    ('id,t\n1,"a\rb,c"\n', ["id", "t"], [("1", "a\rb,c")]),
+    ('id,t\n1,"a\rb"', ["id", "t"], [("1", "a\rb")]),
+    ("t\n  \n\na\n", ["t"], [("  ",), ("a",)]),
+    ("id,t\n1,a\r\n2,b\rc\n", ["id", "t"], [("1", "a"), ("2", "b\rc")]),
+    ("id,t\n1,a\n \n2,\n", ["id", "t"], [("1", "a"), ("2", None)]),
+    ('id,"t\nu"\r\nid,"t\nu"\r\n', ["id", "t\nu"], [("id", "t\nu")]),
+    ('\ufeff\n \n"id",t\n1,"a\r\n\r\n"\n', ["id", "t"], [("1", "a\r\n\r\n")]),
+]
 
 
 def csv_file(folder, text, name="table.csv"):
@@ -65,7 +79,7 @@ def test_types_bind_by_name_and_codes_stay_text(spark, tmp_path):
     assert rows_of(read) == [("0100", 2**53 + 1, "NA"), ("1", 17, "x"), (None, -7, None)]
 
 
-@pytest.mark.parametrize("record", ["1.5,a", "1e-1,a", "seven,a", "9223372036854775808,a", "1,a,surplus"])
+@pytest.mark.parametrize("record", ["1.5,a", "1e-1,a", "seven,a", "9223372036854775808,a", "1,a,surplus", "1"])
 def test_a_record_that_does_not_fit_stops_the_read(spark, tmp_path, record):
     with pytest.raises(READ_ERRORS):
         read_csv(spark, csv_file(tmp_path, f"id,name\n1,a\n{record}\n"), {"id": "bigint"}).collect()
@@ -85,22 +99,47 @@ def test_rows_are_numbered_by_file_name_and_then_by_line(spark, tmp_path):
 
 
 @pytest.mark.parametrize("notes", [["plain", 'with "quotes", and a comma'], nasty_texts(300)], ids=["lines", "breaks"])
-def test_a_large_file_gives_the_same_rows_however_it_is_split(spark, tmp_path, monkeypatch, caplog, notes):
+def test_a_large_file_gives_the_same_rows_however_it_is_split(at_scale, tmp_path, notes):
     rows = [(number, notes[number % len(notes)] or None) for number in range(1, 1500)]
     with open(tmp_path / "table.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("id", "note"), *rows])
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        read = read_csv(spark, str(tmp_path / "table.csv"), {"id": "bigint"}, "row_no")
-        assert rows_of(read) == [(number, number, note) for number, note in rows]
-    assert "one task" not in caplog.text
+    with settings(at_scale, {"spark.sql.files.maxPartitionBytes": "6000"}):
+        read = read_csv(at_scale, str(tmp_path / "table.csv"), {"id": "bigint"}, "row_no", IN_SPLITS)
+    assert rows_of(read) == [(number, number, note) for number, note in rows]
 
 
-def test_a_large_file_with_stray_quotes_is_read_whole(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 10)
-    path = csv_file(tmp_path, 'id,note\n1,5" nail\n2,plain\n3,7" nail\n')
-    assert rows_of(read_csv(spark, path)) == [("1", '5" nail'), ("2", "plain"), ("3", '7" nail')]
-    assert "one task" in caplog.text
+def test_odd_files_give_the_same_rows_whole_and_in_splits_and_as_parts_of_a_folder(spark, tmp_path):
+    def check(case):
+        number, options = case
+        text, names, rows = ODD_FILES[number]
+        # Alternately one file, and a folder that holds it twice.
+        copies = 1 + (number + bool(options.whole_file_bytes)) % 2
+        folder = tmp_path / f"{number}-{options.whole_file_bytes}"
+        paths = [csv_file(folder, text, f"{copy}.csv") for copy in range(copies)]
+        read = read_csv(spark, str(folder) if copies > 1 else paths[0], position="n", options=options)
+        assert read.columns == ["n", *names]
+        assert rows_of(read) == [(n, *row) for n, row in enumerate(rows * copies, 1)]
+
+    in_parallel(spark, check, itertools.product(range(len(ODD_FILES)), [CsvOptions(), IN_SPLITS]))
+
+
+def test_stray_quotes_and_line_breaks_do_not_stop_the_parts_of_a_folder_from_being_split(spark, tmp_path):
+    draw, fields = random.Random(1), ['5" nail', 'x""', "plain", '"a,"', '"\n"', '",""\n"",b\n,"', '"\n""""\n"']
+    texts = ["a,b\n" + "".join(",".join(draw.choices(fields, k=2)) + "\n" for _ in range(400)) for _ in range(2)]
+    for number, text in enumerate(texts):
+        csv_file(tmp_path, text, f"{number}.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        read = read_csv(spark, str(tmp_path), position="n", options=IN_SPLITS)
+    expected = [record for text in texts for record in list(csv.reader(io.StringIO(text, newline="")))[1:]]
+    assert rows_of(read) == [(n, *record) for n, record in enumerate(expected, 1)]
+    tasks_by_stored_table = Counter(path.rpartition("/")[0] for path in read.inputFiles())
+    assert max(tasks_by_stored_table.values()) >= 8
+
+
+@pytest.mark.parametrize("options", [CsvOptions(), IN_SPLITS])
+def test_a_quote_that_is_never_closed_stops_the_read(spark, tmp_path, options):
+    with pytest.raises((*READ_ERRORS, UnclosedQuoteError), match="never closed"):
+        read_csv(spark, csv_file(tmp_path, 'id,note\n1,"a\n2,b\n'), options=options).collect()
 
 
 def test_blank_and_repeated_header_names_are_made_unique(spark, tmp_path):
@@ -137,7 +176,7 @@ def test_a_snapshot_restores_every_field_and_the_order_of_rows(spark, tmp_path):
     report = rows_of(archive_layer(spark, str(raw), str(snapshot)))
     assert [row[:4] for row in report] == [("empty", 0, 1, 0), ("notes", 3, 3, 2), ("parts", 893, 1, 0)]
     assert all(row[4] > 0 for row in report)
-    assert [gzip.decompress(part.read_bytes()).decode() for part in snapshot.glob("notes.csv/part-*")] == [notes]
+    assert [gzip.decompress(part.read_bytes()).decode() for part in snapshot.glob("*/notes.csv/part-*")] == [notes]
     assert (raw / "notes.csv").read_text() == notes
 
     assert restore_layer(spark, str(snapshot), str(restored)) == ["empty", "notes", "parts"]
@@ -151,6 +190,23 @@ def test_a_new_snapshot_replaces_the_older_one(spark, tmp_path):
     for source in ("old", "new"):
         archive_layer(spark, str(tmp_path / source), str(tmp_path / "snapshot"))
     assert restore_layer(spark, str(tmp_path / "snapshot"), str(tmp_path / "restored")) == ["kept"]
+    older, current = sorted((tmp_path / "snapshot").iterdir())
+    assert [path.name for path in current.glob("*.csv")] == ["kept.csv"]
+    assert superseded_snapshots(spark, str(tmp_path / "snapshot")) == [str(older)]
+
+
+def test_odd_headers_and_ragged_records_are_restored_byte_for_byte(spark, tmp_path):
+    text = ',name,Name,"t\nu"\r\n1,a\r\n2,a,"",5" nail\n3,b,,"x\r\ny",surplus\n'
+    csv_file(tmp_path / "raw", text)
+    archive_layer(spark, str(tmp_path / "raw"), str(tmp_path / "snapshot"))
+    restore_layer(spark, str(tmp_path / "snapshot"), str(tmp_path / "restored"))
+    assert [part.read_bytes() for part in tmp_path.glob("restored/table.csv/part-*.csv")] == [text.encode()]
+    assert [row[1:] for row in rows_of(describe_fields(spark, str(tmp_path / "restored")))] == [
+        (1, "", 3, 3, 3),
+        (2, "name", 3, 3, 2),
+        (3, "Name", 2, 0, 0),
+        (4, "t\nu", 2, 2, 2),
+    ]
 
 
 def test_no_tables_give_no_snapshot_and_bad_folders_are_refused(spark, tmp_path):
