@@ -28,9 +28,9 @@ def filled(table: DataFrame, *names: str) -> DataFrame:
     return table.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
-def prefixed(table: DataFrame, prefix: str) -> DataFrame:
-    """Put `prefix` before every column name."""
-    return table.toDF(*(prefix + name for name in table.columns))
+def prefixed(names: Iterable[str], prefix: str) -> dict[str, str]:
+    """A renaming that puts `prefix` before each of the names. Prefixes stack."""
+    return {name: prefix + name for name in names}
 
 
 def unused_name(table: DataFrame, name: str) -> str:

@@ -1,6 +1,6 @@
 """Left joins from a child table to a parent, on a numeric or text id.
 
-`attach`, `enrich` and `merge` flatten: null matches null, and a repeated parent id multiplies the
+`attach` and `merge` flatten: null matches null, and a repeated parent id multiplies the
 child's rows. `lookup` translates: null matches nothing, and rows are never multiplied.
 
 No side is ever forced to broadcast; Spark does so when the measured size allows. Beyond that size
@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from starloom.operators.columns import POSITION, column, present, quoted, require_columns, unused_name
+from starloom.operators.columns import POSITION, column, present, project, quoted, require_columns, unused_name
+from starloom.operators.rows import estimated_bytes
 from starloom.operators.skew import crowded_ids
 
 NULL_ROUTES = 16
+SMALL_CHILD_BYTES = 2**18
 CHILD_SUFFIX, PARENT_SUFFIX = "_x", "_y"
 
 
@@ -49,10 +51,16 @@ def attach(
     return join(child.where(~ours), parent.where(~theirs), null_routes=NULL_ROUTES).union(apart)
 
 
-def enrich(child: DataFrame, parent: DataFrame, on: str, parent_id: str, prefix: str) -> DataFrame:
-    """Append all the parent's columns, its id included, under `prefix`. Prefixes stack."""
-    names = {name: prefix + name for name in parent.columns}
-    return attach(child, parent, on, parent_id, names, crowded_ids(parent, parent_id))
+def referenced(parent: DataFrame, parent_id: str, child: DataFrame, on: str) -> DataFrame:
+    """Leave out the parent rows that a small child does not point at. The parent of a large child stays whole.
+
+    A left join cannot broadcast its left side, so it would shuffle all of a large parent for a few
+    child rows. This join can, and Spark does so by its own size check.
+    """
+    ids = project(child, [on]).toDF("_wanted")
+    if estimated_bytes(ids) > SMALL_CHILD_BYTES:
+        return parent
+    return parent.join(ids, column(parent_id).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def merge(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:

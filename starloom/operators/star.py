@@ -35,14 +35,17 @@ def dimension(rows: DataFrame, name: str, id_column: str) -> DataFrame:
 
     The id stays in its place as `<name>_natural_key`. A null id fails the job.
     """
-    key = f"{name}_key"
     firsts = keep_first(require_ids(rows, id_column), id_column, order=position_columns(rows))
-    numbered = number_rows(firsts, key).withColumnRenamed(id_column, f"{name}_natural_key")
-    return keys_first(without_positions(numbered), [key])
+    return as_members(number_rows(firsts, f"{name}_key"), name, id_column)
+
+
+def as_members(keyed: DataFrame, name: str, id_column: str) -> DataFrame:
+    """Rows that have their `<name>_key`, laid out as the rows of that dimension."""
+    return keys_first(without_positions(keyed.withColumnRenamed(id_column, f"{name}_natural_key")), [f"{name}_key"])
 
 
 def date_in(rows: DataFrame, stamp: str, formats: Sequence[str] = ()) -> Column:
-    """The date in a column of dates, timestamps or text; null where the text is neither ISO nor in one of `formats`."""
+    """The date in a column of dates, timestamps or text; null where the text fits neither ISO nor `formats`."""
     if isinstance(rows.schema[stamp].dataType, (DateType, TimestampNTZType)):
         return column(stamp).cast("date")
     return parse_stamp(column(stamp).cast("string"), *formats).cast("date")
@@ -57,6 +60,12 @@ def date_dimension(rows: DataFrame, stamp: str, formats: Sequence[str] = ()) ->
     return dates.select(date_key.alias("date_key"), "date").where(F.col("date").isNotNull())
 
 
+def with_date_key(rows: DataFrame, stamp: str, dates: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
+    """Add the `date` in a column and its `date_key` from a date dimension; both are null if it is unreadable."""
+    dated = rows.withColumn("date", date_in(rows, stamp, formats))
+    return project(dated.join(dates, "date", "left"), [*dated.columns, "date_key"])
+
+
 def fact(rows: DataFrame, lookups: Mapping[str, DataFrame], measures: Sequence[str]) -> DataFrame:
     """Replace natural ids by keys, keeping every row.
 

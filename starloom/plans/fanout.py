@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.columns import POSITION
 from starloom.operators.joins import attach
 from starloom.plans.staging import LINKS, Link, Staging
 from starloom.sources.exports import NATURAL_IDS
@@ -20,6 +21,29 @@ def factor_column(link: Link) -> str:
     return link.column.partition("_")[0] + "_factor"
 
 
+def multiplied(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of a source table with one factor per link, and the factors' product as `staged_rows`.
+
+    Each parent has one row per id with its `staged_rows`; an id that it lacks has the factor 1.
+    Any further columns of a parent come along in the same join.
+    """
+    factors = [factor_column(link) for link in LINKS[table]]
+    for link, factor in zip(LINKS[table], factors):
+        names = {name: name for name in parents[link.parent].columns if name != link.parent_id}
+        rows = attach(rows, parents[link.parent], link.column, link.parent_id, names | {STAGED_ROWS: factor})
+    rows = rows.withColumns({factor: F.expr(f"coalesce({factor}, 1)") for factor in factors})
+    return rows.selectExpr("*", f"{' * '.join(['1L', *factors])} AS {STAGED_ROWS}")
+
+
+def per_id(counted: DataFrame, id_column: str, inherited: Sequence[str]) -> DataFrame:
+    """Each id, null included, with its `staged_rows` and the `inherited` values of its last row.
+
+    Staging joins on a null id, but nothing is inherited through one.
+    """
+    lasts = [F.expr(f"IF({id_column} IS NULL, NULL, max_by({name}, {POSITION})) AS {name}") for name in inherited]
+    return counted.groupBy(id_column).agg(F.sum(STAGED_ROWS).alias(STAGED_ROWS), *lasts)
+
+
 class Fanout:
     """Counts the rows that staging would make of the given source tables."""
 
@@ -28,23 +52,18 @@ class Fanout:
         self._staging = Staging(raw)
         self._repeated: dict[str, DataFrame] = {}
 
-    def counted(self, table: str) -> DataFrame:
-        """The source rows with one factor per link, and the factors' product as `staged_rows`."""
-        rows = self._raw[table]
-        factors = [factor_column(link) for link in LINKS[table]]
-        for link, factor in zip(LINKS[table], factors):
-            repeated = self._repeated_ids(link.parent, child=table)
-            rows = attach(rows, repeated, link.column, link.parent_id, {STAGED_ROWS: factor})
-        rows = rows.withColumns({factor: F.expr(f"coalesce({factor}, 1)") for factor in factors})
-        return rows.selectExpr("*", f"{' * '.join(['1L', *factors])} AS {STAGED_ROWS}")
+    def counted(self, table: str, **given: DataFrame) -> DataFrame:
+        """The source rows as `multiplied` returns them. The table of a parent's ids may be `given` under its name."""
+        parents = {link.parent for link in LINKS[table]} - set(given)
+        return multiplied(table, self._raw[table], {name: self._repeated_ids(name, table) for name in parents} | given)
 
     def _repeated_ids(self, parent: str, child: str) -> DataFrame:
-        """The ids with several staged rows. They are few, so they can usually be broadcast."""
+        """The ids with several staged rows, which Spark broadcasts as long as they are few."""
         if parent not in self._repeated:
             if len(LINKS[parent]) > 1:
                 rows, count = self.counted(parent), f"sum({STAGED_ROWS})"
             else:
                 rows, count = self._staging[parent], "count(*)"
-            per_id = rows.groupBy(NATURAL_IDS[parent]).agg(F.expr(f"{count} AS {STAGED_ROWS}"))
-            self._repeated[parent] = with_known_size(per_id.where(f"{STAGED_ROWS} > 1"), joined_to=self._raw[child])
+            totals = rows.groupBy(NATURAL_IDS[parent]).agg(F.expr(f"{count} AS {STAGED_ROWS}"))
+            self._repeated[parent] = with_known_size(totals.where(f"{STAGED_ROWS} > 1"), joined_to=self._raw[child])
         return self._repeated[parent]

@@ -14,8 +14,8 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import MissingColumnError, MissingTableError
-from starloom.operators.columns import position_columns, project, without_positions
-from starloom.operators.joins import attach
+from starloom.operators.columns import position_columns, prefixed, project, without_positions
+from starloom.operators.joins import attach, referenced
 from starloom.operators.skew import crowded_ids
 from starloom.sources.exports import NATURAL_IDS, TABLES, Exports, declared_types
 from starloom.sources.scratch import with_known_size
@@ -44,7 +44,7 @@ class Link:
     def names(self, parent_columns: list[str]) -> dict[str, str]:
         """The parent columns to take, with their names in the child."""
         taken = [name for name in parent_columns if self.keeps_parent_id or name != self.parent_id]
-        return dict(self.attributes) or {name: self.prefix + name for name in taken}
+        return dict(self.attributes) or prefixed(taken, self.prefix)
 
 
 def _address_role(role: str) -> Link:
@@ -84,6 +84,8 @@ LINKS: dict[str, tuple[Link, ...]] = {
 _ORDERED_BY_PARENTS = ("address", "store", "product_category", "product")
 # The parents that grow with the business, by the width that they add to a child. Each has several children.
 _GROWING_PARENTS = ("address", "customer", "sales_order")
+# The children of those parents that do not grow with them.
+_FEW_ROWS = ("store",)
 
 
 class Staging(LazyTables):
@@ -115,10 +117,12 @@ class Staging(LazyTables):
         parent = self._raw[table] if link.parent == table else self[link.parent]
         if link.parent not in _GROWING_PARENTS:
             parent = with_known_size(parent, joined_to=self._raw[table])
+        elif table in _FEW_ROWS:
+            parent = referenced(parent, link.parent_id, with_known_size(self._raw[table], parent), link.column)
         positions = position_columns(parent)
         names = link.names([name for name in parent.columns if name not in positions])
         if table in _ORDERED_BY_PARENTS:
-            names |= {name: link.prefix + name for name in positions}
+            names |= prefixed(positions, link.prefix)
         return attach(rows, parent, link.column, link.parent_id, names, self._crowded_ids(link.parent))
 
     def _find_crowded_ids(self, parent: str) -> list:
@@ -147,7 +151,7 @@ def staged_types(table: str) -> dict[str, str]:
     types = declared_types(table)
     for link in LINKS[table]:
         parent = declared_types(table) if link.parent == table else staged_types(link.parent)
-        names = {name: link.prefix + name for name in parent} | dict(link.attributes)
+        names = prefixed(parent, link.prefix) | dict(link.attributes)
         types = {names[name]: kind for name, kind in parent.items()} | types
     return types
 

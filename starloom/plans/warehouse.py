@@ -10,8 +10,9 @@ table lacks, is left out. Every build numbers afresh, so dimensions and facts be
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from starloom.operators import star
 from starloom.operators.columns import POSITION, first_present, keep_present, without_positions
 from starloom.operators.keys import key_map
 from starloom.operators.rows import repeat_rows
-from starloom.plans.fanout import STAGED_ROWS, Fanout
+from starloom.plans.fanout import STAGED_ROWS, Fanout, per_id
 from starloom.plans.staging import Staging
 from starloom.sources.exports import NATURAL_IDS, Exports
 from starloom.sources.tables import LazyTables
@@ -33,6 +34,12 @@ class Dimension:
     attributes: tuple[str, ...] = ()
     renames: Mapping[str, str] = field(default_factory=dict)
 
+    def shaped(self, members: DataFrame) -> DataFrame:
+        """Keyed rows with the columns of this dimension."""
+        if self.attributes:
+            members = keep_present(members, [f"{self.source}_key", f"{self.source}_natural_key", *self.attributes])
+        return members.withColumnsRenamed(dict(self.renames))
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -43,6 +50,12 @@ class Fact:
     parents: tuple[str, ...]
     measures: tuple[str, ...]
 
+    @property
+    def columns(self) -> list[str]:
+        """All columns that the fact can have, in output order."""
+        dimensions = [name for parent in self.parents for name in (_ORDER_PARENTS if parent == ORDERS else [parent])]
+        return [self.key, *(f"{name}_key" for name in dimensions), *self.measures]
+
 
 ORDERS = "sales_order"
 DATE_DIMENSION = "dim_date"
@@ -137,19 +150,16 @@ class Warehouse:
         rows = self._staged[spec.source]
         if not self._has_ids(spec.source):
             return keep_present(rows, spec.attributes) if spec.attributes else without_positions(rows)
-        keyed = star.dimension(rows, spec.source, NATURAL_IDS[spec.source])
-        if spec.attributes:
-            keyed = keep_present(keyed, [f"{spec.source}_key", f"{spec.source}_natural_key", *spec.attributes])
-        return keyed.withColumnsRenamed(dict(spec.renames))
+        return spec.shaped(star.dimension(rows, spec.source, NATURAL_IDS[spec.source]))
 
-    def fact(self, name: str, rows: DataFrame | None = None, *also: str) -> DataFrame:
-        """A fact, of its staging table or else of `rows` with the same ids, keeping the columns `also`."""
+    def fact(self, name: str) -> DataFrame:
+        """A fact, with the keys whose ids and dimensions are available."""
         spec = FACTS[name]
         lookups = {NATURAL_IDS[parent]: self._lookups[parent] for parent in spec.parents if self._has_ids(parent)}
         if self._has_ids(spec.source):
             own_id = NATURAL_IDS[spec.source]
             lookups = {own_id: key_map(self._staged[spec.source], own_id, spec.key), **lookups}
-        return star.fact(self._staged[spec.source] if rows is None else rows, lookups, [*spec.measures, *also])
+        return star.fact(self._staged[spec.source], lookups, spec.measures)
 
     def keys_of(self, source: str) -> DataFrame:
         """The lookup that a fact uses for ids of `source`: a key map or, for orders, the bridge."""
@@ -178,9 +188,26 @@ def warehouse_without_staging(
     """
     described, keyed, fanout = Warehouse(Staging(raw)), Warehouse(raw, share), Fanout(raw)
 
+    def keys_of(parents: Iterable[str]) -> dict[str, DataFrame]:
+        return {NATURAL_IDS[parent]: keyed.keys_of(parent) for parent in parents if parent != ORDERS}
+
+    @cache
+    def orders() -> DataFrame:
+        """The order bridge with each order's multiplier, so that its children are shuffled by order only once."""
+        lookups, order_id = keys_of(_ORDER_PARENTS), NATURAL_IDS[ORDERS]
+        bridge = star.fact(per_id(fanout.counted(ORDERS), order_id, list(lookups)), lookups, [order_id, STAGED_ROWS])
+        return share(bridge) if share else bridge
+
+    def fact(spec: Fact) -> DataFrame:
+        rows = fanout.counted(spec.source, **({ORDERS: orders()} if ORDERS in spec.parents else {}))
+        own_id = NATURAL_IDS[spec.source]
+        lookups = {own_id: key_map(raw[spec.source], own_id, spec.key), **keys_of(spec.parents)}
+        columns = [*spec.columns, STAGED_ROWS]
+        return repeat_rows(keep_present(star.fact(rows, lookups, columns), columns), STAGED_ROWS)
+
     def plan(name: str) -> DataFrame:
         if name in FACTS:
-            return repeat_rows(keyed.fact(name, fanout.counted(SOURCES[name]), STAGED_ROWS), STAGED_ROWS)
+            return fact(FACTS[name])
         return described.dimension(name) if name in DIMENSIONS else keyed.table(name)
 
     return LazyTables(SOURCES, plan)

@@ -4,13 +4,13 @@ import pytest
 
 from starloom.errors import MissingColumnError
 from starloom.operators import columns
-from starloom.operators.joins import attach, enrich, lookup, merge
+from starloom.operators.joins import attach, lookup, merge
 from tests.support import export, rows_of, table
 
 
 def test_projections_adapt_to_the_columns_present(spark):
     rows = table(spark, "a int, `b.c` int, d int", (1, 2, 3))
-    assert columns.prefixed(columns.prefixed(rows, "y_"), "x_").columns == ["x_y_a", "x_y_b.c", "x_y_d"]
+    assert columns.prefixed(["y_a", "y_b.c"], "x_") == {"y_a": "x_y_a", "y_b.c": "x_y_b.c"}
     assert rows_of(columns.keep_present(rows, ["d", "absent", "b.c"])) == [(3, 2)]
     assert columns.keys_first(rows, ["absent", "d"]).columns == ["d", "a", "b.c"]
     assert columns.first_present(rows, ["A", "d", "a"]) == "d"
@@ -19,10 +19,10 @@ def test_projections_adapt_to_the_columns_present(spark):
         columns.project(rows, ["a", "absent"])
 
 
-def test_enrich_keeps_unmatched_rows_and_multiplies_by_repeated_parents(spark):
+def test_attach_keeps_unmatched_rows_and_multiplies_by_repeated_parents(spark):
     child = table(spark, "id bigint", (7,), (8,), (None,))
     parent = table(spark, "id bigint, name string", (7, "a"), (7, "b"))
-    joined = enrich(child, parent, "id", "id", "p_")
+    joined = attach(child, parent, "id", "id", columns.prefixed(parent.columns, "p_"))
     assert joined.columns == ["id", "p_id", "p_name"]
     assert rows_of(joined) == [(7, 7, "a"), (7, 7, "b"), (8, None, None), (None, None, None)]
 
@@ -39,7 +39,8 @@ def test_null_matches_only_null_although_it_travels_under_real_ids(at_scale, kin
 
 def test_a_table_can_be_its_own_parent(spark):
     tree = table(spark, "id bigint, up bigint", (1, None), (2, 1), (3, 2))
-    assert rows_of(enrich(tree, tree, "up", "id", "parent_")) == [(1, None, None, None), (2, 1, 1, None), (3, 2, 2, 1)]
+    joined = attach(tree, tree, "up", "id", columns.prefixed(tree.columns, "parent_"))
+    assert rows_of(joined) == [(1, None, None, None), (2, 1, 1, None), (3, 2, 2, 1)]
 
 
 def test_one_parent_can_play_two_roles(spark):

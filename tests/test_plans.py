@@ -1,5 +1,7 @@
 """Properties of the physical plans that only matter on large data, checked on small data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,12 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(at_scale, join, hot
         assert largest_task_share(join(skewed(at_scale, hot), parents, "key")) < 0.15
 
 
+def test_null_keys_are_spread_without_a_position_and_without_adaptive_splitting(at_scale):
+    joined = lookup(skewed(at_scale, "NULL").drop("src_pos"), at_scale.range(ROWS).toDF("key"), "key")
+    with settings(at_scale, {**EAGER_SPLITTING, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert largest_task_share(joined) < 0.15
+
+
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_an_id_that_crowds_the_parent_is_split(at_scale, hot):
     child = at_scale.range(20).selectExpr("id AS src_pos", "nullif(id, 0) AS key")
@@ -89,6 +97,27 @@ def test_a_fact_reads_only_the_columns_it_needs(spark, small_exports, capsys):
     assert not [name for name in ("full_name", "line2", "total_amount", "sku") if name in scans]
 
 
+@pytest.mark.parametrize(
+    ("query", "measure"),
+    [
+        (warehouse.fact_sales_order_item, "unit_price"),
+        (warehouse.fact_payments, "transaction_ref"),
+        (warehouse.fact_shipments, "delivered_at"),
+    ],
+)
+def test_the_children_of_orders_are_shuffled_by_order_once(at_scale, small_exports, capsys, query, measure):
+    nodes = plan_of(query(at_scale, small_exports), capsys).split("\n\n")
+    assert sum(measure in node and "hashpartitioning(coalesce(order_id#" in node for node in nodes) == 1
+
+
+def test_only_the_addresses_of_stores_reach_a_shuffle(spark, small_exports, capsys):
+    addresses = spark.range(10**6).selectExpr("id AS src_pos", "id AS address_id", "id % 9 AS province_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        staging.Staging({**Exports(spark, small_exports), "address": addresses})["store"].explain()
+    above_addresses = capsys.readouterr().out.partition("Range (")[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_addresses)
+
+
 def test_a_small_derived_parent_of_a_large_table_is_broadcast_from_the_start(spark, small_exports, capsys):
     items = spark.range(10**9).selectExpr("id AS src_pos", "id AS order_id", "id AS product_id")
     raw = {**Exports(spark, small_exports), "sales_order_item": items}
