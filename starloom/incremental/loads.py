@@ -20,24 +20,24 @@ from starloom.sources.scratch import materialize
 from starloom.sources.stored import StoredTable
 
 
-def upsert_dimension(export: DataFrame, folder: str, name: str, id_column: str) -> DataFrame:
+def upsert_dimension(export: DataFrame, folder: str, name: str, id_column: str, load_no: int) -> DataFrame:
     """Merge an export into the dimension stored in `folder`, or create the dimension from it.
 
     The first load keeps each id's first row, as a rebuild does. In a later export, an id's last row
     overwrites all attributes; known ids keep their key and new ones get the next keys. Returns the
-    whole dimension with an `action` per row: 'inserted', 'updated' or 'kept'.
+    whole dimension with an `action` per row: 'inserted', 'updated' or 'kept'. Load numbers must
+    rise; repeating a load changes nothing.
     """
     first_load = star.dimension(export, name, id_column)
     key, natural_key = f"{name}_key", f"{name}_natural_key"
     table = StoredTable(export.sparkSession, folder, first_load.schema, [natural_key])
-    version = table.next_version
-    last_key = table.highest(key) or 0
-    if version:
+    last_key = table.highest(key, before=load_no) or 0
+    if table.next_version:
         checked = star.require_ids(export, id_column).withColumnRenamed(id_column, natural_key)
         changes = _dimension_changes(table, checked, key, natural_key, last_key)
     else:
         changes = first_load
-    actions = table.commit(version, changes).selectExpr(
+    actions = table.commit(load_no, changes).selectExpr(
         natural_key, f"IF({key} > {last_key}, 'inserted', 'updated') AS action"
     )
     return lookup(table.read(), actions, natural_key).fillna({"action": "kept"})

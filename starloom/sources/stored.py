@@ -4,6 +4,9 @@ A batch writes only its own changes, into a new folder, and then one small file
 folders of the new version. Until that file exists readers see the previous version, and once it
 exists the same version cannot be loaded again. Nothing is ever overwritten or removed. A table
 has one writer at a time.
+
+A large folder is partitioned by a slot of the table's first column, and a lookup by that column reads
+only the slots of the values that it asks for. So one late id costs one slot, not all history since.
 """
 
 from __future__ import annotations
@@ -25,8 +28,12 @@ from starloom.sources.tables import literal_table
 
 # Beyond this many folders, the newest are folded into one so that reads stay cheap.
 MAX_PARTS = 16
-# From this size on, a lookup first finds the range of its ids, to skip files outside of it.
-RANGE_FILTER_FROM_ROWS = 1_000_000
+# A smaller part is not cut into slots, which would give tiny files. It lies in a slot that every lookup reads.
+PRUNE_FROM_ROWS = 1_000_000
+# Runs of 2^20 ids or 2^6 days share a slot. The runs take the slots in turn, which bounds the number of folders.
+ID_RUN_BITS, DAY_RUN_BITS, SLOTS = 20, 6, 1024
+
+_COMMON_SLOT = -1
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,7 @@ class StoredTable:
     """A table in a folder. With a `key`, a row replaces the earlier one of its key; without, rows add up.
 
     `schema` and `key` are needed to create the table and are remembered after that. The first
-    column should be the one that batches look rows up by, since folded parts are sorted by it.
+    column should be the one that batches look rows up by, since it decides their slot.
     """
 
     def __init__(
@@ -75,8 +82,9 @@ class StoredTable:
             return literal_table(self._spark, [], self._schema)
         rows = self._scan(parts)
         if matching is not None:
-            if sum(parts.values()) >= RANGE_FILTER_FROM_ROWS:
-                rows = rows.where(_within_range_of(matching))
+            if max(parts.values()) >= PRUNE_FROM_ROWS and matching.dtypes == rows.dtypes[:1]:
+                slots = matching.select(_slot(matching)).distinct().collect()
+                rows = rows.where(F.col("_slot").isin(_COMMON_SLOT, *(slot for (slot,) in slots)))
             rows = restrict(rows, matching)
         return self._visible(self._newest(rows) if len(parts) > 1 else rows)
 
@@ -84,9 +92,9 @@ class StoredTable:
         """The size of a table without a key, known without reading it."""
         return sum(self._parts(before).values())
 
-    def highest(self, name: str) -> object:
+    def highest(self, name: str, before: int | None = None) -> object:
         """The largest value that a column has ever held, or None."""
-        parts = self._parts(None)
+        parts = self._parts(before)
         return self._scan(parts).agg(F.max(column(name))).first()[0] if parts else None
 
     def commit(self, version: int, rows: DataFrame, removed: str = "false") -> DataFrame:
@@ -114,8 +122,9 @@ class StoredTable:
             f"{number}L AS _version",
             f"{removed} AS _removed",
         )
-        changes, count = self._write_part(stamped)
-        parts = self._folded(self._parts(None) | ({changes: count} if count else {}))
+        changes, count = self._write_part(stamped, in_slots=False)
+        part = self._write_part(self._scan([changes]), in_slots=True)[0] if count >= PRUNE_FROM_ROWS else changes
+        parts = self._folded(self._parts(None) | ({part: count} if count else {}))
         previous = self._latest.number if self._latest else None
         version = _Version(number, previous, self._schema.jsonValue(), self._key, changes, parts)
         files.write_json(self._spark, self._version_path(number), asdict(version))
@@ -133,18 +142,22 @@ class StoredTable:
         rows = self._newest(self._scan(names[start:]))
         if start == 0:
             rows = rows.where("NOT _removed")
-        name, count = self._write_part(rows.orderBy(*map(quoted, dict.fromkeys([rows.columns[0], *self._key]))))
+        name, count = self._write_part(rows, in_slots=sum(sizes[start:]) >= PRUNE_FROM_ROWS)
         return dict(zip(names[:start], sizes)) | {name: count}
 
-    def _write_part(self, rows: DataFrame) -> tuple[str, int]:
-        name, counter = uuid.uuid4().hex, Observation()
-        rows.observe(counter, F.count("*").alias("rows")).write.parquet(files.join_path(self._folder, "parts", name))
+    def _write_part(self, rows: DataFrame, in_slots: bool) -> tuple[str, int]:
+        name, counter = f"_part={uuid.uuid4()}", Observation()
+        slotted = rows.withColumn("_slot", _slot(rows) if in_slots else F.lit(_COMMON_SLOT))
+        arranged = slotted.hint("rebalance", "_slot") if in_slots else slotted
+        writer = arranged.observe(counter, F.count("*").alias("rows")).write.partitionBy("_slot")
+        writer.parquet(files.join_path(self._folder, "parts", name))
         return name, counter.get["rows"]
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
-        schema = StructType(list(self._schema)).add("_version", "long").add("_removed", "boolean")
-        paths = [files.join_path(self._folder, "parts", name) for name in parts]
-        return self._spark.read.schema(schema).parquet(*paths)
+        schema = StructType(list(self._schema)).add("_version", "long").add("_removed", "boolean").add("_slot", "long")
+        base = files.join_path(self._folder, "parts")
+        reader = self._spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(files.join_path(base, name) for name in parts)).drop("_part")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, *self._key, order=["_version"]) if self._key else rows
@@ -169,8 +182,13 @@ class StoredTable:
         return files.join_path(self._folder, "versions", f"{number:020d}.json")
 
 
-def _within_range_of(ids: DataFrame) -> Column:
-    [(name, kind)] = ids.dtypes
-    # The bounds travel as text, because a Python datetime would come back with a time zone.
-    bounds = ids.agg(F.min(column(name)).cast("string"), F.max(column(name)).cast("string")).first()
-    return column(name).between(*(F.lit(bound).cast(kind) for bound in bounds))
+def _slot(rows: DataFrame) -> Column:
+    """The slot of the value in the first column."""
+    name, kind = rows.dtypes[0]
+    if kind in ("int", "bigint"):
+        run = F.shiftright(column(name), ID_RUN_BITS)
+    elif kind in ("date", "timestamp_ntz"):
+        run = F.shiftright(F.unix_date(column(name).cast("date")), DAY_RUN_BITS)
+    else:
+        run = F.xxhash64(column(name))
+    return F.coalesce(F.pmod(run, SLOTS), F.lit(0))

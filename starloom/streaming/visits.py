@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.times import epoch_seconds
 from starloom.incremental.merges import add_distinct
+from starloom.operators.joins import restrict
 from starloom.sources.stored import StoredTable
 from starloom.streaming.continuous import ContinuousLoad
 
@@ -16,7 +17,8 @@ IDLE_SECONDS = 30 * 60
 class CustomerVisits(ContinuousLoad):
     """One row per run of a customer's sessions that start at most 30 minutes apart.
 
-    A late session may lengthen a stored visit or join two of them.
+    A late session may lengthen a stored visit or join two of them. A visit is stored under every day
+    that it touches, so a batch only has to read the days around its own sessions.
     """
 
     reads = ("web_session",)
@@ -25,16 +27,23 @@ class CustomerVisits(ContinuousLoad):
         seen = self.table("sessions", "session_id bigint, customer_id bigint, started_at timestamp_ntz")
         events = add_distinct(seen, batch_no, sessions.select("session_id", "customer_id", "started_at"))
         visits = self._visits()
-        stored = visits.read(events.select("customer_id"), before=batch_no)
+        idle = f"INTERVAL {IDLE_SECONDS} SECONDS"
+        nearby = visits.read(events.select(_days(f"started_at - {idle}", f"started_at + {idle}")), before=batch_no)
+        stored = restrict(nearby, events.select("customer_id")).drop("day").distinct()
         spans = _bursts(events).selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
-        visits.commit(batch_no, _changed_visits(spans), removed="NOT opens")
+        changed = _changed_visits(spans).select("*", _days("first_start", "last_start"))
+        visits.commit(batch_no, changed, removed="NOT opens")
 
     def result(self) -> DataFrame:
-        return self._visits().read()
+        return self._visits().read().where("day = CAST(first_start AS DATE)").drop("day")
 
     def _visits(self) -> StoredTable:
         schema = "customer_id bigint, first_start timestamp_ntz, last_start timestamp_ntz, session_count bigint"
-        return self.table("visits", schema, key=["customer_id", "first_start"])
+        return self.table("visits", f"day date, {schema}", key=["day", "customer_id", "first_start"])
+
+
+def _days(first: str, last: str) -> Column:
+    return F.expr(f"explode(sequence(CAST({first} AS DATE), CAST({last} AS DATE))) AS day")
 
 
 def _bursts(events: DataFrame) -> DataFrame:

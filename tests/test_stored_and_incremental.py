@@ -41,7 +41,7 @@ def test_a_version_is_loaded_once_and_never_out_of_order(spark, tmp_path):
 
 def test_folding_keeps_the_rows_and_bounds_the_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PARTS", 3)
-    monkeypatch.setattr(stored, "RANGE_FILTER_FROM_ROWS", 0)
+    monkeypatch.setattr(stored, "PRUNE_FROM_ROWS", 0)
     pairs, expected = StoredTable(spark, tmp_path / "full", PAIR, ["id"]), {number: "old" for number in range(8)}
     pairs.commit(0, table(spark, PAIR, *expected.items()))
     for version in range(1, 8):
@@ -57,8 +57,8 @@ def test_folding_keeps_the_rows_and_bounds_the_parts(spark, tmp_path, monkeypatc
     assert rows_of(StoredTable(spark, tmp_path / "lean").read(wanted)) == [(0, "old"), (17, "new")]
 
 
-def test_the_range_filter_keeps_clock_times_as_they_are(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "RANGE_FILTER_FROM_ROWS", 0)
+def test_pruning_keeps_clock_times_as_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "PRUNE_FROM_ROWS", 0)
     schema, hours = "hour timestamp_ntz", [(at(f"2024-03-10 0{hour}:00"),) for hour in range(9)]
     log = StoredTable(spark, tmp_path, schema)
     log.commit(0, table(spark, schema, *hours))
@@ -66,6 +66,18 @@ def test_the_range_filter_keeps_clock_times_as_they_are(spark, tmp_path, monkeyp
     assert rows_of(log.read(table(spark, schema))) == []
 
 
+def test_a_batch_with_one_late_id_reads_only_the_slots_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "PRUNE_FROM_ROWS", 0)
+    ids = [slot << stored.ID_RUN_BITS for slot in range(10)]
+    log = StoredTable(spark, tmp_path, "id bigint")
+    log.commit(0, table(spark, "id bigint", *zip(ids)))
+    between = list(tmp_path.glob("parts/*/_slot=[1-8]/*.parquet"))
+    for path in between:
+        path.write_text("made unreadable for the test")
+    assert len(between) == 8
+    assert rows_of(log.read(table(spark, "id bigint", (ids[0],), (ids[-1],)))) == [(ids[0],), (ids[-1],)]
+
+
 def test_a_large_lookup_is_cut_down_to_the_ids_of_a_batch(spark):
     dimension = spark.range(2_000_000).selectExpr("id", "id + 1 AS key")
     lookups = lookups_for(table(spark, "id bigint", (5,), (5,), (None,), (-1,)), {"id": dimension, "absent": dimension})
@@ -73,11 +85,12 @@ def test_a_large_lookup_is_cut_down_to_the_ids_of_a_batch(spark):
 
 
 def test_an_upsert_overwrites_attributes_and_never_moves_a_key(spark, tmp_path):
-    def upsert(*rows):
-        return rows_of(upsert_dimension(export(spark, PAIR, *rows), str(tmp_path), "thing", "id"))
+    def upsert(*rows, load_no=2):
+        return rows_of(upsert_dimension(export(spark, PAIR, *rows), str(tmp_path), "thing", "id", load_no))
 
     first = [(1, 7, "a"), (2, 5, "b"), (3, 6, None)]
-    assert upsert((7, "a"), (5, "b"), (7, "ignored"), (6, None)) == [(*row, "inserted") for row in first]
+    for _ in range(2):
+        assert upsert((7, "a"), (5, "b"), (7, "ignored"), (6, None), load_no=1) == [(*row, "inserted") for row in first]
 
     later = [(9, "x"), (5, "changed"), (8, "y"), (9, "z"), (5, None), (6, None)]
     with stop_before_commit(1):
@@ -89,7 +102,7 @@ def test_an_upsert_overwrites_attributes_and_never_moves_a_key(spark, tmp_path):
     merged = [(1, 7, "a"), (2, 5, None), (3, 6, None), (4, 9, "z"), (5, 8, "y")]
     actions = ["kept", "updated", "kept", "inserted", "inserted"]
     assert upsert(*later) == [(*row, action) for row, action in zip(merged, actions)]
-    assert upsert(*later) == [(*row, "kept") for row in merged]
+    assert upsert(*later, load_no=3) == [(*row, "kept") for row in merged]
 
 
 def test_an_appended_load_continues_the_keys_and_can_be_repeated(spark, tmp_path):
