@@ -1,121 +1,101 @@
 """Multi-touch attribution: how much of the revenue each traffic source earns.
 
-A journey is a run of one customer's sessions that ends in an order or in a week of silence. All
-journeys together form a Markov chain from source to source. A source's *removal effect* is the share
-of the revenue that would be lost if every journey stopped on reaching it, and revenue is shared in
-proportion to that (Anderl et al., "Mapping the customer journey", 2016). Unlike last-touch credit,
-this also rewards the sources that begin and sustain journeys.
+A journey is a run of one customer's sessions that ends in an order or in a week of silence. From all
+journeys, each source learns the rate at which those that touch it end in an order. The revenue of a
+journey is then shared among its sources in proportion to their rates (after Shao and Li, "Data-driven
+Multi-touch Attribution Models", 2011). Unlike last-touch credit, this also rewards the sources that
+begin and sustain journeys. Every step is a join or an aggregate, so there may be any number of sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
 from starloom.functions.text import lower_label
 from starloom.operators.columns import POSITION, filled
+from starloom.operators.joins import lookup
 from starloom.operators.rows import stack
 from starloom.operators.running import Running, along_time
 from starloom.reports.web import ATTRIBUTION_HOURS
 from starloom.sources.exports import Exports
-from starloom.sources.scratch import materialize_measured
-from starloom.sources.tables import literal_table
+from starloom.sources.scratch import materialize, materialize_measured
 
-# Sources with a smaller share of the sessions have too few journeys to learn from and are pooled.
-# That bounds the chain at 1 / MIN_SOURCE_SHARE + 1 states.
-MIN_SOURCE_SHARE = 0.005
-OTHER_SOURCES = "(other sources)"
 NO_SESSION = "(no session)"
-
-_SCHEMA = (
-    "source string, session_count bigint, journeys_started bigint, last_touch_orders bigint, "
-    "last_touch_revenue double, removal_effect double, attributed_revenue double"
-)
+# A source's journeys are mixed with this many average ones, so that a rare source is not judged by luck.
+PRIOR_JOURNEYS = 5
 
 
 def attribute_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per source, and one for orders that ended no journey; the rows add up to all revenue."""
-    touches = filled(sessions, "customer_id", "started_at").select(
-        "customer_id", F.col("started_at").alias("at"), POSITION, lower_label("source").alias("source")
+    """One row per source, and one for orders that ended no journey; the rows add up to all revenue.
+
+    `session_count` leaves out sessions without a customer or a time, which are in no journey.
+    `removal_effect` is the share of the journeys' revenue that is lost if they stop at the source.
+    """
+    touches, overall = materialize_measured(
+        _touches(sessions, orders),
+        journeys=F.count_if("ends"),
+        orders=F.expr("count_if(ends AND converts)"),
+        revenue=total(F.expr("IF(ends, revenue, 0)")),
+        gains=total(F.expr("IF(ends, greatest(revenue, 0), 0)")),
     )
-    sales = orders.selectExpr("customer_id", "order_date AS at", POSITION, "total_amount")
-    events, overall = materialize_measured(
-        stack([touches, sales]).selectExpr("*", "source IS NULL AS is_order"),
-        sessions=F.count("source"),
-        orders=F.count_if("is_order"),
-        revenue=total("total_amount"),
+    prior = PRIOR_JOURNEYS * overall["orders"] / max(overall["journeys"], 1)
+    learned = touches.groupBy("source").agg(
+        F.expr("sum(sessions) AS session_count"),
+        F.expr("count_if(ends AND converts) AS last_touch_orders"),
+        F.expr("sum(IF(ends, revenue, 0)) AS last_touch_revenue"),
+        F.expr(f"least(1D, sum(greatest(revenue, 0)) / {overall['gains'] or 1}D) AS removal_effect"),
+        F.expr(f"(count_if(converts) + {prior}D) / (count(*) + {PRIOR_JOURNEYS}) AS rate"),
+    )
+    sources = materialize(learned)
+    rated = lookup(touches, sources, "source", rate="rate")
+    journeys = rated.groupBy("journey").agg(F.sum("rate").alias("all_rates"), F.min("first").alias("beginning"))
+    credits = lookup(rated, journeys, "journey").groupBy("source").agg(
+        F.expr("count_if(first = beginning) AS journeys_started"),
+        F.expr("sum(IF(converts, revenue * rate / all_rates, 0)) AS attributed_revenue"),
+    )
+    labels = sessions.select(lower_label("source").alias("source")).distinct()
+    unattributed = orders.agg(
+        F.lit(NO_SESSION).alias("source"),
+        (F.count("*") - overall["orders"]).alias("last_touch_orders"),
+        (total("total_amount") - overall["revenue"]).alias("last_touch_revenue"),
+    ).selectExpr("*", "0L AS session_count", "0L AS journeys_started", "last_touch_revenue AS attributed_revenue")
+    return stack([lookup(lookup(labels, sources, "source"), credits, "source").fillna(0), unattributed]).select(
+        "source",
+        "session_count",
+        "journeys_started",
+        "last_touch_orders",
+        "last_touch_revenue",
+        "removal_effect",
+        "attributed_revenue",
     )
-    steps = _steps(filled(_pool_rare_sources(events, overall["sessions"]), "customer_id", "at"))
-    earners = _credits(steps.collect())
-
-    other_orders = overall["orders"] - sum(earner.last_touch_orders for earner in earners)
-    other_revenue = overall["revenue"] - sum(earner.last_touch_revenue for earner in earners)
-    unattributed = (NO_SESSION, 0, 0, other_orders, other_revenue, None, other_revenue)
-    return literal_table(sessions.sparkSession, [*earners, unattributed], _SCHEMA)
-
 
-def _pool_rare_sources(events: DataFrame, session_count: int) -> DataFrame:
-    counts = filled(events, "source").groupBy("source").count()
-    frequent = [row.source for row in counts.where(F.col("count") >= session_count * MIN_SOURCE_SHARE).collect()]
-    is_kept = F.col("is_order") | F.col("source").isin(frequent)
-    return events.withColumn("source", F.when(is_kept, F.col("source")).otherwise(OTHER_SOURCES))
 
+def _touches(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per `journey` and `source`: its `sessions`, the `first` of them, and whether one `ends` the journey.
 
-def _steps(events: DataFrame) -> DataFrame:
-    """Sessions counted by `source` and the source they lead to (`target`), with the orders they lead to."""
-    following = Running("min", f"struct(at, is_order, {POSITION}, source, total_amount)", ahead=True)
-    steps = along_time(events, ["customer_id"], ["at", "is_order", POSITION], next=following).where("NOT is_order")
-    in_time = steps.withColumn("next", F.expr(f"IF(next.at <= at + INTERVAL {ATTRIBUTION_HOURS} HOURS, next, NULL)"))
-    return in_time.groupBy("source", F.col("next.source").alias("target")).agg(
+    Each row also says whether its journey `converts`, and with what `revenue`.
+    """
+    labelled = sessions.withColumn("source", lower_label("source"))
+    visits = labelled.selectExpr("customer_id", "started_at AS at", POSITION, "source")
+    sales = orders.selectExpr("customer_id", "order_date AS at", POSITION, "total_amount")
+    events = filled(stack([visits, sales]), "customer_id", "at").selectExpr("*", "source IS NULL AS is_order")
+    following = Running("min", f"struct(at, is_order, {POSITION}, total_amount)", ahead=True)
+    steps = along_time(materialize(events), ["customer_id"], ["at", "is_order", POSITION], next=following)
+    in_time = F.expr(f"IF(next.at <= at + INTERVAL {ATTRIBUTION_HOURS} HOURS, next, NULL)")
+    # A journey goes by the position of its last session.
+    outcome = f"struct(at, {POSITION} AS journey, next IS NOT NULL AS converts, nvl(next.total_amount, 0) AS revenue)"
+    marked = steps.where("NOT is_order").withColumn("next", in_time).selectExpr(
+        "customer_id", "at", POSITION, "source", f"IF(next.is_order IS FALSE, NULL, {outcome}) AS ending"
+    )
+    ended = along_time(materialize(marked), ["customer_id"], ["at", POSITION], later=Running("min", "ending", True))
+    touches = ended.groupBy(F.coalesce("ending", "later").alias("outcome"), "source").agg(
         F.count("*").alias("sessions"),
-        F.count_if("next.is_order").alias("orders"),
-        total("next.total_amount").alias("revenue"),
+        F.min(F.struct("at", POSITION)).alias("first"),
+        F.expr("count(ending) > 0 AS ends"),
     )
-
-
-def _credits(steps: Sequence[Row]) -> list[Row]:
-    """Solve the chain. `steps` has at most one row per pair of states."""
-    sources = sorted({step.source for step in steps})
-    moves = np.zeros((len(sources), len(sources)))
-    sessions, orders, revenue = np.zeros((3, len(sources)))
-    for step in steps:
-        origin = sources.index(step.source)
-        sessions[origin] += step.sessions
-        orders[origin] += step.orders
-        revenue[origin] += step.revenue
-        if step.target is not None:
-            moves[origin, sources.index(step.target)] = step.sessions
-    starts = sessions - moves.sum(axis=0)
-    effects = removal_effects(starts, moves / sessions[:, None], np.maximum(revenue, 0) / sessions)
-    earned = revenue.sum() * effects / effects.sum() if effects.any() else revenue
-    return [
-        Row(
-            source=source,
-            session_count=int(sessions[index]),
-            journeys_started=int(starts[index]),
-            last_touch_orders=int(orders[index]),
-            last_touch_revenue=float(revenue[index]),
-            removal_effect=float(effects[index]),
-            attributed_revenue=float(earned[index]),
-        )
-        for index, source in enumerate(sources)
-    ]
-
-
-def removal_effects(starts: np.ndarray, transitions: np.ndarray, payoffs: np.ndarray) -> np.ndarray:
-    """The share of the expected payoff that each state's removal loses; 0 if there is no payoff."""
-
-    def expected(kept: np.ndarray) -> float:
-        onward = transitions[np.ix_(kept, kept)]
-        return starts[kept] @ np.linalg.solve(np.eye(len(kept)) - onward, payoffs[kept])
-
-    states = np.arange(len(starts))
-    whole = expected(states)
-    return np.array([1 - expected(np.delete(states, state)) / whole if whole > 0 else 0.0 for state in states])
+    return touches.select("outcome.*", "source", "sessions", "first", "ends").drop("at")
 
 
 def multi_touch_attribution_model(spark: SparkSession, folder: str) -> DataFrame:

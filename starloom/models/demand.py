@@ -34,7 +34,7 @@ def forecast_demand(sales: DataFrame, start: dt.date, weeks: int) -> DataFrame:
     """Forecast and actual units per earlier sold product, for `weeks` weeks from `start`.
 
     `sales` has `product_id`, `order_date` and a positive `quantity`. Sales from `start` on only give
-    the actual units.
+    the actual units. A product's `volume` is all its units before `start`.
     """
     week = F.expr(f"floor(datediff(CAST(order_date AS DATE), DATE '{start}') / 7) AS week")
     weekly = materialize(sales.groupBy("product_id", week).agg(F.sum("quantity").alias("units")))
@@ -54,8 +54,9 @@ def forecast_demand(sales: DataFrame, start: dt.date, weeks: int) -> DataFrame:
         )
         for ahead in range(weeks)
     ]
-    products = weekly.groupBy("product_id").agg(F.min("week").alias("first_week"), F.array(*outlook).alias("outlook"))
-    return products.where("first_week < 0").selectExpr("product_id", "inline(outlook)")
+    volume = F.expr("sum(units) FILTER (WHERE week < 0) AS volume")
+    products = weekly.groupBy("product_id").agg(volume, F.array(*outlook).alias("outlook"))
+    return products.where("volume IS NOT NULL").selectExpr("product_id", "inline(outlook)", "volume")
 
 
 def _median_offset(weekly: DataFrame) -> float:
@@ -88,7 +89,24 @@ def product_demand_forecast(
     spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 6, 3), weeks: int = 4
 ) -> DataFrame:
     """Each product's median units for the four weeks from the Monday `start`, beside what it sold."""
+    return forecast_demand(_sales(spark, folder), start, weeks).drop("mean_units", "volume")
+
+
+def product_demand_totals(
+    spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 6, 3), weeks: int = 4
+) -> DataFrame:
+    """Each product's expected units for the same weeks. Unlike the medians, these may be added up to plan stock.
+
+    `is_slow` marks the products whose volume is at most the median.
+    """
+    forecast = materialize(forecast_demand(_sales(spark, folder), start, weeks))
+    # Every product has equally many rows, and the median only keeps a count for each distinct volume.
+    is_slow = (F.col("volume") <= forecast.agg(F.median("volume")).scalar()).alias("is_slow")
+    expected = F.col("mean_units").alias("expected_units")
+    return forecast.select("product_id", "week_start", expected, "actual_units", is_slow)
+
+
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
     exports = Exports(spark, folder)
     items = filled(exports.current("sales_order_item"), "product_id").where("quantity > 0")
-    sales = lookup(items, exports.current("sales_order"), "order_id", order_date="order_date")
-    return forecast_demand(filled(sales, "order_date"), start, weeks).drop("mean_units")
+    return filled(lookup(items, exports.current("sales_order"), "order_id", order_date="order_date"), "order_date")

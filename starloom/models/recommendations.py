@@ -1,15 +1,16 @@
-"""Product recommendations from buyers of similar taste.
+"""Product recommendations from what similar buyers took.
 
-Buyers are clustered by what they bought, and each is offered what their cluster buys most. Neither
-buyers nor products are ever compared in pairs, so the work is linear in the number of purchases.
+Buyers and products are given factors by alternating least squares on implicit feedback (Hu, Koren and
+Volinsky, "Collaborative Filtering for Implicit Feedback Datasets", 2008). The method is the same for
+ten buyers and for a billion, and the factors stay distributed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,74 +18,52 @@ from starloom.functions.times import midnight
 from starloom.models.fitting import training_set
 from starloom.operators.columns import filled
 from starloom.operators.joins import lookup
-from starloom.operators.rows import spread
+from starloom.operators.keys import number_rows
+from starloom.operators.rows import stack
 from starloom.sources.exports import Exports
 from starloom.sources.scratch import materialize, materialize_measured
 
-MAX_TASTES = 48
-BUYERS_PER_TASTE = 40
-# Products are hashed to this many terms, which bounds any buyer's profile, and those to the model's dimensions.
-PROFILE_TERMS, PROFILE_DIMENSIONS = 32_768, 4096
-# A cluster's purchases are mixed with those of this many average buyers.
-PRIOR_BUYERS = 30
+FACTORS, SWEEPS = 12, 6
+# How much more a purchase counts than the lack of one, and the pull of all factors towards zero.
+CONFIDENCE, REGULARIZATION = 4.0, 0.5
+PURCHASES_PER_BLOCK = 50_000
+# Candidate lists come in the lengths 32, 256, 2048 and so on, so that there are only a few kinds.
+SHORTEST_LIST, LIST_GROWTH = 32, 8
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
     """For each `customer_id`, the best `count` of the `product_id`s that only others have bought.
 
-    `score` estimates the share of similar buyers who bought the product. The list is exact: a buyer
-    of n products finds it among the first n + `count` of their cluster's ranking of all products.
+    A higher `score` means a likelier purchase, and ties go to the lower id. The list is exact: a buyer
+    of n products finds it among the first n + `count` of their ranking of all products.
     """
-    owned = materialize(purchases.select("customer_id", "product_id").distinct())
-    buyers, buyer_count, taste_count = _tastes(owned)
-    ranking = _rankings(owned, buyers, buyer_count, taste_count)
-    places = spread(buyers, "customer_id").selectExpr("*", f"explode(sequence(1, products + {count})) AS place")
-    offers = places.join(ranking, ["taste", "place"]).join(owned, ["customer_id", "product_id"], "left_anti")
-    rank = F.expr("row_number() OVER (PARTITION BY customer_id ORDER BY place)").alias("rec_rank")
-    return offers.select("customer_id", rank, "product_id", "score").where(f"rec_rank <= {count}")
+    owned, measured = materialize_measured(purchases.select("customer_id", "product_id").distinct(), rows=F.count("*"))
+    if not measured["rows"]:
+        return owned.selectExpr("customer_id", "1 AS rec_rank", "product_id", "0D AS score")
+    # The model takes 32-bit numbers, so buyers and products are numbered first.
+    buyers = materialize(number_rows(owned.groupBy("customer_id").count(), "user", "customer_id"))
+    products = materialize(number_rows(owned.select("product_id").distinct(), "item", "product_id"))
+    numbered = lookup(lookup(owned, buyers, "customer_id", user="user"), products, "product_id")
+    pairs = materialize(numbered.selectExpr("int(user)", "int(item)"))
 
+    # Blocks exchange factors with each other, so they grow in size as well as in number.
+    blocks = math.isqrt(measured["rows"] // PURCHASES_PER_BLOCK) * 4 + 1
+    als = ALS(rank=FACTORS, maxIter=SWEEPS, implicitPrefs=True, alpha=CONFIDENCE, regParam=REGULARIZATION, seed=1)
+    with training_set(pairs.withColumn("rating", F.lit(1.0)), measured["rows"], "user", "item") as ratings:
+        model = als.setNumBlocks(blocks).fit(ratings)
+        offers = materialize(_candidates(model, buyers, count).join(pairs, ["user", "item"], "left_anti"))
+    ranked = offers.selectExpr("*", "row_number() OVER (PARTITION BY user ORDER BY rating DESC, item) AS rec_rank")
+    named = lookup(lookup(ranked.where(f"rec_rank <= {count}"), buyers, "user"), products, "item")
+    return named.selectExpr("customer_id", "rec_rank", "product_id", "double(rating) AS score")
 
-def _tastes(owned: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each buyer with their number of `products` and their `taste`; the number of buyers; and of tastes."""
-    term = F.pmod(F.xxhash64("product_id"), PROFILE_TERMS)
-    profiles, measured = materialize_measured(
-        owned.groupBy("customer_id").agg(F.collect_set(term).alias("terms"), F.count("*").alias("products")),
-        buyers=F.count("*"),
-    )
-    buyer_count = measured["buyers"]
-    taste_count = min(MAX_TASTES, buyer_count // BUYERS_PER_TASTE)
-    if taste_count < 2:
-        return profiles.selectExpr("customer_id", "products", "0 AS taste"), buyer_count, 1
-    hashing = HashingTF(inputCol="terms", outputCol="flags", numFeatures=PROFILE_DIMENSIONS, binary=True)
-    flags = hashing.transform(profiles)
-    weighted = IDF(inputCol="flags", outputCol="weights").fit(flags).transform(flags)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    with training_set(vectors.select("customer_id", "products", "features"), buyer_count, "customer_id") as points:
-        model = KMeans(k=taste_count, seed=1, maxIter=12, predictionCol="taste").fit(points)
-        return materialize(model.transform(points).drop("features")), buyer_count, taste_count
 
-
-def _rankings(owned: DataFrame, buyers: DataFrame, buyer_count: int, taste_count: int) -> DataFrame:
-    """Every product's `score` and `place` within each taste."""
-    within = lookup(owned, buyers, "customer_id", taste="taste").groupBy("taste", "product_id").count()
-    prior = (
-        owned.groupBy("product_id")
-        .count()
-        .selectExpr(
-            f"explode(sequence(0, {taste_count - 1})) AS taste",
-            "product_id",
-            f"count * {PRIOR_BUYERS} / {max(buyer_count, 1)} AS expected",
-        )
-    )
-    # At most MAX_TASTES rows.
-    sizes = F.broadcast(buyers.groupBy("taste").agg(F.count("*").alias("size")))
-    scored = (
-        prior.join(within, ["taste", "product_id"], "left")
-        .join(sizes, "taste")
-        .selectExpr("taste", "product_id", f"(coalesce(count, 0) + expected) / (size + {PRIOR_BUYERS}) AS score")
-    )
-    place = F.expr("row_number() OVER (PARTITION BY taste ORDER BY score DESC, product_id)")
-    return materialize(scored.withColumn("place", place))
+def _candidates(model: ALSModel, buyers: DataFrame, count: int) -> DataFrame:
+    """Each `user` with their best `item`s and `rating`s: at least `count` more than they have bought."""
+    steps = f"greatest(ceil(log({LIST_GROWTH}, (count + {count}) / {SHORTEST_LIST})), 0)"
+    sized = buyers.selectExpr("int(user)", f"int({SHORTEST_LIST} * pow({LIST_GROWTH}, {steps})) AS length")
+    lengths = [row.length for row in sized.select("length").distinct().collect()]
+    lists = stack(model.recommendForUserSubset(sized.where(f"length = {length}"), length) for length in lengths)
+    return lists.selectExpr("user", "inline(recommendations)")
 
 
 def product_recommendations(

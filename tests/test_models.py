@@ -11,7 +11,7 @@ import pytest
 from starloom.models import attribution, demand, detractors, recommendations, repeat_purchase, segments
 from starloom.sources.exports_sql import WITH_EXPORTS
 from tests.awkward import write_exports
-from tests.support import assert_same_rows, at, rows_of, run_sql, table
+from tests.support import assert_same_rows, at, export, rows_of, run_sql, table
 
 
 def frame(result):
@@ -88,6 +88,25 @@ def test_demand_is_forecast_better_than_by_the_last_week(spark, large_exports):
     assert error < (forecast.actual_units - last_week).abs().sum()
 
 
+def test_expected_units_add_up_without_bias_for_slow_and_fast_products(spark, large_exports):
+    forecast = frame(demand.product_demand_totals(spark, large_exports))
+    history = select(
+        """SELECT product_id, sum(quantity)::BIGINT, sum(IF(order_date >= '2024-04-08', quantity, 0)) / 8,
+            sum(IF(order_date >= '2024-05-27', quantity, 0))::BIGINT
+        FROM last_item JOIN last_order USING (order_id)
+        WHERE quantity > 0 AND product_id IS NOT NULL AND order_date < '2024-06-03' GROUP BY ALL""",
+        large_exports,
+    )
+    both = forecast.merge(pd.DataFrame(history, columns=["product_id", "volume", "recent_mean", "last_week"]))
+    assert len(both) == len(forecast) == 4 * len(history)
+    assert both.is_slow.equals(both.volume <= both.volume.median())
+    sums = both.groupby("is_slow").sum(numeric_only=True)
+    allowed = 0.1 * sums.actual_units + (sums.recent_mean - sums.actual_units).abs()
+    assert ((sums.expected_units - sums.actual_units).abs() <= allowed).all()
+    ours, naive = ((both[name] - both.actual_units) ** 2 / both.volume for name in ("expected_units", "last_week"))
+    assert ours.sum() < naive.sum()
+
+
 def test_a_rare_seller_has_a_median_of_zero_but_adds_to_the_mean_total(spark):
     start = dt.datetime(2024, 6, 3)
     weekly = [(1 if back % 5 else 2 + back, start - dt.timedelta(weeks=back), 4) for back in range(1, 31)]
@@ -136,6 +155,14 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     assert offers == [(1, 1, 1), (2, 1, 3), (2, 2, 4), (2, 3, 5)]
 
 
+@pytest.mark.parametrize("buyers", [12, 78, 80])
+def test_buyers_are_offered_what_their_own_group_buys_however_few_they_are(spark, buyers):
+    draw = np.random.default_rng(0)
+    bought = [(buyer, 100 * (buyer % 2) + int(n)) for buyer in range(buyers) for n in draw.choice(8, 5, replace=False)]
+    offers = rows_of(recommendations.recommend(table(spark, "customer_id bigint, product_id bigint", *bought), 2))
+    assert [product // 100 for _, _, product, _ in offers] == [buyer % 2 for buyer in range(buyers) for _ in range(2)]
+
+
 def test_attribution_credits_the_source_that_begins_journeys(spark, tmp_path):
     visits = [
         (1, "01", "Social"), (1, "02", "search"), (2, "01", "display"), (3, "01", " display"), (None, "01", "direct")
@@ -154,18 +181,34 @@ def test_attribution_credits_the_source_that_begins_journeys(spark, tmp_path):
     )
     assert rows_of(attribution.multi_touch_attribution_model(spark, folder)) == [
         (attribution.NO_SESSION, 0, 0, 3, 30.0, None, 30.0),
+        ("direct", 0, 0, 0, 0.0, 0.0, 0.0),
         ("display", 2, 2, 0, 0.0, 0.0, 0.0),
         ("search", 1, 0, 1, 100.0, 1.0, 50.0),
         ("social", 1, 1, 0, 0.0, 1.0, 50.0),
     ]
 
 
-def test_attribution_shares_out_all_revenue_and_pools_rare_sources(spark, large_exports):
+def test_attribution_shares_out_all_revenue_and_names_every_source(spark, large_exports):
     credits = frame(attribution.multi_touch_attribution_model(spark, large_exports))
     [(revenue,)] = select("SELECT sum(total_amount) FROM last_order", large_exports)
     assert credits.attributed_revenue.sum() == pytest.approx(revenue)
     assert credits.removal_effect.dropna().between(0, 1).all()
-    assert attribution.OTHER_SOURCES in set(credits.source)
+    labels = "SELECT DISTINCT coalesce(nullif(lower(trim(source)), ''), 'unknown') FROM last_session"
+    assert set(credits.source) == {attribution.NO_SESSION, *(source for (source,) in select(labels, large_exports))}
+
+
+def test_the_one_campaign_that_earns_among_hundreds_gets_the_revenue(spark):
+    # Every customer comes by two campaigns, and orders only if the first of them is number 7.
+    paths = [(first, (first + step) % 300) for first in range(300) for step in range(1, 11)]
+    visits = [(n, at(f"2024-01-0{step + 1}"), f"c{path[step]}") for n, path in enumerate(paths) for step in (0, 1)]
+    sales = [(n, at("2024-01-03"), 10.0) for n, path in enumerate(paths) if path[0] == 7]
+    credits = attribution.attribute_revenue(
+        export(spark, "customer_id bigint, started_at timestamp_ntz, source string", *visits),
+        export(spark, "customer_id bigint, order_date timestamp_ntz, total_amount double", *sales),
+    )
+    earned = dict(rows_of(credits.select("source", "attributed_revenue")))
+    assert len(earned) == 301 and sum(earned.values()) == pytest.approx(100)
+    assert earned["c7"] > 90
 
 
 @pytest.mark.parametrize(
@@ -214,6 +257,7 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(spark, small_export
         repeat_purchase.repeat_purchase_model,
         detractors.nps_detractor_model,
         demand.product_demand_forecast,
+        demand.product_demand_totals,
         recommendations.product_recommendations,
     ],
 )
