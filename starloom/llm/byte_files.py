@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starloom.sources import files
+from starloom.sources.files import retype_parts
 
 # The stores in which a task can read part of a file, with the name that Arrow has for each.
 RANGED_SCHEMES = {scheme: scheme for scheme in ("file", "hdfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
@@ -25,11 +25,7 @@ def write_terminated(records: DataFrame, folder: str, terminator: bytes, suffix:
     """
     lines = records.toDF("value").select(F.col("value").cast("string"))
     lines.write.option("encoding", "ISO-8859-1").text(folder, compression="none", lineSep=terminator.decode("latin-1"))
-    spark = records.sparkSession
-    for name in files.list_names(spark, folder):
-        if name.startswith("part-"):
-            path = files.join_path(folder, name)
-            files.rename(spark, path, path.removesuffix(".txt") + suffix)
+    retype_parts(records.sparkSession, folder, ".txt", suffix)
 
 
 def file_blocks(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:

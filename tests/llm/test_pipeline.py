@@ -5,7 +5,6 @@ import random
 import pytest
 
 import corpus_pipeline
-from starloom.llm.tables import read_table
 from starloom.sources.scratch import materialize
 from tests.llm.support import with_clashes, words
 from tests.support import rows_of, table
