@@ -1,12 +1,14 @@
 """Estimates against exact figures, and fuzzy matching against known duplicates."""
 
 import math
+import random
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.quality.identity import fuzzy_matches, identity_groups
+from starloom.quality.fuzzy import fuzzy_matches
+from starloom.quality.identity import identity_groups
 from starloom.quality.identity_sql import CUSTOMER_IDENTITY_GROUPS
 from starloom.reports import estimates
 from starloom.sources.exports import Exports
@@ -103,6 +105,27 @@ def test_fuzzy_matches_find_misspellings_and_leave_namesakes_apart(spark):
     ]
 
 
+def test_short_unspaced_and_common_names_are_scored_and_names_are_not_chained(spark):
+    # These names are made up for the test.
+    names = ["Li Wu", "Li Wo", "Orvelinatamik", "Orvelinatamuk", "Orvelinatumuk", *["Jo Doe"] * 30]
+    customers = export(spark, ACCOUNT, *((number, name, None, None) for number, name in enumerate(names)))
+    scores = {(row[0], row[1]): row[-1] for row in rows_of(fuzzy_matches(customers, min_score=0))}
+    assert list(scores) == [(1, 0), (3, 2), (4, 3), *((number, 5) for number in range(6, 35))]
+    assert scores[3, 2] > 0.9 > scores[1, 0] > 0.01 > scores[6, 5]
+
+
+@pytest.mark.parametrize("strangers", [3_000, 60_000])
+def test_strangers_are_rarely_matched_however_many_there_are(spark, strangers):
+    # Names are drawn from a fixed stock, so the larger population has many more namesakes.
+    draw, syllables = random.Random(1), [first + rest for first in "bdgklm" for rest in ("ar", "el", "in", "os", "ut")]
+    names = [" ".join("".join(draw.choices(syllables, k=k)) for k in (1, 3)) for _ in range(strangers)]
+    accounts = [(number, name, f"{number}@shop.example", None) for number, name in enumerate(names)]
+    planted = [(strangers + number, name[:-1], email, None) for number, name, email, _ in accounts[:200]]
+    found = dict(row[:2] for row in rows_of(fuzzy_matches(export(spark, ACCOUNT, *accounts, *planted))))
+    assert [found.pop(account[0], None) for account in planted] == list(range(200))
+    assert len(found) < 0.003 * strangers
+
+
 def test_names_alone_recover_most_accounts_that_contacts_link(spark, large_exports):
     customers = Exports(spark, large_exports)["customer"]
     without_contacts = customers.withColumns({"email": F.lit(""), "phone": F.lit("")})
