@@ -138,7 +138,7 @@ def test_further_date_formats_and_unreadable_dates_are_options(spark, tmp_path,
 
 
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path / "shared"))
+    monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
     assert not list((tmp_path / "shared").iterdir())
 
