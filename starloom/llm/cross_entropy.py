@@ -27,8 +27,17 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of, ranges, row_numbers, row_sums, sums_by_key
 from starloom.llm.batches import map_slices
-from starloom.llm.parcels import SLOT_ENTRIES, by_slot, parcels, releasing_shuffles, slot_count, slot_of, unpacked
-from starloom.llm.tables import is_held_out, read_table, training_labels
+from starloom.llm.parcels import (
+    SLOT_ENTRIES,
+    by_slot,
+    parcel_schema,
+    parcels,
+    releasing_shuffles,
+    slot_count,
+    slot_of,
+    unpacked,
+)
+from starloom.llm.tables import is_held_out, read_table, sifted, training_labels
 from starloom.llm.words import mixed, word_hashes
 from starloom.operators.columns import filled
 from starloom.sources.scratch import materialize, materialize_measured
@@ -98,9 +107,9 @@ class MatchedModels:
             return (_parcels(slots, _COUNTS, *np.ascontiguousarray(rows.T)) for rows in _regrouped(tables))
 
         known = filled(docs, "doc_id").select(F.col("doc_id").cast("bigint"), "text")
-        sent = map_slices(known, score_hot, _parcel_schema([*_LOSSES, "pair", "holder"]), "doc_id")
-        earning = self.counts.where("target > 1 OR background > 1").mapInArrow(post, _parcel_schema(_COUNTS))
-        partial = by_slot(sent).cogroup(by_slot(earning)).applyInArrow(score_rest, _parcel_schema(_LOSSES))
+        sent = map_slices(known, score_hot, parcel_schema(*_LOSSES, "pair", "holder"), "doc_id")
+        earning = self.counts.where("target > 1 OR background > 1").mapInArrow(post, parcel_schema(*_COUNTS))
+        partial = by_slot(sent).cogroup(by_slot(earning)).applyInArrow(score_rest, parcel_schema(*_LOSSES))
         per_token = f"nullif(n_tokens * {_UNITS_PER_BIT}, 0)"
         return _totals(partial, _LOSSES).selectExpr(
             "doc_id",
@@ -117,7 +126,7 @@ class MatchedModels:
                 distinct, counts = np.unique(pairs, return_counts=True)
                 yield _parcels(slots, _COUNTS, distinct, *(counts * (each == side) for each in _SIDES))
 
-        return map_slices(docs, count, _parcel_schema(_COUNTS))
+        return map_slices(docs, count, parcel_schema(*_COUNTS))
 
 
 def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +137,7 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = materialize(training_labels(spark, folder).where("quality = 1").select("doc_id"))
     with releasing_shuffles(spark):
-        target = materialize(docs.join(good, "doc_id", "left_semi"))
+        target = materialize(sifted(docs, good)[0].join(good, "doc_id", "left_semi"))
     return MatchedModels(target, docs).score(docs).withColumn("held_out", is_held_out())
 
 
@@ -195,28 +204,24 @@ def _parcels(slots: int, names: Iterable[str], keys: np.ndarray, *amounts: np.nd
     return parcels(slot_of(mixed(keys), slots), **dict(zip(names, (keys, *amounts))))
 
 
-def _parcel_schema(names: Iterable[str]) -> str:
-    return ", ".join(["slot int", *(f"{name} array<bigint>" for name in names)])
-
-
 def _totals(parcelled: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """One row for each value of the first column, with the sums of the others. Parcels are added as they arrive."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros(0, np.int64)] * len(names)
-        for batch in batches:
-            totals = sums_by_key(*(np.concatenate([had, unpacked(batch, name)]) for had, name in zip(totals, names)))
+        for rows in _regrouped(np.column_stack([unpacked(batch, name) for name in names]) for batch in batches):
+            totals = sums_by_key(*map(np.concatenate, zip(totals, rows.T)))
         yield pa.record_batch(dict(zip(names, totals)))
 
     return by_slot(parcelled).applyInArrow(add_up, ", ".join(f"{name} bigint" for name in names))
 
 
 def _regrouped(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """The same entries in arrays of about `SLOT_ENTRIES`, within which more of them can be combined."""
+    """The same entries in arrays of about `SLOT_ENTRIES` numbers, within which more of them can be combined."""
     waiting = []
     for array in arrays:
         waiting.append(array)
-        if sum(map(len, waiting)) >= SLOT_ENTRIES:
+        if sum(each.size for each in waiting) >= SLOT_ENTRIES:
             yield np.concatenate(waiting)
             waiting = []
     if waiting:

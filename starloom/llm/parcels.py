@@ -1,9 +1,12 @@
 """Shuffling n-grams in parcels.
 
 A corpus has about as many n-grams as words, and a Spark row around each would cost several times
-the n-gram itself. So a task sorts its entries into *slots* and sends one row of arrays, a parcel,
+the n-gram itself. So a task sorts its entries into *slots* and sends one row, a parcel,
 to each. The number of slots follows the measured number of entries, so that the task that unpacks
 a slot holds about `SLOT_ENTRIES` of them at any corpus size. Callers keep hot keys out of the slots.
+
+A parcel holds the lowest bytes of all its integers, then the next ones, and so on. Bytes that are
+zero or alike then lie together, and shuffle compression removes them.
 """
 
 from __future__ import annotations
@@ -11,13 +14,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from starloom.llm.arrays import run_offsets, to_lists
+from starloom.llm.arrays import run_offsets
 
 SLOT_ENTRIES = 3_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,11 +38,21 @@ def slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:
 
 
 def parcels(slots: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per `slot` that occurs, with the slot's entries of each column as a list, in their given order."""
+    """One row per `slot` that occurs, with the slot's entries of each integer column, in their given order."""
     order = np.argsort(slots, kind="stable")
     runs = run_offsets(slots[order])
-    lists = {name: to_lists(values[order], runs) for name, values in columns.items()}
-    return pa.record_batch({"slot": slots[order[runs[:-1]]].astype(np.int32), **lists})
+
+    def packed(values: np.ndarray) -> pa.Array:
+        planes = values[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T
+        return pa.array([planes[:, first:end].tobytes() for first, end in pairwise(runs.tolist())], pa.binary())
+
+    addresses = slots[order[runs[:-1]]].astype(np.int32)
+    return pa.record_batch([addresses, *map(packed, columns.values())], ["slot", *columns])
+
+
+def parcel_schema(*names: str) -> str:
+    """The schema of parcels with these columns."""
+    return ", ".join(["slot int", *(f"{name} binary" for name in names)])
 
 
 def by_slot(rows: DataFrame) -> GroupedData:
@@ -48,8 +61,9 @@ def by_slot(rows: DataFrame) -> GroupedData:
 
 
 def unpacked(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    """The entries of all parcels in a list column."""
-    return pc.list_flatten(rows[name]).to_numpy()
+    """The entries of a column in all parcels, as 64-bit integers."""
+    entries = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(8, -1).T for parcel in rows[name] if parcel.is_valid]
+    return np.concatenate([np.zeros((0, 8), np.uint8), *entries]).ravel().view("<i8")
 
 
 @contextmanager

@@ -23,17 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import from_binaries, offsets_of, row_numbers, run_offsets, to_binaries, to_lists
+from starloom.llm.arrays import offsets_of, row_numbers, run_offsets, to_lists
 from starloom.llm.batches import map_slices
-from starloom.llm.parcels import by_slot, parcels, slot_count, slot_of, unpacked
+from starloom.llm.parcels import by_slot, parcel_schema, parcels, slot_count, slot_of, unpacked
 from starloom.llm.words import mixed, shingle_sets
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_measured
 
 # A hot shingle is in this many documents, and makes up one in so many of all shingles. That bounds their number.
 HOT_FROM_DOCUMENTS, RAREST_HOT_SHINGLE = 100, 2**21
-# Within its slot, which the leading bits of its hash pick, a shingle is told apart by this many further bytes.
-_TAIL_BYTES = 6
+# Within its slot, which the leading bits of its hash pick, a shingle is told apart by these further bits.
+_TAIL = np.uint64(2**48 - 1)
 
 
 def ordered_sets(docs: DataFrame, width: int, min_shared_percent: int) -> tuple[DataFrame, DataFrame]:
@@ -55,11 +55,9 @@ def ordered_sets(docs: DataFrame, width: int, min_shared_percent: int) -> tuple[
     )
     classes = with_shingles.groupBy("digest").agg(F.expr("min_by(struct(doc_id, slot, size, hot), doc_id) AS first"))
 
-    posting_schema = "slot int, holders array<bigint>, counts array<int>, tails binary"
+    posting_schema = parcel_schema("holders", "counts", "tails")
     postings = map_slices(docs, lambda slices: map(order.post, slices), posting_schema, "doc_id")
-    shared = by_slot(postings).applyInArrow(
-        lambda rows: order.number_shared(rows), "slot int, holders array<bigint>, tokens array<bigint>"
-    )
+    shared = by_slot(postings).applyInArrow(lambda rows: order.number_shared(rows), parcel_schema("holders", "tokens"))
     by_holder = by_slot(classes.select("first.*")).cogroup(by_slot(shared))
     set_schema = "class_id bigint, size bigint, tokens array<bigint>"
     return members, by_holder.applyInArrow(lambda ours, found: _gather(ours, found, min_shared_percent), set_schema)
@@ -96,16 +94,12 @@ class _Order:
         order = ordinary[np.argsort(slots[ordinary], kind="stable")]
         slots, holders = slots[order], rows["doc_id"].to_numpy()[row_numbers(offsets)[order]]
         runs = run_offsets(slots, holders)
-        packed = parcels(slots[runs[:-1]], holders=holders[runs[:-1]], counts=np.diff(runs).astype(np.int32))
-        tails = shingles[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_TAIL_BYTES]
-        return packed.append_column("tails", to_binaries(tails.ravel(), run_offsets(slots) * _TAIL_BYTES))
+        packed = parcels(slots[runs[:-1]], holders=holders[runs[:-1]], counts=np.diff(runs))
+        return packed.append_column("tails", parcels(slots, tails=shingles[order] & _TAIL)["tails"])
 
     def number_shared(self, postings: pa.Table) -> pa.Table:
         """Count the shingles of one slot, and send each that is shared back to its holders as a token."""
-        data, _ = from_binaries(postings["tails"].combine_chunks())
-        widened = np.zeros((len(data) // _TAIL_BYTES, 8), np.uint8)
-        widened[:, :_TAIL_BYTES] = data.reshape(-1, _TAIL_BYTES)
-        _, distinct, counts = np.unique(widened.view("<u8").ravel(), return_inverse=True, return_counts=True)
+        _, distinct, counts = np.unique(unpacked(postings, "tails"), return_inverse=True, return_counts=True)
         is_shared = counts[distinct] > 1
         holders = np.repeat(unpacked(postings, "holders"), unpacked(postings, "counts"))[is_shared]
         tokens = _tokens(counts, postings["slot"][0].as_py())[distinct[is_shared]]
@@ -145,7 +139,7 @@ def _gather(classes: pa.Table, shared: pa.Table, min_shared_percent: int) -> pa.
     """Put the tokens of each class in order, and leave out the classes that have too few."""
     ids, sizes, hot = classes["doc_id"].to_numpy(), classes["size"].to_numpy(), classes["hot"]
     owners = pd.Index(ids).get_indexer(unpacked(shared, "holders"))
-    tokens = np.concatenate([unpacked(shared, "tokens")[owners >= 0], unpacked(classes, "hot")])
+    tokens = np.concatenate([unpacked(shared, "tokens")[owners >= 0], pc.list_flatten(hot).to_numpy()])
     owners = np.concatenate([owners[owners >= 0], row_numbers(offsets_of(pc.list_value_length(hot).to_numpy()))])
     counts = np.bincount(owners, minlength=len(ids))
     can_link = 100 * counts >= min_shared_percent * sizes

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.columns import column, filled, unused_name
+from starloom.operators.columns import column, filled, quoted, unused_name
 from starloom.sources.files import join_path
 
 FOLDS = 5
+FILTER_WORDS = 2**20
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -44,6 +45,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.drop(*widened.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def sifted(rows: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the `values`, a table of one column that `rows` has too, and those that cannot.
+
+    A Bloom filter tells them apart, so that only the first part need be shuffled for a join with
+    `values`. The filter is broadcast, and has at most `FILTER_WORDS` rows however many values there are.
+    """
+    digest = f"xxhash64(string({quoted(values.columns[0])}))"
+    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    mask = F.expr(f"shiftleft(1L, int(shiftright({digest}, 40))) | shiftleft(1L, int(shiftright({digest}, 50)))")
+    words = F.broadcast(values.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    passes = (words["word"] == word) & (words["bits"].bitwiseAND(mask) == mask)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have a `doc_id`; of those that share one, the row whose text sorts last.
 
