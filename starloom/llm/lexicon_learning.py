@@ -52,8 +52,8 @@ def learn_lexicon(
     drawn = labelled.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    distinct = spread(one_per_id, "text").groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
-    sample, measured = materialize_measured(distinct, rate=F.avg("toxic"))
+    distinct = one_per_id.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    sample, measured = materialize_measured(spread(distinct, "text"), rate=F.avg("toxic"))
     if measured["rate"] in (None, 0, 1):
         return Lexicon({}, exceptions)
 
