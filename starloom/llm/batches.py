@@ -1,6 +1,6 @@
 """Running a kernel over a text column in slices of bounded size.
 
-Spark cuts Arrow batches by row count, so a batch of long documents can be large, and a NumPy kernel
+By default an Arrow batch of documents can be many megabytes, and a NumPy kernel
 needs many times its input. Kernels therefore see slices of about `SLICE_BYTES`. A text is never cut:
 a longer one ends its slice.
 """
@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -20,6 +20,11 @@ from starloom.llm.tables import or_empty
 SLICE_BYTES = 4 * 2**20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice at a time, which spares each task several large buffers."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     """Cut consecutive rows into `[first, end)` ranges that exceed `limit` by less than their last row."""
     cuts = run_offsets(offsets_of(sizes)[:-1] // limit).tolist()
