@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm import bpe, decontamination, jaccard, pii, toxicity
+from starloom.llm.batches import use_small_batches
 from starloom.llm.tables import read_table
 from starloom.sources.scratch import materialize
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the lexicon learned from the corpus's labels rejects. Null and empty texts stay."""
+    # The stages share their executors, which keep the largest buffers that any stage has needed.
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.corpus_lexicon(spark, sf_dir))
 
 
