@@ -37,7 +37,7 @@ from starloom.llm.parcels import (
     slot_of,
     unpacked,
 )
-from starloom.llm.tables import is_held_out, read_table, sifted, training_labels
+from starloom.llm.tables import is_held_out, read_table, split_by_ids, training_labels
 from starloom.llm.words import mixed, word_hashes
 from starloom.operators.columns import filled
 from starloom.sources.scratch import materialize, materialize_measured
@@ -135,9 +135,9 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     Documents that are `held_out` are not part of the target, whatever their label.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    good = materialize(training_labels(spark, folder).where("quality = 1").select("doc_id"))
+    good, _ = split_by_ids(docs, training_labels(spark, folder).where("quality = 1").select("doc_id"))
     with releasing_shuffles(spark):
-        target = materialize(sifted(docs, good)[0].join(good, "doc_id", "left_semi"))
+        target = materialize(good)
     return MatchedModels(target, docs).score(docs).withColumn("held_out", is_held_out())
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.parcels import releasing_shuffles
 from starloom.llm.shingle_order import ordered_sets
-from starloom.llm.tables import one_row_per_id, read_table, sifted
+from starloom.llm.tables import one_row_per_id, read_table, split_by_ids
 from starloom.operators.graphs import connected_groups
 from starloom.operators.joins import lookup, restrict
 from starloom.sources.scratch import materialize, materialize_measured
@@ -152,10 +152,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     Rows without an id cannot be told apart from each other, and all stay.
     """
     join = JaccardJoin(docs, width, percent)
-    copies = materialize(join.components().where("doc_id != component_id").select("doc_id"))
-    suspects, others = sifted(join.documents, copies)
-    firsts = suspects.join(copies, suspects["doc_id"] == copies["doc_id"], "left_anti")
-    return others.union(firsts).union(docs.where("doc_id IS NULL"))
+    _, firsts = split_by_ids(join.documents, join.components().where("doc_id != component_id").select("doc_id"))
+    return firsts.union(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

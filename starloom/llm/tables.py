@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.columns import column, filled, quoted, unused_name
 from starloom.sources.files import join_path
+from starloom.sources.scratch import materialize_measured
 
 FOLDS = 5
-FILTER_WORDS = 2**20
+BROADCAST_ROWS = 2**20
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -45,18 +46,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.drop(*widened.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
-def sifted(rows: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of the `values`, a table of one column that `rows` has too, and those that cannot.
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is among `ids`, a table of one column that `rows` has too, and all other rows.
 
-    A Bloom filter tells them apart, so that only the first part need be shuffled for a join with
-    `values`. The filter is broadcast, and has at most `FILTER_WORDS` rows however many values there are.
+    Texts are dear to shuffle. Up to `BROADCAST_ROWS` ids are broadcast. Of more, a Bloom filter of that
+    many words is, and only the rows that pass it are shuffled for the exact join.
     """
-    digest = f"xxhash64(string({quoted(values.columns[0])}))"
-    word = F.expr(f"pmod({digest}, {FILTER_WORDS})")
+    [name] = ids.columns
+    ids, measured = materialize_measured(ids, count=F.count("*"))
+    if measured["count"] <= BROADCAST_ROWS:
+        return _split(rows, F.broadcast(ids), rows[name] == ids[name])
+    digest = f"xxhash64(string({quoted(name)}))"
+    word = F.expr(f"pmod({digest}, {BROADCAST_ROWS})")
     mask = F.expr(f"shiftleft(1L, int(shiftright({digest}, 40))) | shiftleft(1L, int(shiftright({digest}, 50)))")
-    words = F.broadcast(values.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
-    passes = (words["word"] == word) & (words["bits"].bitwiseAND(mask) == mask)
-    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+    words = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    suspects, others = _split(rows, words, (words["word"] == word) & (words["bits"].bitwiseAND(mask) == mask))
+    among, cleared = _split(suspects, ids, rows[name] == ids[name])
+    return among, others.union(cleared)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -69,3 +75,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return known
     last = F.max_by(F.struct(*map(column, docs.columns)), or_empty("text"))
     return known.groupBy("doc_id").agg(last.alias("row")).select("row.*")
+
+
+def _split(rows: DataFrame, table: DataFrame, matches: Column) -> tuple[DataFrame, DataFrame]:
+    return rows.join(table, matches, "left_semi"), rows.join(table, matches, "left_anti")

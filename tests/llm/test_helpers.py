@@ -4,6 +4,7 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from starloom.llm import tables
 from starloom.llm.parcels import parcels, unpacked
@@ -27,8 +28,8 @@ def test_words_that_differ_anywhere_have_different_hashes():
     assert len(set(hashes)) == len(distinct) and hashes[0] == hashes[-1]
 
 
-def test_sifting_keeps_every_match_among_few_suspects(spark):
-    with mock.patch.object(tables, "FILTER_WORDS", 8):
-        suspects, others = map(rows_of, tables.sifted(spark.range(2000), spark.range(0, 2000, 40)))
-    assert sorted(suspects + others) == [(n,) for n in range(2000)]
-    assert all(n % 40 for (n,) in others) and len(suspects) < 200
+@pytest.mark.parametrize("broadcast_rows", [tables.BROADCAST_ROWS, 2])
+def test_rows_are_split_exactly_whether_or_not_the_ids_can_be_broadcast(at_scale, broadcast_rows):
+    with mock.patch.object(tables, "BROADCAST_ROWS", broadcast_rows):
+        among, others = map(rows_of, tables.split_by_ids(at_scale.range(2000), at_scale.range(0, 2000, 40)))
+    assert (among, others) == ([(n,) for n in range(0, 2000, 40)], [(n,) for n in range(2000) if n % 40])
