@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.errors import EncodingError
 from starloom.operators.columns import quoted
@@ -124,6 +125,16 @@ def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     rendered(rows).write.options(**options).csv(path, mode="overwrite", header=True, compression=compression)
 
 
+def read_written(spark: SparkSession, path: str, names: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """What `read_csv` gives for a table that `write_csv` wrote with these column names, but several times faster.
+
+    Such files are small and free of the oddities that Spark's own parser reads differently.
+    """
+    schema = StructType([StructField(name, StringType()) for name in names])
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
+    return with_types(reader.csv(path, schema), types)
+
+
 def write_records(records: DataFrame, header: str, path: str, compression: str = "none") -> None:
     """Write records (`number`, `value`) unchanged and in order into a new folder of parts, each with the header."""
     ordered = with_blank_row(records).orderBy("number")

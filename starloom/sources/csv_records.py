@@ -42,13 +42,19 @@ _FIELD, _QUOTING = rf',((?:"{_QUOTED_TEXT}")?+[^,]*+)', '"("?)'
 _UNCLOSED = "a quoted field is never closed"
 _CONTENT = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
 # The fields of the record `value`, as an array of texts.
-FIELDS = rf"""CASE
-    WHEN NOT contains(value, '"') THEN split({_CONTENT}, ',')
-    WHEN value RLIKE r'\A{_SETTLED}\z' THEN transform(
-        regexp_extract_all(',' || {_CONTENT}, r'{_FIELD}'),
-        field -> IF(startswith(field, '"'), regexp_replace(substr(field, 2), r'{_QUOTING}', '$1'), field))
-    ELSE raise_error('{_UNCLOSED}: ' || left(value, 200))
-END"""
+FIELDS = rf"""IF(
+    contains(value, '"'),
+    transform(regexp_extract_all(',' || {_CONTENT}, r'{_FIELD}'), field -> CASE
+        WHEN NOT startswith(field, '"') THEN field
+        WHEN field RLIKE r'\A"{_QUOTED_TEXT}"' THEN regexp_replace(substr(field, 2), r'{_QUOTING}', '$1')
+        ELSE raise_error('{_UNCLOSED}: ' || left(value, 200))
+    END),
+    split({_CONTENT}, ','))"""
+# The records of the whole file `value`. Here too, text without quotes needs no pattern.
+_RECORDS = rf"""IF(
+    contains(value, '"'),
+    regexp_extract_all(value, r'{_RECORD}'),
+    split(regexp_replace(value, r'\A{_BEFORE_HEADER}', ''), '\n'))"""
 _IS_EMPTY, _IS_BLANK = r"value IN ('', '\r')", r"(ascii(value) <= 32 AND value RLIKE r'\A[ \t\r]*+\z')"
 _MAX_HEADER_LINES = 4096
 
@@ -86,7 +92,7 @@ class CsvTable:
         skipped = _IS_BLANK if len(self.names) > 1 else _IS_EMPTY
         if not self._has_file_over(whole_file_bytes):
             texts = self.spark.read.text(self.path, wholetext=True)
-            each = f"posexplode(filter(regexp_extract_all(value, r'{_RECORD}'), value -> NOT {skipped}))"
+            each = f"posexplode(filter({_RECORDS}, value -> NOT {skipped}))"
             body = self._body(texts.selectExpr(f"_metadata.file_path AS {FILE}", f"{each} AS (number, value)"), "0")
             return continue_across(body, [FILE], "number").select("number", "value") if numbered else body[["value"]]
 

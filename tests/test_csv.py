@@ -17,10 +17,10 @@ from pyspark.errors import PySparkException
 from starloom.errors import MissingLayerError, StarloomError, UnclosedQuoteError
 from starloom.session import in_parallel
 from starloom.sources.archive import archive_layer, describe_fields, restore_layer, superseded_snapshots
-from starloom.sources.csv_files import CsvOptions, read_csv, write_csv
+from starloom.sources.csv_files import CsvOptions, read_csv, read_written, write_csv
 from starloom.sources.inference import infer_types, read_csv_inferred
 from tests.awkward import TEXTS
-from tests.support import at, rows_of, settings, table
+from tests.support import at, in_order, rows_of, settings, table
 
 READ_ERRORS = (PySparkException, Py4JJavaError)
 IN_SPLITS = CsvOptions(whole_file_bytes=0)
@@ -58,6 +58,14 @@ def test_values_survive_a_write_and_a_read(spark, tmp_path):
     read = read_csv(spark, path, dict(written.dtypes))
     assert read.dtypes == written.dtypes
     assert rows_of(read) == rows_of(written.replace("", None))
+    assert rows_of(read_written(spark, path, written.columns, dict(written.dtypes))) == rows_of(read)
+
+
+def test_both_readers_agree_on_a_written_table_of_one_oddly_named_column(spark, tmp_path):
+    name, path, texts = 'a\r"b",\n', str(tmp_path / "table.csv"), [*nasty_texts(200), "\0", "\ufeff", "\uffff"]
+    write_csv(table(spark, "text string", *zip(texts)).toDF(name), path)
+    expected = in_order((text or None,) for text in texts)
+    assert rows_of(read_csv(spark, path)) == rows_of(read_written(spark, path, [name], {})) == expected
 
 
 def test_written_files_are_plain_csv(spark, tmp_path):
