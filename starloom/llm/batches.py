@@ -1,8 +1,7 @@
 """Running a kernel over a text column in slices of bounded size.
 
-By default an Arrow batch of documents can be many megabytes, and a NumPy kernel
-needs many times its input. Kernels therefore see slices of about `SLICE_BYTES`. A text is never cut:
-a longer one ends its slice.
+By default an Arrow batch of documents can be many megabytes, and a NumPy kernel needs many times its
+input. Kernels therefore see slices of about `SLICE_BYTES`. A text is never cut: a longer one ends its slice.
 """
 
 from collections.abc import Callable, Iterable, Iterator

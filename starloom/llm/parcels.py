@@ -1,9 +1,9 @@
 """Shuffling n-grams in parcels.
 
 A corpus has about as many n-grams as words, and a Spark row around each would cost several times
-the n-gram itself. So a task sorts its entries into *slots* and sends one row, a parcel,
-to each. The number of slots follows the measured number of entries, so that the task that unpacks
-a slot holds about `SLOT_ENTRIES` of them at any corpus size. Callers keep hot keys out of the slots.
+the n-gram itself. So a task sorts its entries into *slots* and sends one row, a parcel, to each.
+The number of slots follows the measured number of entries, so that the task that unpacks a slot holds
+about `SLOT_ENTRIES` of them at any corpus size. Callers keep hot keys out of the slots.
 
 A parcel holds the lowest bytes of all its integers, then the next ones, and so on. Bytes that are
 zero or alike then lie together, and shuffle compression removes them.

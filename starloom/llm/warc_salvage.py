@@ -5,8 +5,8 @@ passes them all, reports the bytes in between as one quarantined gap, and carrie
 Records and gaps together cover every byte of a file, apart from empty gzip members.
 
 Large files are read in blocks. A block that begins in the middle of a record could mistake an archive
-inside that record's payload for records of its own. So a first pass finds where the last record of each block
-ends, and the next block resumes from there. Files of one block are read once.
+inside that record's payload for records of its own. So a first pass finds where the last record of
+each block ends, and the next block resumes from there. Files of one block are read once.
 """
 
 from __future__ import annotations
