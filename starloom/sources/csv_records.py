@@ -35,7 +35,7 @@ COMPRESSION_RATIO = 16
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # From outside quotes, up to the end of the record or to a quote that is not closed.
 _SETTLED = rf'(?:[^"\n]++|(?<![^,\n])"{_QUOTED_TEXT}"|(?<=[^,\n])")*+'
-_BEFORE_HEADER = r"﻿?(?:[ \t\r]*+\n)*+"
+_BEFORE_HEADER = r"\uFEFF?(?:[ \t\r]*+\n)*+"
 _RECORD = rf'(?:\A{_BEFORE_HEADER})?+({_SETTLED}(?:"(?s:.*+))?+)(?:\n|\z)'
 _FIELD, _QUOTING = rf',((?:"{_QUOTED_TEXT}")?+[^,]*+)', '"("?)'
 
