@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import MissingColumnError, MissingTableError
 from starloom.operators.columns import position_columns, prefixed, project, without_positions
 from starloom.operators.joins import attach, referenced
+from starloom.operators.rows import estimated_bytes
 from starloom.operators.skew import crowded_ids
 from starloom.sources.exports import NATURAL_IDS, TABLES, Exports, declared_types
-from starloom.sources.scratch import with_known_size
+from starloom.sources.scratch import PLAINLY_SMALL_BYTES, with_known_size
 from starloom.sources.tables import LazyTables
 
 
@@ -117,7 +118,7 @@ class Staging(LazyTables):
         parent = self._raw[table] if link.parent == table else self[link.parent]
         if link.parent not in _GROWING_PARENTS:
             parent = with_known_size(parent, joined_to=self._raw[table])
-        elif table in _FEW_ROWS:
+        elif table in _FEW_ROWS and estimated_bytes(self._raw[link.parent]) > PLAINLY_SMALL_BYTES:
             parent = referenced(parent, link.parent_id, with_known_size(self._raw[table], parent), link.column)
         positions = position_columns(parent)
         names = link.names([name for name in parent.columns if name not in positions])

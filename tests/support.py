@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.operators import running, skew
+from starloom.plans import staging
 from starloom.sources import files
 
 _DUCKDB_TYPES = {
@@ -52,6 +53,7 @@ def large_scale_plans(spark: SparkSession) -> Iterator[None]:
         settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         mock.patch.object(running, "LEVEL_FROM_BYTES", (0, 0)),
         mock.patch.object(skew, "CHECK_FROM_BYTES", 0),
+        mock.patch.object(staging, "PLAINLY_SMALL_BYTES", 0),
     ):
         yield
 
