@@ -4,13 +4,16 @@ Spark counts in how many toxic and clean documents each word and each word stem
 lean clearly towards the toxic ones are matched in the same documents, and a logistic regression with
 non-negative, sparse weights keeps those that are needed to explain the labels.
 
+Insults seldom come alone, so a sparse fit would drop each one that the examples only show beside
+others. The terms that are beyond doubt therefore share one further weight, on top of their own.
+
 The regression runs locally. It sees at most `sample_rows` documents, as counts of at most `max_terms` terms.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,15 @@ SAMPLE_ROWS, MAX_TERMS = 20_000, 1_000
 STEM_LENGTHS = range(4, 9)
 # A candidate term is in at least this many toxic documents, and at least this share of its documents is toxic.
 MIN_TOXIC_DOCUMENTS, MIN_PRECISION = 2, 0.5
+# A term is beyond doubt from this log-likelihood ratio on, which chance gives to about one term in 250,000.
+SURE_EVIDENCE = 10.0
 # However many of the examples are toxic, a text without any match must count as clean.
 HIGHEST_BIAS = -1.0
 
 _SPARSITY, _RIDGE, _SWEEPS = 0.5, 0.01, 25
 _FEATURES = pa.list_(pa.struct({"term": pa.int32(), "value": pa.float64()}))
+# Under each term, the examples in which it matches and its value in each.
+_Columns = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 def learn_lexicon(
@@ -67,12 +74,14 @@ def learn_lexicon(
 
     columns = F.xxhash64("text").alias("order"), "toxic", per_text(features, _FEATURES, "text").alias("features")
     examples = sample.select(*columns).toArrow().sort_by("order")
-    bias, weights = _fit(_columns(examples["features"].combine_chunks(), terms), examples["toxic"].to_numpy())
+    inputs = _columns(examples["features"].combine_chunks(), list(terms))
+    sure = _unnested(term for term in inputs if terms[term] >= SURE_EVIDENCE)
+    bias, weights = _fit_pooled(inputs, sure, examples["toxic"].to_numpy())
     return Lexicon({term: round(weight, 4) for term, weight in weights.items() if weight}, exceptions, round(bias, 4))
 
 
-def _candidates(sample: DataFrame, toxic_rate: float, max_terms: int) -> list[str]:
-    """The terms whose share of toxic documents is least likely to be chance, by the G-test."""
+def _candidates(sample: DataFrame, toxic_rate: float, max_terms: int) -> dict[str, float]:
+    """The terms whose share of toxic documents is least likely to be chance, by falling log-likelihood ratio."""
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = Folding()
@@ -91,11 +100,24 @@ def _candidates(sample: DataFrame, toxic_rate: float, max_terms: int) -> list[st
     leaning = totals.where(f"toxic >= {MIN_TOXIC_DOCUMENTS} AND toxic >= n * {max(MIN_PRECISION, toxic_rate)}D")
     of_toxic = f"toxic * ln(toxic / (n * {toxic_rate}D))"
     of_clean = f"(n - toxic) * ln(greatest(n - toxic, 1) / (n * {1 - toxic_rate}D))"
-    best = leaning.orderBy(F.expr(f"{of_toxic} + {of_clean}").desc(), F.length("term"), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    rated = leaning.selectExpr("term", f"{of_toxic} + {of_clean} AS evidence")
+    return dict(rated.orderBy(F.desc("evidence"), F.length("term"), "term").limit(max_terms).collect())
+
+
+def _unnested(terms: Iterable[str]) -> list[str]:
+    """Of terms that can match the same word, only the first."""
+
+    def covers(stem: str, term: str) -> bool:
+        return stem.endswith("*") and term.startswith(stem[:-1])
 
+    kept = []
+    for term in terms:
+        if not any(covers(earlier, term) or covers(term, earlier) for earlier in kept):
+            kept.append(term)
+    return kept
 
-def _columns(features: pa.Array, terms: Sequence[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+
+def _columns(features: pa.Array, terms: Sequence[str]) -> _Columns:
     """The rows and values of each term. Of terms that match in just the same places, the longest stands for all."""
     numbers, values = (field.to_numpy() for field in features.flatten().flatten())
     order, cuts = np.argsort(numbers, kind="stable"), offsets_of(np.bincount(numbers, minlength=len(terms)))[1:-1]
@@ -106,7 +128,16 @@ def _columns(features: pa.Array, terms: Sequence[str]) -> dict[str, tuple[np.nda
     return {max(group, key=len): columns[group[0]] for group in alike.values()}
 
 
-def _fit(columns: dict[str, tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> tuple[float, dict[str, float]]:
+def _fit_pooled(columns: _Columns, pooled: Sequence[str], labels: np.ndarray) -> tuple[float, dict[str, float]]:
+    """Fit with the sum of the `pooled` terms as one more, nameless input, and add its weight to each of theirs."""
+    totals = np.zeros(len(labels))
+    for rows, inputs in map(columns.get, pooled):
+        totals[rows] += inputs
+    bias, weights = _fit({"": (np.flatnonzero(totals), totals[totals > 0]), **columns}, labels)
+    return bias, {term: weights[term] + weights[""] * (term in pooled) for term in columns}
+
+
+def _fit(columns: _Columns, labels: np.ndarray) -> tuple[float, dict[str, float]]:
     """The bias and weights, by Newton steps on one coefficient at a time, the strongest candidates first."""
     bias, weights = min(float(np.log(labels.mean())), HIGHEST_BIAS), dict.fromkeys(columns, 0.0)
     logits = np.full(len(labels), bias)

@@ -64,6 +64,16 @@ def test_learning_finds_the_stem_that_explains_the_labels(spark):
     assert lexicon.score({"zorch*": 1}, 50) > 0.5 > lexicon.score({}, 50)
 
 
+def test_an_insult_that_was_only_seen_beside_another_counts_on_its_own(spark):
+    chance = random.Random(0)
+    insults = [["zorch"], ["zorch", "quilch"], ["zorch", "vlix"]] * 15
+    texts = [" ".join(words(chance, 50, 300) + insult) for insult in insults + [[]] * 255]
+    labels = table(spark, LABELS, *((n, int(n < len(insults))) for n in range(len(texts))))
+    lexicon = learn_lexicon(documents(spark, texts), labels)
+    unseen = [" ".join(words(chance, 50, 300) + insult) for insult in (["quilch", "vlix"], [])]
+    assert rows_of(drop_toxic(documents(spark, unseen), lexicon).select("doc_id")) == [(1,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)]])
 def test_too_few_labels_give_a_lexicon_that_rejects_nothing(spark, labels):
     docs = documents(spark, ["some text", "other words"])
