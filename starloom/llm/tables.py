@@ -68,13 +68,15 @@ def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have a `doc_id`; of those that share one, the row whose text sorts last.
 
-    Only the ids are shuffled, unless one of them does repeat.
+    Only the ids are shuffled, and the rows of those that repeat.
     """
     known = filled(docs, "doc_id")
-    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = known.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
         return known
+    sharing, single = split_by_ids(known, repeated)
     last = F.max_by(F.struct(*map(column, docs.columns)), or_empty("text"))
-    return known.groupBy("doc_id").agg(last.alias("row")).select("row.*")
+    return single.union(sharing.groupBy("doc_id").agg(last.alias("row")).select("row.*"))
 
 
 def _split(rows: DataFrame, table: DataFrame, matches: Column) -> tuple[DataFrame, DataFrame]:

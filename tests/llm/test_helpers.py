@@ -9,7 +9,7 @@ import pytest
 from starloom.llm import tables
 from starloom.llm.parcels import parcels, unpacked
 from starloom.llm.words import word_hashes
-from tests.support import rows_of
+from tests.support import rows_of, table
 
 
 def test_parcels_keep_every_integer_and_their_order_within_a_slot():
@@ -33,3 +33,11 @@ def test_rows_are_split_exactly_whether_or_not_the_ids_can_be_broadcast(at_scale
     with mock.patch.object(tables, "BROADCAST_ROWS", broadcast_rows):
         among, others = map(rows_of, tables.split_by_ids(at_scale.range(2000), at_scale.range(0, 2000, 40)))
     assert (among, others) == ([(n,) for n in range(0, 2000, 40)], [(n,) for n in range(2000) if n % 40])
+
+
+def test_a_repeated_id_does_not_send_the_other_texts_through_a_shuffle(at_scale):
+    docs = table(at_scale, "doc_id bigint, text string", (1, "a"), (2, "b"), (2, "c"), (2, None), (None, "d"))
+    kept = tables.one_row_per_id(docs)
+    single_rows = kept._jdf.queryExecution().executedPlan().initialPlan().children().head().toString()
+    assert "LeftAnti" in single_rows and "hashpartitioning" not in single_rows
+    assert rows_of(kept) == [(1, "a"), (2, "c")]
