@@ -2,20 +2,22 @@
 
 Every task searches its own documents with an index of the benchmark, so the corpus is not shuffled.
 An index covers at most `BLOCK_CHARS` characters and one further item. A larger benchmark is searched
-block by block, each in one pass over the corpus.
+block by block, each in one pass over the corpus that stores nothing but the leaks it finds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_text
 from starloom.llm.passage_search import MatchRule, PassageIndex
-from starloom.llm.tables import read_table
-from starloom.operators.columns import filled, unused_name
+from starloom.llm.tables import or_empty, read_table, split_by_ids
+from starloom.operators.columns import column, filled, unused_name
+from starloom.operators.joins import lookup
+from starloom.operators.rows import stack
 from starloom.operators.running import Running, along_integers
 from starloom.sources.scratch import materialize, materialize_measured
 
@@ -37,11 +39,19 @@ def find_leaks(
     Null and empty texts have no leaks, and null items leak nowhere. Every row is returned once,
     repeated ones too, a repeated item counts once, and an existing column `name` is replaced.
     """
-    for number, block in enumerate(_blocks(benchmark)):
-        index = PassageIndex(block.toArrow().sort_by("item_id"), rule)
-        leaks = per_text(index.search, index.leaks_type, "text", _SLICE_BYTES)
-        docs = materialize(docs).withColumn(name, F.concat(name, leaks)) if number else docs.withColumn(name, leaks)
-    return docs
+    blocks = list(_blocks(benchmark))
+    if len(blocks) == 1:
+        return docs.withColumn(name, _leaks_of(blocks[0], rule))
+
+    digest = F.sha2(or_empty("text"), 256)
+    passes = (docs.select(digest.alias("digest"), _leaks_of(block, rule).alias("leaks")) for block in blocks)
+    found = stack(materialize(searched.where("size(leaks) > 0").distinct()) for searched in passes)
+    listed = found.groupBy("digest").agg(F.expr("sort_array(flatten(collect_list(leaks))) AS leaks"))
+
+    key, held = unused_name(docs, f"{name}_digest"), unused_name(docs, f"{name}_found")
+    leaky, clean = split_by_ids(docs.withColumn(key, digest), listed.select(F.col("digest").alias(key)))
+    marked = lookup(leaky, listed, key, "digest", **{held: "leaks"}).union(clean.withColumn(held, F.array()))
+    return marked.withColumn(name, column(held)).drop(key, held)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
@@ -62,6 +72,11 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _leaks_of(block: DataFrame, rule: MatchRule) -> Column:
+    index = PassageIndex(block.toArrow().sort_by("item_id"), rule)
+    return per_text(index.search, index.leaks_type, "text", _SLICE_BYTES)
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[DataFrame]:
     distinct = filled(benchmark.select("item_id", "text"), "text").distinct()
     numbered = distinct.withColumn("number", F.monotonically_increasing_id())

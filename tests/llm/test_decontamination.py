@@ -81,6 +81,19 @@ def test_odd_rows_with_one_or_several_blocks(spark, block_chars):
     assert kept.dtypes == docs.dtypes and kept.count() == 2 * len(ODD_TEXTS)
 
 
+def test_several_blocks_give_the_same_leaks_without_storing_the_corpus(at_scale):
+    items = [" ".join(words(random.Random(seed), 20)) for seed in range(5)]
+    benchmark = table(at_scale, ITEMS, *enumerate(items))
+    docs = documents(at_scale, [None, "clean", items[3], items[3], " ".join(reversed(items))])
+    with (
+        mock.patch.object(decontamination, "BLOCK_CHARS", 300),
+        mock.patch.object(decontamination, "materialize", wraps=decontamination.materialize) as stored,
+    ):
+        in_blocks = find_leaks(docs, benchmark)
+    assert not any("doc_id" in call.args[0].columns for call in stored.call_args_list)
+    assert rows_of(in_blocks) == rows_of(find_leaks(docs, benchmark))
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ODD_TEXTS), table(spark, ITEMS)).count() == len(ODD_TEXTS)
     assert find_leaks(documents(spark, []), table(spark, ITEMS, (1, "x" * 99))).count() == 0
