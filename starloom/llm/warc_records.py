@@ -6,18 +6,21 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
 
 # What an entry of an archive begins with: a gzip member or, without compression, a version line.
-ENTRY_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+MEMBER_START, VERSION_LINE = re.compile(rb"\x1f\x8b\x08"), re.compile(rb"WARC/1\.[01]\r\n")
+ENTRY_START = re.compile(MEMBER_START.pattern + b"|" + VERSION_LINE.pattern)
 BLANK_LINE = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(BLANK_LINE)
 _LONGEST_MARK = len(b"WARC/1.1\r\n")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 2**22
 _FIRST_READ_BYTES, _BUFFER_BYTES = 2**12, 2**22
 
@@ -49,6 +52,29 @@ class FileBytes:
         return self._buffer[start - self._start : end - self._start]
 
 
+class _MemberBytes:
+    """As much of a gzip member as can be unpacked. A slice may begin up to `memory` bytes before an earlier one."""
+
+    def __init__(self, data: FileBytes, start: int, end: int, memory: int):
+        self._size, self._pieces = sum(map(len, _unpacked(data, start, end))), _unpacked(data, start, end)
+        self._memory, self._start, self._buffer = memory, 0, bytearray()
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, end, _ = span.indices(self._size)
+        while self._start + len(self._buffer) < end:
+            self._buffer += next(self._pieces)
+        stale = max(start - self._memory - self._start, 0)
+        del self._buffer[:stale]
+        self._start += stale
+        return bytes(self._buffer[start - self._start : end - self._start])
+
+
+_Bytes = bytes | FileBytes | _MemberBytes
+
+
 def sha1_label(content: bytes) -> str:
     """The digest as archives spell it: `sha1:` and upper-case base32."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -61,7 +87,7 @@ def record_bytes(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def search(data: bytes | FileBytes, mark: re.Pattern, start: int, end: int) -> int | None:
+def search(data: _Bytes, mark: re.Pattern, start: int, end: int) -> int | None:
     """The first place in `[start, end)` at which a short mark begins."""
     step = _FIRST_READ_BYTES
     while start < min(end, len(data)):
@@ -84,6 +110,33 @@ def read_entry(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[lis
     return records, end
 
 
+def rescue(data: FileBytes, start: int, end: int, max_bytes: int) -> Iterator[Record]:
+    """The sound records inside the gzip members of `[start, end)`, none of which is valid as a whole.
+
+    No checksum of a member vouches for them, so only records with a block digest of their own count.
+    """
+    while (start := search(data, MEMBER_START, start, end)) is not None:
+        content, place = _MemberBytes(data, start, end, memory=max_bytes + 2 * _MAX_HEADER_BYTES), 0
+        while (place := search(content, VERSION_LINE, place, len(content))) is not None:
+            try:
+                record, place = _read_record(content, place, max_bytes)
+            except Damage:
+                place += 1
+            else:
+                if record.fields.get("warc-block-digest", "").lower().partition(":")[0] in _ALGORITHMS:
+                    yield record
+        start += 1
+
+
+def _unpacked(data: FileBytes, start: int, end: int) -> Iterator[bytes]:
+    """A member's content up to its first fault. Deflate expands about 1,000 times at most, which bounds a piece."""
+    inflater = zlib.decompressobj(wbits=31)
+    with suppress(zlib.error):
+        while start < end and not inflater.eof:
+            yield inflater.decompress(data[start : min(start + _FIRST_READ_BYTES, end)])
+            start += _FIRST_READ_BYTES
+
+
 def _inflate(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[bytes, int]:
     inflater, content, step = zlib.decompressobj(wbits=31), bytearray(), _FIRST_READ_BYTES
     while not inflater.eof:
@@ -100,8 +153,8 @@ def _inflate(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[bytes
     return bytes(content), start - len(inflater.unused_data)
 
 
-def _read_record(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[Record, int]:
-    if data[start : start + _LONGEST_MARK] not in (b"WARC/1.0\r\n", b"WARC/1.1\r\n"):
+def _read_record(data: _Bytes, start: int, max_bytes: int) -> tuple[Record, int]:
+    if not VERSION_LINE.match(data[start : start + _LONGEST_MARK]):
         raise Damage("no version line")
     header_end = search(data, _BLANK_LINE, start, start + _MAX_HEADER_BYTES)
     if header_end is None:
@@ -134,7 +187,7 @@ def _fields(header: str) -> dict[str, str]:
 
 def _fits_digest(content: bytes, label: str) -> bool:
     algorithm, _, expected = label.lower().rstrip("=").partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, content).digest()
     return expected in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

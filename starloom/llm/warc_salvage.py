@@ -4,6 +4,9 @@ When an entry fails a check, the reader searches on for the next gzip member or
 passes them all, reports the bytes in between as one quarantined gap, and carries on from there.
 Records and gaps together cover every byte of a file, apart from empty gzip members.
 
+One member may hold many records, or a whole archive. So the members within a gap are unpacked as far
+as they go, piece by piece, and searched for version lines in the same way.
+
 Large files are read in blocks. A block that begins in the middle of a record could mistake an archive
 inside that record's payload for records of its own. So a first pass finds where the last record of
 each block ends, and the next block resumes from there. Files of one block are read once.
@@ -19,11 +22,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_files import file_blocks, map_blocks
-from starloom.llm.warc_records import BLANK_LINE, ENTRY_START, Damage, FileBytes, Record, read_entry, search, sha1_label
+from starloom.llm.warc_records import (
+    BLANK_LINE,
+    ENTRY_START,
+    Damage,
+    FileBytes,
+    Record,
+    read_entry,
+    rescue,
+    search,
+    sha1_label,
+)
 
 BLOCK_BYTES = 2**30
 MAX_ENTRY_BYTES = 2**28
-RECOVERED, QUARANTINED = "recovered", "quarantined"
+RECOVERED, QUARANTINED, RESCUED = "recovered", "quarantined", "rescued"
 
 _ENTRIES = pa.schema(
     {
@@ -52,13 +65,16 @@ class _Stretch(NamedTuple):
 def read_archives(
     spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES, max_entry_bytes: int = MAX_ENTRY_BYTES
 ) -> DataFrame:
-    """One row for each record and each gap of the archives at or below `path`, compressed per record or not at all.
+    """One row for each record and each gap of the archives at or below `path`, gzipped or not.
 
     Every row has the file's `path`, the `offset` and `length` of its bytes there, and a `status`.
     A quarantined gap names the first failed check as `damage`. A recovered record has its header
     `fields` under lower-case names, the `http_header` if it holds an HTTP message, its `payload` and
     that payload's digest; for a revisit, this is the digest that it refers to. An entry that unpacks
     to more than `max_entry_bytes` is quarantined. Empty files and folders give no rows.
+
+    A record that is whole within a quarantined member, as its block digest proves, is `rescued`. It has
+    the columns of a recovered record, and the offset and length of its gap.
     """
 
     def stops(file: pa.NativeFile, block: dict) -> Iterator[pa.RecordBatch]:
@@ -72,12 +88,9 @@ def read_archives(
         if start < block["start"]:
             # The block begins in a gap, which an earlier block reports.
             start = _next_valid(data, block["start"], block["end"], max_entry_bytes)
-        for stretch in _scan(data, start, block["end"], max_entry_bytes):
-            place = {"path": block["path"], "offset": stretch.start, "length": stretch.end - stretch.start}
-            if stretch.damage:
-                rows.append({**place, "status": QUARANTINED, "damage": stretch.damage})
-            rows += [{**place, "status": RECOVERED, **_described(record)} for record in stretch.records]
-            size += sum(len(record.block) for record in stretch.records)
+        for row in _rows(data, start, block["end"], max_entry_bytes):
+            rows.append({"path": block["path"], **row})
+            size += len(row.get("payload", b""))
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
                 rows, size = [], 0
@@ -97,6 +110,17 @@ def salvage(spark: SparkSession, source: str, target: str) -> None:
     read_archives(spark, source).write.partitionBy("status").parquet(target)
 
 
+def _rows(data: FileBytes, start: int, end: int, max_bytes: int) -> Iterator[dict]:
+    for stretch in _scan(data, start, end, max_bytes):
+        place = {"offset": stretch.start, "length": stretch.end - stretch.start}
+        status, records = RECOVERED, stretch.records
+        if stretch.damage:
+            yield {**place, "status": QUARANTINED, "damage": stretch.damage}
+            status, records = RESCUED, rescue(data, stretch.start, stretch.end, max_bytes)
+        for record in records:
+            yield {**place, "status": status, **_described(record)}
+
+
 def _scan(data: FileBytes, start: int, end: int, max_bytes: int) -> Iterator[_Stretch]:
     """The entries and gaps that begin in `[start, end)`. The last one may reach further."""
     while start < end:

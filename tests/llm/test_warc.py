@@ -3,10 +3,12 @@
 import datetime as dt
 import gzip
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import warc_records
 from starloom.llm.warc_records import record_bytes, sha1_label
 from starloom.llm.warc_salvage import read_archives, salvage
 from starloom.llm.warc_writer import page_id_in, write_archives
@@ -63,6 +65,31 @@ def test_every_sound_record_is_recovered_and_every_other_byte_logged(spark, tmp_
     assert rows_of(found.select("offset", "length", "payload", "damage")) == expected
 
 
+BLOCKS = [random.Random(seed).randbytes(450).hex().encode() for seed in range(40)]
+RECORDS = [plain(block) for block in BLOCKS]
+UNDIGESTED = plain(b"x").replace(b"WARC-Block-Digest", b"Remark")
+
+
+@pytest.mark.parametrize(
+    ("archive", "damage", "blocks"),
+    [
+        (gzip.compress(b"".join(RECORDS)), "over the size limit", BLOCKS),
+        (gzip.compress(b"".join(RECORDS[:5]))[:-200], "cut-off gzip member", BLOCKS[:4]),
+        (gzip.compress(RECORDS[0] + RECORDS[1][:400] + RECORDS[2] + UNDIGESTED), "wrong content length", BLOCKS[:3:2]),
+    ],
+    ids=["large", "cut off", "damaged inside"],
+)
+def test_whole_records_are_rescued_from_a_member_that_fails(spark, tmp_path, archive, damage, blocks):
+    (tmp_path / "a.warc.gz").write_bytes(plain(b"a") + archive)
+    with mock.patch.object(warc_records, "_MAX_HEADER_BYTES", 500):
+        found = read_archives(spark, str(tmp_path), block_bytes=2000, max_entry_bytes=10_000)
+    assert rows_of(found.where("status != 'rescued'").select("status", "length", "damage")) == [
+        ("quarantined", len(archive), damage),
+        ("recovered", len(plain(b"a")), None),
+    ]
+    assert rows_of(found.where("status = 'rescued'").select("payload")) == sorted(zip(blocks))
+
+
 def test_the_salvage_job_logs_gaps_apart(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(plain(b"a") + b"junk" + plain(b"b"))
     salvage(spark, str(tmp_path / "a.warc"), str(tmp_path / "out"))
