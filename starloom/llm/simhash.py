@@ -42,8 +42,23 @@ def fingerprints(
     a bit with a positive sum is set. So a null or blank text has the fingerprint 0. Rows that are
     equal in keys and text give one row, null keys are like any other, and no other column is read.
     """
+    terms, names = weighted_terms(rows, keys, text, term_words), _key_names(keys)
+
+    # Each sum holds the weight in favour of two bits, one in each of its halves.
+    halves = range(BITS // 2)
+    ayes = [F.expr(f"sum((shiftright(hash, {bit}) & {2**32 + 1}) * weight) AS ayes_{bit}") for bit in halves]
+    votes = terms.groupBy(*names, "variant").agg(F.sum("weight").alias("total"), *ayes)
+    in_favour = [f"ayes_{bit} & {2**32 - 1}" for bit in halves] + [f"shiftright(ayes_{bit}, 32)" for bit in halves]
+    bits = (f"shiftleft(bigint(2 * ({aye}) > total), {bit})" for bit, aye in enumerate(in_favour))
+    return votes.select(*names, F.expr(" | ".join(bits))).toDF(*keys, "fingerprint")
+
+
+def weighted_terms(
+    rows: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text", term_words: int = TERM_WORDS
+) -> DataFrame:
+    """Each term's `hash` and `weight`, with its row's keys as `key_0`, `key_1`, ... and text hash as `variant`."""
     whole = or_empty(column(text))
-    names = [f"key_{place}" for place in range(len(keys))]
+    names = _key_names(keys)
     split = rows.select(
         *(column(key).alias(name) for key, name in zip(keys, names)),
         F.xxhash64(whole).alias("variant"),
@@ -52,15 +67,7 @@ def fingerprints(
     placed = split.withColumn("first", F.expr(f"explode(sequence(0, greatest(size(words) - {term_words}, 0)))"))
     words = [F.get("words", F.col("first") + step) for step in range(term_words)]
     weight = sum(F.least(F.coalesce(F.octet_length(word), F.lit(0)), F.lit(WORD_WEIGHT_LIMIT)) for word in words)
-    terms = placed.select(*names, "variant", F.xxhash64(*words).alias("hash"), weight.alias("weight"))
-
-    # Each sum holds the weight in favour of two bits, one in each of its halves.
-    halves = range(BITS // 2)
-    ayes = [F.expr(f"sum((shiftright(hash, {bit}) & {2**32 + 1}) * weight) AS ayes_{bit}") for bit in halves]
-    votes = terms.groupBy(*names, "variant").agg(F.sum("weight").alias("total"), *ayes)
-    in_favour = [f"ayes_{bit} & {2**32 - 1}" for bit in halves] + [f"shiftright(ayes_{bit}, 32)" for bit in halves]
-    bits = (f"shiftleft(bigint(2 * ({aye}) > total), {bit})" for bit, aye in enumerate(in_favour))
-    return votes.select(*names, F.expr(" | ".join(bits))).toDF(*keys, "fingerprint")
+    return placed.select(*names, "variant", F.xxhash64(*words).alias("hash"), weight.alias("weight"))
 
 
 def likeness(first: str, second: str) -> Column:
@@ -94,18 +101,31 @@ def near_pairs(prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) ->
     return near.where(f"mask = {first_table}").selectExpr("a", "b", "bit_count(a ^ b) AS distance")
 
 
-def with_near_classes(prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+def with_near_classes(
+    prints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS, links: DataFrame | None = None
+) -> DataFrame:
     """Add `class_id`: the smallest `doc_id` that steps of at most `radius` bits lead to from `fingerprint`.
 
+    The radius alone only reaches texts that are all but equal. Each pair of ids `a` and `b` in `links`,
+    such as those of `near_copies.near_copy_links`, is a step as well.
+
     `prints` is read several times and should be stored. A null fingerprint is in no class.
     """
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_groups(near_pairs(prints, radius, blocks).select("a", "b"))
+    steps = near_pairs(prints, radius, blocks).select("a", "b")
+    if links is not None:
+        started = lookup(links, prints, "a", "doc_id", start="fingerprint")
+        steps = steps.union(lookup(started, prints, "b", "doc_id", end="fingerprint").select("start", "end"))
+    roots = connected_groups(steps)
     rooted = lookup(firsts, roots, "fingerprint", "node").withColumn("root", F.coalesce("root", "fingerprint"))
     classes = lookup(rooted, rooted.groupBy("root").agg(F.min("first").alias("class_id")), "root")
     return lookup(prints.drop("class_id"), classes, "fingerprint", class_id="class_id")
 
 
+def _key_names(keys: Sequence[str]) -> list[str]:
+    return [f"key_{place}" for place in range(len(keys))]
+
+
 def _table_masks(radius: int, blocks: int) -> list[int]:
     if not 0 <= radius < blocks <= BITS:
         raise ValueError(f"the radius must be below the number of blocks, which is at most {BITS}")
