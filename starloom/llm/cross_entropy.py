@@ -9,14 +9,18 @@ target, and the same smoothing:
 where P(w) is the add-one unigram estimate. A pair that was seen once earns nothing, so a document
 that is part of the training text does not vouch for itself.
 
-The pair counts cover all text and stay in a distributed table. Tasks only receive the words and pairs
-above a relative frequency, of which there cannot be more than its inverse. They score those pairs on
-the spot, which also keeps hot pairs out of the shuffle that looks up all the others.
+Every token of a text opens one pair and closes one. So the loss of a text is a sum over its tokens, as
+if no pair had earned anything, less a gain for each pair that has, and the two can be looked up apart.
+
+The vocabulary is every word that occurs twice in the target, and the pair counts cover all text. Both
+stay in distributed tables. Tasks only receive the words and pairs above a relative frequency, of which
+there cannot be more than its inverse. They handle those on the spot, which also keeps hot keys out of
+the shuffles that look up all the others. What is hot changes no score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import offsets_of, ranges, row_numbers, row_sums, sums_by_key
+from starloom.llm.arrays import offsets_of, ranges, row_numbers, sums_by_key
 from starloom.llm.batches import map_slices
 from starloom.llm.parcels import (
     SLOT_ENTRIES,
@@ -40,19 +44,27 @@ from starloom.llm.parcels import (
 from starloom.llm.tables import is_held_out, read_table, split_by_ids, training_labels
 from starloom.llm.words import mixed, word_hashes
 from starloom.operators.columns import filled
+from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_measured
 
-# A word must make up one in this many target words to be in the vocabulary, and must occur twice.
-RAREST_WORD = 2**21
+# A word that makes up one in this many words of both tables is hot.
+RAREST_HOT_WORD = 2**21
 # A pair that makes up one in this many background pairs is hot.
 RAREST_HOT_PAIR = 2**21
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
 # Losses are added up in whole units, so that the order of adding cannot change a score.
-_UNITS_PER_BIT = 2**20
+# A token has two rounded amounts, which together are off by 2^-21 bits at most.
+_UNITS_PER_BIT = 2**21
+# A pair is `before * _STRIDE + token`. A word that has no token yet is its hash with the sign bit set.
+_STRIDE, _SIGN_BIT = 2**32, -(2**63)
 _BYTES_PER_TOKEN = 5
 _SIDES = ("target", "background")
 _COUNTS, _LOSSES = ("pair", *_SIDES), ("doc_id", "n_tokens", *_SIDES)
+_WORDS, _OPEN_PAIRS, _AMOUNTS = ("word", "token"), ("before", "after", "holder"), ("key", *_SIDES)
+
+# Arrays of pairs, each with the array of their holders.
+_HeldPairs = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 class MatchedModels:
@@ -62,14 +74,22 @@ class MatchedModels:
     last of them. `counts` holds each `pair` of tokens with its count in `target` and `background`.
     """
 
-    def __init__(self, target: DataFrame, background: DataFrame, rarest_word: int = RAREST_WORD):
-        spark, texts = target.sparkSession, target.select("text").union(background.select("text"))
-        self._slots = slot_count(spark, _estimated_tokens(texts))
+    def __init__(self, target: DataFrame, background: DataFrame, rarest_word: int = RAREST_HOT_WORD):
+        spark = target.sparkSession
+        texts = target.selectExpr("0L AS holder", "text").union(background.selectExpr("1L AS holder", "text"))
+        slots = self._slots = slot_count(spark, _estimated_tokens(texts))
+
+        def count(held: _HeldPairs) -> Iterator[pa.RecordBatch]:
+            for signed in _regrouped(np.where(sides == 0, ~pairs, pairs) for pairs, sides in held):
+                distinct, counts = np.unique(signed, return_counts=True)
+                is_ours = distinct < 0
+                yield _parcels(slots, _COUNTS, np.maximum(distinct, ~distinct), counts * is_ours, counts * ~is_ours)
+
         with releasing_shuffles(spark):
-            self._vocabulary = _vocabulary_of(target, rarest_word)
-            ours, theirs = (self._counted(*side) for side in zip((target, background), _SIDES))
-            self.counts = materialize(_totals(ours.union(theirs), _COUNTS))
-        self._smoothing = _smoothing_of(self.counts, self._vocabulary.size)
+            self._vocabulary = _vocabulary_of(texts, rarest_word, slots)
+            counted = _totals(self._vocabulary.map_pairs(texts, count, _COUNTS, slots), _COUNTS)
+            self.counts, totals = materialize_measured(counted, **{side: F.sum(side) for side in _SIDES})
+            self._amounts = materialize(_amounts_of(self.counts, totals, self._vocabulary))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each `doc_id` with `n_tokens`, its bits per token under each model, and their `difference`.
@@ -78,56 +98,41 @@ class MatchedModels:
         tokens and null figures. Rows without an id are left out, and rows that share an id are scored
         together as one document. No other column is read.
         """
-        vocabulary, smoothing = self._vocabulary, self._smoothing
         slots = max(self._slots, slot_count(docs.sparkSession, _estimated_tokens(docs)))
-        hot = self.counts.where(F.col("background") > smoothing.background_tokens // RAREST_HOT_PAIR).toArrow()
-        hot_pairs = pd.Index(hot["pair"].to_numpy())
-        hot_losses = smoothing.losses(hot["pair"].to_numpy(), np.stack([hot[side].to_numpy() for side in _SIDES]))
-        hot_losses = _with_zeros(hot_losses).astype(np.int32)
-
-        def score_hot(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in slices:
-                ids, (pairs, offsets) = rows["doc_id"].to_numpy(), vocabulary.pairs(rows["text"])
-                found = hot_pairs.get_indexer(pairs)
-                sums = (row_sums(losses[found], offsets) for losses in hot_losses)
-                scored = _parcels(slots, _LOSSES, ids, np.diff(offsets), *sums)
-                asked = _parcels(slots, ("pair", "holder"), pairs[found < 0], ids[row_numbers(offsets)[found < 0]])
-                yield from pa.concat_tables(map(pa.table, (scored, asked)), promote_options="default").to_batches()
-
-        def score_rest(sent: pa.Table, counts: pa.Table) -> pa.Table:
-            pairs = unpacked(sent, "pair")
-            found = pd.Index(unpacked(counts, "pair")).get_indexer(pairs)
-            seen = _with_zeros(np.stack([unpacked(counts, side) for side in _SIDES]))[:, found]
-            looked_up = unpacked(sent, "holder"), np.zeros_like(pairs), *smoothing.losses(pairs, seen)
+        hot = self._amounts.where("is_hot").toArrow()
+        hot_keys = pd.Index(hot["key"].to_numpy())
+        hot_amounts = _with_zeros(np.stack([hot[side].to_numpy() for side in _SIDES])).astype(np.int32)
+
+        def score_hot(held: _HeldPairs) -> Iterator[pa.RecordBatch]:
+            for pairs, holders in held:
+                losses = np.zeros((len(_SIDES), len(pairs)), np.int64)
+                for keys in (pairs, ~(pairs % _STRIDE)):
+                    found = hot_keys.get_indexer(keys)
+                    losses += hot_amounts.take(found, axis=1)
+                    yield _parcels(slots, ("key", "holder"), keys[found < 0], holders[found < 0])
+                yield _parcels(slots, _LOSSES, *sums_by_key(holders, np.ones_like(holders), *losses))
+
+        def score_rest(sent: pa.Table, amounts: pa.Table) -> pa.Table:
+            found = pd.Index(unpacked(amounts, "key")).get_indexer(unpacked(sent, "key"))
+            holders, found = unpacked(sent, "holder")[found >= 0], found[found >= 0]
+            looked_up = holders, np.zeros_like(holders), *(unpacked(amounts, side)[found] for side in _SIDES)
             both = (np.concatenate([unpacked(sent, name), values]) for name, values in zip(_LOSSES, looked_up))
             return pa.table(_parcels(slots, _LOSSES, *sums_by_key(*both)))
 
-        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables = (np.column_stack([batch[name].to_numpy() for name in _COUNTS]) for batch in batches)
-            return (_parcels(slots, _COUNTS, *np.ascontiguousarray(rows.T)) for rows in _regrouped(tables))
-
-        known = filled(docs, "doc_id").select(F.col("doc_id").cast("bigint"), "text")
-        sent = map_slices(known, score_hot, parcel_schema(*_LOSSES, "pair", "holder"), "doc_id")
-        earning = self.counts.where("target > 1 OR background > 1").mapInArrow(post, parcel_schema(*_COUNTS))
-        partial = by_slot(sent).cogroup(by_slot(earning)).applyInArrow(score_rest, parcel_schema(*_LOSSES))
+        known = filled(docs, "doc_id").selectExpr("bigint(doc_id) AS holder", "text")
+        sent = self._vocabulary.map_pairs(known, score_hot, (*_LOSSES, "key", "holder"), slots, by_holder=True)
+        cold = _posted(self._amounts.where("NOT is_hot"), _AMOUNTS, slots)
+        partial = by_slot(sent).cogroup(by_slot(cold)).applyInArrow(score_rest, parcel_schema(*_LOSSES))
+        # A text without words has no pair that would report it.
+        zeros = known.selectExpr("holder AS doc_id", *(f"0L AS {name}" for name in _LOSSES[1:]))
         per_token = f"nullif(n_tokens * {_UNITS_PER_BIT}, 0)"
-        return _totals(partial, _LOSSES).selectExpr(
+        return _totals(partial.union(_posted(zeros, _LOSSES, slots)), _LOSSES).selectExpr(
             "doc_id",
             "n_tokens",
             *(f"{side} / {per_token} AS {side}_bits" for side in _SIDES),
             f"(target - background) / {per_token} AS difference",
         )
 
-    def _counted(self, docs: DataFrame, side: str) -> DataFrame:
-        vocabulary, slots = self._vocabulary, self._slots
-
-        def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for pairs in _regrouped(vocabulary.pairs(rows["text"])[0] for rows in slices):
-                distinct, counts = np.unique(pairs, return_counts=True)
-                yield _parcels(slots, _COUNTS, distinct, *(counts * (each == side) for each in _SIDES))
-
-        return map_slices(docs, count, parcel_schema(*_COUNTS))
-
 
 def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's cross-entropy difference between the documents labelled as good and the whole corpus.
@@ -142,62 +147,153 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Vocabulary:
-    words: pd.Index
+class _HotWords:
+    """The frequent words and their tokens. One that is frequent only in the background is the unknown token."""
 
-    @property
-    def size(self) -> int:
-        return len(self.words) + _FIRST_WORD
+    words: pd.Index
+    tokens: np.ndarray
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token with the one before it, as `before * size + token`, and the offsets of the texts."""
-        words, word_offsets = word_hashes(texts, split_punctuation=True)
+    def pairs(self, rows: pa.RecordBatch, is_open: bool) -> tuple[np.ndarray, ...]:
+        """Both halves and the holder of the pairs that are open, as one of their words is not hot, or of the others."""
+        words, word_offsets = _words(rows["text"])
         counts = np.diff(word_offsets)
         offsets = offsets_of(counts + (counts > 0))
         tokens = np.full(offsets[-1] + 1, _BOUNDARY)
-        found = self.words.get_indexer(words.view(np.int64))
-        tokens[ranges(offsets[:-1] + 1, counts)] = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD)
-        return tokens[:-1] * self.size + tokens[1:], offsets
+        found = self.words.get_indexer(words)
+        words[found >= 0] = self.tokens[found[found >= 0]]
+        tokens[ranges(offsets[:-1] + 1, counts)] = words
+        is_chosen = ((tokens[:-1] | tokens[1:]) < 0) == is_open
+        return tokens[:-1][is_chosen], tokens[1:][is_chosen], rows["holder"].to_numpy()[row_numbers(offsets)[is_chosen]]
 
 
 @dataclass(frozen=True)
-class _Smoothing:
-    """Figures per token, with one row for each model. A token never seen has one count and one follower."""
+class _Vocabulary:
+    """All `size` tokens. Those from `first_cold` on are in `cold`, a table of `word` and `token`."""
+
+    hot: _HotWords
+    cold: DataFrame
+    first_cold: int
+    size: int
+
+    def map_pairs(
+        self,
+        texts: DataFrame,
+        kernel: Callable[[_HeldPairs], Iterator[pa.RecordBatch]],
+        names: tuple[str, ...],
+        slots: int,
+        by_holder: bool = False,
+    ) -> DataFrame:
+        """The parcels, each with some of the columns `names`, that `kernel` makes of all pairs and their `holder`.
+
+        Pairs of hot words reach it where they are read. The others first visit the slots of their open
+        words, one after the other. With `by_holder`, those that need only one visit then meet by holder.
+        """
+        hot, schema = self.hot, pa.schema({"slot": pa.int32(), **dict.fromkeys(names, pa.binary())})
+
+        def applied(held: _HeldPairs) -> Iterator[pa.RecordBatch]:
+            for batch in kernel(held):
+                given, blank = batch.schema.names, pa.nulls(len(batch), pa.binary())
+                yield pa.record_batch([batch[name] if name in given else blank for name in schema.names], schema)
+
+        def read_closed(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            closed = (hot.pairs(rows, is_open=False) for rows in slices)
+            return applied((before * _STRIDE + after, holders) for before, after, holders in closed)
+
+        def read_open(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for before, after, holders in (hot.pairs(rows, is_open=True) for rows in slices):
+                yield sent_to(np.minimum(before, after), before, after, holders)
+
+        def sent_to(keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+            return parcels(slot_of(mixed(keys), slots), **dict(zip(_OPEN_PAIRS, columns)))
+
+        def first_visit(sent: pa.Table, words: pa.Table) -> pa.Table:
+            asked, before, after, holders = _looked_up(sent, words)
+            left = np.minimum(before, after)
+            return pa.table(sent_to(np.where(left < 0, left, holders if by_holder else asked), before, after, holders))
 
-    unigrams: np.ndarray
-    counts: np.ndarray
-    followers: np.ndarray
-    background_tokens: int
+        def second_visit(sent: pa.Table, words: pa.Table) -> pa.Table:
+            _, before, after, holders = _looked_up(sent, words)
+            return pa.Table.from_batches(applied([(before * _STRIDE + after, holders)]), schema)
 
-    def losses(self, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """The loss of each pair under each model, given how often that model has `seen` it."""
-        before, token = np.divmod(pairs, self.counts.shape[1])
-        losses = np.empty(seen.shape, np.int64)
-        for side, (unigrams, counts, followers) in enumerate(zip(self.unigrams, self.counts, self.followers)):
-            chances = (np.maximum(seen[side] - 1, 0) + followers[before] * unigrams[token]) / counts[before]
-            losses[side] = np.rint(-_UNITS_PER_BIT * np.log2(chances))
-        return losses
+        visited = map_slices(texts, read_open, parcel_schema(*_OPEN_PAIRS), "holder")
+        for visit, columns in ((first_visit, _OPEN_PAIRS), (second_visit, names)):
+            cold = by_slot(_posted(self.cold, _WORDS, slots))
+            visited = by_slot(visited).cogroup(cold).applyInArrow(visit, parcel_schema(*columns))
+        return map_slices(texts, read_closed, parcel_schema(*names), "holder").union(visited)
 
 
-def _vocabulary_of(target: DataFrame, rarest_word: int) -> _Vocabulary:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = word_hashes(texts, split_punctuation=True)
+    return hashes.view(np.int64) | _SIGN_BIT, offsets
+
+
+def _looked_up(sent: pa.Table, words: pa.Table) -> tuple[np.ndarray, ...]:
+    """The lower half of each pair, then the pair and its holder with that half as a token if it was an open word."""
+    before, after, holders = (unpacked(sent, name) for name in _OPEN_PAIRS)
+    asked = np.minimum(before, after)
+    found = np.append(unpacked(words, "token"), _UNKNOWN)[pd.Index(unpacked(words, "word")).get_indexer(asked)]
+    return asked, *(np.where((half == asked) & (asked < 0), found, half) for half in (before, after)), holders
+
+
+def _vocabulary_of(texts: DataFrame, rarest_word: int, slots: int) -> _Vocabulary:
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _regrouped(word_hashes(rows["text"], split_punctuation=True)[0] for rows in slices):
-            yield pa.record_batch(list(np.unique(words.view(np.int64), return_counts=True)), ["word", "n"])
-
-    counted = map_slices(target, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    words, measured = materialize_measured(counted, total=F.sum("n"))
-    common = words.where(F.col("n") > max(1, (measured["total"] or 0) // rarest_word)).toArrow()
-    return _Vocabulary(pd.Index(common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()))
-
-
-def _smoothing_of(pairs: DataFrame, size: int) -> _Smoothing:
-    figures = [F.sum(side) for side in _SIDES] + [F.count_if(F.col(side) > 0) for side in _SIDES]
-    tokens, *found = pairs.groupBy(F.expr(f"pair DIV {size}")).agg(*figures).toArrow().columns
-    table = np.zeros((len(figures), size))
-    table[:, tokens.to_numpy()] = [each.to_numpy() for each in found]
-    counts, followers = np.split(table, 2)
-    unigrams = (counts + 1) / (counts.sum(axis=1, keepdims=True) + size)
-    return _Smoothing(unigrams, np.maximum(counts, 1), np.maximum(followers, 1), int(counts[1].sum()))
+        for words in _regrouped(_words(rows["text"])[0] for rows in slices):
+            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["word", "n"])
+
+    ours, theirs = (map_slices(texts.where(f"holder = {side}"), count, "word bigint, n bigint") for side in (0, 1))
+    both = ours.withColumn("in_target", F.col("n")).union(theirs.withColumn("in_target", F.lit(0)))
+    counted = both.groupBy("word").agg(F.expr("sum(n) AS n"), F.expr("sum(in_target) > 1 AS is_known"))
+    words, measured = materialize_measured(counted, total=F.sum("n"), known=F.count_if("is_known"))
+    is_hot = F.col("n") > (measured["total"] or 0) // rarest_word
+
+    hot = words.where(is_hot).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    is_known = hot["is_known"].to_numpy()
+    tokens = np.where(is_known, np.cumsum(is_known) + _FIRST_WORD - 1, _UNKNOWN).astype(np.int32)
+    first_cold = _FIRST_WORD + int(is_known.sum())
+    # Partitions take numbers in turn. A token has to fit into its half of a pair.
+    number = f"{first_cold} + monotonically_increasing_id() % {2**33} * {slots} + spark_partition_id()"
+    numbered = words.where(F.col("is_known") & ~is_hot).repartition(slots, "word").withColumn("token", F.expr(number))
+    cold = numbered.selectExpr("word", f"IF(token < {_STRIDE // 2}, token, raise_error('too many words')) AS token")
+    hot_words = _HotWords(pd.Index(hot["word"].to_numpy()), tokens)
+    return _Vocabulary(hot_words, materialize(cold), first_cold, _FIRST_WORD + (measured["known"] or 0))
+
+
+def _amounts_of(counts: DataFrame, totals: dict, vocabulary: _Vocabulary) -> DataFrame:
+    """What each `key` adds to the loss under each model, and whether it `is_hot`.
+
+    A key is a pair that has earned something, or the complement of a token. A token never seen has one
+    count and one follower.
+    """
+    marks = counts.sparkSession.range(_FIRST_WORD, numPartitions=1).selectExpr("id", "0L AS target", "0L AS background")
+    opened = counts.selectExpr(f"pair DIV {_STRIDE} AS token", *_SIDES).union(marks)
+    sums = [F.sum(side).alias(f"{side}_count") for side in _SIDES]
+    followers = [F.expr(f"greatest(count_if({side} > 0), 1) AS {side}_followers") for side in _SIDES]
+    figures = materialize(opened.groupBy("token").agg(*sums, *followers))
+
+    earning = counts.where("target > 1 OR background > 1")
+    pairs = earning.selectExpr("*", f"pair DIV {_STRIDE} AS before", f"pair % {_STRIDE} AS after")
+    for half, figure in (("before", "followers"), ("after", "count")):
+        pairs = lookup(pairs, figures.select("token", *(f"{side}_{figure}" for side in _SIDES)), half, "token")
+
+    of_tokens, of_pairs = [], []
+    for side in _SIDES:
+        unearned = f"({side}_followers * (({side}_count + 1) / {(totals[side] or 0) + vocabulary.size}))"
+        in_units = f"bigint(rint(-{_UNITS_PER_BIT} * log2({{}}))) AS {side}"
+        of_tokens.append(in_units.format(f"{unearned} / greatest({side}_count, 1)"))
+        of_pairs.append(in_units.format(f"1 + greatest({side} - 1, 0) / {unearned}"))
+    is_hot = f"background > {(totals['background'] or 0) // RAREST_HOT_PAIR}"
+    tokens = figures.selectExpr("~token AS key", *of_tokens, f"token < {vocabulary.first_cold} AS is_hot")
+    return tokens.union(pairs.selectExpr("pair", *of_pairs, is_hot))
+
+
+def _posted(table: DataFrame, names: tuple[str, ...], slots: int) -> DataFrame:
+    """The columns `names` in parcels, addressed by the first of them."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = (np.column_stack([batch[name].to_numpy() for name in names]) for batch in batches)
+        return (_parcels(slots, names, *np.ascontiguousarray(rows.T)) for rows in _regrouped(tables))
+
+    return table.select(*names).mapInArrow(post, parcel_schema(*names))
 
 
 def _parcels(slots: int, names: Iterable[str], keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:

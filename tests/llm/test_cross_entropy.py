@@ -59,6 +59,23 @@ def test_scores_equal_the_plain_models_for_hot_cold_and_unseen_pairs(spark):
         assert_same_rows(rows_of(models.score(with_clashes(documents(spark, scored), "pair", "slot"))), expected)
 
 
+def test_words_that_are_not_hot_stay_in_the_vocabulary(at_scale):
+    chance = random.Random(1)
+    target = [", ".join(words(chance, 30, vocabulary=200)) + " twice twice" * (n == 0) for n in range(20)]
+    background = [*target, "elsewhere " * 500, *(" ".join(words(chance, 50, vocabulary=250)) for _ in range(30))] * 2
+    vocabulary = {word for word, n in Counter(word for text in target for word in tokens(text)).items() if n > 1}
+    ours, theirs = plain_model(target, vocabulary), plain_model(background, vocabulary)
+    expected = []
+    for doc_id, text in enumerate(background):
+        n, first, second = len(ours(text)), sum(ours(text)), sum(theirs(text))
+        expected.append((doc_id, n, first / n, second / n, (first - second) / n))
+
+    good, docs = documents(at_scale, target), documents(at_scale, background)
+    none_hot, some_hot = (rows_of(MatchedModels(good, docs, rarest_word).score(docs)) for rarest_word in (1, 300))
+    assert_same_rows(some_hot, expected)
+    assert none_hot == some_hot
+
+
 def test_empty_tables_and_repeated_or_missing_ids(spark):
     models = MatchedModels(documents(spark, []), documents(spark, []))
     assert rows_of(models.score(documents(spark, []))) == []
