@@ -6,7 +6,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
 from typing import NamedTuple
 
@@ -29,6 +30,14 @@ class Damage(Exception):
     """The bytes at some place are not a whole, valid entry. The message names the check that failed."""
 
 
+class _Oversized(Damage):
+    """A record whose block is too large to hold, and which says that it reaches to `end`."""
+
+    def __init__(self, end: int):
+        super().__init__("over the size limit")
+        self.end = end
+
+
 class Record(NamedTuple):
     """The header fields, under lower-case names, and the content block."""
 
@@ -97,37 +106,66 @@ def search(data: _Bytes, mark: re.Pattern, start: int, end: int) -> int | None:
     return None
 
 
-def read_entry(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[list[Record], int]:
-    """The records of the gzip member or plain record at `start`, and where it ends. Raises `Damage`."""
+def read_entry(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[Iterable[Record], int]:
+    """The records of the gzip member or plain record at `start`, and where it ends. Raises `Damage`.
+
+    A member that unpacks to more than `max_bytes` passes the same checks as a stream, and is unpacked
+    again as its records are taken.
+    """
     if data[start : start + 2] != b"\x1f\x8b":
         record, end = _read_record(data, start, max_bytes)
         return [record], end
     content, end = _inflate(data, start, max_bytes)
-    records, done = [], 0
-    while done < len(content):
-        record, done = _read_record(content, done, max_bytes)
-        records.append(record)
-    return records, end
+    if content is not None:
+        return list(_records(content, max_bytes)), end
+
+    def streamed() -> Iterator[Record]:
+        yield from _records(_MemberBytes(data, start, end, memory=max_bytes + 2 * _MAX_HEADER_BYTES), max_bytes)
+
+    deque(streamed(), maxlen=0)
+    return streamed(), end
 
 
 def rescue(data: FileBytes, start: int, end: int, max_bytes: int) -> Iterator[Record]:
     """The sound records inside the gzip members of `[start, end)`, none of which is valid as a whole.
 
-    No checksum of a member vouches for them, so only records with a block digest of their own count.
+    A record needs a block digest of its own to vouch for it, unless the member's checksum holds and
+    nothing before it in the member has any fault but its size.
     """
     while (start := search(data, MEMBER_START, start, end)) is not None:
         content, place = _MemberBytes(data, start, end, memory=max_bytes + 2 * _MAX_HEADER_BYTES), 0
-        while (place := search(content, VERSION_LINE, place, len(content))) is not None:
+        unbroken_to = 0 if _checksum_holds(data, start) else None
+        while (found := search(content, VERSION_LINE, place, len(content))) is not None:
             try:
-                record, place = _read_record(content, place, max_bytes)
-            except Damage:
-                place += 1
+                record, place = _read_record(content, found, max_bytes)
+            except Damage as damage:
+                place = found + 1
+                if found == unbroken_to and isinstance(damage, _Oversized):
+                    unbroken_to = damage.end
             else:
-                if record.fields.get("warc-block-digest", "").lower().partition(":")[0] in _ALGORITHMS:
+                if found == unbroken_to:
+                    unbroken_to = place
+                    yield record
+                elif record.fields.get("warc-block-digest", "").lower().partition(":")[0] in _ALGORITHMS:
                     yield record
         start += 1
 
 
+def _records(content: _Bytes, max_bytes: int) -> Iterator[Record]:
+    done = 0
+    while done < len(content):
+        record, done = _read_record(content, done, max_bytes)
+        yield record
+
+
+def _checksum_holds(data: FileBytes, start: int) -> bool:
+    try:
+        _inflate(data, start, 0)
+    except Damage:
+        return False
+    return True
+
+
 def _unpacked(data: FileBytes, start: int, end: int) -> Iterator[bytes]:
     """A member's content up to its first fault. Deflate expands about 1,000 times at most, which bounds a piece."""
     inflater = zlib.decompressobj(wbits=31)
@@ -137,20 +175,22 @@ def _unpacked(data: FileBytes, start: int, end: int) -> Iterator[bytes]:
             start += _FIRST_READ_BYTES
 
 
-def _inflate(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflate(data: bytes | FileBytes, start: int, max_bytes: int) -> tuple[bytes | None, int]:
+    """The content of a member whose checksum holds, or None if it is over `max_bytes`, and where the member ends."""
     inflater, content, step = zlib.decompressobj(wbits=31), bytearray(), _FIRST_READ_BYTES
     while not inflater.eof:
-        piece = data[start : start + step]
+        if not (piece := inflater.unconsumed_tail):
+            piece = data[start : start + step]
+            start, step = start + len(piece), min(2 * step, _BUFFER_BYTES)
         if not piece:
             raise Damage("cut-off gzip member")
         try:
-            content += inflater.decompress(piece, max_bytes + 1 - len(content))
+            unpacked = inflater.decompress(piece, _BUFFER_BYTES)
         except zlib.error:
             raise Damage("corrupt gzip member") from None
-        if len(content) > max_bytes:
-            raise Damage("over the size limit")
-        start, step = start + len(piece), min(2 * step, _BUFFER_BYTES)
-    return bytes(content), start - len(inflater.unused_data)
+        if len(content) <= max_bytes:
+            content += unpacked
+    return bytes(content) if len(content) <= max_bytes else None, start - len(inflater.unused_data)
 
 
 def _read_record(data: _Bytes, start: int, max_bytes: int) -> tuple[Record, int]:
@@ -161,9 +201,9 @@ def _read_record(data: _Bytes, start: int, max_bytes: int) -> tuple[Record, int]
         raise Damage("cut-off header")
     fields = _fields(data[start:header_end].decode(errors="replace"))
     length, block_start = int(fields["content-length"]), header_end + len(BLANK_LINE)
-    if length > max_bytes:
-        raise Damage("over the size limit")
     end = block_start + length + len(BLANK_LINE)
+    if length > max_bytes:
+        raise _Oversized(end)
     if data[end - len(BLANK_LINE) : end] != BLANK_LINE:
         raise Damage("wrong content length")
     block = data[block_start : block_start + length]

@@ -14,7 +14,7 @@ each block ends, and the next block resumes from there. Files of one block are r
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -58,7 +58,7 @@ _BATCH_BYTES, _BATCH_ROWS = 2**23, 2**12
 class _Stretch(NamedTuple):
     start: int
     end: int
-    records: list[Record]
+    records: Iterable[Record]
     damage: str | None = None
 
 
@@ -70,10 +70,10 @@ def read_archives(
     Every row has the file's `path`, the `offset` and `length` of its bytes there, and a `status`.
     A quarantined gap names the first failed check as `damage`. A recovered record has its header
     `fields` under lower-case names, the `http_header` if it holds an HTTP message, its `payload` and
-    that payload's digest; for a revisit, this is the digest that it refers to. An entry that unpacks
-    to more than `max_entry_bytes` is quarantined. Empty files and folders give no rows.
+    that payload's digest; for a revisit, this is the digest that it refers to. A gzip member may have
+    any size, but a single record over `max_entry_bytes` is quarantined. Empty files and folders give no rows.
 
-    A record that is whole within a quarantined member, as its block digest proves, is `rescued`. It has
+    A record that is whole within a quarantined member, as a digest or checksum proves, is `rescued`. It has
     the columns of a recovered record, and the offset and length of its gap.
     """
 

@@ -73,11 +73,12 @@ UNDIGESTED = plain(b"x").replace(b"WARC-Block-Digest", b"Remark")
 @pytest.mark.parametrize(
     ("archive", "damage", "blocks"),
     [
-        (gzip.compress(b"".join(RECORDS)), "over the size limit", BLOCKS),
+        (gzip.compress(b"".join([*RECORDS, plain(bytes(20_000)), UNDIGESTED])), "over the size limit", [*BLOCKS, b"x"]),
+        (gzip.compress(b"".join([*RECORDS, UNDIGESTED]))[:-4], "cut-off gzip member", BLOCKS),
         (gzip.compress(b"".join(RECORDS[:5]))[:-200], "cut-off gzip member", BLOCKS[:4]),
         (gzip.compress(RECORDS[0] + RECORDS[1][:400] + RECORDS[2] + UNDIGESTED), "wrong content length", BLOCKS[:3:2]),
     ],
-    ids=["large", "cut off", "damaged inside"],
+    ids=["large record", "large and cut off", "cut off", "damaged inside"],
 )
 def test_whole_records_are_rescued_from_a_member_that_fails(spark, tmp_path, archive, damage, blocks):
     (tmp_path / "a.warc.gz").write_bytes(plain(b"a") + archive)
@@ -90,6 +91,24 @@ def test_whole_records_are_rescued_from_a_member_that_fails(spark, tmp_path, arc
     assert rows_of(found.where("status = 'rescued'").select("payload")) == sorted(zip(blocks))
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 2000])
+def test_a_sound_member_gives_all_its_records_at_any_size(spark, tmp_path, block_bytes):
+    archive = gzip.compress(b"".join(RECORDS) + b"".join(RECORDS).replace(b"WARC-Block-Digest", b"Remark"))
+    (tmp_path / "a.warc.gz").write_bytes(plain(b"a") + archive + member(b"b"))
+    expected = [("recovered", block) for block in sorted([b"a", b"b", *BLOCKS, *BLOCKS])]
+    for max_entry_bytes in (10_000, 10**6):
+        found = read_archives(spark, str(tmp_path), block_bytes, max_entry_bytes)
+        assert rows_of(found.select("status", "payload")) == expected
+
+
+def test_a_large_member_is_checked_to_its_end():
+    archive = gzip.compress(plain(bytes(9000)) * 2000)
+    records, end = warc_records.read_entry(archive + member(b"next"), 0, 10_000)
+    assert (sum(1 for _ in records), end) == (2000, len(archive))
+    with pytest.raises(warc_records.Damage, match="corrupt"):
+        warc_records.read_entry(flipped(archive, len(archive) - 6), 0, 10_000)
+
+
 def test_the_salvage_job_logs_gaps_apart(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(plain(b"a") + b"junk" + plain(b"b"))
     salvage(spark, str(tmp_path / "a.warc"), str(tmp_path / "out"))
