@@ -22,6 +22,7 @@ from starloom.llm.batches import slice_bounds
 HITS_AT_ONCE, ALIGNMENTS_AT_ONCE = 2**20, 2**14
 
 _FENCE, _BLANK = 0, ord(" ")
+_LINE_BREAKS = code_points("\n\v\f\r\x85\u2028\u2029")
 # Unicode has letters and digits in its first four planes only.
 _FOLDED_CODES = 4 * 2**16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -34,7 +35,7 @@ class MatchRule:
     An item is cut into passages of `passage_chars` characters, one every `stride` and one at its end.
     A passage matches if it occurs with at most `max_edits` insertions, deletions and substitutions.
     A shorter item is one passage with a budget in proportion. One under `min_chars` would match by
-    chance and is not searched for. `q` only affects speed.
+    chance inside a line, so it has to fill whole lines, without any edit. `q` only affects speed.
     """
 
     passage_chars: int = 64
@@ -67,7 +68,7 @@ class PassageIndex:
         self._codes, origins, offsets = self._fold(items["text"].to_pylist())
         edges = np.searchsorted(origins, offsets)
         firsts, ends = edges[:-1] + rule.max_edits + 1, edges[1:] - (self._codes[edges[1:] - 1] == _BLANK)
-        sizes = np.where(ends - firsts >= rule.min_chars, ends - firsts, 0)
+        sizes = np.maximum(ends - firsts, 0)
         lengths = np.minimum(sizes, rule.passage_chars)
 
         self._passages_of_item = (sizes > 0) * ((sizes - lengths + rule.stride - 1) // rule.stride + 1)
@@ -76,7 +77,12 @@ class PassageIndex:
         self._starts = np.minimum(firsts[self._items] + shifts, (ends - lengths)[self._items])
         self._ends = self._starts + lengths[self._items]
 
-        grams_of_item = np.maximum(sizes - rule.q + 1, 0)
+        self._short_passages: dict[bytes, list[int]] = {}
+        for passage in np.flatnonzero(sizes[self._items] < rule.min_chars).tolist():
+            folded = self._codes[self._starts[passage] : self._ends[passage]]
+            self._short_passages.setdefault(folded.tobytes(), []).append(passage)
+
+        grams_of_item = (sizes >= rule.min_chars) * np.maximum(sizes - rule.q + 1, 0)
         places = ranges(firsts, grams_of_item)
         self._needed = np.zeros(len(self._codes), np.int32)
         self._needed[places] = np.repeat(rule.shared_grams(lengths), grams_of_item)
@@ -95,8 +101,9 @@ class PassageIndex:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, one entry per item with a matching passage."""
-        codes, origins, offsets = self._fold(texts.to_pylist())
-        found = [np.zeros((3, 0), np.int64)]
+        strings = texts.to_pylist()
+        codes, origins, offsets = self._fold(strings)
+        found = [np.array([*self._whole_lines(strings, codes, origins)], np.int64).reshape(-1, 3).T]
         for diagonals, places in self._hits(codes):
             regions = self._regions(diagonals, places)
             for first in range(0, len(regions), ALIGNMENTS_AT_ONCE):
@@ -142,6 +149,21 @@ class PassageIndex:
         origins = np.flatnonzero(is_kept)
         return codes[origins], origins, offsets
 
+    def _whole_lines(self, texts: Sequence[str], codes: np.ndarray, origins: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The passage, edits and end position of each short item that is equal to a line, or to several in a row."""
+        if not self._short_passages:
+            return
+        fence = "\n" * (self._rule.max_edits + 1)
+        breaks = np.flatnonzero(np.isin(code_points(fence.join(["", *texts, ""])), _LINE_BREAKS))
+        letters = np.flatnonzero((codes != _BLANK) & (codes != _FENCE))
+        lines = np.unique(np.searchsorted(origins[letters], breaks))
+        starts, ends = letters[lines[:-1]], letters[lines[1:] - 1] + 1
+        numbers = np.arange(len(starts))
+        counts = np.searchsorted(ends, starts + self._rule.min_chars) - numbers
+        for start, end in zip(np.repeat(starts, counts).tolist(), ends[ranges(numbers, counts)].tolist()):
+            for passage in self._short_passages.get(codes[start:end].tobytes(), ()):
+                yield passage, 0, end
+
     def _buckets(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(codes) - self._rule.q + 1, 0), np.uint32)
         for shift in range(self._rule.q):

@@ -34,6 +34,8 @@ def by_brute_force(text, items, rule):
         matching = [each for each in edits if each <= length * rule.max_edits // rule.passage_chars]
         if matching and length >= rule.min_chars:
             yield item_id, len(matching) / len(starts), min(matching)
+        elif item and item == text:
+            yield item_id, 1.0, 0
 
 
 def mutated(chance, text, alphabet, rate):
@@ -69,6 +71,19 @@ def test_layout_is_ignored_and_no_match_spans_two_texts():
     assert (leak["item_id"], leak["edits"], leak["start"], others) == (7, 0, 5, [[], []])
 
 
+def test_short_items_match_whole_lines_exactly():
+    items = ["What is 2+2?", "what is 2 2", "Q: why?\nA: no", "z", "?!"]
+    index = PassageIndex(pa.table({"item_id": range(5), "text": items}), MatchRule())
+    leaky = ["What is 2+2", "Quiz\r\n WHAT is 2 + 2?\nfour", "intro\nQ: why?\n\nA: no\nZ"]
+    clean = ["so what is 2+2?", "What is 2+22?", "what is", "2+2", "", "?!"]
+    found = [[tuple(leak.values()) for leak in leaks] for leaks in index.search(pa.array(leaky + clean)).to_pylist()]
+    assert found[0] == [(0, 1.0, 0, 0, 11), (1, 1.0, 0, 0, 11)]
+    assert found[1] == [(0, 1.0, 0, 7, 20), (1, 1.0, 0, 7, 20)]
+    assert found[2] == [(2, 1.0, 0, 6, 20), (3, 1.0, 0, 21, 22)]
+    assert found[3:] == [[]] * len(clean)
+    assert index.search(pa.array([""])).to_pylist() == [[]]
+
+
 @pytest.mark.parametrize("block_chars", [decontamination.BLOCK_CHARS, 300])
 def test_odd_rows_with_one_or_several_blocks(spark, block_chars):
     items = [" ".join(words(random.Random(seed), 20)) for seed in range(5)]
@@ -77,8 +92,8 @@ def test_odd_rows_with_one_or_several_blocks(spark, block_chars):
     with mock.patch.object(decontamination, "BLOCK_CHARS", block_chars):
         found, kept = find_leaks(docs, benchmark), drop_contaminated(docs.union(docs), benchmark)
     leaked = [row[1] for row in rows_of(found.selectExpr("doc_id", "sort_array(leaks.item_id)"))]
-    assert leaked == [[]] * len(ODD_TEXTS) + [[4], [0, 1, 2, 3, 4]]
-    assert kept.dtypes == docs.dtypes and kept.count() == 2 * len(ODD_TEXTS)
+    assert leaked == [[6] if text == "one" else [] for text in ODD_TEXTS] + [[4], [0, 1, 2, 3, 4]]
+    assert kept.dtypes == docs.dtypes and kept.count() == 2 * (len(ODD_TEXTS) - 1)
 
 
 def test_several_blocks_give_the_same_leaks_without_storing_the_corpus(at_scale):
