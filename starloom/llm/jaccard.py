@@ -10,6 +10,10 @@ other either when only components are wanted: each is first compared with two le
 that it is in, and after that only sets that are still in different components are compared. No link
 that could change a component is skipped.
 
+In a large corpus, many unlike documents share a stock sentence. Such pairs are told apart by the
+sketches of their sets, before any segment is moved: two sets differ in at least as many tokens as
+their sketches do in bits (Sandes et al., "Bitmap Filter", 2017), so this loses no link either.
+
 Shingles are compared by hash. The chance that this alters the overlap of two documents of a
 thousand words is below one in a hundred million.
 """
@@ -20,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.parcels import releasing_shuffles
-from starloom.llm.shingle_order import ordered_sets
+from starloom.llm.shingle_order import SKETCH_WORDS, ordered_sets
 from starloom.llm.tables import one_row_per_id, read_table, split_by_ids
+from starloom.operators.columns import filled
 from starloom.operators.graphs import connected_groups
 from starloom.operators.joins import lookup, restrict
 from starloom.sources.scratch import materialize, materialize_measured
@@ -57,6 +62,7 @@ class JaccardJoin:
         quantiles = F.percentile_approx(drawn, [cut / fragments for cut in range(fragments)])
         with releasing_shuffles(docs.sparkSession):
             self.members, sets = ordered_sets(self.documents, width, percent)
+            sets = sets.selectExpr("*", "size - size(tokens) AS own")
             self._sets, measured = materialize_measured(sets, pivots=quantiles)
         self._pivots = sorted(set((measured["pivots"] or [])[1:]))
 
@@ -113,21 +119,45 @@ class JaccardJoin:
         The smaller set of such a pair reaches its own size. It first looks for the other components of
         the bucket and only then for their sets, so the sets of one component are never even compared.
         """
+        prefixes = materialize(_with_rivals(prefixes))
         components = prefixes.groupBy("token").agg(F.count_distinct("component").alias("n")).where("n > 1")
         lanes = components.selectExpr("token", f"ceil(n / {LANE_COMPONENTS}) AS lanes")
-        contested = materialize(lookup(prefixes, lanes, "token").where("lanes IS NOT NULL"))
+        words = {f"word_{n}": _folded("sketch", SKETCH_WORDS, n) for n in range(SKETCH_WORDS)}
+        outlines = self._sketched().selectExpr("class_id", "own", *(f"{sql} AS {name}" for name, sql in words.items()))
+        contested = materialize(lookup(filled(lookup(prefixes, lanes, "token"), "lanes"), outlines, "class_id"))
         laned = contested.withColumn("lane", F.expr("pmod(xxhash64(component), lanes)"))
         bounds = F.max("reach").alias("reach"), F.min("size").alias("size")
         groups = laned.groupBy("token", "lane", "component").agg(*bounds)
         seekers = contested.where("reach >= size").withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
         visits = seekers.alias("ours").join(groups.alias("theirs"), ["token", "lane"])
         foreign = visits.where(f"ours.component != theirs.component AND {_WITHIN_REACH}")
-        visitors = foreign.select("token", "theirs.component", "ours.class_id", "ours.size", "ours.reach")
-        return _pairs(visitors.alias("ours").join(contested.alias("theirs"), ["token", "component"]))
+        carried = (f"ours.{name}" for name in ("class_id", "size", "reach", "own", *words))
+        visitors = foreign.select("token", "theirs.component", *carried)
+        meetings = visitors.alias("ours").join(contested.alias("theirs"), ["token", "component"])
+        bits = " + ".join(f"bit_count(ours.{name} ^ theirs.{name})" for name in words)
+        return _pairs(meetings.where(self._allows(f"ours.own + theirs.own + {bits}", "ours.size + theirs.size")))
+
+    def _sketched(self) -> DataFrame:
+        """Each set's `size` and `sketch`, and as `own` the number of its shingles that no other set has."""
+        return self._sets.select("class_id", "size", "own", "sketch")
+
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sketches are close enough for a link."""
+        for side in "ab":
+            names = {f"{name}_{side}": name for name in ("size", "own", "sketch")}
+            pairs = lookup(pairs, self._sketched(), side, "class_id", **names)
+        words = "least(size(sketch_a), size(sketch_b))"
+        ours, theirs = (_folded(f"sketch_{side}", words, "n") for side in "ab")
+        bits = f"aggregate(sequence(0, {words} - 1), 0L, (bits, n) -> bits + bit_count({ours} ^ {theirs}))"
+        return pairs.where(self._allows(f"own_a + own_b + {bits}", "size_a + size_b")).select("a", "b")
+
+    def _allows(self, difference: str, sizes: str) -> str:
+        """Whether two sets of `sizes` shingles in all can link although `difference` shingles are in only one."""
+        return f"{100 + self._percent} * ({difference}) <= {100 - self._percent} * ({sizes})"
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that link."""
-        pairs = materialize(candidates)
+        pairs = materialize(self._plausible(candidates))
         ours, theirs = (self._segments(pairs, side) for side in "ab")
         meetings = pairs.join(ours, "a").join(theirs, ["b", "fragment"])
         partial = meetings.selectExpr("a", "b", "size_a + size_b AS sizes", "size(array_intersect(of_a, of_b)) AS n")
@@ -161,6 +191,26 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin(read_table(spark, folder, "documents")).components()
 
 
+def _with_rivals(prefixes: DataFrame) -> DataFrame:
+    """Leave out the entries that their bucket's bounds show to be out of reach of every other component.
+
+    A large family of near copies has many members that were edited too much to link. Each is a component
+    of its own, which every other member would otherwise have to look at.
+    """
+    buckets = prefixes.groupBy("token").agg(
+        F.expr("min(component) < max(component) AS is_mixed"),
+        F.expr("min(size) FILTER (WHERE reach >= size) AS smallest"),
+        F.expr("max(reach) FILTER (WHERE reach >= size) AS furthest"),
+    )
+    bounded = lookup(prefixes, buckets.where("is_mixed"), "token")
+    return bounded.where("reach >= smallest AND size <= furthest").select(prefixes.columns)
+
+
+def _folded(sketch: str, words: int | str, place: int | str) -> str:
+    """One word of the sketch that the same set would have if its sketch were only `words` long."""
+    return f"aggregate(sequence({place}, size({sketch}) - 1, {words}), 0L, (word, at) -> word ^ {sketch}[at])"
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, "class_id", "node").withColumn("component", F.coalesce("root", "class_id")).drop("root")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.jaccard import SIMILARITY_PERCENT, JaccardJoin
+from starloom.llm.shingle_order import SKETCH_WORDS
 from starloom.llm.simhash import weighted_terms
 from starloom.llm.tables import split_by_ids
 from starloom.operators.joins import lookup, restrict
@@ -23,6 +24,9 @@ BANDS, BAND_HASHES = 21, 3
 
 # A token holds this many bits of a term's hash, and above them a rank of its frequency.
 _HASH_BITS = 56
+# Each token flips the bit of the sketch that its lowest bits pick.
+_SKETCH = f"""transform(sequence(0, {SKETCH_WORDS - 1}), n -> aggregate(tokens, 0L, (word, token) ->
+    IF(shiftright(token, 6) % {SKETCH_WORDS} = n, word ^ shiftleft(1L, int(token % 64)), word)))"""
 
 
 def near_copy_links(docs: DataFrame) -> DataFrame:
@@ -47,7 +51,8 @@ class _TermJoin(JaccardJoin):
         figures = F.count("*").alias("size"), F.sort_array(F.collect_list("token")).alias("tokens")
         sets = lookup(terms, tokens, "term").groupBy("class_id").agg(*figures)
         self.documents, self._percent, self._pivots = docs, SIMILARITY_PERCENT, []
-        self._sets = materialize(sets.where(f"100L * size(tokens) >= {SIMILARITY_PERCENT} * size"))
+        linkable = sets.where(f"100L * size(tokens) >= {SIMILARITY_PERCENT} * size")
+        self._sets = materialize(linkable.selectExpr("*", "size - size(tokens) AS own", f"{_SKETCH} AS sketch"))
         self.members = self._sets.selectExpr("class_id AS doc_id", "size AS n_shingles", "class_id")
 
 

@@ -1,7 +1,7 @@
 """The shingle sets of a corpus under one global order, rarest shingle first.
 
-Shingles are counted over all documents, and each one that occurs in two or more becomes a *token*: an
-integer that sorts by frequency. A shingle that only one document has can add to no overlap, so it
+Shingles are counted over all different sets, and each one that occurs in two or more becomes a *token*:
+an integer that sorts by frequency. A shingle that only one set has can add to no overlap, so it
 only counts towards the size of its set. Most shingles are of that kind, and most documents have too
 many of them to resemble any other. Those documents go no further than this module.
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import offsets_of, row_numbers, run_offsets, to_lists
 from starloom.llm.batches import map_slices
 from starloom.llm.parcels import by_slot, parcel_schema, parcels, slot_count, slot_of, unpacked
+from starloom.llm.tables import split_by_ids
 from starloom.llm.words import mixed, shingle_sets
 from starloom.operators.joins import lookup
 from starloom.sources.scratch import materialize, materialize_measured
@@ -34,14 +35,16 @@ from starloom.sources.scratch import materialize, materialize_measured
 HOT_FROM_DOCUMENTS, RAREST_HOT_SHINGLE = 100, 2**21
 # Within its slot, which the leading bits of its hash pick, a shingle is told apart by these further bits.
 _TAIL = np.uint64(2**48 - 1)
+# A sketch has a power of two of 64-bit words: at least this many, and one for every so many tokens.
+SKETCH_WORDS, TOKENS_PER_WORD = 4, 32
 
 
 def ordered_sets(docs: DataFrame, width: int, min_shared_percent: int) -> tuple[DataFrame, DataFrame]:
     """Two tables for documents with distinct ids.
 
     The first has each `doc_id`, its `n_shingles` and its `class_id`: the smallest id with the same
-    non-empty set. The second has the `class_id`, `size` and ascending `tokens` of each class that
-    shares at least `min_shared_percent` of its shingles with other documents.
+    non-empty set. The second has the `class_id`, `size`, ascending `tokens` and `sketch` of each class
+    that shares at least `min_shared_percent` of its shingles with other documents.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     order = _order_of(docs, width)
@@ -50,16 +53,16 @@ def ordered_sets(docs: DataFrame, width: int, min_shared_percent: int) -> tuple[
     with_shingles = summaries.where("digest IS NOT NULL")
 
     firsts = with_shingles.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    members = lookup(summaries, firsts, "digest").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS class_id"
-    )
+    classed = lookup(summaries, firsts, "digest")
+    members = materialize(classed.selectExpr("doc_id", "size AS n_shingles", "coalesce(first, doc_id) AS class_id"))
+    _, originals = split_by_ids(docs, members.where("doc_id != class_id").select("doc_id"))
     classes = with_shingles.groupBy("digest").agg(F.expr("min_by(struct(doc_id, slot, size, hot), doc_id) AS first"))
 
     posting_schema = parcel_schema("holders", "counts", "tails")
-    postings = map_slices(docs, lambda slices: map(order.post, slices), posting_schema, "doc_id")
+    postings = map_slices(originals, lambda slices: map(order.post, slices), posting_schema, "doc_id")
     shared = by_slot(postings).applyInArrow(lambda rows: order.number_shared(rows), parcel_schema("holders", "tokens"))
     by_holder = by_slot(classes.select("first.*")).cogroup(by_slot(shared))
-    set_schema = "class_id bigint, size bigint, tokens array<bigint>"
+    set_schema = "class_id bigint, size bigint, tokens array<bigint>, sketch array<bigint>"
     return members, by_holder.applyInArrow(lambda ours, found: _gather(ours, found, min_shared_percent), set_schema)
 
 
@@ -144,5 +147,16 @@ def _gather(classes: pa.Table, shared: pa.Table, min_shared_percent: int) -> pa.
     counts = np.bincount(owners, minlength=len(ids))
     can_link = 100 * counts >= min_shared_percent * sizes
     owners, tokens = owners[can_link[owners]], tokens[can_link[owners]]
-    ordered = to_lists(tokens[np.lexsort((tokens, owners))], offsets_of(counts[can_link]))
-    return pa.table({"class_id": ids[can_link], "size": sizes[can_link], "tokens": ordered})
+    tokens, offsets = tokens[np.lexsort((tokens, owners))], offsets_of(counts[can_link])
+    lists = {"tokens": to_lists(tokens, offsets), "sketch": _sketches(tokens, offsets)}
+    return pa.table({"class_id": ids[can_link], "size": sizes[can_link], **lists})
+
+
+def _sketches(tokens: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Per set, a bitmap in which each token has flipped the one bit that its hash picks."""
+    words = 2 ** np.ceil(np.log2(np.maximum(np.diff(offsets) / TOKENS_PER_WORD, SKETCH_WORDS))).astype(np.int64)
+    owners, starts = row_numbers(offsets), offsets_of(words)
+    bits = mixed(tokens).view(np.int64) & (64 * words[owners] - 1)
+    sketches = np.zeros(starts[-1], np.int64)
+    np.bitwise_xor.at(sketches, starts[owners] + bits // 64, 1 << bits % 64)
+    return to_lists(sketches, starts)

@@ -82,6 +82,41 @@ def test_a_large_group_of_near_copies_is_not_paired_with_itself(spark):
     assert sum(counts) < 20 * len(texts)
 
 
+@pytest.mark.parametrize("length", [20, 400])
+def test_unlike_texts_made_of_stock_sentences_are_told_apart_before_their_sets_are_moved(spark, length):
+    chance = random.Random(2)
+    stock = [" ".join(words(chance, length)) for _ in range(9)]
+    texts = [" ".join(chosen) for chosen in itertools.combinations(stock, 4)]
+    texts.append(texts[0] + " more")
+    segments, counts = JaccardJoin._segments, []
+
+    def counting(join, pairs, side):
+        counts.append(pairs.count())
+        return segments(join, pairs, side)
+
+    with mock.patch.object(JaccardJoin, "_segments", counting):
+        found = rows_of(JaccardJoin(documents(spark, texts)).components().select("doc_id", "component_id"))
+    assert dict(found) == by_brute_force(enumerate(texts))[2]
+    assert sum(counts) < 20
+
+
+def test_copies_that_were_edited_too_much_are_not_looked_at_by_their_whole_family(spark):
+    original = words(random.Random(3), 100)
+    texts = [" ".join([*original, *(f"own{n}x{k}" for k in range(2 if n < 50 else 24))]) for n in range(100)]
+    join = JaccardJoin(documents(spark, texts))
+    assert [row[2] for row in rows_of(join.components())] == [0] * 50 + list(range(50, 100))
+    entries = join._prefixes().selectExpr("*", "IF(class_id < 50, 0, class_id) AS component")
+    assert entries.select("component").distinct().count() == 51
+    assert rows_of(jaccard._with_rivals(entries).select("component").distinct()) == [(0,)]
+
+
+def test_exact_copies_do_not_make_a_text_a_candidate(spark):
+    texts = [" ".join(words(random.Random(n % 10), 50)) for n in range(30)]
+    members, sets = shingle_order.ordered_sets(documents(spark, texts), 5, 80)
+    assert [row[2] for row in rows_of(members)] == [n % 10 for n in range(30)]
+    assert sets.isEmpty()
+
+
 def test_the_given_documents_equal_brute_force(spark, small_exports):
     texts = rows_of(read_table(spark, small_exports, "documents").select("doc_id", "text"))
     sets, _, component = by_brute_force(texts)
