@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_build_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--fresh", action="store_true", help="also rewrite tables that are up to date")
+    command.add_argument("--compress", action=argparse.BooleanOptionalAction, help="gzip CSV parts; default: if large")
     command.add_argument("--null-text", action="append", default=[], help="a field that means null; may be repeated")
     command.add_argument("--common-null-texts", action="store_true", help="read NULL, NA, NaN and the like as null")
     command.add_argument("--pad-short-records", action="store_true", help="read missing last fields as null")
@@ -82,6 +83,7 @@ def _build_options(args: argparse.Namespace) -> builds.BuildOptions:
         text_ids=args.text_ids,
         date_formats=args.date_format,
         keep_unreadable_dates=args.keep_unreadable_dates,
+        compress=args.compress,
     )
 
 

@@ -36,7 +36,6 @@ from starloom.llm.parcels import (
     by_slot,
     parcel_schema,
     parcels,
-    releasing_shuffles,
     slot_count,
     slot_of,
     unpacked,
@@ -45,7 +44,7 @@ from starloom.llm.tables import is_held_out, read_table, split_by_ids, training_
 from starloom.llm.words import mixed, word_hashes
 from starloom.operators.columns import filled
 from starloom.operators.joins import lookup
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.scratch import materialize, materialize_measured, releasing_shuffles
 
 # A word that makes up one in this many words of both tables is hot.
 RAREST_HOT_WORD = 2**21

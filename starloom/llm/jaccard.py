@@ -23,13 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.parcels import releasing_shuffles
 from starloom.llm.shingle_order import SKETCH_WORDS, ordered_sets
 from starloom.llm.tables import one_row_per_id, read_table, split_by_ids
 from starloom.operators.columns import filled
 from starloom.operators.graphs import connected_groups
 from starloom.operators.joins import lookup, restrict
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.scratch import materialize, materialize_measured, releasing_shuffles
 
 SHINGLE_WORDS, SIMILARITY_PERCENT = 5, 80
 FRAGMENTS = 8

@@ -12,8 +12,6 @@ zero or alike then lie together, and shuffle compression removes them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +21,6 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from starloom.llm.arrays import run_offsets
 
 SLOT_ENTRIES = 3_000_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def slot_count(spark: SparkSession, entries: int) -> int:
@@ -66,16 +63,5 @@ def unpacked(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return np.concatenate([np.zeros((0, 8), np.uint8), *entries]).ravel().view("<i8")
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as it ends, not at some later collection."""
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
-
-
 def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

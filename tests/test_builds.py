@@ -1,6 +1,7 @@
 """The batch jobs, from CSV folder to CSV folder."""
 
 import datetime as dt
+import gzip
 import logging
 
 import pytest
@@ -45,6 +46,17 @@ def written(reports):
     return {report.table_name: report.row_count for report in reports if report.status == "written"}
 
 
+def unzipped(table):
+    """The headers and the sorted records in a table's parts, which must all be gzip files."""
+    parts = [gzip.decompress(part.read_bytes()).decode().splitlines() for part in table.glob("part-*")]
+    return {lines[0] for lines in parts}, sorted(line for lines in parts for line in lines[1:])
+
+
+@pytest.fixture
+def large_layers(monkeypatch):
+    monkeypatch.setattr("starloom.sources.layers.COMPRESS_FROM_BYTES", 0)
+
+
 def after_csv(rows):
     """Rows as they come back from CSV, which cannot tell empty text from null."""
     return [[None if value == "" else value for value in row] for row in rows]
@@ -137,6 +149,15 @@ def test_further_date_formats_and_unreadable_dates_are_options(spark, tmp_path,
     assert rows_of(tables["fact_sales_order"]) == list(enumerate(dates, 1))
 
 
+def test_a_large_staging_layer_is_compressed_unless_that_is_declined(spark, tmp_path, large_layers):
+    layers = folders(tmp_path, customer=SESSION_FILES["customer"])[:2]
+    build_staging(spark, *layers)
+    staged = tmp_path / "staging/stg_customer.csv"
+    assert unzipped(staged) == ({"src_pos,customer_id,nickname"}, ["1,7,first", "2,5,other", "3,7,second"])
+    assert cli.main(["stage", *layers, "--fresh", "--no-compress"]) == 0
+    assert {part.suffix for part in staged.glob("part-*")} == {".csv"}
+
+
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
