@@ -158,6 +158,12 @@ def test_a_large_staging_layer_is_compressed_unless_that_is_declined(spark, tmp_
     assert {part.suffix for part in staged.glob("part-*")} == {".csv"}
 
 
+def test_a_large_warehouse_is_compressed(spark, tmp_path, large_layers):
+    rebuild(spark, *folders(tmp_path, **SESSION_FILES))
+    sessions = ["1,1,search", "1,1,search", "2,,direct", "3,,social"]
+    assert unzipped(tmp_path / "warehouse/fact_web_sessions.csv") == ({"session_key,customer_key,source"}, sessions)
+
+
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
