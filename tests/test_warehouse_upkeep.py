@@ -12,7 +12,7 @@ from starloom.session import in_parallel
 from starloom.sources.exports import TABLES, Exports
 from starloom.sources.layers import Layer
 from tests.support import assert_same_rows, rows_of, run_sql, stop_before_commit, table
-from tests.test_builds import SESSION_FILES, after_csv, folders
+from tests.test_builds import SESSION_FILES, after_csv, folders, unzipped
 
 
 def assert_warehouse_of(spark, warehouse, exports):
@@ -59,3 +59,13 @@ def test_merged_accounts_keep_the_lowest_key_and_all_their_rows(spark, tmp_path)
         assert rows_of(tables["dim_customer"]) == [(1, 8, "alone"), (2, 99, "kept")]
         assert rows_of(tables["fact_web_sessions"]) == [(1, 2, "search"), (2, None, "direct"), (3, 2, "social")]
     assert rows_of(customer_footprints(tables, groups)) == [(1, 8, 1, 0, 0, 0, 0, 0, 0), (2, 99, 2, 0, 0, 0, 0, 2, 0)]
+
+
+def test_the_merged_copy_of_a_large_warehouse_is_compressed(spark, tmp_path, monkeypatch):
+    layers = folders(tmp_path, **SESSION_FILES)
+    rebuild(spark, *layers)
+    monkeypatch.setattr("starloom.sources.layers.COMPRESS_FROM_BYTES", 0)
+    groups = table(spark, "customer_id bigint, group_id bigint", (7, 5), (5, 5))
+    merge_customers(spark, layers[2], groups, str(tmp_path / "merged"))
+    assert unzipped(tmp_path / "merged/dim_customer.csv")[1] == ["1,7,first"]
+    assert unzipped(tmp_path / "merged/fact_web_sessions.csv")[1] == [*["1,1,search"] * 2, "2,,direct", "3,,social"]
