@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import logging
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -22,7 +23,7 @@ from starloom.plans.staging import Staging, staged_types
 from starloom.plans.warehouse import SOURCES, Warehouse
 from starloom.quality.controls import key_control_totals, key_coverage
 from starloom.session import in_parallel
-from starloom.sources.csv_files import write_csv
+from starloom.sources.csv_files import CsvOptions, write_csv
 from starloom.sources.exports import TABLES, Exports, declared_types
 from starloom.sources.layers import Layer
 from tests.support import assert_same_rows, export, large_scale_plans, rows_of, run_sql
@@ -164,6 +165,13 @@ def test_a_large_warehouse_is_compressed(spark, tmp_path, large_layers):
     assert unzipped(tmp_path / "warehouse/fact_web_sessions.csv") == ({"session_key,customer_key,source"}, sessions)
 
 
+def test_null_texts_do_not_make_a_written_table_be_split_into_records(spark, tmp_path):
+    layer = Layer(spark, tmp_path, csv_options=CsvOptions(null_texts=["NA"]))
+    layer.write("notes", export(spark, "note string, n string", ("NA", "1"), (" NA", "NA")), compress=True)
+    with mock.patch("starloom.sources.layers.read_csv", side_effect=AssertionError):
+        assert rows_of(layer.read("notes", {"n": "bigint"}, "src_pos")) == [("10", None, 1), ("20", " NA", None)]
+
+
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
