@@ -172,6 +172,20 @@ def test_null_texts_do_not_make_a_written_table_be_split_into_records(spark, tmp
         assert rows_of(layer.read("notes", {"n": "bigint"}, "src_pos")) == [("10", None, 1), ("20", " NA", None)]
 
 
+def test_a_stopped_compressed_rebuild_keeps_its_finished_parts(spark, tmp_path, large_layers):
+    def stop_after_a_dimension(report):
+        if report.table_name == "dim_customer":
+            raise InterruptedError
+
+    layers = folders(tmp_path, **SESSION_FILES)
+    with pytest.raises(InterruptedError):
+        rebuild(spark, *layers, BuildOptions(resume=True, on_table=stop_after_a_dimension))
+    finished = list(tmp_path.glob("*/*/part-*.csv.gz"))
+    rebuild(spark, *layers)
+    assert finished and all(part.exists() for part in finished)
+    assert len(unzipped(tmp_path / "warehouse/fact_web_sessions.csv")[1]) == 4
+
+
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
