@@ -186,6 +186,16 @@ def test_a_stopped_compressed_rebuild_keeps_its_finished_parts(spark, tmp_path,
     assert len(unzipped(tmp_path / "warehouse/fact_web_sessions.csv")[1]) == 4
 
 
+def test_text_dates_survive_compressed_layers(spark, tmp_path, large_layers):
+    staging, warehouse = folders(tmp_path)[1:]
+    orders = export(spark, "order_id bigint, order_date string", (5, "02/01/2024 10:00"), (6, " soon"))
+    Layer(spark, staging).write("stg_sales_order", orders, compress=True)
+    options = BuildOptions(date_formats=["dd/MM/yyyy HH:mm"], keep_unreadable_dates=True)
+    build_warehouse(spark, staging, warehouse, options)
+    assert unzipped(tmp_path / "warehouse/fact_sales_order.csv")[1] == ["1,02/01/2024 10:00", "2, soon"]
+    assert unzipped(tmp_path / "warehouse/dim_date.csv")[1] == ["1,2024-01-02"]
+
+
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
