@@ -196,6 +196,11 @@ def test_text_dates_survive_compressed_layers(spark, tmp_path, large_layers):
     assert unzipped(tmp_path / "warehouse/dim_date.csv")[1] == ["1,2024-01-02"]
 
 
+def test_text_ids_survive_compressed_layers(spark, tmp_path, large_layers):
+    rebuild(spark, *folders(tmp_path, customer="customer_id\nC7\nc7\n007\nC7\n"), BuildOptions(text_ids=True))
+    assert unzipped(tmp_path / "warehouse/dim_customer.csv")[1] == ["1,C7", "2,c7", "3,007"]
+
+
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
