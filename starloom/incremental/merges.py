@@ -32,13 +32,16 @@ def lookups_for(batch: DataFrame, lookups: Mapping[str, DataFrame]) -> dict[str,
     return {id_column: needed(id_column, lookups[id_column]) for id_column in present(batch, lookups)}
 
 
-def extend_key_map(folder: str, version: int, batch: DataFrame, id_column: str, key: str) -> DataFrame:
+def extend_key_map(
+    folder: str, version: int, batch: DataFrame, id_column: str, key: str, in_slots: bool = True
+) -> DataFrame:
     """Give the batch's new ids the next keys by first appearance, and return the keys of all its ids."""
     ids = project(batch, [id_column])
     keys = StoredTable(batch.sparkSession, folder, StructType(list(ids.schema)).add(key, "long"))
     unknown = first_positions(batch, id_column).join(keys.read(ids, before=version), id_column, "left_anti")
-    keys.commit(version, number_rows(unknown, key, start=keys.rows_added(before=version) + 1))
-    return keys.read(ids)
+    taken = keys.rows_added(before=version)
+    added = keys.commit(version, number_rows(unknown, key, start=taken + 1), in_slots=in_slots)
+    return keys.read(ids) if taken else added
 
 
 def add_distinct(table: StoredTable, version: int, batch: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ inherit. Tables are visited parents first, and only new and touched rows are wri
 
 Each source table has up to three stored tables: its rows, its key map, and what its children need to
 know of each id. A fact row is stored once, with the number of times that staging would repeat it.
+The touched rows lie all over these tables, so they are not cut into slots.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from starloom.sources import files
 from starloom.sources.csv_files import require_utf8
 from starloom.sources.exports import NATURAL_IDS, TABLES, Exports, declared_schema, declared_types
 from starloom.sources.layers import Layer
-from starloom.sources.scratch import job_scratch, materialize
+from starloom.sources.scratch import job_scratch, materialize, releasing_shuffles
 from starloom.sources.stored import StoredTable
 from starloom.sources.tables import LazyTables, literal_table
 
@@ -58,7 +59,7 @@ def refresh_warehouse(spark: SparkSession, delivery_dir: str, load_no: int, ware
         return
     if begun != load_no:
         files.write_json(spark, f"{entry}-begun", {"delivery": delivery_dir})
-    with job_scratch(spark):
+    with job_scratch(spark), releasing_shuffles(spark):
         load = _Load(delivery, load_no, warehouse_dir)
         in_parallel(spark, lambda table: load.touched[table], TABLES)
     files.write_json(spark, f"{entry}-ended", {"delivery": delivery_dir})
@@ -99,7 +100,7 @@ class _Load:
             new = materialize(Exports(self._spark, self._delivery.folder)[table])
         else:
             new = literal_table(self._spark, [], declared_schema(table))
-        changed = materialize(new.union(self._affected(table, new))) if LINKS[table] else new
+        changed = new.union(materialize(self._affected(table, new))) if LINKS[table] else new
         ids = materialize(changed.select(NATURAL_IDS[table]).distinct())
         if table in _FACT_OF:
             self._store_fact(table, changed)
@@ -159,11 +160,11 @@ class _Load:
 
     def _keys(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         folder = files.join_path(self._folder, table, "keys")
-        return extend_key_map(folder, self._load_no, rows, NATURAL_IDS[table], key or f"{table}_key")
+        return extend_key_map(folder, self._load_no, rows, NATURAL_IDS[table], key or f"{table}_key", in_slots=False)
 
     def _commit(self, table: str, kind: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
         folder = files.join_path(self._folder, table, kind)
-        StoredTable(self._spark, folder, rows.schema, key).commit(self._load_no, rows)
+        StoredTable(self._spark, folder, rows.schema, key).commit(self._load_no, rows, in_slots=False)
 
     def _table(self, table: str, kind: str, schema: str | None = None) -> StoredTable:
         return StoredTable(self._spark, files.join_path(self._folder, table, kind), schema)

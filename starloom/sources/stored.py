@@ -97,13 +97,15 @@ class StoredTable:
         parts = self._parts(before)
         return self._scan(parts).agg(F.max(column(name))).first()[0] if parts else None
 
-    def commit(self, version: int, rows: DataFrame, removed: str = "false") -> DataFrame:
+    def commit(self, version: int, rows: DataFrame, removed: str = "false", in_slots: bool = True) -> DataFrame:
         """Load `rows` as a new version and return them as stored. They must not repeat a key.
 
         Rows for which the SQL condition `removed` holds delete their key instead. If the version
         was loaded before, nothing is written and the rows of that first load are returned.
+        A table that is only ever read whole saves a shuffle and a second copy by declining `in_slots`.
         """
-        done = self._version(version) if version < self.next_version else self._add_version(version, rows, removed)
+        is_loaded = version < self.next_version
+        done = self._version(version) if is_loaded else self._add_version(version, rows, removed, in_slots)
         if done is None:
             raise VersionOrderError(f"{self._folder} is past version {version}, which it never had")
         return self._visible(self._scan([done.changes]))
@@ -116,14 +118,15 @@ class StoredTable:
         stored = files.join_path(self._folder, "parts")
         return [files.join_path(stored, name) for name in files.list_names(self._spark, stored) if name not in used]
 
-    def _add_version(self, number: int, rows: DataFrame, removed: str) -> _Version:
+    def _add_version(self, number: int, rows: DataFrame, removed: str, in_slots: bool) -> _Version:
         stamped = rows.selectExpr(
             *(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in self._schema),
             f"{number}L AS _version",
             f"{removed} AS _removed",
         )
         changes, count = self._write_part(stamped, in_slots=False)
-        part = self._write_part(self._scan([changes]), in_slots=True)[0] if count >= PRUNE_FROM_ROWS else changes
+        is_cut = in_slots and count >= PRUNE_FROM_ROWS
+        part = self._write_part(self._scan([changes]), in_slots=True)[0] if is_cut else changes
         parts = self._folded(self._parts(None) | ({part: count} if count else {}))
         previous = self._latest.number if self._latest else None
         version = _Version(number, previous, self._schema.jsonValue(), self._key, changes, parts)

@@ -69,3 +69,12 @@ def test_the_merged_copy_of_a_large_warehouse_is_compressed(spark, tmp_path, mon
     merge_customers(spark, layers[2], groups, str(tmp_path / "merged"))
     assert unzipped(tmp_path / "merged/dim_customer.csv")[1] == ["1,7,first"]
     assert unzipped(tmp_path / "merged/fact_web_sessions.csv")[1] == [*["1,1,search"] * 2, "2,,direct", "3,,social"]
+
+
+def test_a_large_delivery_is_stored_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sources.stored.PRUNE_FROM_ROWS", 1)
+    delivery, _, warehouse = folders(tmp_path, **SESSION_FILES)
+    refresh_warehouse(spark, delivery, 1, warehouse)
+    assert {len(list(parts.iterdir())) for parts in tmp_path.glob("warehouse/*/*/parts")} == {1}
+    sessions = read_refreshed(spark, warehouse)["fact_web_sessions"].select("session_key", "customer_key")
+    assert rows_of(sessions) == [(1, 1), (1, 1), (2, None), (3, None)]
