@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from starloom.functions.numbers import total
 from starloom.operators.rows import stack
 from starloom.session import in_parallel
 from starloom.sources import files
-from starloom.sources.csv_files import require_utf8, write_records
+from starloom.sources.csv_files import require_utf8, write_bodies, write_records
 from starloom.sources.csv_records import FIELDS, CsvTable
 from starloom.sources.layers import Layer
 from starloom.sources.scratch import job_scratch
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 _REPORT_SCHEMA = "table_name string, row_count bigint, column_count int, empty_fields bigint, archive_bytes bigint"
 _NUMBER_DIGITS = 10
 _ANY_NUMBER, _CONTENTS = "[0-9]" * _NUMBER_DIGITS, "_contents.json"
+# Names the tables of a snapshot whose parts are all small enough to be unpacked whole.
+_SMALL = "_in_small_files.json"
 
 
 def archive_layer(spark: SparkSession, source_dir: str, snapshot_dir: str) -> DataFrame:
@@ -45,14 +48,17 @@ def archive_layer(spark: SparkSession, source_dir: str, snapshot_dir: str) -> Da
     require_utf8(spark, [table.path for table in tables.values()])
     last = files.last_match(spark, files.join_path(snapshot_dir, _ANY_NUMBER)) or "0"
     snapshot = Layer(spark, files.join_path(snapshot_dir, str(int(last[-_NUMBER_DIGITS:]) + 1).zfill(_NUMBER_DIGITS)))
-    _copy(tables, snapshot, "gzip")
+    copies = _copy(tables, snapshot, "gzip")
+    files.write_json(spark, files.join_path(snapshot.folder, _SMALL), [n for n in copies if copies[n].in_small_files])
     files.write_json(spark, files.join_path(snapshot.folder, _CONTENTS), list(tables))
-    return stack([report, *in_parallel(spark, lambda name: _summary(snapshot, name), tables)])
+    return stack([report, *in_parallel(spark, lambda name: _summary(name, copies[name]), tables)])
 
 
 def restore_layer(spark: SparkSession, snapshot_dir: str, target_dir: str) -> list[str]:
     """Unpack the current snapshot into a folder that has no CSV tables yet, and return the tables' names."""
-    tables, target = _tables(spark, _current(spark, snapshot_dir)), Layer(spark, target_dir)
+    current, target = _current(spark, snapshot_dir), Layer(spark, target_dir)
+    small = files.read_json(spark, files.join_path(current, _SMALL)) or []
+    tables = {name: replace(table, in_small_files=name in small) for name, table in _tables(spark, current).items()}
     if files.exists(spark, target_dir) and target.names():
         raise StarloomError(f"{target_dir} already holds tables")
     _copy(tables, target, "none")
@@ -72,20 +78,22 @@ def describe_fields(spark: SparkSession, folder: str) -> DataFrame:
     No field is interpreted, so this tells whether a restored folder equals the one that was archived.
     """
     tables = _tables(spark, folder)
-    headers = [(name, *field) for name, table in tables.items() for field in enumerate(table.names, 1)]
-    listed = literal_table(spark, headers, "table_name string, column_no int, header string")
-    fields = [
-        table.records().select(F.lit(name).alias("table_name"), F.expr(f"posexplode({FIELDS}) AS (place, text)"))
-        for name, table in tables.items()
+    # One number stands for table and column, since it is shuffled with every distinct text.
+    headers = [
+        (name, place + 1, header, place * len(tables) + n)
+        for n, (name, table) in enumerate(tables.items())
+        for place, header in enumerate(table.names)
     ]
-    counts = stack([literal_table(spark, [], "table_name string, place int, text string"), *fields])
-    per_text = counts.groupBy("table_name", F.expr("place + 1 AS column_no"), "text").count()
-    figures = per_text.groupBy("table_name", "column_no").agg(
+    listed = literal_table(spark, headers, "table_name string, column_no int, header string, field int")
+    split = [table.records().selectExpr(f"posexplode({FIELDS}) AS (place, text)") for table in tables.values()]
+    fields = [rows.selectExpr(f"place * {len(tables)} + {n} AS field", "text") for n, rows in enumerate(split)]
+    per_text = stack([literal_table(spark, [], "field int, text string"), *fields]).groupBy("field", "text").count()
+    figures = per_text.groupBy("field").agg(
         F.expr("sum(count) AS present_fields"),
         F.expr("sum(IF(text = '', 0, count)) AS filled_fields"),
         F.expr("count_if(text != '') AS distinct_fields"),
     )
-    return listed.join(figures, ["table_name", "column_no"], "left").fillna(0)
+    return listed.join(figures, "field", "left").drop("field").fillna(0)
 
 
 def _current(spark: SparkSession, snapshot_dir: str) -> str:
@@ -103,20 +111,27 @@ def _tables(spark: SparkSession, folder: str) -> dict[str, CsvTable]:
     return {name: table for name, table in zip(names, tables) if table.header}
 
 
-def _copy(tables: Mapping[str, CsvTable], target: Layer, compression: str) -> None:
-    def copy(name: str) -> None:
-        write_records(tables[name].records(numbered=True), tables[name].header, target.path(name), compression)
+def _copy(tables: Mapping[str, CsvTable], target: Layer, compression: str) -> dict[str, CsvTable]:
+    """Copy small files one by one, cut large ones anew, and return the copies as they are read back."""
+
+    def copy(name: str) -> CsvTable:
+        table, path = tables[name], target.path(name)
+        is_small = not table.has_file_over()
+        if is_small:
+            write_bodies(table.file_bodies(), table.header, path, compression)
+        else:
+            write_records(table.records_by_line(), table.header, path, compression)
+        return replace(CsvTable.at(target.spark, path), in_small_files=is_small)
 
     with target.building(), job_scratch(target.spark):
-        in_parallel(target.spark, copy, tables)
+        return dict(zip(tables, in_parallel(target.spark, copy, tables)))
 
 
-def _summary(snapshot: Layer, name: str) -> DataFrame:
-    table = CsvTable.at(snapshot.spark, snapshot.path(name))
+def _summary(name: str, table: CsvTable) -> DataFrame:
     return table.records().agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.lit(len(table.names)).alias("column_count"),
         total(F.expr(f"size(filter({FIELDS}, text -> text = ''))")).alias("empty_fields"),
-        F.lit(files.size_of(snapshot.spark, table.path)).cast("bigint").alias("archive_bytes"),
+        F.lit(files.size_of(table.spark, table.path)).cast("bigint").alias("archive_bytes"),
     )

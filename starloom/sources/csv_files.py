@@ -152,6 +152,22 @@ def write_records(records: DataFrame, header: str, path: str, compression: str =
     files.retype_parts(records.sparkSession, path, ".txt", ".csv")
 
 
+def write_bodies(bodies: DataFrame, header: str, path: str, compression: str = "none") -> None:
+    """Write texts of whole records (`number`, `value`) into a new folder, each as one part with the header.
+
+    The order is kept by the names of the parts, so nothing is shuffled.
+    """
+    spark = bodies.sparkSession
+    texts = bodies.select("number", F.concat_ws("\n", F.lit(header), F.expr("nullif(value, '')")).alias("value"))
+    draft = files.TransientFolder(spark, path, "_draft")
+    try:
+        parts = files.join_path(draft.path, "parts")
+        texts.write.options(**_GZIP_LEVEL).partitionBy("number").text(parts, compression=compression, lineSep="\n")
+        files.lift_parts(spark, parts, path, ".csv")
+    finally:
+        draft.discard()
+
+
 def _or_null(field: str, null_texts: Sequence[str], name: str) -> str:
     nulls = ", ".join(f"string(x'{text.encode().hex()}')" for text in ("", *null_texts))
     return f"IF({field} IN ({nulls}), NULL, {field}) AS {quoted(name)}"

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.errors import UnclosedQuoteError
@@ -24,7 +24,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.keys import number_rows
 from starloom.operators.running import Running, along_integers
 from starloom.sources import files
-from starloom.sources.file_order import FILE, continue_across, number_in_file_order
+from starloom.sources.file_order import FILE, continue_across, file_order, number_in_file_order
 from starloom.sources.scratch import materialize, materialize_measured
 
 # Files up to this size are each read as one text. This changes the plan but never the records.
@@ -61,11 +61,15 @@ _MAX_HEADER_LINES = 4096
 
 @dataclass(frozen=True)
 class CsvTable:
-    """A file or a folder of part files, with its header as written. A table of blank files has the header ''."""
+    """A file or a folder of part files, with its header as written. A table of blank files has the header ''.
+
+    `in_small_files` vouches that every file can be read whole, which a compressed file's size cannot tell.
+    """
 
     spark: SparkSession
     path: str
     header: str
+    in_small_files: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> CsvTable:
@@ -89,25 +93,48 @@ class CsvTable:
 
         A part file with another header fails the job that reads it.
         """
-        skipped = _IS_BLANK if len(self.names) > 1 else _IS_EMPTY
-        if not self._has_file_over(whole_file_bytes):
-            texts = self.spark.read.text(self.path, wholetext=True)
-            each = f"posexplode(filter({_RECORDS}, value -> NOT {skipped}))"
-            body = self._body(texts.selectExpr(f"_metadata.file_path AS {FILE}", f"{each} AS (number, value)"), "0")
+        if not self.has_file_over(whole_file_bytes):
+            body = self._body(self._per_file("posexplode({}) AS (number, value)"), "0")
             return continue_across(body, [FILE], "number").select("number", "value") if numbered else body[["value"]]
 
-        lines = number_in_file_order(self.spark.read.text(self.path, lineSep="\n"), "number")
-        headers = materialize(lines.where(f"NOT {_IS_BLANK}").groupBy(FILE).agg(F.min("number").alias("header")))
-        body = self._body(_joined(lines).where(f"NOT {skipped}").join(headers, FILE), "header")[["number", "value"]]
+        body = self.records_by_line()
         if not numbered:
             return body[["value"]]
         return number_rows(body, "gapless", "number").selectExpr("gapless AS number", "value")
 
-    def _has_file_over(self, limit: int) -> bool:
+    def records_by_line(self) -> DataFrame:
+        """The records of files of any size, each with the `number` of its first line."""
+        lines = number_in_file_order(self.spark.read.text(self.path, lineSep="\n"), "number")
+        headers = materialize(lines.where(f"NOT {_IS_BLANK}").groupBy(FILE).agg(F.min("number").alias("header")))
+        records = _joined(lines).where(f"NOT {self._skipped}").join(headers, FILE)
+        return self._body(records, "header")[["number", "value"]]
+
+    def file_bodies(self) -> DataFrame:
+        """Per file, its `number` in name order and its records as one text, `value`. Each file is read whole."""
+        paths = files.listing(self.spark, [self.path]).selectExpr(f"_metadata.file_path AS {FILE}")
+        ranks = paths.withColumn("rank", F.row_number().over(Window.orderBy(file_order())))
+        split = self._per_file("explode(array({})) AS records").where("size(records) > 0")
+        halves = r"posexplode(array(records[0], array_join(slice(records, 2, size(records)), '\n'))) AS (number, value)"
+        bodies = self._body(split.selectExpr(FILE, halves), "0").join(F.broadcast(ranks), FILE, "left")
+        return bodies.selectExpr(f"coalesce(rank, raise_error({FILE} || ' was not listed')) AS number", "value")
+
+    def has_file_over(self, limit: int = WHOLE_FILE_BYTES) -> bool:
+        """Whether a file may hold more bytes of text than that."""
+        if self.in_small_files and limit >= WHOLE_FILE_BYTES:
+            return False
         if files.size_of(self.spark, self.path) * COMPRESSION_RATIO <= limit:
             return False
         return files.largest_file(self.spark, self.path, COMPRESSION_RATIO) > limit
 
+    @property
+    def _skipped(self) -> str:
+        return _IS_BLANK if len(self.names) > 1 else _IS_EMPTY
+
+    def _per_file(self, use: str) -> DataFrame:
+        """Each `FILE`, with what the SQL template `use` makes of the array of its records."""
+        records = use.format(f"filter({_RECORDS}, value -> NOT {self._skipped})")
+        return self.spark.read.text(self.path, wholetext=True).selectExpr(f"_metadata.file_path AS {FILE}", records)
+
     def _body(self, records: DataFrame, header_number: str) -> DataFrame:
         complaint = F.raise_error(F.concat(FILE, F.lit(" has another header than the other parts")))
         differs = F.array_join(F.expr(FIELDS), "\0") != "\0".join(self.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import quoted
@@ -11,6 +11,12 @@ from starloom.sources.scratch import materialize
 FILE = "_file"
 
 
+def file_order() -> Column:
+    """What to sort by to get each `FILE` in name order."""
+    # Paths come percent-encoded, which would sort a space after an exclamation mark.
+    return F.url_decode(F.replace(FILE, F.lit("+"), F.lit("%2B")))
+
+
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Add the row's `FILE`, and the column `name` that counts 1..N by file name and then by place in the file.
 
@@ -32,8 +38,7 @@ def continue_across(rows: DataFrame, split: list[str], serial: str) -> DataFrame
     `split` is `FILE`, followed by any columns that order the splits of a file.
     """
     splits = rows.groupBy(*split).agg(F.count("*").alias("_rows"), F.max(serial).alias("_last_serial"))
-    # Paths come percent-encoded, which would sort a space after an exclamation mark.
-    in_order = Window.orderBy(F.url_decode(F.replace(FILE, F.lit("+"), F.lit("%2B"))), *split[1:])
+    in_order = Window.orderBy(file_order(), *split[1:])
     # With its real size known, Spark broadcasts this table and leaves the rows where they are.
     shifts = materialize(splits.select(*split, (F.sum("_rows").over(in_order) - F.col("_last_serial")).alias("_shift")))
     return rows.join(shifts, split).withColumn(serial, F.col(serial) + F.col("_shift")).drop("_shift")

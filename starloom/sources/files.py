@@ -90,6 +90,15 @@ def retype_parts(spark: SparkSession, folder: str, extension: str, replacement:
             rename(spark, join_path(folder, name), join_path(folder, name.replace(extension, replacement)))
 
 
+def lift_parts(spark: SparkSession, partitioned: str, folder: str, extension: str) -> None:
+    """Move the one file of each `<column>=<number>` folder that Spark has just written into `folder`, in order."""
+    for partition in list_names(spark, partitioned):
+        if number := partition.partition("=")[2]:
+            [name] = (name for name in list_names(spark, join_path(partitioned, partition)) if name.startswith("part-"))
+            lifted = f"part-{int(number):010d}{extension}{name.partition('.txt')[2]}"
+            rename(spark, join_path(partitioned, partition, name), join_path(folder, lifted))
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file, so that readers see all of it or nothing."""
     folder, _, _ = path.rpartition("/")
@@ -120,18 +129,18 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     if not paths:
         return "0-0"
     digests = F.xxhash64("path", "length", "modificationTime")
-    count, digest = _listing(spark, paths).agg(F.count("*"), F.bit_xor(digests)).first()
+    count, digest = listing(spark, paths).agg(F.count("*"), F.bit_xor(digests)).first()
     return f"{count}-{(digest or 0) % 2**64:x}"
 
 
 def largest_file(spark: SparkSession, path: str, compression_ratio: int) -> int:
     """The bytes in the largest data file below the path. A compressed file counts `compression_ratio` times."""
     size = f"length * IF(path RLIKE '[.](gz|bz2|zst|lz4|snappy|deflate)$', {compression_ratio}, 1)"
-    return _listing(spark, [path]).agg(F.expr(f"max({size})")).first()[0] or 0
+    return listing(spark, [path]).agg(F.expr(f"max({size})")).first()[0] or 0
 
 
-def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # The files are not opened as long as their `content` column is not asked for.
+def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A row per data file below the paths. No file is opened as long as the `content` column is not asked for."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
 

@@ -192,6 +192,25 @@ def test_a_snapshot_restores_every_field_and_the_order_of_rows(spark, tmp_path):
     assert rows_of(after) == rows_of(before)
 
 
+def test_small_files_are_archived_and_restored_one_by_one_in_name_order(spark, tmp_path, monkeypatch):
+    texts = {"a b.csv": "id,t\n1,x\n", "a!.csv": "id,t\n" + '2,"y\nz"\n' * 90, "b+.csv": "id,t\n", "c.csv": "id,t\n3\n"}
+    for name, text in texts.items():
+        csv_file(tmp_path / "raw/table.csv", text, name)
+    archive_layer(spark, str(tmp_path / "raw"), str(tmp_path / "snapshot"))
+    monkeypatch.setattr("starloom.sources.csv_records.COMPRESSION_RATIO", 2**30)
+    restore_layer(spark, str(tmp_path / "snapshot"), str(tmp_path / "restored"))
+    assert [part.read_text() for part in sorted(tmp_path.glob("restored/table.csv/[!.]*"))] == list(texts.values())
+
+
+def test_large_files_are_archived_and_restored_in_order(spark, tmp_path, monkeypatch):
+    text = 'id,t\n9,"a\nb"\n1\n5,c\n'
+    csv_file(tmp_path / "raw", text)
+    monkeypatch.setattr("starloom.sources.csv_records.CsvTable.has_file_over", lambda *_: True)
+    archive_layer(spark, str(tmp_path / "raw"), str(tmp_path / "snapshot"))
+    restore_layer(spark, str(tmp_path / "snapshot"), str(tmp_path / "restored"))
+    assert [part.read_text() for part in tmp_path.glob("restored/table.csv/part-*")] == [text]
+
+
 def test_a_new_snapshot_replaces_the_older_one(spark, tmp_path):
     csv_file(tmp_path / "old", "src_pos,id\n1,1\n", "gone.csv")
     csv_file(tmp_path / "new", "src_pos,id\n1,2\n", "kept.csv")
