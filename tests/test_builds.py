@@ -201,6 +201,13 @@ def test_text_ids_survive_compressed_layers(spark, tmp_path, large_layers):
     assert unzipped(tmp_path / "warehouse/dim_customer.csv")[1] == ["1,C7", "2,c7", "3,007"]
 
 
+def test_an_empty_compressed_export_is_skipped_and_the_rest_is_compressed(spark, tmp_path, large_layers):
+    layers = folders(tmp_path, customer=SESSION_FILES["customer"])
+    write_csv(export(spark, "shipment_id bigint, order_id bigint"), f"{layers[0]}/shipment.csv", "gzip")
+    assert written(rebuild(spark, *layers)) == {"stg_customer": 3, "dim_customer": 2}
+    assert unzipped(tmp_path / "warehouse/dim_customer.csv")[1] == ["1,7,first", "2,5,other"]
+
+
 def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
     rebuild(spark, *folders(tmp_path, **SESSION_FILES))
