@@ -19,7 +19,6 @@ from starloom.models.fitting import training_set
 from starloom.operators.columns import filled
 from starloom.operators.joins import lookup
 from starloom.operators.keys import number_rows
-from starloom.operators.rows import stack
 from starloom.sources.exports import Exports
 from starloom.sources.scratch import materialize, materialize_measured
 
@@ -27,8 +26,9 @@ FACTORS, SWEEPS = 12, 6
 # How much more a purchase counts than the lack of one, and the pull of all factors towards zero.
 CONFIDENCE, REGULARIZATION = 4.0, 0.5
 PURCHASES_PER_BLOCK = 50_000
-# Candidate lists come in the lengths 32, 256, 2048 and so on, so that there are only a few kinds.
-SHORTEST_LIST, LIST_GROWTH = 32, 8
+SCORES_PER_TASK = 5_000_000
+
+_RANK = "row_number() OVER (PARTITION BY user ORDER BY rating DESC, item)"
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
@@ -52,18 +52,36 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     with training_set(pairs.withColumn("rating", F.lit(1.0)), measured["rows"], "user", "item") as ratings:
         model = als.setNumBlocks(blocks).fit(ratings)
         offers = materialize(_candidates(model, buyers, count).join(pairs, ["user", "item"], "left_anti"))
-    ranked = offers.selectExpr("*", "row_number() OVER (PARTITION BY user ORDER BY rating DESC, item) AS rec_rank")
+    ranked = offers.selectExpr("*", f"{_RANK} AS rec_rank")
     named = lookup(lookup(ranked.where(f"rec_rank <= {count}"), buyers, "user"), products, "item")
     return named.selectExpr("customer_id", "rec_rank", "product_id", "double(rating) AS score")
 
 
 def _candidates(model: ALSModel, buyers: DataFrame, count: int) -> DataFrame:
-    """Each `user` with their best `item`s and `rating`s: at least `count` more than they have bought."""
-    steps = f"greatest(ceil(log({LIST_GROWTH}, (count + {count}) / {SHORTEST_LIST})), 0)"
-    sized = buyers.selectExpr("int(user)", f"int({SHORTEST_LIST} * pow({LIST_GROWTH}, {steps})) AS length")
-    lengths = [row.length for row in sized.select("length").distinct().collect()]
-    lists = stack(model.recommendForUserSubset(sized.where(f"length = {length}"), length) for length in lengths)
-    return lists.selectExpr("user", "inline(recommendations)")
+    """Each `user` with their best `item`s and `rating`s: `count` more than they have bought.
+
+    Every product is scored for every buyer, twice, so that the scores need not be stored or sorted.
+    For a list of n, the first pass deals the products into n lots. Each lot has a best product, so the
+    n best of all score at least as much as the weakest of those. The second pass keeps only such scores.
+    """
+    items = materialize(_in_columns(model.itemFactors, "item"))
+    lengths = buyers.selectExpr("int(user)", f"count + {count} AS length")
+    users = materialize(lookup(_in_columns(model.userFactors, "user"), lengths, "user"))
+    tasks = users.count() * items.count() // SCORES_PER_TASK + 1
+    rating = F.expr(" + ".join(f"user_{n} * item_{n}" for n in range(FACTORS)))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "user").crossJoin(items).withColumn("rating", rating)
+
+    lots = scored(users).groupBy("user", F.expr("item % length")).agg(F.max("rating").alias("best"))
+    floors = lots.groupBy("user").agg(F.min("best").alias("floor"))
+    contenders = scored(lookup(users, floors, "user")).where("rating >= floor")
+    placed = contenders.selectExpr("user", "item", "rating", "length", f"{_RANK} AS place")
+    return placed.where("place <= length").select("user", "item", "rating")
+
+
+def _in_columns(factors: DataFrame, name: str) -> DataFrame:
+    return factors.selectExpr(f"id AS {name}", *(f"features[{n}] AS {name}_{n}" for n in range(FACTORS)))
 
 
 def product_recommendations(

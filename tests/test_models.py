@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -147,6 +148,19 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, large_expor
     assert len(later & set(zip(offers.customer_id, offers.product_id))) > 1.5 * best_seller_hits
 
 
+def test_each_buyer_has_exactly_the_best_candidates_that_they_need(spark):
+    draw, bought = np.random.default_rng(3), [1, 4, 30, 59]
+    users, items = (draw.integers(-2, 3, (n, recommendations.FACTORS)).astype(float) for n in (len(bought), 60))
+    factors = [table(spark, "id int, features array<float>", *enumerate(each.tolist())) for each in (users, items)]
+    model = SimpleNamespace(userFactors=factors[0], itemFactors=factors[1])
+    found = recommendations._candidates(model, table(spark, "user bigint, count bigint", *enumerate(bought)), 3)
+    assert rows_of(found) == sorted(
+        (user, item, scores[item])
+        for user, scores in enumerate(users @ items.T)
+        for item in np.argsort(-scores, kind="stable")[: bought[user] + 3]
+    )
+
+
 def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     purchases = table(
         spark, "customer_id bigint, product_id bigint", *((1, n) for n in range(2, 40)), (2, 1), (2, 1), (2, 2)
