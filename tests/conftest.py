@@ -40,6 +40,11 @@ def at_scale(spark: SparkSession) -> Iterator[SparkSession]:
         yield spark
 
 
+@pytest.fixture
+def large_builds(monkeypatch: pytest.MonkeyPatch) -> None:
+    monkeypatch.setattr("starloom.plans.builds.LARGE_BUILD_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -5,6 +5,7 @@ import gzip
 import logging
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -214,6 +215,23 @@ def test_a_build_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
     assert not list((tmp_path / "shared").iterdir())
 
 
+def test_a_large_build_holds_the_scratch_data_of_one_fact_at_a_time(spark, tmp_path, monkeypatch, large_builds):
+    held = {}
+
+    def note_scratch_columns(report):
+        if report.table_name.startswith("fact_") and report.status == "written":
+            columns = {name for part in tmp_path.glob("shared/*/*/part-*") for name in pq.read_schema(part).names}
+            held[report.table_name] = columns & {"session_id", "nps_id"}
+
+    monkeypatch.setattr("starloom.sources.scratch._shared_root", lambda spark: str(tmp_path / "shared"))
+    responses = "nps_id,customer_id,channel_id\n8,5,4\n"
+    layers = folders(tmp_path, **SESSION_FILES, channel="channel_id\n4\n", nps_response=responses)
+    rebuild(spark, *layers, BuildOptions(on_table=note_scratch_columns))
+    assert held == {"fact_web_sessions": {"session_id"}, "fact_nps": {"nps_id"}}
+    assert rows_of(read_warehouse(spark, layers[2])["fact_nps"]) == [(1, 2, 1)]
+    assert not list((tmp_path / "shared").iterdir())
+
+
 def test_a_stopped_rebuild_resumes_and_never_mixes_two_inputs(spark, tmp_path):
     def stop_after_a_dimension(report):
         if report.table_name == "dim_customer":
