@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import joins
 from starloom.operators.buckets import Buckets
-from starloom.plans.builds import build_staging
+from starloom.plans.builds import BuildOptions, build_staging, build_warehouse, read_warehouse
 from starloom.sources.layers import Layer
 from tests.support import export, rows_of
 from tests.test_builds import SESSION_FILES, folders
@@ -52,3 +52,18 @@ def test_large_staging_joins_without_shuffling_either_side(at_scale, tmp_path, c
     assert plan.count("Bucketed: true") == 2
     sessions = Layer(at_scale, staging).read("stg_web_session").select("session_id", "cust_nickname")
     assert rows_of(sessions) == [("10", None), ("20", None), ("30", "first"), ("30", "second")]
+
+
+def test_large_facts_get_their_keys_in_buckets_of_text_ids(at_scale, tmp_path, capsys, large_builds):
+    sessions = "session_id,customer_id\nS2,c7\nS1,C07\nS2,C7\n,\nS3,C8\n"
+    staging, _, warehouse = folders(tmp_path, stg_customer="customer_id\nC7\nc7\nC07\nC7\n", stg_web_session=sessions)
+    plans = written_plans(lambda: build_warehouse(at_scale, staging, warehouse, BuildOptions(text_ids=True)), capsys)
+    assert plans["fact_web_sessions"].count("Bucketed: true") == 2
+    keys = rows_of(read_warehouse(at_scale, warehouse)["fact_web_sessions"])
+    assert keys == [(1, 1), (1, 2), (2, 3), (3, None), (None, None)]
+
+
+@pytest.mark.parametrize(("key", "in_buckets"), [("id", True), ("7", False)])
+def test_a_hot_id_is_not_grouped_in_its_bucket(at_scale, capsys, key, in_buckets):
+    counts = Buckets(8).store_for_grouping(skewed(at_scale, key), "key").groupBy("key").count()
+    assert ("Bucketed: true" in plan_of(counts, capsys)) == in_buckets
