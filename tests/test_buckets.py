@@ -3,14 +3,20 @@
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.operators import joins
 from starloom.operators.buckets import Buckets
-from starloom.plans.builds import BuildOptions, build_staging, build_warehouse, read_warehouse
+from starloom.plans import staging_sql, warehouse_sql
+from starloom.plans.builds import BuildOptions, build_staging, build_warehouse, read_warehouse, rebuild
+from starloom.plans.staging import staged_types
+from starloom.session import in_parallel
+from starloom.sources.exports import TABLES, Exports
 from starloom.sources.layers import Layer
-from tests.support import export, rows_of
-from tests.test_builds import SESSION_FILES, folders
+from tests.support import assert_same_rows, export, large_scale_plans, rows_of, run_sql
+from tests.test_builds import SESSION_FILES, after_csv, folders, written
 from tests.test_plans import largest_task_share, plan_of, skewed
 
 
@@ -67,3 +73,29 @@ def test_large_facts_get_their_keys_in_buckets_of_text_ids(at_scale, tmp_path, c
 def test_a_hot_id_is_not_grouped_in_its_bucket(at_scale, capsys, key, in_buckets):
     counts = Buckets(8).store_for_grouping(skewed(at_scale, key), "key").groupBy("key").count()
     assert ("Bucketed: true" in plan_of(counts, capsys)) == in_buckets
+
+
+def test_a_large_dimension_is_grouped_in_its_buckets_and_refuses_a_null_id(spark, tmp_path, capsys, large_builds):
+    staging, _, warehouse = folders(tmp_path, stg_customer=SESSION_FILES["customer"])
+    plans = written_plans(lambda: build_warehouse(spark, staging, warehouse), capsys)
+    assert "Bucketed: true" in plans["dim_customer"]
+    assert rows_of(read_warehouse(spark, warehouse)["dim_customer"]) == [(1, 7, "first"), (2, 5, "other")]
+    folders(tmp_path, stg_customer="customer_id,nickname\n,nobody\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="null customer_id"):
+        build_warehouse(spark, staging, warehouse)
+
+
+def test_a_large_build_without_shipments_has_all_other_rows(spark, tmp_path, awkward_exports, large_builds):
+    raw, staging, warehouse = folders(tmp_path)
+    exports = Exports(spark, awkward_exports)
+    in_parallel(spark, lambda table: Layer(spark, raw).write(table, exports[table]), set(TABLES) - {"shipment"})
+    with large_scale_plans(spark):
+        reports = rebuild(spark, raw, staging, warehouse)
+    assert {report.table_name for report in reports} - set(written(reports)) == {"stg_shipment", "fact_shipments"}
+    tables = read_warehouse(spark, warehouse)
+    for name in Layer(spark, staging).names():
+        tables[name] = Layer(spark, staging).read(name, staged_types(name.removeprefix("stg_")))
+    for name in written(reports):
+        sql = getattr(staging_sql if name.startswith("stg_") else warehouse_sql, name.upper())
+        columns, rows = run_sql(sql, awkward_exports)
+        assert_same_rows(rows_of(tables[name].select([column for column, _ in columns])), after_csv(rows))
